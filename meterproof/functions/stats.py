@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 CONFIRMED, ISSUE, UNDEFINED, PENDING = "confirmed", "issue", "undefined", "pending"
+LOGGED_VERDICTS = (CONFIRMED, ISSUE, UNDEFINED)
 
 # Searches and fits trust a comparison from a full year of months on.
 MIN_MONTHS = 12

@@ -38,7 +38,10 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int, seed: int) -> DataFra
         return profiles.selectExpr("plant_code", "0 AS cluster_id", "0D AS distance")
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     laid_out = vectors.repartition(math.ceil(n_plants / PLANTS_PER_TASK), "plant_code")
-    k_means = KMeans(k=n_clusters, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster_id")
+    # The default block solver fails when there are fewer distinct profiles than groups.
+    k_means = KMeans(
+        k=n_clusters, seed=seed, maxIter=100, tol=1e-5, solver="row", predictionCol="cluster_id"
+    )
     grouped = k_means.fit(laid_out.sortWithinPartitions("plant_code")).transform(vectors)
 
     centre = F.array(*(F.expr(f"avg(profile[{n}])") for n in MONTHS))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.functions.dates import parse_date
-from meterproof.functions.stats import CONFIRMED, ISSUE, PENDING, UNDEFINED, label_status
+from meterproof.functions.stats import LOGGED_VERDICTS, PENDING, UNDEFINED, label_status
 from meterproof.functions.text import (
     format_log_line,
     format_score,
@@ -169,13 +169,12 @@ def run_counts(pairs: DataFrame, verdicts: DataFrame, lines: DataFrame) -> DataF
         .union(pairs.selectExpr("'pair'"))
         .union(parse_lines(lines).where("is_valid").selectExpr("'result'"))
     )
-    newly_logged = [CONFIRMED, ISSUE, UNDEFINED]
-    fates = ["skipped", *newly_logged, PENDING]
+    fates = ["skipped", *LOGGED_VERDICTS, PENDING]
     counted = {
         "n_pairs": ["pair"],
         "n_plants": fates,
         **{f"n_{fate}": [fate] for fate in fates},
-        "n_results": ["result", *newly_logged],
+        "n_results": ["result", *LOGGED_VERDICTS],
     }
     kind = F.col("kind")
     return things.agg(*(F.count_if(kind.isin(kinds)).alias(n) for n, kinds in counted.items()))

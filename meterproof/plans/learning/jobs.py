@@ -15,10 +15,6 @@ FIRST_TEST_DAY = date(2019, 7, 1)
 FIRST_NOWCAST_MONTH = date(2018, 1, 1)
 
 
-def _store_report(report: DataFrame, name: str, out_dir: str | None) -> None:
-    Workspace(report.sparkSession, out_dir).table(name, report.schema.toNullable().toDDL()).replace(report)
-
-
 def mapping_error_model(
     spark: SparkSession,
     data_dir: str,
@@ -36,7 +32,8 @@ def mapping_error_model(
     features = mapping_errors.plant_features(months, settings.threshold)
     labels = mapping.plant_labels(data.table("review_checks"))
     predictions = mapping_errors.predict_errors(features, labels, first_test_day)
-    _store_report(mapping_errors.quality_report(predictions), "mapping_error_quality", out_dir)
+    report = mapping_errors.quality_report(predictions)
+    Workspace(spark, out_dir).publish("mapping_error_quality", report)
     return predictions.select("plant_code", "split", "p_wrong")
 
 
@@ -55,7 +52,8 @@ def learned_location_matcher(
     data = AuditData(spark, data_dir, settings)
     pairs, checks = matcher.pair_features(data.counties), data.table("review_checks")
     predictions = matcher.predict_matches(pairs, data.findings, checks, first_test_day)
-    _store_report(matcher.hit_rates(predictions), "matcher_hit_rates", out_dir)
+    report = matcher.hit_rates(predictions)
+    Workspace(spark, out_dir).publish("matcher_hit_rates", report)
     return predictions.select("plant_code", "location_id", "split", "p_match")
 
 
@@ -73,7 +71,8 @@ def consumption_nowcast(
     """
     aligned = AuditData(spark, data_dir, settings).aligned
     predictions = materialize(nowcast.nowcast(aligned, first_month))
-    _store_report(nowcast.error_report(predictions), "nowcast_errors", out_dir)
+    report = nowcast.error_report(predictions)
+    Workspace(spark, out_dir).publish("nowcast_errors", report)
     return predictions.drop("baseline")
 
 
@@ -97,7 +96,8 @@ def facility_type_model(
     predictions = materialize(
         facilities.predict_types(features, data.table("locations"), settings.seed)
     )
-    _store_report(facilities.confusion(predictions), "facility_confusion", out_dir)
+    report = facilities.confusion(predictions)
+    Workspace(spark, out_dir).publish("facility_confusion", report)
     return predictions
 
 

@@ -32,9 +32,9 @@ class VerdictLogs:
 
     def read(self) -> DataFrame:
         """``log_name, log_line`` for every line stored so far, blank ones included."""
-        reader = self.spark.read.schema("log_line string, log_name string")
-        lines = reader.text([self.path] if self._folder.exists() else [], lineSep="\n")
-        return lines.select("log_name", "log_line")
+        lines = self.spark.read.text([self.path] if self._folder.exists() else [], lineSep="\n")
+        name = "log_name" if "log_name" in lines.columns else "NULL"
+        return lines.selectExpr(f"string({name}) AS log_name", "value AS log_line")
 
     def append(self, lines: DataFrame) -> None:
         """Add each ``log_line`` to the log called ``log_name``."""

@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from meterproof.sources import reports
 from meterproof.sources.logs import VerdictLogs
@@ -23,6 +23,12 @@ class Workspace:
         """A Parquet table in this folder."""
         return StoredTable(self.spark, f"{self.path}/{name}", schema, partitioning)
 
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the table of this name with the rows, and return it."""
+        table = self.table(name, rows.schema.toNullable().toDDL())
+        table.replace(rows)
+        return table.read()
+
     @cached_property
     def snapshot(self) -> reports.Report:
         return reports.Report(self.spark, f"{self.path}/snapshot", reports.SNAPSHOT)

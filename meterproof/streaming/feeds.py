@@ -76,5 +76,10 @@ class LiveTable(ABC):
         self.follow(*feeds).trigger(availableNow=True).start().awaitTermination()
         return self.read()
 
+    def backfill(self, n_batches: int = 3) -> DataFrame:
+        """Catch up with the input tables that this one is fed from."""
+        feeds = (backfill_feed(self.data, name, self.workspace, n_batches) for name in self.feeds)
+        return self.catch_up(*feeds)
+
     def _table(self, part: str, schema: str, partitioning: Partitioning | None = None) -> StoredTable:
         return self.workspace.table(f"{self.name}/{part}", schema, partitioning)

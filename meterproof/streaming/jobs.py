@@ -1,7 +1,8 @@
 """Jobs that bring a live table up to date with the input tables, and return it.
 
-Each works through its feed in about ``n_batches``. Called again with the same ``out_dir``, it goes
-on from its saved progress and takes only files that have landed since.
+Each works through its feed in several batches. Called again with the same ``out_dir``, it goes on
+from its saved progress and takes only files that have landed since. To keep a stream running
+instead, see ``LiveTable.follow``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,57 +10,55 @@ from pyspark.sql import DataFrame, SparkSession
 from meterproof.plans.data import AuditData
 from meterproof.settings import STANDARD, Settings
 from meterproof.sources.workspace import Workspace
-from meterproof.streaming.feeds import LiveTable, backfill_feed
 from meterproof.streaming.nominations import BurnSpells, FlowIntake, LatePostings, LiveSnapshot
 from meterproof.streaming.queue import ReviewQueue
 from meterproof.streaming.scores import LiveAlignment, LiveVerdicts
 
 
-def catch_up(
-    kind: type[LiveTable],
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings = STANDARD,
-    *,
-    n_batches: int = 3,
-    out_dir: str | None = None,
+def stream_snapshot(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring one kind of live table up to date. The jobs below take these same options."""
-    data, workspace = AuditData(spark, data_dir, settings), Workspace(spark, out_dir)
-    feeds = (backfill_feed(data, name, workspace, n_batches) for name in kind.feeds)
-    return kind(data, workspace).catch_up(*feeds)
-
-
-def stream_snapshot(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Keep the monthly snapshot current as nominations arrive."""
-    return catch_up(LiveSnapshot, spark, data_dir, **options)
+    return LiveSnapshot(AuditData(spark, data_dir, settings), Workspace(spark, out_dir)).backfill()
 
 
-def stream_flow_intake(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_flow_intake(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD, *, out_dir: str | None = None
+) -> DataFrame:
     """Land nominations without redeliveries, quarantining rows that lack a day or a known meter."""
-    return catch_up(FlowIntake, spark, data_dir, **options)
+    return FlowIntake(AuditData(spark, data_dir, settings), Workspace(spark, out_dir)).backfill()
 
 
-def stream_plant_verdicts(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_plant_verdicts(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD, *, out_dir: str | None = None
+) -> DataFrame:
     """Keep every plant's score and verdict current as nominations arrive, however late."""
-    return catch_up(LiveVerdicts, spark, data_dir, **options)
+    return LiveVerdicts(AuditData(spark, data_dir, settings), Workspace(spark, out_dir)).backfill()
 
 
-def stream_aligned_months(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_aligned_months(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD, *, out_dir: str | None = None
+) -> DataFrame:
     """Line up nominations and revised reports by plant and month, whichever arrives first."""
-    return catch_up(LiveAlignment, spark, data_dir, **options)
+    return LiveAlignment(AuditData(spark, data_dir, settings), Workspace(spark, out_dir)).backfill()
 
 
-def stream_review_queue(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_review_queue(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD, *, out_dir: str | None = None
+) -> DataFrame:
     """Follow the verdict logs and keep each analyst's queue of plants that are not good."""
-    return catch_up(ReviewQueue, spark, data_dir, **options)
+    return ReviewQueue(AuditData(spark, data_dir, settings), Workspace(spark, out_dir)).backfill()
 
 
-def stream_late_postings(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_late_postings(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD, *, out_dir: str | None = None
+) -> DataFrame:
     """Monitor, by pipe and week, the late nominations that make a stored snapshot stale."""
-    return catch_up(LatePostings, spark, data_dir, **options)
+    return LatePostings(AuditData(spark, data_dir, settings), Workspace(spark, out_dir)).backfill()
 
 
-def stream_burn_spells(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+def stream_burn_spells(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD, *, out_dir: str | None = None
+) -> DataFrame:
     """Follow when each plant is running, as spells of consecutive days with deliveries."""
-    return catch_up(BurnSpells, spark, data_dir, **options)
+    return BurnSpells(AuditData(spark, data_dir, settings), Workspace(spark, out_dir)).backfill()

@@ -48,3 +48,7 @@ def assert_same_table(rows: DataFrame, expected: pa.Table) -> None:
     assert found.num_rows == expected.num_rows, f"{found.num_rows} != {expected.num_rows} rows"
     for one, other in zip(_sorted_rows(found), _sorted_rows(expected)):
         assert one == other or all(map(_is_close, one, other)), f"{one} != {other}"
+
+
+def assert_defined(rows: DataFrame, name: str, data_dir: str) -> None:
+    assert_same_table(rows, run_sql(definition(name), data_dir))
