@@ -1,24 +1,13 @@
 """Meters, and other plants' meters, that fit a doubtful plant better than its own."""
 
 import numpy as np
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterproof.functions.stats import MIN_MONTHS, RANK_DECIMALS
 from meterproof.matching.counties import Counties
-from meterproof.matching.tiles import Tile, TileSize, map_tiles
-from meterproof.matching.vectors import correlate_all, to_matrix
-
-
-def is_own(tile: Tile) -> np.ndarray:
-    """For each seeker and target of a tile, whether the seeker's ``own`` list holds the target."""
-    lists, ids = tile.seekers["own"].combine_chunks(), tile.targets["id"].to_numpy()
-    rows, listed = pc.list_parent_indices(lists).to_numpy(), pc.list_flatten(lists).to_numpy()
-    here = np.isin(listed, ids)
-    marks = np.zeros((len(lists), len(ids)), dtype=bool)
-    marks[rows[here], np.searchsorted(ids, listed[here])] = True
-    return marks
+from meterproof.matching.tiles import Tile, TileSearch, TileSize
+from meterproof.matching.vectors import correlate_all
 
 
 def best_candidates(
@@ -29,21 +18,17 @@ def best_candidates(
     Returns ``plant_code, place, location_id, n_months, r``, for positive correlations only. Each
     tile gives its own best few, so the best of those are the best of all.
     """
-    n_months = counties.window.n_months
 
     def search(tile: Tile) -> dict:
-        n, r = correlate_all(
-            to_matrix(tile.seekers["reported"], n_months),
-            to_matrix(tile.targets["series"], n_months),
-        )
-        fits = (n >= MIN_MONTHS) & (r > 0) & (r**2 >= min_r2) & ~is_own(tile)
+        n, r = correlate_all(tile.seekers["reported"], tile.targets["series"])
+        fits = (n >= MIN_MONTHS) & (r > 0) & (r**2 >= min_r2) & ~tile.is_own()
         demerit = np.where(fits, -r.round(RANK_DECIMALS), np.inf)
         leading = np.argsort(demerit, axis=1, kind="stable")[:, :per_plant]
         plants, ranks = np.nonzero(np.take_along_axis(fits, leading, axis=1))
         meters = leading[plants, ranks]
         return {
-            "plant_code": tile.seekers["id"].take(plants),
-            "location_id": tile.targets["id"].take(meters),
+            "plant_code": tile.seekers["id"][plants],
+            "location_id": tile.targets["id"][meters],
             "n_months": n[plants, meters],
             "r": r[plants, meters],
         }
@@ -54,7 +39,8 @@ def best_candidates(
         F.round("r", RANK_DECIMALS).desc(), "location_id"
     )
     return (
-        map_tiles(seekers, counties.meters_by_area(), search, schema, size)
+        TileSearch(search, schema, counties.window.n_months, size)
+        .run(seekers, counties.meters_by_area())
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= per_plant)
         .select("plant_code", "place", "location_id", "n_months", "r")
@@ -63,15 +49,12 @@ def best_candidates(
 
 def swapped_pairs(counties: Counties, threshold: float, size: TileSize = TileSize()) -> DataFrame:
     """Pairs of doubtful plants in one county whose reports each agree with the other's meters."""
-    n_months = counties.window.n_months
 
     def search(tile: Tile) -> dict:
-        codes_a, codes_b = tile.seekers["id"].to_numpy(), tile.targets["id"].to_numpy()
+        codes_a, codes_b = tile.seekers["id"], tile.targets["id"]
         is_swap, scores = codes_a[:, None] < codes_b, []
         for side_a, side_b in [("reported", "measured"), ("measured", "reported")]:
-            n, r = correlate_all(
-                to_matrix(tile.seekers[side_a], n_months), to_matrix(tile.targets[side_b], n_months)
-            )
+            n, r = correlate_all(tile.seekers[side_a], tile.targets[side_b])
             is_swap &= (n >= MIN_MONTHS) & (r**2 >= threshold)
             scores.append(r**2)
         a, b = np.nonzero(is_swap)
@@ -85,7 +68,8 @@ def swapped_pairs(counties: Counties, threshold: float, size: TileSize = TileSiz
     plants = counties.plants_by_area(counties.doubtful).select("area", "id", "reported", "measured")
     schema = "plant_a bigint, plant_b bigint, r2_a double, r2_b double"
     return (
-        map_tiles(plants, plants, search, schema, size)
+        TileSearch(search, schema, counties.window.n_months, size)
+        .run(plants, plants)
         .groupBy("plant_a", "plant_b")
         .agg(F.max("r2_a").alias("r2_a"), F.max("r2_b").alias("r2_b"))
     )

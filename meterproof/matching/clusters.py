@@ -90,7 +90,8 @@ def cluster_scores(
     key = ["cluster_id", "n_plants"]
     shared = materialize(clustered.join(_site_sizes(clustered).where("n_plants > 1"), "site"))
     metered = volumes.join(shared.select(*key, "location_id").distinct(), "location_id")
-    burned = shared.select(*key, "plant_code").distinct().join(reported, "plant_code", "left")
+    members = shared.select(*key, "plant_code").distinct()
+    burned = members.join(reported.hint("merge"), "plant_code", "left")
     return (
         metered.select(*key, "month", "measured")
         .unionByName(burned.select(*key, "month", "reported"), allowMissingColumns=True)

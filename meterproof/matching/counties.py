@@ -1,6 +1,6 @@
 """The plants and meters of each county, with their series, as the searches take them."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from meterproof.functions.stats import ISSUE
 from meterproof.matching.vectors import collect_series
 from meterproof.operators import scoring
 from meterproof.settings import DateWindow
+from meterproof.sources.scratch import materialize
 
 
 def plant_series(months: DataFrame, window: DateWindow, threshold: float) -> DataFrame:
@@ -24,6 +25,11 @@ def plant_series(months: DataFrame, window: DateWindow, threshold: float) -> Dat
     )
 
 
+def report_series(reported: DataFrame, window: DateWindow) -> DataFrame:
+    """``plant_code, reported`` for every plant with a usable answer."""
+    return reported.groupBy("plant_code").agg(collect_series("reported", window).alias("reported"))
+
+
 def meter_series(location_months: DataFrame, window: DateWindow) -> DataFrame:
     """``location_id, series`` for every location with flows."""
     series = collect_series("measured", window).alias("series")
@@ -36,16 +42,25 @@ class Counties:
 
     Attributes:
         plants: The rows of :func:`plant_series`.
+        reports: The rows of :func:`report_series`, for searches that need no verdict.
         meters: The rows of :func:`meter_series`.
         links: The distinct pairs of ``location_id`` and ``plant_code``.
     """
 
     plants: DataFrame
+    reports: DataFrame
     meters: DataFrame
     links: DataFrame
     locations: DataFrame
     window: DateWindow
 
+    def stored(self) -> "Counties":
+        """The same with ``reports`` and ``meters`` computed, by one job, for repeated use."""
+        rows = materialize(self.reports.unionByName(self.meters, allowMissingColumns=True))
+        reports = rows.where("plant_code IS NOT NULL").select(*self.reports.columns)
+        meters = rows.where("location_id IS NOT NULL").select(*self.meters.columns)
+        return replace(self, reports=reports, meters=meters)
+
     @property
     def doubtful(self) -> DataFrame:
         return self.plants.where(F.col("verdict") == ISSUE)

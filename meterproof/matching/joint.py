@@ -10,25 +10,18 @@ accepts the best offers that share no plant or meter, and asks again. Such offer
 each other, so the total rises with every pass.
 """
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.functions.stats import MIN_MONTHS
-from meterproof.matching.candidates import is_own
 from meterproof.matching.counties import Counties
-from meterproof.matching.tiles import Tile, TileSize, map_tiles
-from meterproof.matching.vectors import add_series, set_fit, to_matrix
+from meterproof.matching.market import CHANGE_COST, MOVE_SCHEMA, agreement, find_moves
+from meterproof.matching.tiles import TileSearch, TileSize
+from meterproof.matching.vectors import add_series, to_matrix
 from meterproof.sources.scratch import materialize
 
-CHANGE_COST = 0.02
-MIN_PROFIT = 1e-6
-MOVE_SCHEMA = "location_id bigint, giver bigint, taker bigint, profit double"
-NOBODY = -1
-
 
 def remap(counties: Counties, threshold: float, size: TileSize = TileSize(2048, 4096)) -> DataFrame:
     """``state, county, location_id, plant_code, is_new, agreement_before, agreement``.
@@ -37,14 +30,15 @@ def remap(counties: Counties, threshold: float, size: TileSize = TileSize(2048,
     left free. ``is_new`` marks a link that the mapping lacks. The agreements are the plant's, with
     its mapped meters and with the proposed ones.
     """
-    n_months = counties.window.n_months
+    counties, n_months = counties.stored(), counties.window.n_months
     plants = materialize(_plants(counties))
     meters = materialize(_meters(counties, plants, threshold))
+    search = TileSearch(find_moves, MOVE_SCHEMA, n_months, size)
     unsettled = meters
     while True:
         holders = _with_holdings(plants, unsettled)
         targets = _with_worth(unsettled, holders, n_months)
-        moves = materialize(map_tiles(holders, targets, _searcher(n_months), MOVE_SCHEMA, size))
+        moves = materialize(search.run(holders, targets))
         offers = moves.where("profit IS NOT NULL")
         is_last = offers.isEmpty()
         accepted = moves.where("profit IS NULL").union(_compatible(offers))
@@ -56,21 +50,17 @@ def remap(counties: Counties, threshold: float, size: TileSize = TileSize(2048,
         unsettled = meters.join(busy.select("area").distinct(), "area", "left_semi")
 
 
-def _agreement(reported: np.ndarray, total: np.ndarray, count: np.ndarray) -> np.ndarray:
-    return np.maximum(set_fit(reported, total, count), 0) ** 2
-
-
 def _agreement_column(n_months: int, less: str | None = None) -> Column:
     """The agreement of ``reported`` with ``total``, or with what is left of it without a series."""
 
     @F.arrow_udf("double")
-    def agreement(reported: pa.Array, total: pa.Array, count: pa.Array, less: pa.Array) -> pa.Array:
+    def measure(reported: pa.Array, total: pa.Array, count: pa.Array, less: pa.Array) -> pa.Array:
         totals, counts = (np.nan_to_num(to_matrix(part, n_months)) for part in (total, count))
         gone = to_matrix(less, n_months)
         rest = totals - np.nan_to_num(gone), counts - ~np.isnan(gone)
-        return pa.array(_agreement(to_matrix(reported, n_months), *rest))
+        return pa.array(agreement(to_matrix(reported, n_months), *rest))
 
-    return agreement("reported", "total", "n_meters", less or F.slice("total", 1, 0))
+    return measure("reported", "total", "n_meters", less or F.slice("total", 1, 0))
 
 
 def _places(locations: DataFrame) -> DataFrame:
@@ -89,7 +79,7 @@ def _plants(counties: Counties) -> DataFrame:
     )
     mapped = add_series(counties.links.join(counties.meters, "location_id"), "plant_code")
     return (
-        counties.plants.where(F.size("reported") >= MIN_MONTHS)
+        counties.reports.where(F.size("reported") >= MIN_MONTHS)
         .join(homes, "plant_code")
         .join(mapped, "plant_code", "left")
         .withColumn("agreement_before", _agreement_column(counties.window.n_months))
@@ -171,80 +161,3 @@ def _proposal(meters: DataFrame, plants: DataFrame, n_months: int) -> DataFrame:
         "agreement_before",
         "agreement",
     )
-
-
-class _Market:
-    """The plants and meters of one tile, and what each trade between them would bring."""
-
-    def __init__(self, tile: Tile, n_months: int):
-        self.reported = to_matrix(tile.seekers["reported"], n_months)
-        self.total = np.nan_to_num(to_matrix(tile.seekers["total"], n_months))
-        self.count = np.nan_to_num(to_matrix(tile.seekers["n_meters"], n_months))
-        series = to_matrix(tile.targets["series"], n_months)
-        self.values, self.present = np.nan_to_num(series), ~np.isnan(series)
-        self.link = np.where(is_own(tile), CHANGE_COST, -CHANGE_COST)
-        self.worth = tile.targets["worth"].to_numpy().copy()
-        rows = {code: row for row, code in enumerate(tile.seekers["id"].to_pylist())}
-        self.holder = np.array([rows.get(c, NOBODY) for c in tile.targets["holder"].to_pylist()])
-
-    def gains(self, plant: int, meters: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """What the plant gains by taking each meter, or by letting it go if it holds it."""
-        step = np.where(self.holder[meters] == plant, -1, 1)
-        reported, total, count = self.reported[plant], self.total[plant], self.count[plant]
-        totals = total + step[:, None] * self.values[meters]
-        counts = count + step[:, None] * self.present[meters]
-        change = _agreement(reported, totals, counts) - _agreement(reported, total, count)
-        return change + step * self.link[plant, meters]
-
-    def best_trade(self, plant: int) -> tuple[int, float]:
-        """The meter whose move to or from the plant helps the county most, and by how much."""
-        profits = self.gains(plant) - np.where(self.holder == plant, 0, self.worth)
-        return int(profits.argmax()), float(profits.max())
-
-    def trade(self, plant: int, meter: int) -> None:
-        giver = self.holder[meter]
-        self.holder[meter] = taker = NOBODY if giver == plant else plant
-        self.worth[meter] = 0
-        for party, step in [(giver, -1), (taker, 1)]:
-            if party != NOBODY:
-                self.total[party] += step * self.values[meter]
-                self.count[party] += step * self.present[meter]
-                held = np.flatnonzero(self.holder == party)
-                self.worth[held] = -self.gains(party, held)
-
-    def trade_to_the_end(self) -> None:
-        """Give the plants turns until all of them in a row have nothing to gain."""
-        plant, n_content, n_plants = 0, 0, len(self.reported)
-        while n_content < n_plants:
-            meter, profit = self.best_trade(plant)
-            if profit > MIN_PROFIT:
-                self.trade(plant, meter)
-            n_content = 0 if profit > MIN_PROFIT else n_content + 1
-            plant = (plant + 1) % n_plants
-
-
-def _searcher(n_months: int) -> Callable[[Tile], dict]:
-    """A tile's moves: all of them, with a null profit, for a whole county; else just offers."""
-
-    def search(tile: Tile) -> dict:
-        market, codes = _Market(tile, n_months), tile.seekers["id"].to_pylist()
-        start = market.holder.copy()
-        if tile.is_whole_area:
-            market.trade_to_the_end()
-            moves = [(m, market.holder[m], None) for m in np.flatnonzero(market.holder != start)]
-        else:
-            trades = ((plant, *market.best_trade(plant)) for plant in range(len(codes)))
-            moves = [
-                (meter, NOBODY if start[meter] == plant else plant, profit)
-                for plant, meter, profit in trades
-                if profit > MIN_PROFIT
-            ]
-        moved = tile.targets.take(np.array([meter for meter, _, _ in moves], dtype=np.int64))
-        return {
-            "location_id": moved["id"],
-            "giver": moved["holder"],
-            "taker": [None if taker == NOBODY else codes[taker] for _, taker, _ in moves],
-            "profit": [profit for _, _, profit in moves],
-        }
-
-    return search

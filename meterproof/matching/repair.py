@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from meterproof.functions.stats import RANK_DECIMALS
 from meterproof.functions.text import join_ids
 from meterproof.matching.counties import Counties
-from meterproof.matching.tiles import Choice, TileSize, choose_targets
-from meterproof.matching.vectors import add_series, set_fit
+from meterproof.matching.shortlists import Choice, choose_targets
+from meterproof.matching.tiles import TileSize
+from meterproof.matching.vectors import Meters, add_series, set_fit
 
 MIN_GAIN = 0.02
 OUTCOME_SCHEMA = "location_ids:array<bigint>, n_moves:int, start_fit:double, final_fit:double"
 
 
-def repair(counties: Counties, size: TileSize = TileSize(seekers=64)) -> DataFrame:
+def repair(counties: Counties, size: TileSize = TileSize(128, 8192)) -> DataFrame:
     """Climb from each doubtful plant's own meters to the best set within reach in its counties.
 
     A plant's own meters without a county make up an area that is the plant's alone.
@@ -43,28 +44,27 @@ def repair(counties: Counties, size: TileSize = TileSize(seekers=64)) -> DataFra
     )
 
 
-def climb(plant: dict, ids: np.ndarray, meters: np.ndarray) -> Choice:
+def climb(plant: dict, meters: Meters, is_offered: np.ndarray) -> Choice:
     """Keep taking the single move that raises the fit most, while it gains over ``MIN_GAIN``.
 
     The merit ranks climbs move by move, as the climb over all meters would choose between them.
     """
-    present, values = ~np.isnan(meters), np.nan_to_num(meters)
-    is_member, members = np.isin(ids, plant["own"]), set(plant["own"])
+    step, members = np.where(np.isin(meters.ids, plant["own"]), -1, 1), set(plant["own"].tolist())
     total, count = np.nan_to_num(plant["total"]), np.nan_to_num(plant["n_meters"])
     start_fit = fit = float(set_fit(plant["reported"], total, count))
     merit, moves = [], []
     while True:
-        step = np.where(is_member, -1, 1)[:, None]
-        totals, counts = total + step * values, count + step * present
-        fits = set_fit(plant["reported"], totals, counts)
-        grades = np.rint(fits * 10**RANK_DECIMALS)
+        fits = meters.fits_after_step(plant["reported"], total, count, step)
+        grades = np.where(is_offered, np.rint(fits * 10**RANK_DECIMALS), -np.inf)
         best = int(grades.argmax())
         if fits[best] - fit <= MIN_GAIN:
             break
-        total, count, fit = totals[best], counts[best], float(fits[best])
-        is_member[best] = not is_member[best]
-        members ^= {int(ids[best])}
-        merit += [int(grades[best]), -int(ids[best])]
+        fit, location = float(fits[best]), int(meters.ids[best])
+        total += step[best] * meters.values[best]
+        count += step[best] * meters.present[best]
+        step[best] *= -1
+        members ^= {location}
+        merit += [int(grades[best]), -location]
         moves.append(best)
     outcome = {
         "location_ids": sorted(members),

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.functions.stats import RANK_DECIMALS
-from meterproof.matching.tiles import Tile, TileSize, map_tiles
-from meterproof.matching.vectors import collect_series, to_matrix
+from meterproof.matching.tiles import Tile, TileSearch, TileSize
+from meterproof.matching.vectors import to_matrix
 from meterproof.settings import DateWindow
 
 MIN_CORRELATION = 0.9
@@ -47,7 +47,7 @@ class Hashing:
         def place(column: pa.Array) -> pa.Array:
             shape = (self.n_tables, self.n_bits, n_months)
             planes = np.random.default_rng(seed % 2**64).standard_normal(shape)
-            sides = np.inner(_unit_rows(column, n_months), planes) > 0
+            sides = np.inner(_unit_rows(to_matrix(column, n_months)), planes) > 0
             codes = sides @ (1 << np.arange(self.n_bits)) + (np.arange(self.n_tables) << self.n_bits)
             ends = np.arange(0, codes.size + 1, self.n_tables, dtype=np.int32)
             return pa.ListArray.from_arrays(ends, codes.ravel())
@@ -55,9 +55,9 @@ class Hashing:
         return place(series)
 
 
-def _unit_rows(series: pa.Array | pa.ChunkedArray, n_months: int) -> np.ndarray:
+def _unit_rows(series: np.ndarray) -> np.ndarray:
     """Series centred and scaled to length 1, with 0 for a missing month. Constant ones become 0."""
-    values = np.nan_to_num(to_matrix(series, n_months), posinf=0, neginf=0)
+    values = np.nan_to_num(series, posinf=0, neginf=0)
     values = values - values[:, :1]
     centred = values - values.mean(axis=1, keepdims=True)
     length = np.linalg.norm(centred, axis=1, keepdims=True)
@@ -65,7 +65,7 @@ def _unit_rows(series: pa.Array | pa.ChunkedArray, n_months: int) -> np.ndarray:
 
 
 def best_matches(
-    reported: DataFrame,
+    reports: DataFrame,
     meters: DataFrame,
     window: DateWindow,
     hashing: Hashing,
@@ -79,27 +79,23 @@ def best_matches(
     n_months = window.n_months
 
     def search(tile: Tile) -> dict:
-        plants, meters = (_unit_rows(side["series"], n_months) for side in tile[:2])
-        r = np.minimum(plants @ meters.T, 1)
+        r = np.minimum(_unit_rows(tile.seekers["series"]) @ _unit_rows(tile.targets["series"]).T, 1)
         matched = np.flatnonzero(r.max(axis=1) >= MIN_CORRELATION)
         best = r[matched].argmax(axis=1)
         return {
-            "plant_code": tile.seekers["id"].take(matched),
-            "location_id": tile.targets["id"].take(best),
+            "plant_code": tile.seekers["id"][matched],
+            "location_id": tile.targets["id"][best],
             "r": r[matched, best],
         }
 
-    complete = (
-        reported.groupBy("plant_code")
-        .agg(collect_series("reported", window).alias("series"))
-        .where(F.size("series") == n_months)
-    )
+    complete = reports.withColumnRenamed("reported", "series").where(F.size("series") == n_months)
     area = F.explode(hashing.buckets("series", n_months, seed)).alias("area")
     seekers = complete.select(area, F.col("plant_code").alias("id"), "series")
     targets = meters.select(area, F.col("location_id").alias("id"), "series")
     merit = f"struct(round(r, {RANK_DECIMALS}), -location_id)"
     return (
-        map_tiles(seekers, targets, search, "plant_code bigint, location_id bigint, r double", size)
+        TileSearch(search, "plant_code bigint, location_id bigint, r double", n_months, size)
+        .run(seekers, targets)
         .groupBy("plant_code")
         .agg(F.expr(f"max_by(struct(location_id, r), {merit}) AS best"))
         .select("plant_code", "best.*")

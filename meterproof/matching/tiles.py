@@ -5,9 +5,8 @@ over the cluster, and a task hands on only what its tile has to offer, such as t
 So the search is exhaustive, yet pairs are never shuffled and no task grows with its area.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +17,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterproof.matching.vectors import SERIES_TYPE, to_matrix
-from meterproof.operators.skew import Lookup, heavy_task_count
+from meterproof.operators.skew import Lookup, fits_broadcast, heavy_task_count
 from meterproof.sources.scratch import materialize
 
+# Most areas are tiny. They travel to Python in bundles, since each trip has a fixed cost.
+BUNDLES_PER_TASK = 8
+
 
 @dataclass(frozen=True)
 class TileSize:
@@ -31,158 +33,102 @@ class TileSize:
 
 
 class Tile(NamedTuple):
-    seekers: pa.Table
-    targets: pa.Table
-    is_whole_area: bool
-
+    """Both sides as arrays by column name, in order of ``id``. A series column is a matrix."""
 
-def map_tiles(
-    seekers: DataFrame,
-    targets: DataFrame,
-    search: Callable[[Tile], dict],
-    schema: str,
-    size: TileSize,
-) -> DataFrame:
-    """Run ``search`` on every tile; it returns the columns of ``schema`` by name.
+    seekers: dict[str, np.ndarray]
+    targets: dict[str, np.ndarray]
+    is_whole_area: bool
 
-    Both sides have an ``area`` and, unique within it, an ``id``.
-    """
-    return _search_tiles(_store_sides(seekers, targets), search, schema, size)
+    def is_own(self) -> np.ndarray:
+        """For each seeker and target, whether the seeker's ``own`` list holds the target."""
+        own, ids = self.seekers["own"], self.targets["id"]
+        rows, listed = np.repeat(np.arange(len(own)), list(map(len, own))), np.concatenate(own)
+        here = np.isin(listed, ids)
+        marks = np.zeros((len(own), len(ids)), dtype=bool)
+        marks[rows[here], np.searchsorted(ids, listed[here])] = True
+        return marks
 
 
-def _store_sides(seekers: DataFrame, targets: DataFrame) -> DataFrame:
-    """Both sides in one table, written by one job so that they share the work they have in common."""
+@dataclass(frozen=True)
+class TileSearch:
+    """A function of a tile that returns the columns of ``schema``, and how to lay out its input."""
+
+    search: Callable[[Tile], Mapping[str, Sequence]]
+    schema: str
+    n_months: int
+    size: TileSize
+
+    def run(self, seekers: DataFrame, targets: DataFrame) -> DataFrame:
+        """Search every tile. Both sides have an ``area`` and, unique within it, an ``id``."""
+        return self.run_stored(store_sides(seekers, targets))
+
+    def run_stored(self, sides: DataFrame) -> DataFrame:
+        """Like :meth:`run`, on the result of :func:`store_sides`."""
+        result_type = StructType.fromDDL(self.schema)
+        series = {name for name, kind in sides.dtypes if kind == SERIES_TYPE}
+        search, n_months, arrow_schema = self.search, self.n_months, to_arrow_schema(result_type)
+
+        def search_bundle(bundle: pa.Table) -> pa.Table:
+            found = map(search, _unpack(bundle, series, n_months))
+            batches = [pa.record_batch(columns, schema=arrow_schema) for columns in found]
+            return pa.Table.from_batches(batches, arrow_schema).combine_chunks()
+
+        n_tasks = heavy_task_count(sides)
+        n_bundles = n_tasks * BUNDLES_PER_TASK
+        bundle = F.expr(f"if(is_whole_area, pmod(xxhash64(area), {n_bundles}), xxhash64(area, tile))")
+        bundled = _deal(sides, self.size).withColumn("bundle", bundle).repartition(n_tasks, "bundle")
+        return bundled.groupBy("bundle").applyInArrow(search_bundle, result_type)
+
+
+def store_sides(seekers: DataFrame, targets: DataFrame) -> DataFrame:
+    """Both sides in one table, written by one job so that work they have in common is shared."""
     left = seekers.withColumn("is_seeker", F.lit(True))
     right = targets.withColumn("is_seeker", F.lit(False))
     return materialize(left.unionByName(right, allowMissingColumns=True))
 
 
-def _search_tiles(
-    rows: DataFrame, search: Callable[[Tile], dict], schema: str, size: TileSize
-) -> DataFrame:
+def _deal(sides: DataFrame, size: TileSize) -> DataFrame:
+    """A copy of each row for every ``tile`` in its row or column of the area's grid."""
     grids = (
-        rows.groupBy("area")
+        sides.groupBy("area")
         .agg(
             F.expr(f"ceil(count_if(is_seeker) / {size.seekers}) AS height"),
             F.expr(f"ceil(count_if(NOT is_seeker) / {size.targets}) AS width"),
         )
         .where("height > 0 AND width > 0")
     )
-    copies = (
-        Lookup.of(grids, "area", bound=rows)
-        .join_rows(rows)
+    if not fits_broadcast(sides):
+        grids = materialize(grids)
+    tile = "if(is_seeker, own_block * width + other_block, other_block * width + own_block)"
+    return (
+        Lookup.of(grids, "area", bound=grids)
+        .join_rows(sides)
         .selectExpr(
             "*",
             "pmod(xxhash64(id), if(is_seeker, height, width)) AS own_block",
             "explode(sequence(0L, if(is_seeker, width, height) - 1)) AS other_block",
         )
-        .selectExpr(
-            *rows.columns,
-            "if(is_seeker, own_block * width + other_block, other_block * width + own_block) AS tile",
-            "height * width = 1 AS is_whole_area",
-        )
-    )
-    result_type = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(result_type)
-
-    def run(table: pa.Table) -> pa.Table:
-        is_seeker = table["is_seeker"].to_numpy()
-        if is_seeker.all() or not is_seeker.any():
-            return arrow_schema.empty_table()
-        is_whole = table["is_whole_area"][0].as_py()
-        tile = Tile(table.filter(is_seeker).sort_by("id"), table.filter(~is_seeker).sort_by("id"), is_whole)
-        return pa.table(search(tile), schema=arrow_schema)
-
-    tiles = copies.repartition(heavy_task_count(rows), "area", "tile").groupBy("area", "tile")
-    return tiles.applyInArrow(run, result_type)
-
-
-class Choice(NamedTuple):
-    """A seeker's best use of some targets.
-
-    Attributes:
-        merit: Compared item by item; more is better.
-        used: The places of the targets that the choice rests on.
-        outcome: The fields of the result.
-    """
-
-    merit: list[int]
-    used: list[int]
-    outcome: dict
-
-
-def choose_targets(
-    seekers: DataFrame,
-    targets: DataFrame,
-    choose: Callable[[dict, np.ndarray, np.ndarray], Choice],
-    outcome_schema: str,
-    n_months: int,
-    size: TileSize,
-) -> DataFrame:
-    """For each seeker, the best choice of a few targets out of all those in its areas.
-
-    ``choose(seeker, ids, matrix)`` solves the problem for some targets, given in order of id with
-    their ``series``. A seeker whose targets lie in one tile is done at once. Otherwise the targets
-    used by its best tile are offered to all its tiles, and so on until none can improve.
-    Returns the seeker's ``id`` and the fields of its outcome.
-    """
-    shortlist_type = f"array<struct<id:bigint, series:{SERIES_TYPE}>>"
-    schema = (
-        "id bigint, earlier array<bigint>, merit array<bigint>, "
-        f"shortlist {shortlist_type}, outcome struct<{outcome_schema}>"
+        .selectExpr(*sides.columns, f"{tile} AS tile", "height * width = 1 AS is_whole_area")
     )
-    traits = {name: kind == SERIES_TYPE for name, kind in seekers.dtypes}
-
-    def search(tile: Tile) -> dict:
-        local = tile.targets.select(["id", "series"]).to_struct_array().combine_chunks()
-        local_matrix = to_matrix(local.field("series"), n_months)
-        columns = [
-            to_matrix(tile.seekers[name], n_months) if is_series else tile.seekers[name].to_pylist()
-            for name, is_series in traits.items()
-        ]
-        merits, shortlists, outcomes = [], [], []
-        for shortlist, *seeker in zip(tile.seekers["shortlist"], *columns):
-            pool, matrix = local, local_matrix
-            if shortlist.is_valid:
-                pool = pa.concat_arrays([local, shortlist.values.cast(local.type)])
-                matrix = np.vstack([matrix, to_matrix(shortlist.values.field("series"), n_months)])
-            ids, places = np.unique(pool.field("id").to_numpy(), return_index=True)
-            choice = choose(dict(zip(traits, seeker)), ids, matrix[places])
-            merits.append(choice.merit)
-            shortlists.append(pool.take(places[choice.used]))
-            outcomes.append(choice.outcome)
-        ends = np.cumsum([0, *map(len, shortlists)], dtype=np.int32)
-        return {
-            "id": tile.seekers["id"],
-            "earlier": tile.seekers["merit"],
-            "merit": merits,
-            "shortlist": pa.ListArray.from_arrays(ends, pa.concat_arrays(shortlists)),
-            "outcome": outcomes,
-        }
-
-    nothing = F.lit(None)
-    blank = {"merit": nothing.cast("array<bigint>"), "shortlist": nothing.cast(shortlist_type)}
-    rows, settled = _store_sides(seekers.withColumns(blank), targets), []
-    while True:
-        best = materialize(
-            _search_tiles(rows, search, schema, size)
-            .groupBy("id")
-            .agg(
-                F.expr("max_by(struct(merit, shortlist, outcome), merit) AS best"),
-                F.expr("count(*) = 1 OR coalesce(max(merit) <= max(earlier), false) AS is_settled"),
-            )
-            .selectExpr(
-                "id",
-                "is_settled",
-                "best.merit",
-                "best.outcome",
-                "if(is_settled, NULL, best.shortlist) AS shortlist",
-            )
-        )
-        settled.append(best.where("is_settled").select("id", "outcome.*"))
-        unsettled = best.where("NOT is_settled").select("id", "merit", "shortlist")
-        if unsettled.isEmpty():
-            return reduce(DataFrame.union, settled)
-        asking = rows.where("is_seeker").drop(*blank).join(unsettled, "id")
-        areas = asking.select("area").distinct()
-        rows = _store_sides(asking, rows.where("NOT is_seeker").join(areas, "area", "left_semi"))
+
+
+def _unpack(bundle: pa.Table, series: set[str], n_months: int) -> Iterator[Tile]:
+    """The tiles of a bundle that have rows on both sides."""
+
+    def to_array(name: str) -> np.ndarray:
+        column = bundle[name]
+        if name in series:
+            return to_matrix(column, n_months)
+        if column.null_count and pa.types.is_integer(column.type):
+            return np.array(column.to_pylist(), dtype=object)
+        return column.to_numpy()
+
+    bundle = bundle.sort_by([(name, "ascending") for name in ("area", "tile", "id")])
+    columns = {name: to_array(name) for name in bundle.column_names}
+    area, tile, is_seeker = columns["area"], columns["tile"], columns["is_seeker"]
+    borders = np.flatnonzero((area[1:] != area[:-1]) | (tile[1:] != tile[:-1])) + 1
+    for rows in np.split(np.arange(bundle.num_rows), borders):
+        places = rows[is_seeker[rows]], rows[~is_seeker[rows]]
+        if all(map(len, places)):
+            sides = ({name: values[own] for name, values in columns.items()} for own in places)
+            yield Tile(*sides, bool(columns["is_whole_area"][rows[0]]))

@@ -76,21 +76,24 @@ def correlate_rows(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return n, ratio(centred(dx, dy), centred(dx, dx), centred(dy, dy))
 
 
+def _from_sums(n, sum_x, sum_y, squares_x, squares_y, products) -> tuple[np.ndarray, np.ndarray]:
+    """Correlations from plain sums, and which of them are shaky because a side hardly varies."""
+    size = np.maximum(n, 1)
+    sxx, syy = squares_x - sum_x**2 / size, squares_y - sum_y**2 / size
+    shaky = (sxx < CANCELLATION_LIMIT * squares_x) | (syy < CANCELLATION_LIMIT * squares_y)
+    return ratio(products - sum_x * sum_y / size, sxx, syy), shaky
+
+
 def correlate_all(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """:func:`correlate_rows` of each row of ``x`` with each row of ``y``, by matrix products.
 
-    Products lose precision where a series hardly varies over just the common months. Those few
-    pairs are done again one by one.
+    The few pairs for which these lose precision are done again one by one.
     """
     has_x, has_y = ~np.isnan(x), ~np.isnan(y)
     dx, dy = _shifted(x, has_x), _shifted(y, has_y).T
     in_x, in_y = has_x.astype(float), has_y.astype(float).T
     n = in_x @ in_y
-    sum_x, sum_y, squares_x, squares_y = dx @ in_y, in_x @ dy, dx**2 @ in_y, in_x @ dy**2
-    size = np.maximum(n, 1)
-    sxx, syy = squares_x - sum_x**2 / size, squares_y - sum_y**2 / size
-    r = ratio(dx @ dy - sum_x * sum_y / size, sxx, syy)
-    shaky = (sxx < CANCELLATION_LIMIT * squares_x) | (syy < CANCELLATION_LIMIT * squares_y)
+    r, shaky = _from_sums(n, dx @ in_y, in_x @ dy, dx**2 @ in_y, in_x @ dy**2, dx @ dy)
     for row in np.flatnonzero(shaky.any(axis=1)):
         r[row, shaky[row]] = correlate_rows(x[row], y[shaky[row]])[1]
     return n.astype(np.int64), r
@@ -103,3 +106,35 @@ def set_fit(reported: np.ndarray, total: np.ndarray, n_meters: np.ndarray) -> np
     """
     n, r = correlate_rows(reported, np.where(n_meters > 0, total, np.nan))
     return np.where(n >= MIN_MONTHS, r, -1.0)
+
+
+class Meters:
+    """The series of some meters, in order of id, ready to be tried in one set after another."""
+
+    def __init__(self, ids: np.ndarray, series: np.ndarray):
+        self.ids, self.series = ids, series
+        self.values, self.present = np.nan_to_num(series), np.isfinite(series).astype(float)
+        self._squares = self.values**2
+
+    def fits_after_step(
+        self, reported: np.ndarray, total: np.ndarray, n_meters: np.ndarray, step: np.ndarray
+    ) -> np.ndarray:
+        """For each meter, the :func:`set_fit` once it is added (``step`` 1) or removed (-1).
+
+        The sums that an addition leads to follow from matrix products, without forming any new
+        total. Removals, and additions for which that loses precision, are worked out in full.
+        """
+        known = ~np.isnan(reported)
+        x, y = _shifted(reported, known), total * known
+        covered, vacant = known & (n_meters > 0), known & (n_meters == 0)
+        powers = np.column_stack([known, x, x**2])
+        n, sum_x, squares_x = (covered @ powers + self.present[:, vacant] @ powers[vacant]).T
+        added, added_xy, cross = (self.values @ np.column_stack([known, x, y])).T
+        sum_y, squares_y = y.sum() + added, y @ y + 2 * cross + self._squares @ known
+        r, shaky = _from_sums(n, sum_x, sum_y, squares_x, squares_y, x @ y + added_xy)
+        fits = np.where(n >= MIN_MONTHS, r, -1.0)
+        redo = np.flatnonzero(shaky | (step < 0))
+        signs = step[redo, None]
+        totals, counts = total + signs * self.values[redo], n_meters + signs * self.present[redo]
+        fits[redo] = set_fit(reported, totals, counts)
+        return fits

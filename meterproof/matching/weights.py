@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.functions.stats import MIN_MONTHS
-from meterproof.matching.tiles import Choice, TileSize, choose_targets
-from meterproof.matching.vectors import collect_series
+from meterproof.matching.shortlists import Choice, choose_targets
+from meterproof.matching.tiles import TileSize
+from meterproof.matching.vectors import Meters, collect_series
 from meterproof.settings import DateWindow
 
 OUTCOME_SCHEMA = "location_ids:array<bigint>, weights:array<double>, explained:double"
@@ -45,14 +46,14 @@ def location_weights(
     )
 
 
-def _weigh(plant: dict, ids: np.ndarray, meters: np.ndarray) -> Choice:
+def _weigh(plant: dict, meters: Meters, is_offered: np.ndarray) -> Choice:
     aligned = ~np.isnan(plant["reported"])
-    reported, volumes = plant["reported"][aligned], np.nan_to_num(meters[:, aligned]).T
+    reported, volumes = plant["reported"][aligned], meters.values[:, aligned].T * is_offered
     weights = non_negative_fit(volumes, reported)
     used = np.flatnonzero(weights)
     whole, left = reported @ reported, np.sum((reported - volumes @ weights) ** 2)
     explained = float(1 - left / whole) if 0 < whole < np.inf else None
-    outcome = {"location_ids": ids[used], "weights": weights[used], "explained": explained}
+    outcome = {"location_ids": meters.ids[used], "weights": weights[used], "explained": explained}
     return Choice([round((explained or 0) / TOLERANCE)], used.tolist(), outcome)
 
 

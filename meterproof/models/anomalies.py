@@ -61,7 +61,7 @@ def score_days(days: DataFrame) -> DataFrame:
     )
     spread = F.greatest(NORMAL_SPREAD * F.avg(F.abs("rest")).over(meter), F.lit(MIN_SPREAD))
     return (
-        levelled.join(crowd, ["peers", "gas_day"])
+        levelled.join(crowd.hint("shuffle_hash"), ["peers", "gas_day"])
         .selectExpr(
             "location_id",
             "gas_day",

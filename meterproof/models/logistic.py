@@ -4,8 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,14 +24,15 @@ def with_probability(
     """Add the probability that ``label`` is 1, learned from the rows whose ``split`` is ``train``.
 
     If those rows don't show both labels there is nothing to learn, and every row gets one half.
+    The model is applied as a plain expression, which is much faster than going through vectors.
     """
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    training = vectors.where("split = 'train'").select("features", "label")
+    training = examples.where("split = 'train'")
     if not training.agg(F.min("label") < F.max("label")).first()[0]:
         return examples.withColumn(name, F.lit(0.5))
-    model = LogisticRegression(regParam=ridge, tol=1e-4, maxIter=50).fit(training)
-    probability = vector_to_array(F.col("probability"))[1].alias(name)
-    return model.transform(vectors).select(*examples.columns, probability)
+    vectors = training.select("label", array_to_vector(F.array(*features)).alias("features"))
+    model = LogisticRegression(regParam=ridge, tol=1e-4, maxIter=50).fit(vectors)
+    terms = (F.col(feature) * float(weight) for feature, weight in zip(features, model.coefficients))
+    return examples.withColumn(name, 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 
 def area_under_roc(examples: DataFrame, scores: Sequence[str]) -> DataFrame:

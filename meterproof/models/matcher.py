@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from meterproof.functions.stats import MIN_MONTHS
 from meterproof.matching.counties import Counties
-from meterproof.matching.tiles import Tile, TileSize, map_tiles
-from meterproof.matching.vectors import correlate_all, to_matrix
+from meterproof.matching.tiles import Tile, TileSearch, TileSize
+from meterproof.matching.vectors import correlate_all
 from meterproof.models.logistic import split_by_date, with_probability
 from meterproof.sources.scratch import materialize
 
@@ -28,32 +28,30 @@ PAIR_SCHEMA = (
 )
 
 
+def _compare(tile: Tile) -> dict:
+    reported, measured = tile.seekers["reported"], tile.targets["series"]
+    n, r = correlate_all(reported, measured)
+    pairs = plants, meters = np.nonzero(n >= MIN_MONTHS)
+    burned = np.abs(np.nan_to_num(reported, posinf=0, neginf=0)) @ np.isfinite(measured).T
+    metered = np.isfinite(reported) @ np.abs(np.nan_to_num(measured)).T
+    return {
+        "plant_code": tile.seekers["id"][plants],
+        "location_id": tile.targets["id"][meters],
+        "facility_id": tile.targets["facility_id"][meters],
+        "r": r[pairs],
+        "r_changes": correlate_all(np.diff(reported), np.diff(measured))[1][pairs],
+        "log_size": np.clip(np.log1p(metered[pairs]) - np.log1p(burned[pairs]), -4, 4),
+    }
+
+
 def pair_features(counties: Counties, size: TileSize = TileSize()) -> DataFrame:
     """``r`` and the ``FEATURES`` for each plant and meter of its counties with a year in common.
 
     They come from the two series and the meter's type alone, never from the mapping.
     """
-    n_months = counties.window.n_months
-
-    def compare(tile: Tile) -> dict:
-        reported = to_matrix(tile.seekers["reported"], n_months)
-        measured = to_matrix(tile.targets["series"], n_months)
-        n, r = correlate_all(reported, measured)
-        pairs = plants, meters = np.nonzero(n >= MIN_MONTHS)
-        burned = np.abs(np.nan_to_num(reported, posinf=0, neginf=0)) @ np.isfinite(measured).T
-        metered = np.isfinite(reported) @ np.abs(np.nan_to_num(measured)).T
-        return {
-            "plant_code": tile.seekers["id"].take(plants),
-            "location_id": tile.targets["id"].take(meters),
-            "facility_id": tile.targets["facility_id"].take(meters),
-            "r": r[pairs],
-            "r_changes": correlate_all(np.diff(reported), np.diff(measured))[1][pairs],
-            "log_size": np.clip(np.log1p(metered[pairs]) - np.log1p(burned[pairs]), -4, 4),
-        }
-
-    seekers = counties.plants_by_area(counties.plants).select("area", "id", "reported")
-    seekers = seekers.where(F.size("reported") >= MIN_MONTHS)
-    pairs = map_tiles(seekers, counties.meters_by_area(), compare, PAIR_SCHEMA, size)
+    seekers = counties.plants_by_area(counties.reports.where(F.size("reported") >= MIN_MONTHS))
+    search = TileSearch(_compare, PAIR_SCHEMA, counties.window.n_months, size)
+    pairs = search.run(seekers.drop("own"), counties.meters_by_area())
     features = (f"{formula} AS {name}" for name, formula in FEATURES.items())
     return pairs.selectExpr("plant_code", "location_id", "r", *features)
 

@@ -1,10 +1,6 @@
-"""Faults and profiles of the nominations themselves.
+"""Accounts and profiles of the nominations: losses, coverage, sizes, activity and delays."""
 
-Checks on a meter's history first reduce its rows to one per day. A window over a meter is then no
-longer than the calendar, even for a hub that posts a third of all rows.
-"""
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.functions.dates import in_window, month_slot
@@ -57,81 +53,6 @@ def join_losses(flows: DataFrame, standings: Lookup, window: DateWindow) -> Data
     )
 
 
-def daily_totals(flows: DataFrame) -> DataFrame:
-    """``daily_total`` of scheduled volume for each role and day that has any."""
-    return (
-        flows.where("location_role_id IS NOT NULL AND gas_day IS NOT NULL AND scheduled IS NOT NULL")
-        .groupBy("location_role_id", "gas_day")
-        .agg(F.expr("sum(scheduled) AS daily_total"))
-    )
-
-
-def gaps(flows: DataFrame, min_days: int = 7) -> DataFrame:
-    """Stretches without a posting between two posted days, with the length of the run before."""
-    days = flows.select("location_role_id", "gas_day").dropna().distinct()
-    day_before = F.lag("gas_day").over(Window.partitionBy("location_role_id").orderBy("gas_day"))
-    run_starts = days.withColumn("last_posted", day_before).where(
-        "last_posted IS NULL OR datediff(gas_day, last_posted) > 1"
-    )
-    return (
-        run_starts.withColumn("last_start", day_before)
-        .selectExpr(
-            "location_role_id",
-            "last_posted + 1 AS gap_start",
-            "gas_day - 1 AS gap_end",
-            "datediff(gas_day, last_posted) - 1L AS n_days",
-            "datediff(last_posted, last_start) + 1L AS run_before",
-        )
-        .where(F.col("n_days") >= min_days)
-    )
-
-
-def stuck_runs(flows: DataFrame, min_days: int = 14) -> DataFrame:
-    """Long runs of consecutive days on which a role posts the very same total."""
-    same_total = Window.partitionBy("location_role_id", "daily_total").orderBy("gas_day")
-    return (
-        daily_totals(flows)
-        .withColumn("run", F.unix_date("gas_day") - F.row_number().over(same_total))
-        .groupBy("location_role_id", "daily_total", "run")
-        .agg(
-            F.expr("min(gas_day) AS first_day"),
-            F.expr("max(gas_day) AS last_day"),
-            F.expr("count(*) AS n_days"),
-        )
-        .where(F.col("n_days") >= min_days)
-        .selectExpr(
-            "location_role_id",
-            "first_day",
-            "last_day",
-            "n_days",
-            "daily_total",
-            "if(daily_total = 0, 'dead', 'frozen') AS kind",
-        )
-    )
-
-
-def spikes(flows: DataFrame, span: int = 28, min_history: int = 14, factor: int = 5) -> DataFrame:
-    """Days whose total exceeds ``factor`` times the exact median of the ``span`` days before."""
-    recent = (
-        Window.partitionBy("location_role_id").orderBy(F.unix_date("gas_day")).rangeBetween(-span, -1)
-    )
-    return (
-        daily_totals(flows)
-        .withColumn("history", F.collect_list("daily_total").over(recent))
-        .where(f"size(history) >= {min_history} AND daily_total > {factor}D * array_min(history)")
-        .selectExpr(
-            "location_role_id",
-            "gas_day",
-            "daily_total",
-            "bigint(size(history)) AS n_history",
-            "sort_array(history) AS ranked",
-            "ranked[int((n_history - 1) / 2)] / 2 + ranked[int(n_history / 2)] / 2 AS baseline",
-        )
-        .where(f"baseline > 0 AND daily_total > {factor} * baseline")
-        .drop("ranked")
-    )
-
-
 def month_coverage(months: DataFrame, window: DateWindow) -> DataFrame:
     """Per plant, how the window's months divide by the sides that have a value for them.
 

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from meterproof.functions.stats import PENDING, classify, r_squared, steady_sum
 from meterproof.functions.text import format_score, join_ids
+from meterproof.operators.columns import with_computed_once
 
 LOW_OVERLAP_MONTHS = 5
+LOCATION_IDS = "sort_array(collect_list(location_id)) AS location_ids"
 
 # The title and the caption of a plant's comparison chart.
 CHART_TITLE = "Location ID: [%s] Plant code: %d"
@@ -53,17 +55,16 @@ def side_by_side(
     )
 
 
-def align(snapshot: DataFrame, reported: DataFrame) -> DataFrame:
-    """``reported, measured, n_locations`` for the plant months that both sides have.
+def common_months(months: DataFrame) -> DataFrame:
+    """The :func:`side_by_side` rows with a measured value and a reported point, even a null one."""
+    return months.where("is_reported AND measured IS NOT NULL")
 
-    A month without a measured value drops out; a reported point without a value stays.
-    """
+
+def align(snapshot: DataFrame, reported: DataFrame) -> DataFrame:
+    """``reported, measured, n_locations`` for the plant months that both sides have."""
     volumes = snapshot.withColumn("n_locations", F.expr("if(measured IS NULL, 0, 1)"))
-    return (
-        side_by_side(volumes, reported, ["measured", "n_locations"])
-        .where("is_reported AND measured IS NOT NULL")
-        .select("plant_code", "month", "reported", "measured", "n_locations")
-    )
+    months = common_months(side_by_side(volumes, reported, ["measured", "n_locations"]))
+    return months.select("plant_code", "month", "reported", "measured", "n_locations")
 
 
 def outcome(threshold: float, measure: str = "measured", prefix: str = "") -> list[Column]:
@@ -96,20 +97,23 @@ def judge(volumes: DataFrame, reported: DataFrame, threshold: float) -> DataFram
     return per_metered_plant(side_by_side(volumes, reported), *outcome(threshold))
 
 
-def score_plants(snapshot: DataFrame, reported: DataFrame, threshold: float) -> DataFrame:
-    """:func:`judge` with each plant's sorted location list and a flag for short overlaps.
+def _with_location_ids(snapshot: DataFrame, reported: DataFrame, *aggregates: Column) -> DataFrame:
+    """:func:`per_metered_plant` with each plant's sorted ``location_ids``.
 
     Every snapshot row is counted once under its month and once under its location, so that the
     totals and the list come from a single pass.
     """
-    volumes = snapshot.selectExpr(
-        "plant_code",
-        "stack(2, month, measured, NULL, NULL, NULL, location_id) AS (month, measured, location_id)",
-    )
+    twice = "stack(2, month, measured, NULL, NULL, NULL, location_id)"
+    volumes = snapshot.selectExpr("plant_code", f"{twice} AS (month, measured, location_id)")
     rows = side_by_side(volumes, reported, keys=["plant_code", "month", "location_id"])
-    loc_id = join_ids(F.expr("sort_array(collect_list(location_id))")).alias("loc_id")
-    return per_metered_plant(rows, loc_id, *outcome(threshold)).select(
-        "plant_code", "loc_id", "n_months", low_overlap(), "r2", "verdict", "reason"
+    return per_metered_plant(rows, F.expr(LOCATION_IDS), *aggregates)
+
+
+def score_plants(snapshot: DataFrame, reported: DataFrame, threshold: float) -> DataFrame:
+    """:func:`judge` with each plant's location list and a flag for short overlaps."""
+    loc_id = join_ids(F.col("location_ids")).alias("loc_id")
+    return _with_location_ids(snapshot, reported, *outcome(threshold)).select(
+        "plant_code", loc_id, "n_months", low_overlap(), "r2", "verdict", "reason"
     )
 
 
@@ -145,8 +149,7 @@ def scored_months(aligned: DataFrame) -> DataFrame:
 def location_sets(snapshot: DataFrame) -> DataFrame:
     """Each plant's distinct locations in ascending order, as ``location_ids``."""
     links = snapshot.where("plant_code IS NOT NULL").select("plant_code", "location_id").distinct()
-    ids = F.expr("sort_array(collect_list(location_id)) AS location_ids")
-    return links.groupBy("plant_code").agg(ids)
+    return links.groupBy("plant_code").agg(F.expr(LOCATION_IDS))
 
 
 def plant_scores(aligned: DataFrame) -> DataFrame:
@@ -156,21 +159,18 @@ def plant_scores(aligned: DataFrame) -> DataFrame:
     return aligned.groupBy("plant_code").agg(F.expr("count(*) AS n_months"), r2.alias("r2"))
 
 
-def comparison_series(scored: DataFrame, locations: DataFrame) -> DataFrame:
-    """The rows of a chart per scored plant: both series, under one title and caption.
-
-    Takes the results of :func:`scored_months` and :func:`location_sets`.
-    """
+def comparison_series(snapshot: DataFrame, reported: DataFrame, threshold: float) -> DataFrame:
+    """The rows of a chart per scored plant: both series, under one title and caption."""
+    points = F.expr(
+        """collect_list(struct(month, reported, double(measured) AS measured))
+           FILTER (WHERE reported IS NOT NULL AND measured IS NOT NULL) AS points"""
+    )
     title = F.format_string(CHART_TITLE, join_ids(F.col("location_ids"), ", "), "plant_code")
-    titles = locations.select("plant_code", title.alias("title"))
+    caption = F.format_string(CHART_CAPTION, format_score(F.col("r2")))
+    both = "stack(2, 'reported', reported, 'measured', measured) AS (series_name, volume)"
+    plants = _with_location_ids(snapshot, reported, points, *outcome(threshold))
     return (
-        scored.withColumn("caption", F.format_string(CHART_CAPTION, format_score(F.col("r2"))))
-        .join(titles, "plant_code")
-        .selectExpr(
-            "plant_code",
-            "month",
-            "stack(2, 'reported', reported, 'measured', double(measured)) AS (series_name, volume)",
-            "title",
-            "caption",
-        )
+        with_computed_once(plants.where("r2 IS NOT NULL"), title=title, caption=caption)
+        .selectExpr("plant_code", "title", "caption", "inline(points)")
+        .selectExpr("plant_code", "month", both, "title", "caption")
     )

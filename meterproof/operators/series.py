@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterproof.functions.dates import is_period, parse_period
 from meterproof.functions.text import parse_number, strip_byte_order_mark
+from meterproof.operators.columns import with_computed_once
 from meterproof.operators.skew import spread
 
 ENTRY_SCHEMA = "struct<lat:string, lon:string, start:string, end:string, data:array<array<string>>>"
@@ -38,8 +39,8 @@ def decode_entries(payloads: DataFrame) -> DataFrame:
         """CASE WHEN envelope.closed AND envelope.damaged IS NULL AND size(envelope.bodies) = 1
                 THEN envelope.bodies[0].series END"""
     )
-    return _evaluate_once(
-        _evaluate_once(spread(payloads), envelope=envelope),
+    return with_computed_once(
+        with_computed_once(spread(payloads), envelope=envelope),
         has_entry=F.coalesce(F.array_size(series) > 0, F.lit(False)),
         entry=F.try_variant_get(F.get(series, 0), "$", ENTRY_SCHEMA),
     ).drop("envelope")
@@ -64,7 +65,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         .when(~complete, "bad_field")
         .when(~sound_periods, "bad_period")
     )
-    judged = _evaluate_once(decode_entries(payloads), problem=problem)
+    judged = with_computed_once(decode_entries(payloads), problem=problem)
     return judged.withColumn("entry", F.expr("if(problem IS NULL, entry, NULL)")).drop("has_entry")
 
 
@@ -153,9 +154,3 @@ def latest_revisions(*candidates: DataFrame) -> DataFrame:
         )
         .select("plant_code", "month", "winner.*", "first_reported", "in_first")
     )
-
-
-def _evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a generator, which the optimizer does not inline into filters."""
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline_outer(F.array(values)))

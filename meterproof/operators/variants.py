@@ -15,20 +15,20 @@ from meterproof.operators.skew import Lookup
 THRESHOLD_PERCENTS = range(5, 100, 5)
 
 
-def stride_groups(snapshot: DataFrame, aligned: DataFrame) -> DataFrame:
+def stride_groups(snapshot: DataFrame, aligned: DataFrame, *carry: str) -> DataFrame:
     """Collapse a plant's locations the legacy way: in runs of as many rows as its first month has.
 
     Rows are ordered by month, then location. They are ranked within their month only, and offset
     by the counts of earlier months, so that no task sorts all the rows of a large plant.
+    ``carry`` names further columns of ``aligned`` that are the same for all rows of a plant.
     """
     months = Window.partitionBy("plant_code").orderBy("month")
-    offsets = aligned.select(
-        "plant_code",
-        "month",
-        "reported",
-        F.first("n_locations").over(months).alias("stride"),
-        (F.sum("n_locations").over(months) - F.col("n_locations")).alias("n_before"),
-    )
+    offsets = aligned.withColumns(
+        {
+            "stride": F.first("n_locations").over(months),
+            "n_before": F.sum("n_locations").over(months) - F.col("n_locations"),
+        }
+    ).drop("measured")
     in_month = Window.partitionBy("plant_code", "month").orderBy("location_id")
     return (
         snapshot.where("measured IS NOT NULL")
@@ -39,24 +39,24 @@ def stride_groups(snapshot: DataFrame, aligned: DataFrame) -> DataFrame:
             F.expr("min(month) AS month"),
             F.expr("min_by(reported, place) AS reported"),
             F.expr("sum(measured) AS measured"),
+            *(F.max(name).alias(name) for name in carry),
         )
     )
 
 
 def stride_scores(snapshot: DataFrame, aligned: DataFrame, threshold: float) -> DataFrame:
     """Each scored plant's score by month and by :func:`stride_groups`."""
-    by_stride = (
-        stride_groups(snapshot, aligned)
+    flipped = (F.col("r2") >= threshold) != (F.col("r2_stride") >= threshold)
+    return (
+        stride_groups(snapshot, scoring.scored_months(aligned), "r2")
         .groupBy("plant_code")
         .agg(
             F.expr("max(stride) AS stride"),
             F.expr("count(*) AS n_groups"),
+            F.expr("max(r2) AS r2"),
             r_squared("reported", "measured").alias("r2_stride"),
         )
-    )
-    flipped = (F.col("r2") >= threshold) != (F.col("r2_stride") >= threshold)
-    return by_stride.join(scoring.plant_scores(aligned).dropna(), "plant_code").select(
-        "plant_code", "stride", "n_groups", "r2", "r2_stride", flipped.alias("flipped")
+        .withColumn("flipped", flipped)
     )
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterproof.functions.dates import month_start
 from meterproof.functions.stats import CONFIRMED
 from meterproof.operators.skew import Lookup
 
@@ -87,20 +86,6 @@ def unmapped_deliveries(
     )
 
 
-def daily_burn(signed_flows: DataFrame, months: DataFrame) -> DataFrame:
-    """Spread each given plant month's reported value over its days of positive net volume."""
-    days = (
-        signed_flows.groupBy("plant_code", "gas_day")
-        .agg(F.expr("sum(total_volume) AS volume"))
-        .where("volume > 0")
-        .withColumn("month", month_start("gas_day"))
-    )
-    share = F.col("volume") / F.sum("volume").over(Window.partitionBy("plant_code", "month"))
-    return days.join(months.hint("merge"), ["plant_code", "month"]).select(
-        "plant_code", "gas_day", "volume", (F.col("reported") * share).alias("burn")
-    )
-
-
 def shared_links(links: DataFrame) -> DataFrame:
     """The links of locations that feed several plants, with that number as ``n_plants``."""
     shared = links.groupBy("location_id").agg(F.expr("count(*) AS n_plants")).where("n_plants > 1")

@@ -82,7 +82,7 @@ def score_plants(spark: SparkSession, data_dir: str, settings: Settings = STANDA
 def stride_scores(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """The scores of the legacy collapse by fixed-size row groups, and the verdicts it flips."""
     data = AuditData(spark, data_dir, settings)
-    snapshot = materialize(data.snapshot)
+    snapshot = data.measured_snapshot
     aligned = scoring.align(snapshot, data.reported)
     return variants.stride_scores(snapshot, aligned, settings.threshold)
 
@@ -92,7 +92,7 @@ def comparison_series(
 ) -> DataFrame:
     """The data behind each scored plant's comparison chart."""
     data = AuditData(spark, data_dir, settings)
-    return scoring.comparison_series(data.scored_months, scoring.location_sets(data.volumes))
+    return scoring.comparison_series(data.volumes, data.reported, settings.threshold)
 
 
 def audit_backlog(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterproof.matching.counties import Counties, meter_series, plant_series
+from meterproof.matching.counties import Counties, meter_series, plant_series, report_series
 from meterproof.operators import flows, ledger, mapping, scoring, series, worklist
 from meterproof.operators.skew import Lookup
 from meterproof.settings import STANDARD, Settings
@@ -154,6 +154,11 @@ class AuditData:
     def snapshot(self) -> DataFrame:
         return flows.snapshot(self.attributed).drop("n_rows")
 
+    @cached_property
+    def measured_snapshot(self) -> DataFrame:
+        """The snapshot rows without any null. Spelled out so, two uses of them share one scan."""
+        return self.snapshot.where(" AND ".join(f"{c} IS NOT NULL" for c in self.snapshot.columns))
+
     @cached_property
     def payloads(self) -> DataFrame:
         """The service's first answers, parsed and checked."""
@@ -202,6 +207,7 @@ class AuditData:
         months = scoring.side_by_side(self.volumes, self.reported)
         return Counties(
             plant_series(months, window, self.settings.threshold),
+            report_series(self.reported, window),
             meter_series(self.location_months, window),
             self.links,
             self.table("locations"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterproof.operators import mapping, quality, scoring, variants
+from meterproof.operators import daily, mapping, quality, scoring, variants
 from meterproof.plans.data import AuditData
 from meterproof.settings import STANDARD, Settings
 from meterproof.sources.tables import read_table
@@ -41,17 +41,17 @@ def double_count_impact(
 
 def flow_gaps(spark: SparkSession, data_dir: str, *, min_days: int = 7) -> DataFrame:
     """Stretches in which a meter posted nothing, which deflate its monthly totals."""
-    return quality.gaps(read_table(spark, data_dir, "flows"), min_days)
+    return daily.gaps(read_table(spark, data_dir, "flows"), min_days)
 
 
 def stuck_meters(spark: SparkSession, data_dir: str, *, min_days: int = 14) -> DataFrame:
     """Dead or frozen meters, which ruin the score of a correct mapping."""
-    return quality.stuck_runs(read_table(spark, data_dir, "flows"), min_days)
+    return daily.stuck_runs(read_table(spark, data_dir, "flows"), min_days)
 
 
 def flow_spikes(spark: SparkSession, data_dir: str, *, factor: float = 5.0) -> DataFrame:
     """Days on which a meter leaps far above its recent level, as after a mistyped nomination."""
-    return quality.spikes(read_table(spark, data_dir, "flows"), factor=factor)
+    return daily.spikes(read_table(spark, data_dir, "flows"), factor)
 
 
 def month_coverage(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:

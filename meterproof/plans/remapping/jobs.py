@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterproof.functions.stats import ISSUE
 from meterproof.matching import candidates, clusters, joint, neighbours, one_to_one, repair, similar
-from meterproof.matching.counties import meter_series
+from meterproof.matching.counties import meter_series, report_series
 from meterproof.operators import mapping, series
 from meterproof.operators.skew import number_rows
 from meterproof.plans.data import AuditData
@@ -89,4 +89,5 @@ def similar_series_search(
     data = AuditData(spark, data_dir, settings)
     hashing = similar.Hashing.sized_for(data.table("locations").count())
     meters = meter_series(data.location_months, settings.window)
-    return similar.best_matches(data.reported, meters, settings.window, hashing, settings.seed)
+    reports = report_series(data.reported, settings.window)
+    return similar.best_matches(reports, meters, settings.window, hashing, settings.seed)

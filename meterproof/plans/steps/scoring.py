@@ -49,7 +49,7 @@ def collapse_by_stride(
 ) -> DataFrame:
     """Each plant's locations added up the legacy way, in row groups of a fixed size."""
     data = AuditData(spark, data_dir, settings)
-    snapshot = data.snapshot.dropna()
+    snapshot = data.measured_snapshot
     return variants.stride_groups(snapshot, scoring.align(snapshot, data.reported))
 
 

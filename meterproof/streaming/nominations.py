@@ -1,9 +1,9 @@
 """Live tables on the feed of nominations."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterproof.operators import flows, merges, quality
+from meterproof.operators import daily, flows, merges, quality
 from meterproof.plans.data import AuditData
 from meterproof.sources.stored import Batch, Partitioning
 from meterproof.sources.tables import SCHEMAS
@@ -31,7 +31,7 @@ class FlowIntake(LiveTable):
         checked = self.data.by_role(known).join_rows(rows, "left").withColumn("reason", reason)
         self.quarantine.append(checked.where("reason IS NOT NULL"), batch)
         accepted = checked.where("reason IS NULL").select(*rows.columns)
-        self.landed.append(accepted.subtract(self._possible_repeats(rows)), batch)
+        self.landed.append(merges.unseen(self._possible_repeats(rows), accepted), batch)
 
     def _possible_repeats(self, rows: DataFrame) -> DataFrame:
         """The landed rows of the batch's months and span of posting times; other files are skipped."""
@@ -93,33 +93,9 @@ class BurnSpells(LiveTable):
         self.spells = self._table("spells", schema, Partitioning.by_hash("plant_code"))
 
     def take(self, rows: DataFrame, batch: Batch) -> None:
-        days = (
-            self.data.replacing(flows=rows)
-            .signed_flows.where("plant_code IS NOT NULL AND scheduled_volume > 0")
-            .groupBy("plant_code", "gas_day")
-            .agg(F.sum("scheduled_volume").alias("volume"))
-            .selectExpr("plant_code", "gas_day AS first_day", "gas_day AS last_day", "volume")
-        )
-        self.spells.merge(days, join_spells, batch)
+        spells = daily.delivery_spells(self.data.replacing(flows=rows).signed_flows)
+        self.spells.merge(spells, daily.join_spells, batch)
 
     def read(self) -> DataFrame:
-        n_days = "datediff(last_day, first_day) + 1L AS n_days"
-        return self.spells.read().selectExpr("plant_code", "first_day", "last_day", n_days, "volume")
-
-
-def join_spells(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Fuse the spells of a plant that overlap or touch, adding their volumes."""
-    in_order = Window.partitionBy("plant_code").orderBy("first_day", "last_day")
-    reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        stored.unionByName(new)
-        .withColumn("follows_pause", F.datediff("first_day", reached) > 1)
-        .withColumn("spell", F.count_if("follows_pause").over(in_order))
-        .groupBy("plant_code", "spell")
-        .agg(
-            F.expr("min(first_day) AS first_day"),
-            F.expr("max(last_day) AS last_day"),
-            F.expr("sum(volume) AS volume"),
-        )
-        .drop("spell")
-    )
+        n_days = daily.span_length()
+        return self.spells.read().select("plant_code", "first_day", "last_day", n_days, "volume")

@@ -17,7 +17,7 @@ from meterproof.matching import (
     vectors,
     weights,
 )
-from meterproof.matching.tiles import TileSize, map_tiles
+from meterproof.matching.tiles import TileSearch, TileSize
 from meterproof.plans.data import AuditData
 from meterproof.plans.remapping import jobs
 from meterproof.settings import STANDARD
@@ -54,13 +54,14 @@ def test_matrix_correlations_are_exact_even_where_a_series_is_flat_in_part():
 
 def test_tiles_cover_each_pair_of_an_area_once_and_stay_small(spark):
     def describe(tile):
-        a, b = np.meshgrid(tile.seekers["id"].to_numpy(), tile.targets["id"].to_numpy())
+        a, b = np.meshgrid(tile.seekers["id"], tile.targets["id"])
         return {"a": a.ravel(), "b": b.ravel(), "n_pairs": [a.size] * a.size}
 
     seekers = [("hot" if n < 40 else "cold", n) for n in range(42)] + [("lonely", 0)]
     targets = [("hot" if n < 90 else "cold", n) for n in range(93)]
     sides = (frame(spark, rows, "area string, id bigint") for rows in (seekers, targets))
-    found = rows_of(map_tiles(*sides, describe, "a bigint, b bigint, n_pairs int", TileSize(10, 10)))
+    search = TileSearch(describe, "a bigint, b bigint, n_pairs int", 0, TileSize(10, 10))
+    found = rows_of(search.run(*sides))
     assert [row[:2] for row in found] == [(a, b) for x, a in seekers for y, b in targets if x == y]
     assert max(row[2] for row in found) < 400
 

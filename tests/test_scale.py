@@ -88,6 +88,8 @@ def test_results_depend_on_neither_time_zone_nor_ansi_mode(spark, awkward_dir, c
         "score_plants",
         "aligned_months",
         "comparison_series",
+        "stride_scores",
+        "daily_burn_estimate",
         "regional_rollup",
         "shared_location_allocation",
         "mode_disagreement",
