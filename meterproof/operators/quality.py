@@ -1,9 +1,11 @@
 """Accounts and profiles of the nominations: losses, coverage, sizes, activity and delays."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterproof.functions.dates import in_window, month_slot
+from meterproof.functions.dates import in_window, month_slot, month_start
 from meterproof.operators.flows import role_months
 from meterproof.operators.skew import Lookup
 from meterproof.settings import DateWindow
@@ -149,3 +151,40 @@ def late_postings(flows: DataFrame, pipes: Lookup, grace_days: int = 2) -> DataF
             F.expr("max(max_delay) AS max_delay"),
         )
     )
+
+
+def posting_completeness(flows: DataFrame, waits: Sequence[int]) -> DataFrame:
+    """Per gas month and days waited after its end, the share of rows and of gas posted by then."""
+    delays = (
+        flows.where("gas_day IS NOT NULL")
+        .groupBy(
+            month_start("gas_day").alias("month"),
+            F.expr("greatest(datediff(date(posted_at), last_day(gas_day)), 0) AS delay"),
+        )
+        .agg(F.expr("count(*) AS n_rows"), F.expr("sum(abs(scheduled)) AS volume"))
+    )
+    return (
+        delays.withColumn("days_waited", F.explode(F.lit(sorted(set(waits)))))
+        .groupBy("month", "days_waited")
+        .agg(
+            F.expr("sum(if(delay <= days_waited, n_rows, 0)) / sum(n_rows) AS row_share"),
+            F.expr(
+                "try_divide(sum(if(delay <= days_waited, nvl(volume, 0), 0)), sum(volume)) "
+                "AS volume_share"
+            ),
+        )
+    )
+
+
+def pipe_balance(totals: DataFrame, pipes: Lookup) -> DataFrame:
+    """Per pipe and month, the gas that entered and left it, from totals by role."""
+    return (
+        pipes.join_totals(totals)
+        .groupBy("pipe_id", "month")
+        .agg(
+            F.expr("nvl(sum(total) FILTER (WHERE sign > 0), 0) AS received"),
+            F.expr("nvl(sum(total) FILTER (WHERE sign < 0), 0) AS delivered"),
+            F.expr("nvl(sum(total) FILTER (WHERE sign IS NULL), 0) AS undirected"),
+        )
+        .withColumn("imbalance", F.expr("received - delivered"))
+    )

@@ -199,3 +199,30 @@ def threshold_sweep(scores: DataFrame, labels: DataFrame) -> DataFrame:
         for percent in THRESHOLD_PERCENTS
     ]
     return plants.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
+def without_rejected_links(
+    volumes: DataFrame, findings: DataFrame, reported: DataFrame, threshold: float
+) -> DataFrame:
+    """For the plants that have gas on a rejected link, the outcome with and without such links."""
+    key = ["plant_code", "location_id"]
+    rejected = findings.where("finding = 'rejected'").selectExpr(*key, "1 AS n_rejected").distinct()
+    marked = volumes.join(rejected.hint("shuffle_hash"), key, "left").withColumn(
+        "kept", F.expr("if(n_rejected IS NULL, measured, NULL)")
+    )
+    both = scoring.per_metered_plant(
+        scoring.side_by_side(marked, reported, ["measured", "kept", "n_rejected"]),
+        *scoring.outcome(threshold),
+        *scoring.outcome(threshold, "kept", prefix="kept_"),
+        F.expr("count(n_rejected) > 0 AS is_affected"),
+    )
+    columns = ["plant_code", "r2", "verdict", "kept_r2", "kept_verdict", "kept_reason"]
+    return both.where("is_affected").select(*columns)
+
+
+def before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two sets of verdicts for the plants that both have, and whether each verdict has moved."""
+    earlier = before.selectExpr("plant_code", "r2 AS r2_before", "verdict AS verdict_before")
+    later = after.selectExpr("plant_code", "r2 AS r2_after", "verdict AS verdict_after")
+    has_moved = F.expr("verdict_before <> verdict_after")
+    return earlier.join(later.hint("merge"), "plant_code").withColumn("has_moved", has_moved)

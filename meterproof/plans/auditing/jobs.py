@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterproof.operators import ledger, merges, scoring, series, snapshot_file, variants
+from meterproof.operators import ledger, merges, scoring, snapshot_file, variants
 from meterproof.plans.auditing import stages
 from meterproof.plans.data import AuditData
 from meterproof.plans.review.jobs import current_verdict_table
@@ -115,9 +115,9 @@ def retry_unscored(
     New verdicts other than pending are upserted into the stored table of current verdicts.
     """
     data = AuditData(spark, data_dir, settings)
-    revised = series.latest_revisions(series.revisions(data.all_answers))
-    fresh = scoring.score_plants(data.volumes, revised, settings.threshold)
-    retried = materialize(ledger.unscored(data.verdicts, data.current_verdicts).join(fresh, "plant_code"))
+    fresh = scoring.score_plants(data.volumes, data.revised, settings.threshold)
+    unscored = ledger.unscored(data.verdicts, data.current_verdicts)
+    retried = materialize(unscored.join(fresh, "plant_code"))
 
     table = current_verdict_table(Workspace(spark, out_dir))
     if not table.exists():

@@ -174,6 +174,11 @@ class AuditData:
     def reported(self) -> DataFrame:
         return series.reported_series(self.payloads)
 
+    @cached_property
+    def revised(self) -> DataFrame:
+        """Like ``reported``, with the newest figure of any answer for each month."""
+        return series.latest_revisions(series.revisions(self.all_answers))
+
     @cached_property
     def aligned(self) -> DataFrame:
         """``plant_code, month, reported, measured`` for the months that both sides have."""

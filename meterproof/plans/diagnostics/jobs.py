@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterproof.matching import weights
 from meterproof.models import bootstrap, robust_line
-from meterproof.operators import fits, mapping, scoring, variants
+from meterproof.operators import fits, mapping, scoring, snapshot_file, variants
 from meterproof.plans.data import AuditData
 from meterproof.settings import STANDARD, Settings
 from meterproof.sources.scratch import materialize
@@ -117,3 +117,31 @@ def threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = STA
     data = AuditData(spark, data_dir, settings)
     labels = mapping.plant_labels(data.table("review_checks"))
     return variants.threshold_sweep(data.verdicts, labels)
+
+
+def rejected_link_impact(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
+    """What cutting the links that analysts rejected would do to each affected plant's verdict."""
+    data = AuditData(spark, data_dir, settings)
+    return variants.without_rejected_links(
+        data.volumes, data.findings, data.reported, settings.threshold
+    )
+
+
+def revision_impact(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    """Every plant's verdict on its first reports and on the revised ones."""
+    data = AuditData(spark, data_dir, settings)
+    revised = scoring.judge(data.volumes, data.revised, settings.threshold)
+    return variants.before_and_after(data.verdicts, revised)
+
+
+def archive_comparison(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+) -> DataFrame:
+    """Verdicts on the archived snapshot and on today's flows: never right, or gone wrong since."""
+    data = AuditData(spark, data_dir, settings)
+    archive = snapshot_file.accepted(snapshot_file.parse_snapshot_lines(data.snapshot_lines()))
+    reported = materialize(data.reported)
+    eras = (scoring.judge(era, reported, settings.threshold) for era in (archive, data.volumes))
+    return variants.before_and_after(*eras)

@@ -1,5 +1,7 @@
 """Jobs that check and profile the input tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,3 +80,17 @@ def active_location_counts(
     sites = data.sites("location_id", "state")
     sketches.replace(quality.activity_sketches(data.table("flows"), sites))
     return quality.activity_counts(sketches.read())
+
+
+def posting_completeness(
+    spark: SparkSession, data_dir: str, *, waits: Sequence[int] = (0, 7, 30, 90, 365)
+) -> DataFrame:
+    """How much of each month is posted some days after its end, to choose when to audit it."""
+    return quality.posting_completeness(read_table(spark, data_dir, "flows"), waits)
+
+
+def pipe_balance(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+    """Receipts against deliveries by pipe and month; a jump points to a lost or reversed meter."""
+    data = AuditData(spark, data_dir, settings)
+    pipes = data.by_location(data.table("locations").select("location_id", "pipe_id"))
+    return quality.pipe_balance(data.role_months, data.meters.then(pipes))

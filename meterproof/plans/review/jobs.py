@@ -7,7 +7,7 @@ from meterproof.plans.auditing import stages
 from meterproof.plans.data import AuditData
 from meterproof.settings import STANDARD, Settings
 from meterproof.sources.reports import WORKLIST
-from meterproof.sources.stored import Partitioning, StoredTable
+from meterproof.sources.stored import BY_PLANT, Partitioning, StoredTable
 from meterproof.sources.workspace import Workspace
 
 LEDGER_SCHEMA = (
@@ -78,8 +78,7 @@ def import_ledger(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
 
 
 def current_verdict_table(workspace: Workspace) -> StoredTable:
-    by_plant = Partitioning.by_hash("plant_code")
-    return workspace.table("current_verdicts", CURRENT_VERDICTS_SCHEMA, by_plant)
+    return workspace.table("current_verdicts", CURRENT_VERDICTS_SCHEMA, BY_PLANT)
 
 
 def current_verdicts(

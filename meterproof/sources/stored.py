@@ -9,7 +9,7 @@ A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 
@@ -47,6 +47,9 @@ class Partitioning:
         return {f"{self.name}={value or NULL_PARTITION}" for (value,) in values}
 
 
+BY_PLANT = Partitioning.by_hash("plant_code")
+
+
 @dataclass(frozen=True)
 class Commit:
     """The state of a table: its live folders, and the last batch taken from each feed."""
@@ -55,6 +58,10 @@ class Commit:
     folders: list[str] = field(default_factory=list)
     progress: dict[str, int] = field(default_factory=dict)
 
+    def within(self, partitions: Collection[str] | None) -> list[str]:
+        """The live folders of the named partitions, or all of them."""
+        return [f for f in self.folders if partitions is None or f.split("/")[-1] in partitions]
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -94,18 +101,14 @@ class StoredTable:
                 return Commit(**json.loads(self._folder.read_note(note)))
         return Commit()
 
-    def read(self) -> DataFrame:
-        """The rows as they stand now. Later changes do not affect the returned frame."""
-        return self._scan(self.last_commit().folders)
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows, or those of some partitions, as they stand now. Later changes don't show."""
+        return self._scan(self.last_commit().within(partitions))
 
     def live_paths(self) -> list[str]:
         """The folders that hold the table's rows now, for readers outside this library."""
         return [f"{self.path}/{folder}" for folder in self.last_commit().folders]
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those partitions that ``rows`` belong in."""
-        return self._scan(self._folders_near(self.last_commit(), rows))
-
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         self._commit(self.last_commit(), rows, kept=[], progress={})
@@ -121,17 +124,19 @@ class StoredTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: Batch | None = None,
+        touched: Collection[str] | None = None,
     ) -> None:
         """Rewrite the partitions that the changes touch as ``combine(stored rows, changes)``.
 
-        Other partitions are neither read nor written. A batch taken before changes nothing.
+        Other partitions are neither read nor written. A batch taken before changes nothing. A
+        caller that knows the ``touched`` partitions saves the pass that finds them.
         """
         base = self.last_commit()
         if _has_taken(base, batch):
             return
-        read_twice = base.folders and self.partitioning
-        with staged(changes) if read_twice else nullcontext(changes) as changes:
-            stale = self._folders_near(base, changes)
+        must_look = base.folders and self.partitioning and touched is None
+        with staged(changes) if must_look else nullcontext(changes) as changes:
+            stale = base.within(self.partitioning.touched_by(changes) if must_look else touched)
             kept = sorted(set(base.folders) - set(stale))
             merged = combine(self._scan(stale), changes)
             self._commit(base, merged, kept, _progress_after(base, batch))
@@ -147,12 +152,6 @@ class StoredTable:
         names = (name for name in self._folder.names() if name.startswith(VERSION_PREFIX))
         return sorted(int(name.removeprefix(VERSION_PREFIX)) for name in names)
 
-    def _folders_near(self, commit: Commit, rows: DataFrame) -> list[str]:
-        if not (commit.folders and self.partitioning):
-            return commit.folders
-        touched = self.partitioning.touched_by(rows)
-        return [folder for folder in commit.folders if folder.split("/")[1] in touched]
-
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
         reader = self.spark.read.format(self._format).schema(self.schema).options(**self._options)

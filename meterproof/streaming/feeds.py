@@ -10,6 +10,8 @@ from meterproof.sources.stored import Batch, Partitioning, StoredTable
 from meterproof.sources.tables import SCHEMAS, table_path
 from meterproof.sources.workspace import Workspace
 
+PIECES_PER_BATCH = 4
+
 
 def read_feed(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
@@ -29,7 +31,7 @@ def backfill_feed(data: AuditData, name: str, workspace: Workspace, n_batches: i
     """
     path, table = table_path(data.data_dir, name), data.table(name)
     if [file.rsplit("/", 1)[-1] for file in table.inputFiles()] == [path.rsplit("/", 1)[-1]]:
-        options = {"maxRecordsPerFile": str(table.count() // n_batches + 1)}
+        options = {"maxRecordsPerFile": str(table.count() // (n_batches * PIECES_PER_BATCH) + 1)}
         pieces = StoredTable(data.spark, f"{workspace.path}/feeds/{name}", SCHEMAS[name], options=options)
         if not pieces.exists():
             pieces.replace(table)

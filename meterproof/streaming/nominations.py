@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterproof.operators import daily, flows, merges, quality
 from meterproof.plans.data import AuditData
-from meterproof.sources.stored import Batch, Partitioning
+from meterproof.sources.stored import BY_PLANT, Batch, Partitioning
 from meterproof.sources.tables import SCHEMAS
 from meterproof.sources.workspace import Workspace
 from meterproof.streaming.feeds import LiveTable
@@ -40,7 +40,8 @@ class FlowIntake(LiveTable):
         bounds = (F.min("posted_at"), F.max("posted_at"))
         span = rows.agg(*(bound.cast("string") for bound in bounds)).first()
         first, last = (F.lit(time).cast("timestamp_ntz") for time in span)
-        return self.landed.read_near(rows).where(F.col("posted_at").between(first, last))
+        months = self.landed.partitioning.touched_by(rows)
+        return self.landed.read(months).where(F.col("posted_at").between(first, last))
 
     def read(self) -> DataFrame:
         return self.landed.read()
@@ -90,7 +91,7 @@ class BurnSpells(LiveTable):
     def __init__(self, data: AuditData, workspace: Workspace):
         super().__init__(data, workspace)
         schema = "plant_code bigint, first_day date, last_day date, volume bigint"
-        self.spells = self._table("spells", schema, Partitioning.by_hash("plant_code"))
+        self.spells = self._table("spells", schema, BY_PLANT)
 
     def take(self, rows: DataFrame, batch: Batch) -> None:
         spells = daily.delivery_spells(self.data.replacing(flows=rows).signed_flows)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from meterproof.operators import ledger, merges, worklist
 from meterproof.plans.data import AuditData
-from meterproof.sources.stored import Batch, Partitioning
+from meterproof.sources.stored import BY_PLANT, Batch
 from meterproof.sources.tables import SCHEMAS
 from meterproof.sources.workspace import Workspace
 from meterproof.streaming.feeds import LiveTable
@@ -22,19 +22,19 @@ class ReviewQueue(LiveTable):
 
     def __init__(self, data: AuditData, workspace: Workspace):
         super().__init__(data, workspace)
-        by_plant = Partitioning.by_hash("plant_code")
         line = "plant_code bigint, line_id bigint, r2_text string, status string"
-        self.current = self._table("current", f"{line}, date_attr date, loc_id string", by_plant)
-        self.queue = self._table("queue", f"{line}, analyst string", by_plant)
+        self.current = self._table("current", f"{line}, date_attr date, loc_id string", BY_PLANT)
+        self.queue = self._table("queue", f"{line}, analyst string", BY_PLANT)
         self.set_aside = self._table("invalid_lines", SCHEMAS["ledger_lines"])
 
     def take(self, rows: DataFrame, batch: Batch) -> None:
         self.set_aside.append(ledger.invalid_lines(rows), batch)
         results = ledger.results(rows, self.data.settings.threshold)
-        self.current.merge(results, _latest_lines, batch)
+        buckets = BY_PLANT.touched_by(results)
+        self.current.merge(results, _latest_lines, batch, buckets)
         touched = results.select("plant_code").distinct()
-        lines = self.current.read_near(results).join(touched, "plant_code", "left_semi")
-        self.queue.merge(worklist.worklist(lines, self.data.owners), _without_good, batch)
+        lines = self.current.read(buckets).join(touched, "plant_code", "left_semi")
+        self.queue.merge(worklist.worklist(lines, self.data.owners), _without_good, batch, buckets)
 
     def read(self) -> DataFrame:
         return self.queue.read()

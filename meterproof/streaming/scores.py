@@ -9,7 +9,7 @@ from meterproof.functions.dates import in_window_months
 from meterproof.operators import merges, scoring, series
 from meterproof.plans.data import AuditData
 from meterproof.sources.scratch import materialize, staged
-from meterproof.sources.stored import Batch, Partitioning
+from meterproof.sources.stored import BY_PLANT, Batch, Partitioning
 from meterproof.sources.tables import SCHEMAS
 from meterproof.sources.workspace import Workspace
 from meterproof.streaming.feeds import LiveTable
@@ -30,10 +30,9 @@ class LiveVerdicts(LiveTable):
 
     def __init__(self, data: AuditData, workspace: Workspace):
         super().__init__(data, workspace)
-        by_plant = Partitioning.by_hash("plant_code")
-        self.totals = self._table("totals", "plant_code bigint, month date, measured bigint", by_plant)
+        self.totals = self._table("totals", "plant_code bigint, month date, measured bigint", BY_PLANT)
         schema = "plant_code bigint, n_months bigint, r2 double, verdict string, reason string"
-        self.verdicts = self._table("verdicts", schema, by_plant)
+        self.verdicts = self._table("verdicts", schema, BY_PLANT)
 
     @cached_property
     def _reported(self) -> DataFrame:
@@ -42,14 +41,15 @@ class LiveVerdicts(LiveTable):
 
     def take(self, rows: DataFrame, batch: Batch) -> None:
         with staged(_plant_months(self.data, rows)) as changes:
-            self.totals.merge(changes, merges.adding("plant_code", "month"), batch)
+            buckets = BY_PLANT.touched_by(changes)
+            self.totals.merge(changes, merges.adding("plant_code", "month"), batch, buckets)
             touched = changes.select("plant_code").distinct()
             fresh = scoring.judge(
-                self.totals.read_near(changes).join(touched, "plant_code", "left_semi"),
+                self.totals.read(buckets).join(touched, "plant_code", "left_semi"),
                 self._reported.join(touched, "plant_code", "left_semi"),
                 self.data.settings.threshold,
             )
-            self.verdicts.merge(fresh, merges.replacing("plant_code"), batch)
+            self.verdicts.merge(fresh, merges.replacing("plant_code"), batch, buckets)
 
     def read(self) -> DataFrame:
         return self.verdicts.read()
