@@ -69,7 +69,8 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    service = ReportingService(args.address, os.environ.get(ACCESS_KEY_VARIABLE, ""), args.connections)
+    access_key = os.environ.get(ACCESS_KEY_VARIABLE, "")
+    service = ReportingService(args.address, access_key, args.connections)
     return fetch_series(spark, args.data, service, out_dir=args.out).groupBy("failure").count()
 
 
@@ -89,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     judges.add_argument("--analysts", nargs="+", default=STANDARD.analysts, metavar="NAME")
     judges.add_argument("--seed", type=int, default=STANDARD.seed)
 
-    parser = argparse.ArgumentParser("meterproof", description="Audit which meters feed which plants.")
+    parser = argparse.ArgumentParser("meterproof", description="Audit a meter to plant mapping.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the jobs")
 
@@ -108,7 +109,8 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(action=_run)
 
     extract = commands.add_parser("extract", parents=[writes, judges], help="copy flows over JDBC")
-    extract.add_argument("--url", required=True, help=f"login: ${USER_VARIABLE}, ${PASSWORD_VARIABLE}")
+    url_help = f"JDBC URL; the login is ${USER_VARIABLE} and ${PASSWORD_VARIABLE}"
+    extract.add_argument("--url", required=True, help=url_help)
     extract.add_argument("--source", default="flows", help="table, view or (subquery) alias")
     extract.add_argument("--connections", type=int, default=Database.connections)
     extract.set_defaults(action=_extract)

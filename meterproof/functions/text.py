@@ -65,4 +65,5 @@ def scrub_commas(text: Column) -> Column:
 
 def strip_byte_order_mark(text: Column) -> Column:
     """The text less one leading U+FEFF."""
-    return F.when(text.startswith("\N{ZERO WIDTH NO-BREAK SPACE}"), F.substr(text, F.lit(2))).otherwise(text)
+    is_marked = text.startswith("\N{BYTE ORDER MARK}")
+    return F.when(is_marked, F.substr(text, F.lit(2))).otherwise(text)

@@ -33,13 +33,15 @@ def components(edges: DataFrame) -> DataFrame:
         )
         labels = leaders if turn == 0 else materialize(_follow(labels, "leader", leaders))
         contracted = _follow(_follow(edges, "a", leaders), "b", leaders).where("a <> b")
-        edges = materialize(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        undirected = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges = materialize(undirected.distinct())
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace each vertex in a column by its leader, if it has one."""
     steps = leaders.selectExpr(f"vertex AS {column}", "leader AS next")
-    return rows.join(steps, column, "left").withColumn(column, F.coalesce("next", column)).drop("next")
+    joined = rows.join(steps, column, "left")
+    return joined.withColumn(column, F.coalesce("next", column)).drop("next")
 
 
 def _leaders_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +77,7 @@ def _site_sizes(clustered: DataFrame) -> DataFrame:
 
 
 def plant_clusters(clustered: DataFrame) -> DataFrame:
-    """``plant_code, cluster_id, n_plants, n_locations``; a cluster is named by its smallest code."""
+    """``plant_code, cluster_id, n_plants, n_locations``; the smallest code names a cluster."""
     members = clustered.select("site", "plant_code").distinct()
     return members.join(_site_sizes(clustered), "site").drop("site")
 

@@ -79,7 +79,7 @@ class Counties:
         return placed.selectExpr("area", "location_id AS id", "series", "facility_id")
 
     def plants_by_area(self, plants: DataFrame) -> DataFrame:
-        """Plants as ``area, id``, once per area they have a meter in, with those meters as ``own``."""
+        """Plants as ``area, id``, once per area they have meters in, listed as ``own``."""
         footholds = (
             self.links.join(self.areas, "location_id")
             .groupBy("plant_code", "area")

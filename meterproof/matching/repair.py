@@ -21,7 +21,10 @@ def repair(counties: Counties, size: TileSize = TileSize(128, 8192)) -> DataFram
     A plant's own meters without a county make up an area that is the plant's alone.
     """
     homes = counties.links.join(counties.areas, "location_id", "left").selectExpr(
-        "plant_code", "location_id", "area IS NULL AS is_stray", "nvl(area, string(plant_code)) AS area"
+        "plant_code",
+        "location_id",
+        "area IS NULL AS is_stray",
+        "nvl(area, string(plant_code)) AS area",
     )
     reach = homes.groupBy("plant_code").agg(
         F.collect_list("location_id").alias("own"), F.collect_set("area").alias("areas")
@@ -34,7 +37,8 @@ def repair(counties: Counties, size: TileSize = TileSize(128, 8192)) -> DataFram
     strays = counties.meters.join(homes.where("is_stray"), "location_id")
     targets = counties.meters_by_area().select("area", "id", "series")
     targets = targets.union(strays.select("area", "location_id", "series"))
-    climbed = choose_targets(seekers, targets, climb, OUTCOME_SCHEMA, counties.window.n_months, size)
+    n_months = counties.window.n_months
+    climbed = choose_targets(seekers, targets, climb, OUTCOME_SCHEMA, n_months, size)
     return climbed.select(
         F.col("id").alias("plant_code"),
         join_ids(F.col("location_ids")).alias("loc_id"),

@@ -33,7 +33,7 @@ class Hashing:
 
     @classmethod
     def sized_for(cls, n_meters: int, per_bucket: int = METERS_PER_BUCKET) -> "Hashing":
-        """Buckets of about the given size, and enough tables that the weakest match has ``RECALL``."""
+        """Buckets of about that size, and enough tables to give the weakest match ``RECALL``."""
         if n_meters <= per_bucket:
             return cls(0, 1)
         n_bits = math.ceil(math.log2(n_meters / per_bucket))
@@ -48,7 +48,8 @@ class Hashing:
             shape = (self.n_tables, self.n_bits, n_months)
             planes = np.random.default_rng(seed % 2**64).standard_normal(shape)
             sides = np.inner(_unit_rows(to_matrix(column, n_months)), planes) > 0
-            codes = sides @ (1 << np.arange(self.n_bits)) + (np.arange(self.n_tables) << self.n_bits)
+            tables = np.arange(self.n_tables) << self.n_bits
+            codes = tables + sides @ (1 << np.arange(self.n_bits))
             ends = np.arange(0, codes.size + 1, self.n_tables, dtype=np.int32)
             return pa.ListArray.from_arrays(ends, codes.ravel())
 

@@ -75,8 +75,9 @@ class TileSearch:
 
         n_tasks = heavy_task_count(sides)
         n_bundles = n_tasks * BUNDLES_PER_TASK
-        bundle = F.expr(f"if(is_whole_area, pmod(xxhash64(area), {n_bundles}), xxhash64(area, tile))")
-        bundled = _deal(sides, self.size).withColumn("bundle", bundle).repartition(n_tasks, "bundle")
+        bundle = f"if(is_whole_area, pmod(xxhash64(area), {n_bundles}), xxhash64(area, tile))"
+        copies = _deal(sides, self.size).withColumn("bundle", F.expr(bundle))
+        bundled = copies.repartition(n_tasks, "bundle")
         return bundled.groupBy("bundle").applyInArrow(search_bundle, result_type)
 
 

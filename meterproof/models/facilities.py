@@ -35,7 +35,9 @@ def flow_features(flows: DataFrame, meters: Lookup) -> DataFrame:
     """``location_id`` and the ``FEATURES``, from flows and the signs of their roles alone."""
     months = (
         flows.selectExpr(
-            "*", "double(scheduled) + nvl(no_notice, 0) AS volume", "weekday(gas_day) >= 5 AS is_weekend"
+            "*",
+            "double(scheduled) + nvl(no_notice, 0) AS volume",
+            "weekday(gas_day) >= 5 AS is_weekend",
         )
         .groupBy("location_role_id", month_start("gas_day").alias("month"))
         .agg(

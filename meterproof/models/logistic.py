@@ -31,7 +31,8 @@ def with_probability(
         return examples.withColumn(name, F.lit(0.5))
     vectors = training.select("label", array_to_vector(F.array(*features)).alias("features"))
     model = LogisticRegression(regParam=ridge, tol=1e-4, maxIter=50).fit(vectors)
-    terms = (F.col(feature) * float(weight) for feature, weight in zip(features, model.coefficients))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col(feature) * weight for feature, weight in zip(features, weights))
     return examples.withColumn(name, 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 

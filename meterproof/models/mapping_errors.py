@@ -40,7 +40,7 @@ def plant_features(months: DataFrame, threshold: float) -> DataFrame:
 
 
 def predict_errors(features: DataFrame, labels: DataFrame, first_test_day: date) -> DataFrame:
-    """Add ``split``, ``label`` and ``p_wrong``. Only findings assigned before the day are learned."""
+    """Add ``split``, ``label`` and ``p_wrong``, learned from findings assigned before the day."""
     columns = {
         "split": split_by_date("assigned_on", first_test_day),
         "label": F.expr("double(NOT mapping_ok)"),

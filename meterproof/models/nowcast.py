@@ -27,6 +27,7 @@ def nowcast(aligned: DataFrame, first_month: date) -> DataFrame:
         {"usual": F.median("known").over(season), "season_miss": F.abs(known - other_years)}
     )
     flat = is_constant("if(known IS NULL, NULL, measured)")
+    later_month = F.struct("month", "reported", "measured", "usual")
     plants = (
         months.groupBy("plant_code")
         .agg(
@@ -34,7 +35,7 @@ def nowcast(aligned: DataFrame, first_month: date) -> DataFrame:
                 "sort_array(collect_list(struct(month, measured, known)) "
                 "FILTER (WHERE known IS NOT NULL)) AS past"
             ),
-            F.collect_list(F.when(is_later, F.struct("month", "reported", "measured", "usual"))).alias("later"),
+            F.collect_list(F.when(is_later, later_month)).alias("later"),
             F.expr("coalesce(avg(season_miss), stddev(known)) AS season_error"),
             F.expr("avg(known) AS mean_known"),
             F.expr("regr_avgx(known, measured) AS mean_measured"),

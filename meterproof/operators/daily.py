@@ -141,12 +141,13 @@ def spikes(flows: DataFrame, factor: float = 5.0, min_history: int = 14) -> Data
             "bigint(size(ranked)) AS n_history",
             "ranked[int((n_history - 1) / 2)] / 2 + ranked[int(n_history / 2)] / 2 AS baseline",
         )
-        .where(f"n_history >= {min_history} AND baseline > 0 AND daily_total > {factor}D * baseline")
+        .where(F.col("n_history") >= min_history)
+        .where(f"baseline > 0 AND daily_total > {factor}D * baseline")
     )
 
 
 def delivery_spells(signed_flows: DataFrame) -> DataFrame:
-    """Each plant's runs of days with a scheduled delivery and their ``volume``, cut at month ends."""
+    """Each plant's runs of days with a delivery, and their ``volume``, cut at month ends."""
     deliveries = signed_flows.where("scheduled_volume > 0")
     volume = "aggregate(slice(totals, start + 1, length), 0L, (sum, day) -> sum + day)"
     runs = runs_in_month(month_rows(deliveries, "plant_code", "scheduled_volume"))
@@ -173,6 +174,9 @@ def burn_estimate(signed_flows: DataFrame, reported: DataFrame, threshold: float
         .selectExpr("*", "posexplode(totals) AS (day, volume)")
         .where("volume > 0")
         .selectExpr(
-            "plant_code", "month + day AS gas_day", "volume", "reported * volume / delivered AS burn"
+            "plant_code",
+            "month + day AS gas_day",
+            "volume",
+            "reported * volume / delivered AS burn",
         )
     )

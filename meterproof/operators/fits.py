@@ -114,13 +114,14 @@ def deseasonalized_agreement(scored: DataFrame, threshold: float) -> DataFrame:
         )
         for side in ("reported", "measured")
     }
+    seasonal_only = (F.col("r2") >= threshold) & (F.col("adjusted_r2") < threshold)
     return (
         scored.where(f"n_months >= {2 * MIN_MONTHS}")
         .withColumn("season", F.month("month"))
         .withColumns(remainders)
         .groupBy("plant_code")
         .agg(F.max("r2").alias("r2"), r_squared("reported", "measured").alias("adjusted_r2"))
-        .withColumn("seasonal_only", (F.col("r2") >= threshold) & (F.col("adjusted_r2") < threshold))
+        .withColumn("seasonal_only", seasonal_only)
     )
 
 

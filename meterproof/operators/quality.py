@@ -62,7 +62,8 @@ def month_coverage(months: DataFrame, window: DateWindow) -> DataFrame:
     """
     n_months = window.n_months
     both = "measured IS NOT NULL AND reported IS NOT NULL"
-    only_reported = f"measured IS NULL AND reported IS NOT NULL AND slot BETWEEN 0 AND {n_months - 1}"
+    in_span = f"slot BETWEEN 0 AND {n_months - 1}"
+    only_reported = f"measured IS NULL AND reported IS NOT NULL AND {in_span}"
     counts = (
         months.withColumn("slot", month_slot("month", window))
         .groupBy("plant_code")
@@ -89,7 +90,7 @@ def month_coverage(months: DataFrame, window: DateWindow) -> DataFrame:
 
 
 def volume_quantiles(flows: DataFrame, pipes: Lookup) -> DataFrame:
-    """Median, 90th and 99th percentile of nominations by pipe and year, from mergeable summaries."""
+    """Median, 90th and 99th percentile of nominations by pipe and year, from bounded summaries."""
     volumes = flows.where("gas_day IS NOT NULL AND scheduled IS NOT NULL").selectExpr(
         "location_role_id", "year(gas_day) AS gas_year", "scheduled"
     )

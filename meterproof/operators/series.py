@@ -124,7 +124,7 @@ def metadata(parsed: DataFrame) -> DataFrame:
 def revisions(parsed: DataFrame) -> DataFrame:
     """:func:`reported_series` as ``REVISION_SCHEMA``, ready for :func:`latest_revisions`.
 
-    First answers are those with a null ``fetch_id``. Their value is also kept as ``first_reported``.
+    First answers have a null ``fetch_id``. Their value is also kept as ``first_reported``.
     """
     return reported_series(parsed, "fetched_at", "fetch_id").selectExpr(
         "plant_code",

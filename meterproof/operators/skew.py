@@ -49,7 +49,7 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, bound: DataFrame) -> "Lookup":
-        """A lookup of ``rows``, which has at most one row for each of the stored table ``bound``."""
+        """A lookup of ``rows``, which are no more than those of the stored table ``bound``."""
         return cls(((rows, key),), fits_broadcast(bound))
 
     def then(self, other: "Lookup") -> "Lookup":

@@ -38,7 +38,7 @@ def location_owners(
 
 
 def assign_owners(results: DataFrame, owners: DataFrame) -> DataFrame:
-    """Add the ``DETAILS`` of each result's first location: all null unless it has owner and name."""
+    """Add the ``DETAILS`` of each result's first location; all null if it lacks owner or name."""
     named = owners.where("location_name IS NOT NULL").select("location_id", *DETAILS)
     located = results.withColumn("location_id", first_id(F.col("loc_id")))
     return located.join(named, "location_id", "left").drop("location_id")

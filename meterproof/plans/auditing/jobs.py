@@ -49,7 +49,7 @@ def reconcile_plants(
 def reconcile_pairs(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, *, out_dir: str | None = None
 ) -> DataFrame:
-    """The live audit: no snapshot, no resume, scheduled volume only, one verdict per mapping row."""
+    """The live audit: no snapshot or resume, scheduled volume only, a verdict per mapping row."""
     return stages.reconcile_live(AuditData(spark, data_dir, settings), Workspace(spark, out_dir))
 
 

@@ -11,7 +11,8 @@ WITH unscored AS (
     GROUP BY plant_code
 ), judged AS (
     SELECT *,
-           CASE WHEN plant_code NOT IN (SELECT plant_code FROM checked_answers WHERE problem IS NULL)
+           CASE WHEN plant_code NOT IN (SELECT plant_code FROM checked_answers
+                                        WHERE problem IS NULL)
                     THEN 'no_series'
                 WHEN plant_code NOT IN (SELECT plant_code FROM measured_months) THEN 'no_measured'
                 WHEN n IS NULL THEN 'no_overlap'

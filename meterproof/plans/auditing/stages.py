@@ -78,7 +78,7 @@ def score_unlogged(snapshot: DataFrame, data: AuditData, workspace: Workspace) -
 
 
 def log_verdicts(verdicts: DataFrame, workspace: Workspace) -> DataFrame:
-    """Append verdicts to their logs and return them. They are fixed first, as the logs feed them."""
+    """Append verdicts to their logs and return them, stored first so that both are the same."""
     fixed = materialize(verdicts)
     workspace.logs.append(ledger.lines_to_log(fixed))
     return fixed
@@ -93,7 +93,8 @@ def reconcile(data: AuditData, workspace: Workspace) -> DataFrame:
 def reconcile_live(data: AuditData, workspace: Workspace) -> DataFrame:
     """Score every mapped plant from raw scheduled flows, and log one line per mapping row."""
     rows = scoring.fan_out(data.pairs, data.live_verdicts)
-    return log_verdicts(ledger.with_log_line(rows, data.settings.run_date, "location_id"), workspace)
+    verdicts = ledger.with_log_line(rows, data.settings.run_date, "location_id")
+    return log_verdicts(verdicts, workspace)
 
 
 def consolidate(lines: DataFrame, threshold: float, workspace: Workspace) -> DataFrame:

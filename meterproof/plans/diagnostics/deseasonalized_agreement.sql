@@ -1,8 +1,10 @@
 -- uses: aligned_months, score_plants
 WITH remainders AS (
     SELECT plant_code, r2,
-           if(count(DISTINCT reported) OVER season = 1, 0, reported - avg(reported) OVER season) AS x,
-           if(count(DISTINCT measured) OVER season = 1, 0, measured - avg(measured) OVER season) AS y
+           if(count(DISTINCT reported) OVER season = 1, 0,
+              reported - avg(reported) OVER season) AS x,
+           if(count(DISTINCT measured) OVER season = 1, 0,
+              measured - avg(measured) OVER season) AS y
     FROM aligned_months JOIN score_plants USING (plant_code)
     WHERE r2 IS NOT NULL AND n_months >= 24
     WINDOW season AS (PARTITION BY plant_code, month(month))

@@ -9,7 +9,8 @@ WITH findings AS (
     FROM range(5, 100, 5) AS thresholds(threshold_pct)
     LEFT JOIN (score_plants LEFT JOIN findings USING (plant_code)) ON true
 )
-SELECT threshold_pct, count(*) FILTER (passes) AS n_confirmed, count(*) FILTER (NOT passes) AS n_issue,
+SELECT threshold_pct, count(*) FILTER (passes) AS n_confirmed,
+       count(*) FILTER (NOT passes) AS n_issue,
        count(*) FILTER (passes AND NOT mapping_ok) AS n_false_confirmed,
        count(*) FILTER (NOT passes AND mapping_ok) AS n_false_issue
 FROM trials

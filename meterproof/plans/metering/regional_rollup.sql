@@ -8,7 +8,8 @@ WITH placed AS (
     FROM location_months JOIN locations USING (location_id)
     WHERE measured IS NOT NULL
 )
-SELECT CASE grouping(state, county) WHEN 0 THEN 'county' WHEN 1 THEN 'state' ELSE 'all' END AS grain,
+SELECT CASE grouping(state, county) WHEN 0 THEN 'county' WHEN 1 THEN 'state' ELSE 'all' END
+           AS grain,
        month, state, county, sum(measured)::BIGINT AS total_volume,
        sum(if(mapped, measured, 0))::BIGINT AS mapped_volume,
        sum(if(confirmed, measured, 0))::BIGINT AS confirmed_volume

@@ -1,5 +1,7 @@
 WITH days AS (
-    SELECT *, gas_day - (row_number() OVER (PARTITION BY location_role_id ORDER BY gas_day))::INT AS run
+    SELECT *,
+           gas_day - (row_number() OVER (PARTITION BY location_role_id ORDER BY gas_day))::INT
+               AS run
     FROM (SELECT DISTINCT location_role_id, gas_day FROM flows)
     WHERE location_role_id IS NOT NULL AND gas_day IS NOT NULL
 ), runs AS (

@@ -1,4 +1,5 @@
-SELECT 'repeated_link' AS problem, location_id AS subject_id, count(*) - count(DISTINCT plant_id) AS n
+SELECT 'repeated_link' AS problem, location_id AS subject_id,
+       count(*) - count(DISTINCT plant_id) AS n
 FROM location_plants GROUP BY location_id HAVING n > 0
 UNION ALL
 SELECT 'shared_location', location_id, count(DISTINCT plant_id) AS n

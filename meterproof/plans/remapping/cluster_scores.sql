@@ -19,6 +19,8 @@ WITH metered AS (
     GROUP BY cluster_id
 )
 SELECT DISTINCT cluster_id, n_plants, coalesce(n, 0) AS n_months, r2,
-       CASE WHEN r2 >= 0.5 THEN 'confirmed' WHEN r2 < 0.5 THEN 'issue' ELSE 'undefined' END AS verdict
+       CASE WHEN r2 >= 0.5 THEN 'confirmed'
+            WHEN r2 < 0.5 THEN 'issue'
+            ELSE 'undefined' END AS verdict
 FROM mapping_clusters LEFT JOIN fitted USING (cluster_id)
 WHERE n_plants > 1

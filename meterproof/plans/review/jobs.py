@@ -56,7 +56,7 @@ def review_worklist(
 def resume_worklist(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Append, and return, the results that neither ``review_checks`` nor the stored worklist has."""
+    """Append and return the results that neither ``review_checks`` nor the stored worklist has."""
     data = AuditData(spark, data_dir, settings)
     results = data.results
     if data.has_table("review_checks"):

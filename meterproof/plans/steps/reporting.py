@@ -31,7 +31,8 @@ def parse_period(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = series.decode_entries(AuditData(spark, data_dir).table("series_payloads"))
     pairs = entries.select("plant_code", F.explode("entry.data").alias("pair"))
     period = F.get("pair", 0)
-    return pairs.select("plant_code", period.alias("period"), dates.parse_period(period).alias("month"))
+    month = dates.parse_period(period)
+    return pairs.select("plant_code", period.alias("period"), month.alias("month"))
 
 
 def series_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,24 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# On one machine the tables are small, and most time goes into starting tasks and compiling code.
+SINGLE_MACHINE = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "4m",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. No job depends on these settings for its result."""
-    builder = SparkSession.builder.appName("meterproof").config(map={**DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("meterproof").config(map=DEFAULTS)
+    if master:
+        builder = builder.master(master).config(map=SINGLE_MACHINE if is_local(master) else {})
+    return builder.config(map=dict(conf or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    return master == "local" or master.startswith("local[")

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterproof.session import is_local
 from meterproof.sources.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="meterproof-"))
     return context.getCheckpointDir()

@@ -32,7 +32,8 @@ def backfill_feed(data: AuditData, name: str, workspace: Workspace, n_batches: i
     path, table = table_path(data.data_dir, name), data.table(name)
     if [file.rsplit("/", 1)[-1] for file in table.inputFiles()] == [path.rsplit("/", 1)[-1]]:
         options = {"maxRecordsPerFile": str(table.count() // (n_batches * PIECES_PER_BATCH) + 1)}
-        pieces = StoredTable(data.spark, f"{workspace.path}/feeds/{name}", SCHEMAS[name], options=options)
+        copy_path = f"{workspace.path}/feeds/{name}"
+        pieces = StoredTable(data.spark, copy_path, SCHEMAS[name], options=options)
         if not pieces.exists():
             pieces.replace(table)
         (path,), table = pieces.live_paths(), pieces.read()
@@ -66,7 +67,7 @@ class LiveTable(ABC):
         return feed
 
     def follow(self, *feeds: DataFrame) -> DataStreamWriter:
-        """A writer that feeds this table and resumes where it stopped. Set a trigger and start it."""
+        """A writer that feeds this table, resuming where it stopped. Set a trigger and start it."""
         return (
             self.stack(*feeds)
             .writeStream.foreachBatch(lambda rows, number: self.take(rows, Batch("stream", number)))
@@ -83,5 +84,7 @@ class LiveTable(ABC):
         feeds = (backfill_feed(self.data, name, self.workspace, n_batches) for name in self.feeds)
         return self.catch_up(*feeds)
 
-    def _table(self, part: str, schema: str, partitioning: Partitioning | None = None) -> StoredTable:
+    def _table(
+        self, part: str, schema: str, partitioning: Partitioning | None = None
+    ) -> StoredTable:
         return self.workspace.table(f"{self.name}/{part}", schema, partitioning)

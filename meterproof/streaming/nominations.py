@@ -34,7 +34,7 @@ class FlowIntake(LiveTable):
         self.landed.append(merges.unseen(self._possible_repeats(rows), accepted), batch)
 
     def _possible_repeats(self, rows: DataFrame) -> DataFrame:
-        """The landed rows of the batch's months and span of posting times; other files are skipped."""
+        """The landed rows of the batch's months and posting times. Other files are skipped."""
         if not self.landed.exists():
             return self.landed.read()
         bounds = (F.min("posted_at"), F.max("posted_at"))

@@ -42,7 +42,8 @@ class ReviewQueue(LiveTable):
 
 def _latest_lines(stored: DataFrame, results: DataFrame) -> DataFrame:
     latest = ledger.latest_line("loc_id", "r2_text", "status").alias("line")
-    return stored.unionByName(results).groupBy("plant_code").agg(latest).select("plant_code", "line.*")
+    by_plant = stored.unionByName(results).groupBy("plant_code")
+    return by_plant.agg(latest).select("plant_code", "line.*")
 
 
 def _without_good(stored: DataFrame, lines: DataFrame) -> DataFrame:

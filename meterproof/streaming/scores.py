@@ -30,7 +30,8 @@ class LiveVerdicts(LiveTable):
 
     def __init__(self, data: AuditData, workspace: Workspace):
         super().__init__(data, workspace)
-        self.totals = self._table("totals", "plant_code bigint, month date, measured bigint", BY_PLANT)
+        totals_schema = "plant_code bigint, month date, measured bigint"
+        self.totals = self._table("totals", totals_schema, BY_PLANT)
         schema = "plant_code bigint, n_months bigint, r2 double, verdict string, reason string"
         self.verdicts = self._table("verdicts", schema, BY_PLANT)
 

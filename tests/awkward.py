@@ -29,7 +29,7 @@ def _burn(rng):
 
 
 def _locations():
-    names = [None, "", "  padded ", 'say "hi", twice', "two\nlines", "crlf\r\nend", "Zürich\\", "#1"]
+    names = [None, "", "  padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "Zürich\\", "#1"]
     places = [("North", "Ash"), ("North", "Ash"), ("South", "Ash"), ("North", "Elm")]
     odd_places = {13: (None, "Ash"), 14: ("North", None), 15: ("North", "ASH "), 16: (None, None)}
     return [
@@ -46,7 +46,8 @@ def _locations():
 
 def _mapping():
     """Plant n truly burns from meter n, and every third also from meter 100 + n."""
-    wrong = {20: [24], 24: [20], 21: [21], 22: [122, 101], 25: [25, HUB], 26: [114, 110], 28: [132]}
+    swapped = {20: [24, 124], 24: [20]}
+    wrong = swapped | {21: [21], 22: [122, 101], 25: [25, HUB], 26: [114, 110], 28: [132]}
     links = [
         (location, plant)
         for plant in range(N_PLANTS)
@@ -72,7 +73,8 @@ def _flows(rng, burns):
             half = 0 if location == DEAD else burn[n] // 2
             extra = None if location == NO_NOTICE_NULL else (half // 3 if location % 5 == 0 else 0)
             post(location * 10, month(n), half, extra)
-            post(location * 10, month(n + 1) - timedelta(1), half * (10 if rng.random() < 0.01 else 1), extra)
+            typo = 10 if rng.random() < 0.01 else 1
+            post(location * 10, month(n + 1) - timedelta(1), half * typo, extra)
     for n in range(150):
         day = date(2015, 12, 1) + timedelta(n)
         if not (60 <= n < 67 or 80 <= n < 86):
@@ -90,11 +92,13 @@ def _flows(rng, burns):
 
 
 def _answers(rng, burns):
-    spots = [(30.5, -90.25), (30.6, -90.2), (0.0, 179.99), (0.01, -179.99), (89.99, 5), (89.99, -170)]
+    inland, date_line = [(30.5, -90.25), (30.6, -90.2)], [(0.0, 179.99), (0.01, -179.99)]
+    spots = [*inland, *date_line, (89.99, 5), (89.99, -170)]
     bodies = {}
     for plant in [*range(N_PLANTS), 60]:
         second = burns[100 + plant] if plant % 3 == 0 and plant < N_PLANTS else {}
-        values = {n: v + second.get(n, 0) + rng.randrange(40) / 4 for n, v in burns[plant % N_PLANTS].items()}
+        first = burns[plant % N_PLANTS]
+        values = {n: v + second.get(n, 0) + rng.randrange(40) / 4 for n, v in first.items()}
         values = {
             10: dict.fromkeys(values, 0.1),
             13: values | {17: None},
@@ -170,11 +174,14 @@ def _ledger():
 
 def _snapshot_lines(burns):
     header = "month,location_id,plant_code,measured"
-    lines = [f"{month(n)},{p},{code(p)},{burns[p][n] / 10}" for p in (0, 10, 13, 19) for n in range(20)]
-    lines += [header, "", "  ", f" {header}", lines[3], "2014-01-15,7,1000,5", "2014-02-30,1,1001,5"]
+    plants = (0, 10, 13, 19)
+    lines = [f"{month(n)},{p},{code(p)},{burns[p][n] / 10}" for p in plants for n in range(20)]
+    lines += [header, "", "  ", f" {header}", lines[3]]
+    lines += ["2014-01-15,7,1000,5", "2014-02-30,1,1001,5"]
     lines += ["2014-01-01 00:00:00, 1 ,1001,1.5e3", "2014-01-01,2,1002,NaN", "2014-02-01,2,1002,"]
-    lines += ["2014-01-01,,1001,5", "2014-01-01,1,1001,nan", "2014-01-01,1,1001,1,2", "2014-01-01,1"]
-    return list(enumerate([*lines, "2014-03-02,3,1003,4", "2014-1-1,3,1003,4", "2014-01-01,3,42,4"]))
+    lines += ["2014-01-01,,1001,5", "2014-01-01,1,1001,nan", "2014-01-01,1,1001,1,2"]
+    lines += ["2014-01-01,1", "2014-03-02,3,1003,4", "2014-1-1,3,1003,4", "2014-01-01,3,42,4"]
+    return list(enumerate(lines))
 
 
 @cache
@@ -182,14 +189,15 @@ def tables():
     rng = random.Random(11)
     burns = {n: _burn(rng) for n in [*range(N_PLANTS), *range(100, 100 + N_PLANTS)]}
     payloads, refetches = _answers(rng, burns)
-    odd_roles = [(1, 0, 1), (2, 0, 2), (3, 1, 5), (4, 1, 6), (5, 1, None), (6, 888, 1), (7, None, 9)]
+    roles = [(n * 10, n, 2 if n == REVERSED else 1) for n in [*burns, HUB]]
+    roles += [(1, 0, 1), (2, 0, 2), (3, 1, 5), (4, 1, 6), (5, 1, None), (6, 888, 1), (7, None, 9)]
     checks = [
         (n, code(n), f"{n};{100 + n}", "analyst_1", date(2019, 5 + n % 4, 1), n < 20)
         for n in range(8, 30)
     ]
     return {
         "flows": _flows(rng, burns),
-        "location_roles": [(n * 10, n, 2 if n == REVERSED else 1) for n in [*burns, HUB]] + odd_roles,
+        "location_roles": roles,
         "flow_roles": [(1, "delivery", -1), (2, "receipt", 1), (5, "through", 0), (6, None, None)],
         "locations": _locations(),
         "location_plants": _mapping(),

@@ -24,7 +24,8 @@ def defined_rows(name: str, data_dir: str) -> list[dict]:
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows in an order that rounding noise cannot change: floats are looked at last."""
     rows = zip(*(column.to_pylist() for column in table.columns))
-    order = sorted(range(table.num_columns), key=lambda n: pa.types.is_floating(table.field(n).type))
+    is_float = [pa.types.is_floating(field.type) for field in table.schema]
+    order = sorted(range(table.num_columns), key=lambda n: is_float[n])
     return sorted(rows, key=lambda row: [(row[n] is None, row[n]) for n in order])
 
 
@@ -36,7 +37,7 @@ def _is_close(found: object, expected: object) -> bool:
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
-        (field.name, f"list of {field.type.value_type}" if field.type.num_fields else str(field.type))
+        (field.name, f"[{field.type.value_type}]" if field.type.num_fields else str(field.type))
         for field in table.schema
     ]
 

@@ -54,7 +54,7 @@ def test_the_files_have_their_headers_and_the_snapshot_is_sorted(finished):
     assert keys == sorted(keys)
 
 
-def test_a_stop_between_stages_and_a_second_run_change_nothing(spark, awkward_dir, out_dir, finished):
+def test_a_stop_between_stages_and_a_rerun_change_nothing(spark, awkward_dir, out_dir, finished):
     with stop_at_commit("results"):
         auditing.audit_end_to_end(spark, awkward_dir, out_dir=out_dir)
     workspace, expected = Workspace(spark, out_dir), outputs(finished)
@@ -64,15 +64,17 @@ def test_a_stop_between_stages_and_a_second_run_change_nothing(spark, awkward_di
         assert outputs(workspace) == expected
 
 
-def test_a_restart_scores_only_the_plants_that_are_not_stored(spark, awkward_dir, out_dir, finished):
+def test_a_restart_scores_only_the_plants_not_yet_stored(spark, awkward_dir, out_dir, finished):
     verdicts = defined_rows("reconcile_plants", awkward_dir)
     stored = [row for row in verdicts if row["log_line"]][::2]
     logs = Workspace(spark, out_dir).logs
     logs.start_from(read_table(spark, awkward_dir, "ledger_lines"))
-    logs.append(frame(spark, [(0, row["verdict"], row["log_line"]) for row in stored], "ledger_lines"))
+    lines = [(0, row["verdict"], row["log_line"]) for row in stored]
+    logs.append(frame(spark, lines, "ledger_lines"))
 
     restart = auditing.reconcile_plants(spark, awkward_dir, out_dir=out_dir).collect()
-    assert {row.plant_code for row in restart} == {r["plant_code"] for r in verdicts if r not in stored}
+    remaining = {row["plant_code"] for row in verdicts if row not in stored}
+    assert {row.plant_code for row in restart} == remaining
     further = auditing.reconcile_plants(spark, awkward_dir, out_dir=out_dir).collect()
     assert {row.verdict for row in further} == {"pending"}
     assert rows_of(logs.read()) == rows_of(finished.logs.read())
@@ -89,7 +91,8 @@ def test_the_live_mode_logs_one_line_per_mapping_row(spark, awkward_dir, out_dir
 
 def test_inputs_are_checked_before_anything_is_written(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path / "tables")
-    pq.write_table(pa.table({"pipe_id": ["7"], "attr_name": ["x"]}), f"{data_dir}/pipe_attributes.parquet")
+    wrong = pa.table({"pipe_id": ["7"], "attr_name": ["x"]})
+    pq.write_table(wrong, f"{data_dir}/pipe_attributes.parquet")
     faults = "pipe_id: should be bigint, is string.*attr_value: should be string, is missing"
     with pytest.raises(SchemaMismatch, match=faults):
         auditing.audit_end_to_end(spark, data_dir, out_dir=out_dir)
@@ -206,6 +209,7 @@ def test_the_command_line_continues_existing_log_files(spark, tmp_path, out_dir,
 def test_the_command_line_lists_and_runs_jobs(spark, awkward_dir, out_dir, capsys):
     main(["list"])
     assert "score_plants" in capsys.readouterr().out
-    main(["run", "location_owners", "--data", awkward_dir, "--out", out_dir, "--analysts", "analyst_3"])
+    folders = ["--data", awkward_dir, "--out", out_dir]
+    main(["run", "location_owners", *folders, "--analysts", "analyst_3"])
     stored = Workspace(spark, out_dir).table("returned/location_owners", "analyst string").read()
     assert set(rows_of(stored)) == {("analyst_3",)}

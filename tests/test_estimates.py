@@ -1,6 +1,7 @@
 """Fits, intervals, sketches and samples, against exact values."""
 
 import math
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from itertools import combinations
 
@@ -25,7 +26,8 @@ def data_dir(request):
 
 def least_mean_error(x, y):
     """The error of the best line through two of the points, or of the best level one."""
-    i, j = np.array([(i, j) for i, j in combinations(range(len(x)), 2) if x[i] != x[j]] or [(0, 0)]).T
+    pairs = [(i, j) for i, j in combinations(range(len(x)), 2) if x[i] != x[j]]
+    i, j = np.array(pairs or [(0, 0)]).T
     slopes = (y[j] - y[i]) / np.where(i == j, 1, x[j] - x[i])
     errors = np.abs(y - y[i, None] - slopes[:, None] * (x - x[i, None])).mean(axis=1)
     return min(errors.min(), np.abs(y - np.median(y)).mean())
@@ -99,7 +101,7 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     assert {row[:2]: row.n_rows for row in rows} == {key: len(v) for key, v in exact.items()}
     for row in rows:
         for share, value in zip((0.5, 0.9, 0.99), row[3:]):
-            below, up_to = (np.searchsorted(exact[row[:2]], value, side) for side in ("left", "right"))
+            below, up_to = bisect_left(exact[row[:2]], value), bisect_right(exact[row[:2]], value)
             slack = 0.001 * row.n_rows + 1
             assert below < up_to and below + 1 - slack <= share * row.n_rows <= up_to + slack
 
@@ -108,7 +110,7 @@ def test_activity_counts_are_exact_while_the_sketches_have_room(spark, data_dir)
     sql = """SELECT grain, state, period_start, count(*) AS n_rows,
                     count(DISTINCT location_id) AS n_locations
              FROM (SELECT *, unnest(['month', 'year', 'all']) AS grain,
-                          unnest([date_trunc('month', gas_day), date_trunc('year', gas_day), NULL])::DATE
+                          unnest([date_trunc('month', gas_day), date_trunc('year', gas_day)])::DATE
                               AS period_start
                    FROM flows WHERE gas_day IS NOT NULL AND scheduled <> 0)
              JOIN location_roles USING (location_role_id)
@@ -118,7 +120,8 @@ def test_activity_counts_are_exact_while_the_sketches_have_room(spark, data_dir)
 
 
 def test_full_sketches_stay_bounded_and_close_and_ignore_repeats(spark):
-    roles = spark.range(120_000).selectExpr("id AS location_role_id", "id AS location_id", "'s' AS state")
+    columns = ["id AS location_role_id", "id AS location_id", "'North' AS state"]
+    roles = spark.range(120_000).selectExpr(*columns)
     flows = roles.selectExpr(
         "location_role_id",
         "add_months(DATE '2014-01-01', int(location_id % 2)) AS gas_day",
@@ -140,14 +143,17 @@ def test_a_spot_check_takes_a_tenth_of_each_group_rounded_up(spark, data_dir):
     sizes, rows = Counter(groups.values()), spot_check_sample(spark, data_dir).collect()
     drawn = Counter(groups[line_id] for line_id in {row.line_id for row in rows})
     assert drawn == {group: math.ceil(size / 10) for group, size in sizes.items()}
-    assert [row[2:] for row in rows] == [(*groups[r.line_id], sizes[groups[r.line_id]]) for r in rows]
+    for row in rows:
+        assert (row.analyst, row.status) == groups[row.line_id]
+        assert row.n_group == sizes[groups[row.line_id]]
 
 
 def test_a_sample_of_a_huge_group_is_exact_fair_and_repeatable(spark):
     rows = spark.range(50_031).selectExpr("id", "if(id < 50001, 'huge', 'small') AS stratum")
 
     def draw(table, seed):
-        return [row[0] for row in rows_of(worklist.stratified_sample(table, ["stratum"], "id", 10, seed))]
+        drawn = worklist.stratified_sample(table, ["stratum"], "id", 10, seed)
+        return sorted(row.id for row in drawn.collect())
 
     sample = draw(rows, 1)
     assert len(sample) == 5_001 + 3

@@ -48,7 +48,8 @@ def test_a_field_lies_between_the_first_two_colons_of_its_piece(spark):
 
 
 def test_id_lists_keep_their_order(spark):
-    assert_maps(spark, text.split_ids, {"12;11;12": [12, 11, 12], "x; 1;2": [2], "": [], None: None})
+    lists = {"12;11;12": [12, 11, 12], "x; 1;2": [2], "": [], None: None}
+    assert_maps(spark, text.split_ids, lists)
     assert_maps(spark, text.first_id, {"12;11": 12, "5": 5, "x;1": None, ";1": None, None: None})
 
 
@@ -69,15 +70,17 @@ def test_only_one_leading_byte_order_mark_goes(spark):
         (float("nan"), "pending", "NaN", "N/A"),
     ],
 )
-def test_the_verdict_uses_the_raw_score_and_the_status_its_text(spark, r2, verdict, written, status):
+def test_verdicts_use_the_raw_score_and_statuses_its_text(spark, r2, verdict, written, status):
     score = F.lit(r2).cast("double")
     as_text = text.format_score(score)
-    columns = [stats.classify(score, 0.5), as_text, stats.label_status(text.parse_number(as_text), 0.5)]
+    as_read = text.parse_number(as_text)
+    columns = [stats.classify(score, 0.5), as_text, stats.label_status(as_read, 0.5)]
     assert spark.range(1).select(*columns).first() == (verdict, written, status)
 
 
 def test_a_steady_sum_ignores_row_order(spark):
-    rows = [(1, 0.1), (1, 0.2), (1, 0.3), (2, 0.3), (2, 0.2), (2, 0.1), (3, 1e-30), (4, 1e30), (5, None)]
+    values = {1: [0.1, 0.2, 0.3], 2: [0.3, 0.2, 0.1], 3: [1e-30], 4: [1e30], 5: [None]}
+    rows = [(key, value) for key in values for value in values[key]]
     totals = frame(spark, rows, "key int, x double").groupBy("key").agg(stats.steady_sum("x"))
     assert dict(totals.collect()) == {1: 0.6, 2: 0.6, 3: 1e-30, 4: 1e30, 5: None}
 

@@ -30,10 +30,13 @@ def area_under_roc(scores, labels):
 
 def test_the_error_model_ranks_test_plants_at_least_as_well_as_the_score(spark, large_dir, out_dir):
     checks = run_sql("FROM review_checks WHERE mapping_ok IS NOT NULL ORDER BY check_id", large_dir)
-    latest, scores = {row["plant_code"]: row for row in checks.to_pylist()}, brute_force.scores(large_dir)
-    splits = {c: "train" if row["assigned_on"] < FIRST_TEST_DAY else "test" for c, row in latest.items()}
+    latest = {row["plant_code"]: row for row in checks.to_pylist()}
+    scores = brute_force.scores(large_dir)
+    splits = dict.fromkeys(scores, "unlabelled")
+    for code in latest.keys() & scores.keys():
+        splits[code] = "train" if latest[code]["assigned_on"] < FIRST_TEST_DAY else "test"
     rows = jobs.mapping_error_model(spark, large_dir, out_dir=out_dir).collect()
-    assert sorted(row[:2] for row in rows) == sorted((c, splits.get(c, "unlabelled")) for c in scores)
+    assert sorted(row[:2] for row in rows) == sorted(splits.items())
     assert all(0 <= row.p_wrong <= 1 for row in rows)
 
     tested = [row for row in rows if row.split == "test"]
@@ -92,16 +95,18 @@ def test_the_matcher_scores_every_pair_of_a_county_with_a_common_year(spark, awk
              JOIN locations AS other USING (state, county)"""
     reported, meters = brute_force.reported(awkward_dir), brute_force.metered(awkward_dir)
     pairs = (tuple(row.values()) for row in run_sql(sql, awkward_dir).to_pylist())
-    expected = [(p, m) for p, m in pairs if len(reported.get(p, {}).keys() & meters.get(m, {})) >= 12]
+    expected = [(p, m) for p, m in pairs if len({*reported.get(p, ())} & {*meters.get(m, ())}) > 11]
     rows = rows_of(jobs.learned_location_matcher(spark, awkward_dir))
     assert [row[:2] for row in rows] == sorted(expected)
     splits = {code - 1000: split for code, _, split, _ in rows}
-    assert [splits[plant] for plant in (0, 12, 11, 1, 24)] == ["train", "train", "test", *["unlabelled"] * 2]
+    known = {0: "train", 12: "train", 11: "test", 1: "unlabelled", 24: "unlabelled"}
+    assert {plant: splits[plant] for plant in known} == known
 
 
 def test_the_nowcast_beats_each_plants_least_squares_line(spark, sample_dir, out_dir):
     first_month, baseline = date(2018, 1, 1), {}
-    for code, own in brute_force.grouped(defined_rows("aligned_months", sample_dir), "plant_code").items():
+    aligned = defined_rows("aligned_months", sample_dir)
+    for code, own in brute_force.grouped(aligned, "plant_code").items():
         past = [r for r in own if r["month"] < first_month and r["reported"] is not None]
         if len(past) >= 12:
             x, y = np.array([(row["measured"], row["reported"]) for row in past]).T
@@ -115,7 +120,8 @@ def test_the_nowcast_beats_each_plants_least_squares_line(spark, sample_dir, out
     model = sum(abs(row.predicted - row.reported) for row in known)
     plain = sum(abs(baseline[row[:2]] - row.reported) for row in known)
     assert model < plain
-    (report,) = stored_report(spark, out_dir, "nowcast_errors", "model_error double, baseline_error double")
+    schema = "model_error double, baseline_error double"
+    (report,) = stored_report(spark, out_dir, "nowcast_errors", schema)
     assert tuple(report) == pytest.approx((model, plain))
 
 
@@ -125,7 +131,7 @@ def test_later_reports_change_no_nowcast(spark, awkward_dir, tmp_path):
 
     reports = brute_force.reported(awkward_dir).items()
     payloads = [(code, awkward.FETCHED, body({}, data=altered(own)), None) for code, own in reports]
-    data_dir = write_tables(tmp_path / "tables", **(awkward.tables() | {"series_payloads": payloads}))
+    data_dir = write_tables(tmp_path, **(awkward.tables() | {"series_payloads": payloads}))
     before, after = (rows_of(jobs.consumption_nowcast(spark, d)) for d in (awkward_dir, data_dir))
     assert [row[3] for row in after] == pytest.approx([row[3] for row in before], rel=1e-12)
 
@@ -136,7 +142,8 @@ def test_seasonal_groups_are_tight_settled_and_repeatable(spark, sample_dir, con
         seasons = [[v for month, v in own.items() if month.month == n] for n in range(1, 13)]
         if all(seasons) and (means := np.array([np.mean(season) for season in seasons])).sum() > 0:
             profiles[code] = means / means.sum()
-    codes, groups, distances = map(np.array, zip(*rows_of(jobs.seasonal_profile_clusters(spark, sample_dir))))
+    rows = rows_of(jobs.seasonal_profile_clusters(spark, sample_dir))
+    codes, groups, distances = map(np.array, zip(*rows))
     assert codes.tolist() == sorted(profiles) and set(groups) <= set(range(5))
 
     points = np.array([profiles[code] for code in codes])
@@ -144,17 +151,20 @@ def test_seasonal_groups_are_tight_settled_and_repeatable(spark, sample_dir, con
     assert distances == pytest.approx(np.linalg.norm(points - centres, axis=1), abs=1e-9)
     assert np.all(distances <= np.linalg.norm(points[:, None] - centres, axis=2).min(axis=1) + 1e-9)
     by_july = np.array_split(points[np.argsort(points[:, 6], kind="stable")], 5)
-    assert np.sum(distances**2) < 0.7 * sum(np.sum((part - part.mean(axis=0)) ** 2) for part in by_july)
+    july_spread = sum(np.sum((part - part.mean(axis=0)) ** 2) for part in by_july)
+    assert np.sum(distances**2) < 0.7 * july_spread
 
     configure("spark.sql.shuffle.partitions", "3")
-    assert [row[1] for row in rows_of(jobs.seasonal_profile_clusters(spark, sample_dir))] == list(groups)
+    again = rows_of(jobs.seasonal_profile_clusters(spark, sample_dir))
+    assert [row[:2] for row in again] == [row[:2] for row in rows]
 
 
 def test_fewer_distinct_plants_than_groups(spark, tmp_path):
     year = dict.fromkeys(range(12), 5)
     bodies = [year, year, year | {3: None}, dict.fromkeys(year, 0), dict.fromkeys(year, -1)]
     payloads = [(code, awkward.FETCHED, body(values), None) for code, values in enumerate(bodies)]
-    rows = rows_of(jobs.seasonal_profile_clusters(spark, write_tables(tmp_path, series_payloads=payloads)))
+    data_dir = write_tables(tmp_path, series_payloads=payloads)
+    rows = rows_of(jobs.seasonal_profile_clusters(spark, data_dir))
     assert rows == [(0, 0, 0.0), (1, 0, 0.0)]
 
 
@@ -176,13 +186,15 @@ def test_no_location_is_predicted_from_its_own_label(spark, awkward_dir):
     features = facilities.flow_features(data.window_flows, data.meters)
     only_label = F.expr("if(location_id = 1, 10000000000, NULL)")
     locations = data.table("locations").withColumn("facility_id", only_label)
-    predicted = {row[0]: row[2:] for row in facilities.predict_types(features, locations, 7).collect()}
+    rows = facilities.predict_types(features, locations, 7).collect()
+    predicted = {row.location_id: (row.predicted_id, row.confidence) for row in rows}
     assert predicted[1] == (None, None)
     assert set(predicted.values()) == {(None, None), (10**10, 1.0)}
 
 
 def test_an_outage_outranks_habits_and_weather_that_all_peers_share(spark, tmp_path):
     rng, days = random.Random(4), [date(2015, 1, 1) + timedelta(n) for n in range(730)]
+    posted = datetime(2017, 1, 1)
 
     def volume(meter, n):
         habit = 0.3 if meter == 1 and days[n].weekday() >= 5 else 1
@@ -192,13 +204,13 @@ def test_an_outage_outranks_habits_and_weather_that_all_peers_share(spark, tmp_p
 
     data_dir = write_tables(
         tmp_path,
-        flows=[(m, day, volume(m, n), None, datetime.max) for m in range(40) for n, day in enumerate(days)],
+        flows=[(m, days[n], volume(m, n), None, posted) for m in range(40) for n in range(730)],
         location_roles=[(meter, meter, 1) for meter in range(40)],
         flow_roles=[(1, "delivery", -1)],
         locations=[(meter, 1, "", 2, None, "North") for meter in range(40)],
     )
     first, second, *others = sorted(jobs.meter_anomaly_scores(spark, data_dir).collect())
-    assert {(row.location_id, row.direction, row.first_day, row.last_day) for row in (first, second)} == {
+    assert {(r.location_id, r.direction, r.first_day, r.last_day) for r in (first, second)} == {
         (2, "low", days[200], days[207]),
         (3, "high", days[600], days[600]),
     }

@@ -70,7 +70,8 @@ def test_small_tiles_find_the_same_candidates_and_swaps(spark, sample_dir):
     counties = AuditData(spark, sample_dir).counties
     found = candidates.best_candidates(counties, 3, size=SMALL_TILES)
     assert_defined(found, "candidate_locations", sample_dir)
-    assert_defined(candidates.swapped_pairs(counties, 0.5, SMALL_TILES), "swapped_mappings", sample_dir)
+    swaps = candidates.swapped_pairs(counties, 0.5, SMALL_TILES)
+    assert_defined(swaps, "swapped_mappings", sample_dir)
 
 
 @LAYOUTS
@@ -123,11 +124,12 @@ def test_a_joint_remap_gains_and_leaves_no_profitable_move(data, size):
 
     plants = [own[0] for own in held.values()]
     for plant in plants:
-        assert plant.agreement == pytest.approx(agreement(plant.plant_code, members[plant.plant_code]))
+        expected = agreement(plant.plant_code, members[plant.plant_code])
+        assert plant.agreement == pytest.approx(expected)
     assert sum(p.agreement for p in plants) > 1.05 * sum(p.agreement_before for p in plants)
     for row in rows:
         release = gain(row.plant_code, row.location_id) if row.plant_code else 0
-        rivals = (p.plant_code for p in plants if p[:2] == row[:2] and p.plant_code != row.plant_code)
+        rivals = {p.plant_code for p in plants if p[:2] == row[:2]} - {row.plant_code}
         assert release + max([0, *(gain(code, row.location_id) for code in rivals)]) < 1e-5
 
 
@@ -150,18 +152,21 @@ def test_non_negative_fits_match_a_search_over_all_supports():
     ("folder", "size"), [("awkward_dir", TileSize()), ("sample_dir", TileSize(targets=3))]
 )
 def test_location_weights_meet_the_conditions_of_an_optimum(data, size):
-    rows = weights.location_weights(data.snapshot, data.scored_months, STANDARD.window, size).collect()
-    found, scores = brute_force.grouped(sorted(rows), "plant_code"), brute_force.scores(data.data_dir)
+    table = weights.location_weights(data.snapshot, data.scored_months, STANDARD.window, size)
+    found = brute_force.grouped(sorted(table.collect()), "plant_code")
+    scores = brute_force.scores(data.data_dir)
     assert {code: ";".join(str(r.location_id) for r in own) for code, own in found.items()} == {
         code: row["loc_id"]
         for code, row in scores.items()
         if row["r2"] is not None and row["n_months"] >= 12 and ";" in row["loc_id"]
     }
-    snapshot = {tuple(r.values())[:3]: r["measured"] for r in defined_rows("build_snapshot", data.data_dir)}
+    snapshot = defined_rows("build_snapshot", data.data_dir)
+    volume = {tuple(row.values())[:3]: row["measured"] or 0 for row in snapshot}
     aligned = brute_force.series("aligned_months", "plant_code", "reported", data.data_dir)
     for code, own in found.items():
-        y, w = np.array(list(aligned[code].values())), np.array([row.weight for row in own])
-        x = np.array([[snapshot.get((m, r.location_id, code)) or 0 for r in own] for m in aligned[code]])
+        months = aligned[code]
+        y, w = np.array(list(months.values())), np.array([row.weight for row in own])
+        x = np.array([[volume.get((m, r.location_id, code), 0) for r in own] for m in months])
         left = y - x @ w
         pull = x.T @ left / np.maximum(np.linalg.norm(x, axis=0) * np.linalg.norm(y), 1e-300)
         assert w.min() >= 0 and pull.max() < 1e-5 and np.all(np.abs(pull[w > 0]) < 1e-5)
@@ -193,7 +198,8 @@ def test_nearest_neighbours_are_exact_in_crowds_at_the_poles_and_over_the_date_l
     sites = neighbours.sites(frame(spark, rows, "plant_code bigint, lat double, lon double"))
     expected = []
     for code, spot in enumerate(spots):
-        distances = ((brute_force.great_circle_km(spot, s), n) for n, s in enumerate(spots) if n != code)
+        others = (n for n in range(len(spots)) if n != code)
+        distances = ((brute_force.great_circle_km(spot, spots[n]), n) for n in others)
         ranked = sorted((round(km, 6), other) for km, other in distances if km <= 25)
         expected += [(code, place, other) for place, (_, other) in enumerate(ranked[:3], 1)]
     assert [row[:3] for row in rows_of(neighbours.nearest(sites, sites, 3, 25.0))] == expected
@@ -210,7 +216,8 @@ def test_the_search_everywhere_finds_nearly_all_close_matches(spark, data):
 
     plants = unit_rows(brute_force.reported(data.data_dir), set(months).issubset)
     meters = unit_rows(brute_force.metered(data.data_dir), bool)
-    found = {row.plant_code: row for row in jobs.similar_series_search(spark, data.data_dir).collect()}
+    rows = jobs.similar_series_search(spark, data.data_dir).collect()
+    found = {row.plant_code: row for row in rows}
     for code, row in found.items():
         assert 0.9 <= row.r == pytest.approx(plants[code] @ meters[row.location_id])
     everywhere = np.array(list(meters.values()))

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from meterproof.operators import scoring, variants
 from tests.builders import frame, month
 
+SNAPSHOT_SCHEMA = "month date, location_id bigint, plant_code bigint, measured bigint"
 ABSENT = "no row"
 CASES = {
     "ordinary": ([1, 2, 3, 4, 5], [2, 4, 5, 4, 5], 0.6, "confirmed", None),
@@ -41,7 +42,7 @@ def sides(spark, plants):
         for n, value in enumerate(values)
     ]
     return (
-        frame(spark, snapshot, "month date, location_id bigint, plant_code bigint, measured bigint"),
+        frame(spark, snapshot, SNAPSHOT_SCHEMA),
         frame(spark, reported, "plant_code bigint, month date, reported double"),
     )
 
@@ -92,7 +93,7 @@ VOLUMES = st.integers(-(10**6), 10**6)
 def test_scores_match_numpy_and_ignore_shift_scale_and_sign(spark, plants):
     plain = [list(zip(*pairs)) for pairs in plants]
     moved = [([x / -8 for x in xs], [3 * y + 10**7 for y in ys]) for xs, ys in plain]
-    expected = [np.corrcoef(xs, ys)[0, 1] ** 2 if np.ptp(xs) and np.ptp(ys) else 0 for xs, ys in plain]
+    expected = [np.corrcoef(x, y)[0, 1] ** 2 if np.ptp(x) and np.ptp(y) else 0 for x, y in plain]
     found = [row.r2 for row in scores(spark, plain + moved)]
     assert found == pytest.approx(expected * 2, abs=1e-7)
     assert all(0 <= r2 <= 1 for r2 in found)

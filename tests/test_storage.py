@@ -5,7 +5,6 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import functions as F
 
 from meterproof.operators import merges
 from meterproof.sources import reports, scratch
@@ -45,7 +44,7 @@ def test_a_failed_write_leaves_nothing_behind(table, rows):
     table.replace(rows((month(0), 1)))
     failing = rows((month(1), 2), (month(2), 3)).repartition(2)
     with pytest.raises(SparkRuntimeException, match="staged failure"):
-        table.replace(failing.withColumn("n", F.expr("if(n = 3, raise_error('staged failure'), n)")))
+        table.replace(failing.selectExpr("month", "if(n = 3, raise_error('staged failure'), n) n"))
     assert rows_of(table.read()) == [(month(0), 1)]
     assert [path.name for path in Path(table.path).iterdir()] == ["version=1"]
 
@@ -91,7 +90,8 @@ def test_a_second_writer_is_noticed(table, rows):
 
 def test_any_name_survives_the_worklist_file(spark, out_dir):
     # Names made up to upset a CSV writer or reader.
-    names = ["", " a ", '"', '""', 'a "b", c', "a\nb", "a\r\nb", "a\r", "\\", '\\"', "#", "NA", "é" * 9000]
+    names = ["", " a ", '"', '""', 'a "b", c', "a\nb", "a\r\nb", "a\r", "\\", '\\"', "#", "NA"]
+    names.append("é" * 9000)
     rows = [("NA", "1", name, "", "2", name, "s", n, name) for n, name in enumerate(names)]
     schema = ", ".join(f"{name} {kind}" for name, kind in reports.WORKLIST.columns.items())
     report = reports.Report(spark, out_dir, reports.WORKLIST)
@@ -117,7 +117,8 @@ def test_logs_that_were_half_opened_are_completed_and_then_left_alone(spark, out
 def test_a_missing_log_file_counts_as_empty(spark, tmp_path):
     (tmp_path / "good.txt").write_bytes(b"one\r\n\ntwo")
     paths = {"confirmed": str(tmp_path / "good.txt"), "issue": str(tmp_path / "missing.txt")}
-    assert rows_of(read_log_files(spark, paths)) == [("confirmed", line) for line in ("", "one", "two")]
+    expected = [("confirmed", line) for line in ("", "one", "two")]
+    assert rows_of(read_log_files(spark, paths)) == expected
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, rows):

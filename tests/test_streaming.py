@@ -1,6 +1,7 @@
 """Live tables under restarts, redeliveries and unlucky orders of arrival."""
 
 from datetime import date, datetime, timedelta
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
@@ -57,7 +58,7 @@ def live(spark, tmp_path, out_dir):
     )
 
     def make(kind):
-        table, numbers = kind(AuditData(spark, data_dir), Workspace(spark, out_dir)), iter(range(99))
+        table, numbers = kind(AuditData(spark, data_dir), Workspace(spark, out_dir)), count()
 
         def deliver_twice(*feeds):
             rows = table.stack(*(frame(spark, part, name) for part, name in zip(feeds, kind.feeds)))
