@@ -15,10 +15,11 @@ from meterproof.plans.auditing.stages import STAGES
 from meterproof.plans.metering.jobs import extract_database_flows
 from meterproof.plans.reporting.jobs import fetch_series
 from meterproof.session import build_session
-from meterproof.settings import STANDARD, DateWindow, Settings
-from meterproof.sources.database import Database
+from meterproof.settings import COLLAPSES, STANDARD, DateWindow, Settings
+from meterproof.sources.database import Database, copy_table
 from meterproof.sources.logs import read_log_files
 from meterproof.sources.service import ReportingService
+from meterproof.sources.tables import SCHEMAS
 from meterproof.sources.workspace import Workspace
 
 USER_VARIABLE = "METERPROOF_DB_USER"
@@ -32,12 +33,13 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, job in catalog.jobs().items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
     else:
-        args.action(build_session(), args).show(args.show)
+        args.action(build_session(args.master), args).show(args.show)
 
 
 def _settings(args: argparse.Namespace) -> Settings:
     window = DateWindow(args.start, args.end)
-    return Settings(window, args.threshold, args.run_date, tuple(args.analysts), args.seed)
+    analysts = tuple(args.analysts)
+    return Settings(window, args.threshold, args.run_date, analysts, args.seed, args.collapse)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -63,9 +65,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     user, password = os.environ.get(USER_VARIABLE), os.environ.get(PASSWORD_VARIABLE)
     database = Database(args.url, user, password, args.connections)
-    return extract_database_flows(
-        spark, database, _settings(args), source=args.source, out_dir=args.out
-    )
+    source = args.source or args.table
+    if args.table == "flows":
+        settings = _settings(args)
+        return extract_database_flows(spark, database, settings, source=source, out_dir=args.out)
+    copy = copy_table(spark, database, args.table, f"{args.out}/{args.table}", source)
+    return copy.groupBy().count()
 
 
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -80,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
 
     writes = argparse.ArgumentParser(add_help=False)
     writes.add_argument("--out", required=True, help="folder for all that is written")
+    writes.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
     writes.add_argument("--show", type=int, default=20, help="number of result rows to print")
 
     judges, day = argparse.ArgumentParser(add_help=False), date.fromisoformat
@@ -89,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     judges.add_argument("--run-date", type=day, default=date.today(), help="default: today")
     judges.add_argument("--analysts", nargs="+", default=STANDARD.analysts, metavar="NAME")
     judges.add_argument("--seed", type=int, default=STANDARD.seed)
+    judges.add_argument("--collapse", choices=COLLAPSES, default=STANDARD.collapse)
 
     parser = argparse.ArgumentParser("meterproof", description="Audit a meter to plant mapping.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -108,10 +115,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=catalog.jobs(), metavar="JOB", help="see the list command")
     run.set_defaults(action=_run)
 
-    extract = commands.add_parser("extract", parents=[writes, judges], help="copy flows over JDBC")
+    extract = commands.add_parser("extract", parents=[writes, judges], help="copy a JDBC table")
+    extract.add_argument("table", choices=SCHEMAS, metavar="TABLE", help="the input table to fill")
     url_help = f"JDBC URL; the login is ${USER_VARIABLE} and ${PASSWORD_VARIABLE}"
     extract.add_argument("--url", required=True, help=url_help)
-    extract.add_argument("--source", default="flows", help="table, view or (subquery) alias")
+    extract.add_argument("--source", help="table, view or (subquery) alias, if not TABLE")
     extract.add_argument("--connections", type=int, default=Database.connections)
     extract.set_defaults(action=_extract)
 

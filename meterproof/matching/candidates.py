@@ -16,16 +16,17 @@ def best_candidates(
     """For each doubtful plant, the other meters of its counties that best follow its reports.
 
     Returns ``plant_code, place, location_id, n_months, r``, for positive correlations only. Each
-    tile gives its own best few, so the best of those are the best of all.
+    tile gives its best few, and as many more as could turn out to be the plant's own. So the best
+    of what remains are the best of all.
     """
 
     def search(tile: Tile) -> dict:
         n, r = correlate_all(tile.seekers["reported"], tile.targets["series"])
-        fits = (n >= MIN_MONTHS) & (r > 0) & (r**2 >= min_r2) & ~tile.is_own()
-        demerit = np.where(fits, -r.round(RANK_DECIMALS), np.inf)
-        leading = np.argsort(demerit, axis=1, kind="stable")[:, :per_plant]
-        plants, ranks = np.nonzero(np.take_along_axis(fits, leading, axis=1))
-        meters = leading[plants, ranks]
+        fits = (n >= MIN_MONTHS) & (r > 0) & (r**2 >= min_r2)
+        order = np.where(fits, -r.round(RANK_DECIMALS), np.inf).argsort(axis=1, kind="stable")
+        n_wanted = np.minimum(per_plant + tile.seekers["n_own"].astype(int), fits.sum(axis=1))
+        plants, ranks = np.nonzero(np.arange(order.shape[1]) < n_wanted[:, None])
+        meters = order[plants, ranks]
         return {
             "plant_code": tile.seekers["id"][plants],
             "location_id": tile.targets["id"][meters],
@@ -41,6 +42,7 @@ def best_candidates(
     return (
         TileSearch(search, schema, counties.window.n_months, size)
         .run(seekers, counties.meters_by_area())
+        .join(counties.links, ["plant_code", "location_id"], "left_anti")
         .withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= per_plant)
         .select("plant_code", "place", "location_id", "n_months", "r")

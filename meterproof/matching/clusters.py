@@ -1,7 +1,7 @@
 """Plants that are tied together by shared meters, and their score as one site."""
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from meterproof.functions.stats import classify, r_squared, steady_sum
 from meterproof.sources.scratch import materialize
 
+BATCHES_PER_CHUNK = 20
+
 
 def components(edges: DataFrame) -> DataFrame:
     """``vertex, leader`` for the ends ``a`` and ``b`` of all edges; connected vertices share one.
@@ -18,7 +20,7 @@ def components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, In-database connected component
     analysis, 2020): vertices draw lots and merge into the lowest one in sight, so even a long
     chain takes only logarithmically many passes. A vertex's sight is widened to all that it is
-    connected with inside one Arrow batch, which settles most small components at once.
+    connected with inside one chunk of edges, which settles most small components at once.
     """
     edges = materialize(edges.where("a <> b"))
     labels = edges.selectExpr("a AS vertex", "a AS leader").limit(0)
@@ -27,7 +29,7 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
         drawn = edges.selectExpr("a", "b", f"xxhash64(a, {turn})", f"xxhash64(b, {turn})")
         leaders = materialize(
-            drawn.mapInArrow(_leaders_in_batches, "vertex bigint, leader bigint")
+            drawn.mapInArrow(_leaders_in_chunks, "vertex bigint, leader bigint")
             .groupBy("vertex")
             .agg(F.expr(f"min_by(leader, xxhash64(leader, {turn})) AS leader"))
         )
@@ -44,17 +46,18 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("next", column)).drop("next")
 
 
-def _leaders_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        a, b, lot_a, lot_b = (column.to_numpy() for column in batch.columns)
-        drawn = np.column_stack([np.concatenate([lot_a, lot_b]), np.concatenate([a, b])])
-        by_lot, ends = np.unique(drawn, axis=0, return_inverse=True)
-        ends, parent = ends.reshape(2, -1), np.arange(len(by_lot))
+def _leaders_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each vertex in a chunk of edges, the lowest lot that those edges connect it with."""
+    while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
+        a, b, lot_a, lot_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
+        vertices, seen_at, ends = np.unique([a, b], return_index=True, return_inverse=True)
+        by_lot = np.concatenate([lot_a, lot_b])[seen_at].argsort()
+        ends, parent = by_lot.argsort()[ends.reshape(2, -1)], np.arange(len(vertices))
         while np.any((roots := parent[ends])[0] != roots[1]):
             np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
             while np.any(parent != parent[parent]):
                 parent = parent[parent]
-        yield pa.record_batch({"vertex": by_lot[:, 1], "leader": by_lot[parent, 1]})
+        yield pa.record_batch({"vertex": vertices[by_lot], "leader": vertices[by_lot[parent]]})
 
 
 def cluster_links(links: DataFrame) -> DataFrame:

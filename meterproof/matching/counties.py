@@ -79,10 +79,10 @@ class Counties:
         return placed.selectExpr("area", "location_id AS id", "series", "facility_id")
 
     def plants_by_area(self, plants: DataFrame) -> DataFrame:
-        """Plants as ``area, id``, once per area they have meters in, listed as ``own``."""
+        """Plants as ``area, id``, once per area they have meters in, ``n_own`` of them."""
         footholds = (
             self.links.join(self.areas, "location_id")
             .groupBy("plant_code", "area")
-            .agg(F.collect_list("location_id").alias("own"))
+            .agg(F.count("*").alias("n_own"))
         )
         return plants.join(footholds, "plant_code").withColumnRenamed("plant_code", "id")

@@ -23,7 +23,7 @@ class Market:
         self.reported = plants["reported"]
         self.total, self.count = np.nan_to_num(plants["total"]), np.nan_to_num(plants["n_meters"])
         self.meters = Meters(meters["id"], meters["series"])
-        self.is_mapped = tile.is_own()
+        self.is_mapped = [np.isin(meters["id"], own) for own in plants["own"]]
         self.worth = meters["worth"].copy()
         rows = {code: row for row, code in enumerate(plants["id"].tolist())}
         self.holder = np.array([rows.get(code, NOBODY) for code in meters["holder"]])

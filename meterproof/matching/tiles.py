@@ -39,15 +39,6 @@ class Tile(NamedTuple):
     targets: dict[str, np.ndarray]
     is_whole_area: bool
 
-    def is_own(self) -> np.ndarray:
-        """For each seeker and target, whether the seeker's ``own`` list holds the target."""
-        own, ids = self.seekers["own"], self.targets["id"]
-        rows, listed = np.repeat(np.arange(len(own)), list(map(len, own))), np.concatenate(own)
-        here = np.isin(listed, ids)
-        marks = np.zeros((len(own), len(ids)), dtype=bool)
-        marks[rows[here], np.searchsorted(ids, listed[here])] = True
-        return marks
-
 
 @dataclass(frozen=True)
 class TileSearch:

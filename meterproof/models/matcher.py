@@ -51,7 +51,7 @@ def pair_features(counties: Counties, size: TileSize = TileSize()) -> DataFrame:
     """
     seekers = counties.plants_by_area(counties.reports.where(F.size("reported") >= MIN_MONTHS))
     search = TileSearch(_compare, PAIR_SCHEMA, counties.window.n_months, size)
-    pairs = search.run(seekers.drop("own"), counties.meters_by_area())
+    pairs = search.run(seekers, counties.meters_by_area())
     features = (f"{formula} AS {name}" for name, formula in FEATURES.items())
     return pairs.selectExpr("plant_code", "location_id", "r", *features)
 

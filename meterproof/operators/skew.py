@@ -91,10 +91,10 @@ def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner"
     The salt depends on a row's values and input split, and so is the same when a task is retried.
     """
     width = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = facts.groupBy(key).count()
-    share = counts.select(F.sum("count") / width).scalar()
-    hot = counts.where(F.col("count") > share).select(key).dropna().collect()
-    is_hot = F.col(key).isin([row[key] for row in hot])
+    counts = facts.groupBy(key).count().rollup(key).agg(F.sum("count").alias("n_rows"))
+    largest = counts.orderBy(F.desc("n_rows")).take(width + 1)
+    n_facts = max((n_rows for _, n_rows in largest), default=0)
+    is_hot = F.col(key).isin([value for value, n_rows in largest if n_rows * width > n_facts])
     dealt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(width))
     salted = facts.withColumn("_salt", F.when(F.col(key).isNull() | is_hot, dealt).otherwise(0))
     salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0)))

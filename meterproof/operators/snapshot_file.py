@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from meterproof.functions.dates import parse_leading_date
 from meterproof.functions.text import parse_id, parse_number
+from meterproof.operators.columns import with_computed_once
+from meterproof.operators.skew import spread
 from meterproof.sources.reports import SNAPSHOT
 
 VALUES = list(SNAPSHOT.columns)
@@ -19,13 +21,12 @@ def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
     line = F.col("csv_line")
     content = lines.where((F.trim(line) != "") & (line != SNAPSHOT.header))
     day, location, plant, volume = (F.expr(f"trim(get(fields, {n}))") for n in range(len(VALUES)))
-    typed = content.withColumn("fields", F.split(line, ",")).withColumns(
-        {
-            "month": parse_leading_date(day),
-            "location_id": parse_id(location),
-            "plant_code": parse_id(plant),
-            "measured": parse_number(volume),
-        }
+    typed = with_computed_once(
+        spread(content).withColumn("fields", F.split(line, ",")),
+        month=parse_leading_date(day),
+        location_id=parse_id(location),
+        plant_code=parse_id(plant),
+        measured=parse_number(volume),
     )
     problem = (
         F.when(F.size("fields") != len(VALUES), "field_count")

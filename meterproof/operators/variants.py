@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterproof.functions.dates import month_start
-from meterproof.functions.stats import r_squared
+from meterproof.functions.stats import classify, r_squared
 from meterproof.operators import scoring
 from meterproof.operators.flows import role_months, signed
 from meterproof.operators.skew import Lookup
@@ -60,6 +60,17 @@ def stride_scores(snapshot: DataFrame, aligned: DataFrame, threshold: float) ->
     )
 
 
+def rescored_by_stride(
+    scores: DataFrame, snapshot: DataFrame, reported: DataFrame, threshold: float
+) -> DataFrame:
+    """The same plants, with ``r2`` and ``verdict`` as the legacy collapse gives them."""
+    legacy = stride_scores(snapshot, scoring.align(snapshot, reported), threshold)
+    r2 = F.col("r2_stride")
+    verdict = F.when(r2.isNull(), F.col("verdict")).otherwise(classify(r2, threshold))
+    both = scores.join(legacy.select("plant_code", "r2_stride"), "plant_code", "left")
+    return both.withColumns({"r2": r2, "verdict": verdict}).drop("r2_stride")
+
+
 def location_contribution(snapshot: DataFrame, aligned: DataFrame, threshold: float) -> DataFrame:
     """For plants with several locations, the score of each alone and of the others without it."""
     own = snapshot.groupBy("plant_code", "location_id").agg(

@@ -64,8 +64,8 @@ def reconcile_snapshot_file(
     """Audit a delivered snapshot, from ``csv_path`` or ``snapshot_lines``, without any flows."""
     data, workspace = AuditData(spark, data_dir, settings), Workspace(spark, out_dir)
     parsed = snapshot_file.parse_snapshot_lines(data.snapshot_lines(csv_path))
-    verdicts = stages.score_unlogged(snapshot_file.accepted(parsed), data, workspace)
-    return stages.log_verdicts(verdicts, workspace).drop("log_line")
+    verdicts = stages.reconcile_snapshot(snapshot_file.accepted(parsed), data, workspace)
+    return verdicts.drop("log_line")
 
 
 def aligned_months(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from meterproof.operators import flows, ledger, scoring, worklist
+from meterproof.operators import flows, ledger, scoring, variants, worklist
 from meterproof.plans.data import AuditData
 from meterproof.sources.scratch import materialize
 from meterproof.sources.workspace import Workspace
@@ -67,34 +67,41 @@ def open_logs(data: AuditData, workspace: Workspace) -> None:
         workspace.logs.start_from(data.table("ledger_lines"))
 
 
-def score_unlogged(snapshot: DataFrame, data: AuditData, workspace: Workspace) -> DataFrame:
+def _score_unlogged(snapshot: DataFrame, data: AuditData, workspace: Workspace) -> DataFrame:
     """Scores, with their ``log_line``, for the plants that the stored logs don't name yet."""
-    lines = workspace.logs.read()
-    todo = data.replacing(series_payloads=ledger.skip_logged(data.table("series_payloads"), lines))
-    scores = scoring.score_plants(
-        ledger.skip_logged(snapshot, lines), todo.reported, data.settings.threshold
-    )
-    return ledger.with_log_line(scores, data.settings.run_date)
+    lines, settings = workspace.logs.read(), data.settings
+    snapshot = ledger.skip_logged(snapshot, lines)
+    payloads = ledger.skip_logged(data.table("series_payloads"), lines)
+    reported = data.replacing(series_payloads=payloads).reported
+    scores = scoring.score_plants(snapshot, reported, settings.threshold)
+    if settings.collapse == "stride":
+        scores = variants.rescored_by_stride(scores, snapshot, reported, settings.threshold)
+    return ledger.with_log_line(scores, settings.run_date)
 
 
-def log_verdicts(verdicts: DataFrame, workspace: Workspace) -> DataFrame:
-    """Append verdicts to their logs and return them, stored first so that both are the same."""
-    fixed = materialize(verdicts)
-    workspace.logs.append(ledger.lines_to_log(fixed))
-    return fixed
+def reconcile_snapshot(snapshot: DataFrame, data: AuditData, workspace: Workspace) -> DataFrame:
+    """Score and log the plants of a snapshot that are not logged yet, and return their verdicts.
+
+    A code that the log format cannot hold, such as a negative one, never counts as logged. Leaving
+    out lines that are there already keeps even such a plant from being doubled by a restart.
+    """
+    verdicts = materialize(_score_unlogged(snapshot, data, workspace))
+    lines = ledger.lines_to_log(verdicts)
+    workspace.logs.append(lines.join(workspace.logs.read(), lines.columns, "left_anti"))
+    return verdicts
 
 
 def reconcile(data: AuditData, workspace: Workspace) -> DataFrame:
-    """Score and log the plants of the stored snapshot that are not logged yet."""
-    snapshot = workspace.snapshot.read_required()
-    return log_verdicts(score_unlogged(snapshot, data, workspace), workspace)
+    """:func:`reconcile_snapshot` on the stored snapshot."""
+    return reconcile_snapshot(workspace.snapshot.read_required(), data, workspace)
 
 
 def reconcile_live(data: AuditData, workspace: Workspace) -> DataFrame:
     """Score every mapped plant from raw scheduled flows, and log one line per mapping row."""
     rows = scoring.fan_out(data.pairs, data.live_verdicts)
-    verdicts = ledger.with_log_line(rows, data.settings.run_date, "location_id")
-    return log_verdicts(verdicts, workspace)
+    verdicts = materialize(ledger.with_log_line(rows, data.settings.run_date, "location_id"))
+    workspace.logs.append(ledger.lines_to_log(verdicts))
+    return verdicts
 
 
 def consolidate(lines: DataFrame, threshold: float, workspace: Workspace) -> DataFrame:
@@ -109,5 +116,6 @@ def extend_worklist(results: DataFrame, data: AuditData, workspace: Workspace) -
     """Append the results that the stored worklist lacks, all at once, and return their rows."""
     new_results = worklist.skip_assigned(results, workspace.worklist.read())
     rows = worklist.worklist(new_results, data.owners)
-    workspace.worklist.append(rows)
+    if not (workspace.worklist.exists() and rows.isEmpty()):
+        workspace.worklist.append(rows)
     return rows

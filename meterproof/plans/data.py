@@ -1,6 +1,5 @@
 """The input tables of an audit, and the derived tables that most jobs start from."""
 
-from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +8,10 @@ from meterproof.matching.counties import Counties, meter_series, plant_series, r
 from meterproof.operators import flows, ledger, mapping, scoring, series, worklist
 from meterproof.operators.skew import Lookup
 from meterproof.settings import STANDARD, Settings
-from meterproof.sources.folders import Folder
-from meterproof.sources.tables import SchemaMismatch, read_table, schema_faults, table_path
+from meterproof.sources.tables import InputTables
 
 
-class AuditData:
+class AuditData(InputTables):
     """Lazy plans over the tables in ``data_dir``. Nothing is read until a job acts on one.
 
     Any input can be replaced by a DataFrame from elsewhere, such as a database or one batch of a
@@ -23,43 +21,12 @@ class AuditData:
     def __init__(
         self, spark: SparkSession, data_dir: str, settings: Settings = STANDARD, **tables: DataFrame
     ):
-        self.spark = spark
-        self.data_dir = data_dir
+        super().__init__(spark, data_dir, **tables)
         self.settings = settings
-        self._given = tables
-        self._read = {}
-
-    def table(self, name: str) -> DataFrame:
-        if name in self._given:
-            return self._given[name]
-        if name not in self._read:
-            self._read[name] = read_table(self.spark, self.data_dir, name)
-        return self._read[name]
-
-    def has_table(self, name: str) -> bool:
-        return name in self._given or Folder(self.spark, table_path(self.data_dir, name)).exists()
-
-    def check(self, names: Iterable[str]) -> None:
-        """Raise with every difference between the named inputs and their declared schemas.
-
-        Reading against a declared schema turns a missing column into nulls without complaint, so
-        this looks at the files' own schemas.
-        """
-        faults = []
-        for name in names:
-            if name in self._given:
-                faults += schema_faults(name, self._given[name])
-            elif self.has_table(name):
-                stored = self.spark.read.parquet(table_path(self.data_dir, name))
-                faults += schema_faults(name, stored)
-            else:
-                faults.append(f"{name}: table is missing")
-        if faults:
-            raise SchemaMismatch("; ".join(faults))
 
     def replacing(self, **tables: DataFrame) -> "AuditData":
         """The same data with some input tables exchanged."""
-        return AuditData(self.spark, self.data_dir, self.settings, **(self._given | tables))
+        return AuditData(self.spark, self.data_dir, self.settings, **(self.given | tables))
 
     def snapshot_lines(self, csv_path: str | None = None) -> DataFrame:
         """The lines of a delivered snapshot: from text files, which have no ids, or the table."""

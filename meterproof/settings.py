@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date
 
+COLLAPSES = ("month", "stride")
+
 
 @dataclass(frozen=True)
 class DateWindow:
@@ -36,6 +38,8 @@ class Settings:
             restart after midnight writes the same lines.
         analysts: The names that may own a pipe.
         seed: Fixes every random choice in samples, searches and models.
+        collapse: How the audit's reconcile stage adds up a plant's locations: by ``month``, or by
+            ``stride`` to reproduce legacy scores. The two differ if a location lacks some months.
     """
 
     window: DateWindow = DateWindow(date(2014, 1, 1), date(2018, 5, 31))
@@ -43,10 +47,13 @@ class Settings:
     run_date: date = date(2020, 1, 31)
     analysts: tuple[str, ...] = ("analyst_0", "analyst_1", "analyst_2", "analyst_3", "analyst_4")
     seed: int = 7
+    collapse: str = "month"
 
     def __post_init__(self) -> None:
         if not 0 <= self.threshold <= 1:
             raise ValueError(f"the threshold must lie from 0 to 1, not at {self.threshold}")
+        if self.collapse not in COLLAPSES:
+            raise ValueError(f"the collapse must be one of {COLLAPSES}, not {self.collapse!r}")
 
 
 STANDARD = Settings()

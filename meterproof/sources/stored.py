@@ -141,6 +141,11 @@ class StoredTable:
             merged = combine(self._scan(stale), changes)
             self._commit(base, merged, kept, _progress_after(base, batch))
 
+    def compact(self) -> None:
+        """Rewrite a table that many appends have scattered. It still knows the batches it took."""
+        base = self.last_commit()
+        self._commit(base, self._scan(base.folders), kept=[], progress=base.progress)
+
     def superseded(self) -> list[str]:
         """The paths of earlier versions that hold no live rows, for a retention job to act on."""
         commit = self.last_commit()

@@ -1,8 +1,13 @@
 """The input tables and their declared schemas. No type is ever inferred."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from meterproof.sources.folders import Folder
+from meterproof.sources.stored import StoredTable
+
 SCHEMAS = {
     "flows": (
         "location_role_id bigint, gas_day date, scheduled bigint, no_notice bigint, "
@@ -42,16 +47,63 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def schema_faults(name: str, rows: DataFrame) -> list[str]:
-    """Every declared column of an input table that these rows lack or hold in another type."""
-    found = dict(rows.dtypes)
-    declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
-    return [
-        f"{name}.{column}: should be {kind}, is {found.get(column, 'missing')}"
-        for column, kind in declared.items()
-        if found.get(column) != kind
-    ]
+    return InputTables(spark, data_dir).table(name)
+
+
+class InputTables:
+    """The tables of a folder, any of which can be replaced by a DataFrame from elsewhere.
+
+    A table is ``<name>.parquet``, one file or a folder of them, or else the stored table ``<name>``
+    that an extraction or a fetch has written there.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, **given: DataFrame):
+        self.spark = spark
+        self.data_dir = data_dir
+        self.given = given
+        self._tables = dict(given)
+        self._folder = Folder(spark, data_dir)
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._tables[name]
+
+    def has_table(self, name: str) -> bool:
+        return name in self.given or bool(self._find(name))
+
+    def path(self, name: str) -> str:
+        """The file or folder that holds a table's rows."""
+        if path := self._find(name):
+            return path
+        raise FileNotFoundError(f"{self.data_dir} holds no table {name}")
+
+    def check(self, names: Iterable[str]) -> None:
+        """Raise with every difference between the named tables and their declared schemas.
+
+        Reading against a declared schema turns a missing column into nulls without complaint, so
+        this looks at the files' own schemas.
+        """
+        if faults := [fault for name in names for fault in self._faults(name)]:
+            raise SchemaMismatch("; ".join(faults))
+
+    def _find(self, name: str) -> str | None:
+        if self._folder.exists(f"{name}.parquet"):
+            return table_path(self.data_dir, name)
+        stored = StoredTable(self.spark, f"{self.data_dir}/{name}", SCHEMAS[name])
+        if not stored.exists():
+            return None
+        (path,) = stored.live_paths()
+        return path
+
+    def _faults(self, name: str) -> list[str]:
+        if not self.has_table(name):
+            return [f"{name}: table is missing"]
+        rows = self.given[name] if name in self.given else self.spark.read.parquet(self.path(name))
+        found = dict(rows.dtypes)
+        declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
+        return [
+            f"{name}.{column}: should be {kind}, is {found.get(column, 'missing')}"
+            for column, kind in declared.items()
+            if found.get(column) != kind
+        ]

@@ -1,13 +1,15 @@
 """Reading input tables as streams, and driving a live table from one."""
 
+import math
 from abc import ABC, abstractmethod
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterproof.plans.data import AuditData
 from meterproof.sources.stored import Batch, Partitioning, StoredTable
-from meterproof.sources.tables import SCHEMAS, table_path
+from meterproof.sources.tables import SCHEMAS
 from meterproof.sources.workspace import Workspace
 
 PIECES_PER_BATCH = 4
@@ -29,15 +31,16 @@ def backfill_feed(data: AuditData, name: str, workspace: Workspace, n_batches: i
     A folder is followed where it lies. A stream cannot take part of a file, so a table that is one
     single file is first copied into pieces, once.
     """
-    path, table = table_path(data.data_dir, name), data.table(name)
-    if [file.rsplit("/", 1)[-1] for file in table.inputFiles()] == [path.rsplit("/", 1)[-1]]:
+    path, table = data.path(name), data.table(name)
+    is_single_file = [basename(file) for file in table.inputFiles()] == [basename(path)]
+    if is_single_file:
         options = {"maxRecordsPerFile": str(table.count() // (n_batches * PIECES_PER_BATCH) + 1)}
         copy_path = f"{workspace.path}/feeds/{name}"
         pieces = StoredTable(data.spark, copy_path, SCHEMAS[name], options=options)
         if not pieces.exists():
             pieces.replace(table)
         (path,), table = pieces.live_paths(), pieces.read()
-    return read_feed(data.spark, path, name, -(-len(table.inputFiles()) // n_batches))
+    return read_feed(data.spark, path, name, math.ceil(len(table.inputFiles()) / n_batches))
 
 
 class LiveTable(ABC):

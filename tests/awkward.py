@@ -14,7 +14,7 @@ from tests.builders import body, entry, log_line, month
 N_PLANTS = 36
 MONTHS = range(-3, 56)
 FETCHED = datetime(2018, 12, 1)
-HUB = 500
+HUB, SWAPPED = 500, 20
 DEAD, NO_NOTICE_NULL, LATE_START, SHORT, REVERSED, SILENT, ONE_MONTH = 3, 4, 5, 6, 7, 8, 9
 
 
@@ -46,7 +46,7 @@ def _locations():
 
 def _mapping():
     """Plant n truly burns from meter n, and every third also from meter 100 + n."""
-    swapped = {20: [24, 124], 24: [20]}
+    swapped = {SWAPPED: [24, 124], 24: [SWAPPED]}
     wrong = swapped | {21: [21], 22: [122, 101], 25: [25, HUB], 26: [114, 110], 28: [132]}
     links = [
         (location, plant)
@@ -73,7 +73,7 @@ def _flows(rng, burns):
             half = 0 if location == DEAD else burn[n] // 2
             extra = None if location == NO_NOTICE_NULL else (half // 3 if location % 5 == 0 else 0)
             post(location * 10, month(n), half, extra)
-            typo = 10 if rng.random() < 0.01 else 1
+            typo = 10 if rng.random() < 0.01 and location != SWAPPED else 1
             post(location * 10, month(n + 1) - timedelta(1), half * typo, extra)
     for n in range(150):
         day = date(2015, 12, 1) + timedelta(n)

@@ -62,6 +62,7 @@ def test_a_stop_between_stages_and_a_rerun_change_nothing(spark, awkward_dir, ou
     for _ in range(2):
         auditing.audit_end_to_end(spark, awkward_dir, out_dir=out_dir)
         assert outputs(workspace) == expected
+    assert len(workspace.worklist.table.live_paths()) == 1
 
 
 def test_a_restart_scores_only_the_plants_not_yet_stored(spark, awkward_dir, out_dir, finished):
@@ -89,6 +90,25 @@ def test_the_live_mode_logs_one_line_per_mapping_row(spark, awkward_dir, out_dir
     assert not workspace.snapshot.exists() and not workspace.results.exists()
 
 
+def test_the_audit_can_log_legacy_scores(spark, sample_dir):
+    legacy = {row["plant_code"]: row for row in defined_rows("stride_scores", sample_dir)}
+    rows = auditing.reconcile_plants(spark, sample_dir, Settings(collapse="stride")).collect()
+    assert len(rows) == len(defined_rows("reconcile_plants", sample_dir))
+    scored = [row for row in rows if row.reason is None]
+    assert any(legacy[row.plant_code]["flipped"] for row in scored)
+    for row in scored:
+        assert row.r2 == pytest.approx(legacy[row.plant_code]["r2_stride"])
+        assert row.verdict == ("confirmed" if row.r2 >= 0.5 else "issue")
+
+
+def test_a_code_that_the_logs_cannot_name_is_still_logged_only_once(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "tables", **(awkward.tables() | {"plants": [(5, -5)]}))
+    for _ in range(2):
+        (verdict,) = auditing.reconcile_plants(spark, data_dir, out_dir=out_dir).collect()
+    lines = rows_of(Workspace(spark, out_dir).logs.read())
+    assert lines.count(("undefined", verdict.log_line)) == 1
+
+
 def test_inputs_are_checked_before_anything_is_written(spark, tmp_path, out_dir):
     data_dir = write_tables(tmp_path / "tables")
     wrong = pa.table({"pipe_id": ["7"], "attr_name": ["x"]})

@@ -111,7 +111,7 @@ def test_a_joint_remap_gains_and_leaves_no_profitable_move(data, size):
     assert len({row.location_id for row in rows}) == len(rows)
     reported, meters = brute_force.reported(data.data_dir), brute_force.metered(data.data_dir)
     mapped = {tuple(link.values()) for link in defined_rows("mapping_links", data.data_dir)}
-    held = brute_force.grouped([row for row in rows if row.plant_code], "plant_code")
+    held = brute_force.grouped([row for row in rows if row.plant_code is not None], "plant_code")
     members = {code: {row.location_id for row in own} for code, own in held.items()}
 
     def agreement(code, locations):
@@ -128,7 +128,7 @@ def test_a_joint_remap_gains_and_leaves_no_profitable_move(data, size):
         assert plant.agreement == pytest.approx(expected)
     assert sum(p.agreement for p in plants) > 1.05 * sum(p.agreement_before for p in plants)
     for row in rows:
-        release = gain(row.plant_code, row.location_id) if row.plant_code else 0
+        release = 0 if row.plant_code is None else gain(row.plant_code, row.location_id)
         rivals = {p.plant_code for p in plants if p[:2] == row[:2]} - {row.plant_code}
         assert release + max([0, *(gain(code, row.location_id) for code in rivals)]) < 1e-5
 
@@ -175,7 +175,7 @@ def test_location_weights_meet_the_conditions_of_an_optimum(data, size):
 
 
 def test_long_chains_are_joined_even_in_tiny_batches(spark, configure):
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "8")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
     chain = [(n, code) for n in range(200) for code in (n, n + 1)]
     hub = [(900, code) for code in range(500, 560)]
     links = frame(spark, [*chain, *hub, (901, 777)], "location_id bigint, plant_code bigint")

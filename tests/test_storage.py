@@ -78,6 +78,15 @@ def test_a_batch_counts_once_per_feed(table, rows):
     assert rows_of(table.read()) == [(month(0), 3)]
 
 
+def test_compaction_gathers_appends_and_remembers_their_batches(table, rows):
+    for number in range(2):
+        table.append(rows((month(0), number)), Batch("a", number))
+    table.compact()
+    table.append(rows((month(0), 9)), Batch("a", 1))
+    assert rows_of(table.read()) == [(month(0), 0), (month(0), 1)]
+    assert (len(table.live_paths()), len(table.superseded())) == (1, 2)
+
+
 def test_a_second_writer_is_noticed(table, rows):
     def interfering(stored, changes):
         table.append(rows((month(3), 3)))
