@@ -21,7 +21,7 @@ from meterproof.settings import DateWindow
 
 MIN_CORRELATION = 0.9
 RECALL = 0.98
-METERS_PER_BUCKET = 512
+METERS_PER_BUCKET = 2048
 
 
 @dataclass(frozen=True)

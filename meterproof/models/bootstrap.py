@@ -25,14 +25,13 @@ def drawn_scores(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> np.ndarray
 
     Whether a draw is constant is read from the ranks of the values, whose sums are exact.
     """
-
-    def centred(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return len(a) * (counts @ (a * b)) - (counts @ a) * (counts @ b)
-
-    rank_x, rank_y = (np.searchsorted(np.sort(side), side).astype(float) for side in (x, y))
-    varies = (centred(rank_x, rank_x) > 0) & (centred(rank_y, rank_y) > 0)
-    dx, dy = x - np.median(x), y - np.median(y)
-    return varies * ratio(centred(dx, dy), centred(dx, dx), centred(dy, dy)) ** 2
+    rank_x, rank_y = (np.searchsorted(np.sort(side), side) for side in (x, y))
+    sides = np.array([x - np.median(x), y - np.median(y), rank_x, rank_y])
+    totals = np.vstack([sides, sides**2, sides[0] * sides[1]]) @ counts.T
+    sums, squares, products = totals[:4], totals[4:8], totals[8]
+    sxx, syy, rank_sxx, rank_syy = len(x) * squares - sums**2
+    sxy = len(x) * products - sums[0] * sums[1]
+    return np.where((rank_sxx > 0) & (rank_syy > 0), ratio(sxy, sxx, syy) ** 2, 0.0)
 
 
 def score_intervals(scored: DataFrame, threshold: float, seed: int) -> DataFrame:

@@ -9,6 +9,7 @@ from meterproof.functions.dates import is_period, parse_period
 from meterproof.functions.text import parse_number, strip_byte_order_mark
 from meterproof.operators.columns import with_computed_once
 from meterproof.operators.skew import spread
+from meterproof.settings import DateWindow
 
 ENTRY_SCHEMA = "struct<lat:string, lon:string, start:string, end:string, data:array<array<string>>>"
 REVISION_SCHEMA = (
@@ -19,7 +20,7 @@ REVISION_SCHEMA = (
 # Spark's JSON reader stops after the first value and overlooks what follows. As the only item of
 # a list in an envelope, a body parses only if it is complete and nothing trails it.
 ENVELOPE = '{"bodies":[%s],"closed":true}'
-ENVELOPE_SCHEMA = "bodies array<struct<series:array<variant>>>, closed boolean, damaged string"
+ENVELOPE_SCHEMA = "bodies array<struct<series:array<{}>>>, closed boolean, damaged string"
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,23 +28,27 @@ STRICT_JSON = {
 }
 
 
+def _series_list(envelope: str) -> Column:
+    is_sound = f"{envelope}.closed AND {envelope}.damaged IS NULL AND size({envelope}.bodies) = 1"
+    return F.expr(f"CASE WHEN {is_sound} THEN {envelope}.bodies[0].series END")
+
+
 def decode_entries(payloads: DataFrame) -> DataFrame:
     """Add ``has_entry`` and ``entry``: the first series of each body, as ``ENTRY_SCHEMA``.
 
-    Entries are held as variants until one is picked, so that an odd later entry does no harm. A
-    field of the wrong shape comes out as null.
+    The few bodies that don't fit that schema throughout are read again with their entries as
+    variants. Then an odd later entry does no harm, and a field of the wrong shape is null.
     """
     text = F.format_string(ENVELOPE, strip_byte_order_mark(F.col("body")))
-    envelope = F.from_json(text, ENVELOPE_SCHEMA, STRICT_JSON)
-    series = F.expr(
-        """CASE WHEN envelope.closed AND envelope.damaged IS NULL AND size(envelope.bodies) = 1
-                THEN envelope.bodies[0].series END"""
-    )
+    typed = F.from_json(text, ENVELOPE_SCHEMA.format(ENTRY_SCHEMA), STRICT_JSON)
+    loose = F.from_json("typed.damaged", ENVELOPE_SCHEMA.format("variant"), STRICT_JSON)
+    entries, variants = _series_list("typed"), _series_list("loose")
+    salvaged = F.try_variant_get(F.get(variants, 0), "$", ENTRY_SCHEMA)
     return with_computed_once(
-        with_computed_once(spread(payloads), envelope=envelope),
-        has_entry=F.coalesce(F.array_size(series) > 0, F.lit(False)),
-        entry=F.try_variant_get(F.get(series, 0), "$", ENTRY_SCHEMA),
-    ).drop("envelope")
+        with_computed_once(spread(payloads), typed=typed).withColumn("loose", loose),
+        has_entry=F.coalesce(F.array_size(entries), F.array_size(variants), F.lit(0)) > 0,
+        entry=F.coalesce(F.get(entries, 0), salvaged),
+    ).drop("typed", "loose")
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
@@ -79,20 +84,21 @@ def without_used_bodies(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("body", F.expr("if(problem IS NULL, NULL, body)"))
 
 
-def reported_series(parsed: DataFrame, *carry: str) -> DataFrame:
+def reported_series(parsed: DataFrame, *carry: str, window: DateWindow | None = None) -> DataFrame:
     """``plant_code, month, reported, pos`` for each pair of each usable answer.
 
-    ``pos`` counts from the end of the list, which the service gives newest first. A usable answer
-    without pairs leaves one row with a null month, so that scoring can tell it from no answer.
+    ``pos`` counts from the end of the list, which the service gives newest first. Every usable
+    answer leaves a row, so that scoring can tell it from no answer: one with a null month if it
+    has no pairs, and its first pair even if that lies outside a given ``window``.
     """
     pairs = parsed.where("problem IS NULL").selectExpr(
-        "plant_code",
-        *carry,
-        "size(entry.data) AS n_pairs",
-        "entry.data",
+        "plant_code", *carry, "size(entry.data) AS n_pairs", "entry.data"
     )
-    pair = F.col("pair")
-    return pairs.selectExpr("*", "posexplode_outer(data) AS (place, pair)").select(
+    pairs, pair = pairs.selectExpr("*", "posexplode_outer(data) AS (place, pair)"), F.col("pair")
+    if window:
+        first, last = (f"{day.year:04}{day.month:02}" for day in (window.start, window.end))
+        pairs = pairs.where(f"left(pair[0], 6) BETWEEN '{first}' AND '{last}' OR nvl(place, 0) = 0")
+    return pairs.select(
         "plant_code",
         parse_period(pair[0]).alias("month"),
         parse_number(pair[1]).alias("reported"),

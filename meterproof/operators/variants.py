@@ -175,7 +175,8 @@ def verdicts_as_of(
     of plants are then repeated for each cutoff.
     """
     days = [f"DATE '{cutoff}'" for cutoff in sorted(set(cutoffs))]
-    cases = " ".join(f"WHEN date(posted_at) < {day} THEN {n}" for n, day in enumerate(days))
+    starts = (f"CAST({day} AS timestamp_ntz)" for day in days)
+    cases = " ".join(f"WHEN posted_at < {start} THEN {n}" for n, start in enumerate(starts))
     totals = role_months(flows, [F.expr(f"CASE {cases} END AS first_seen")])
     measures = {}
     for n in range(len(days)):

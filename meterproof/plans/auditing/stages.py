@@ -72,7 +72,7 @@ def _score_unlogged(snapshot: DataFrame, data: AuditData, workspace: Workspace)
     lines, settings = workspace.logs.read(), data.settings
     snapshot = ledger.skip_logged(snapshot, lines)
     payloads = ledger.skip_logged(data.table("series_payloads"), lines)
-    reported = data.replacing(series_payloads=payloads).reported
+    reported = data.replacing(series_payloads=payloads).reported_ever
     scores = scoring.score_plants(snapshot, reported, settings.threshold)
     if settings.collapse == "stride":
         scores = variants.rescored_by_stride(scores, snapshot, reported, settings.threshold)

@@ -138,12 +138,18 @@ class AuditData(InputTables):
         return series.parse_payloads(later.unionByName(first, allowMissingColumns=True))
 
     @cached_property
-    def reported(self) -> DataFrame:
+    def reported_ever(self) -> DataFrame:
+        """The monthly points of the usable first answers."""
         return series.reported_series(self.payloads)
 
+    @cached_property
+    def reported(self) -> DataFrame:
+        """As much of ``reported_ever`` as a comparison with the window's flows needs."""
+        return series.reported_series(self.payloads, window=self.settings.window)
+
     @cached_property
     def revised(self) -> DataFrame:
-        """Like ``reported``, with the newest figure of any answer for each month."""
+        """Like ``reported_ever``, with the newest figure of any answer for each month."""
         return series.latest_revisions(series.revisions(self.all_answers))
 
     @cached_property

@@ -45,7 +45,7 @@ def lagged_agreement(
 ) -> DataFrame:
     """The best shift of each plant's reports, to find those dated some months early or late."""
     data = AuditData(spark, data_dir, settings)
-    return fits.lagged_agreement(scoring.side_by_side(data.volumes, data.reported))
+    return fits.lagged_agreement(scoring.side_by_side(data.volumes, data.reported_ever))
 
 
 def deseasonalized_agreement(
@@ -142,6 +142,6 @@ def archive_comparison(
     """Verdicts on the archived snapshot and on today's flows: never right, or gone wrong since."""
     data = AuditData(spark, data_dir, settings)
     archive = snapshot_file.accepted(snapshot_file.parse_snapshot_lines(data.snapshot_lines()))
-    reported = materialize(data.reported)
+    reported = materialize(data.reported_ever)
     eras = (scoring.judge(era, reported, settings.threshold) for era in (archive, data.volumes))
     return variants.before_and_after(*eras)

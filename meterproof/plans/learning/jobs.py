@@ -28,7 +28,7 @@ def mapping_error_model(
     Stores ``mapping_error_quality``: the model beside the plain score on the test plants.
     """
     data = AuditData(spark, data_dir, settings)
-    months = scoring.side_by_side(data.volumes, data.reported)
+    months = scoring.side_by_side(data.volumes, data.reported_ever)
     features = mapping_errors.plant_features(months, settings.threshold)
     labels = mapping.plant_labels(data.table("review_checks"))
     predictions = mapping_errors.predict_errors(features, labels, first_test_day)
@@ -80,7 +80,7 @@ def seasonal_profile_clusters(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, *, n_clusters: int = 5
 ) -> DataFrame:
     """Group plants by the seasonal shape of their consumption, to compare each with its peers."""
-    profiles = seasons.seasonal_profiles(AuditData(spark, data_dir, settings).reported)
+    profiles = seasons.seasonal_profiles(AuditData(spark, data_dir, settings).reported_ever)
     return seasons.cluster_profiles(profiles, n_clusters, settings.seed)
 
 

@@ -37,10 +37,10 @@ def parse_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly values of all usable answers, without storing them."""
-    return series.points(AuditData(spark, data_dir).reported).drop("pos")
+    return series.points(AuditData(spark, data_dir).reported_ever).drop("pos")
 
 
 def chronological_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's points in the reverse of the service's order, which is to say oldest first."""
-    points = materialize(series.points(AuditData(spark, data_dir).reported))
+    points = materialize(series.points(AuditData(spark, data_dir).reported_ever))
     return points.orderBy("plant_code", "pos")

@@ -97,10 +97,11 @@ def test_results_depend_on_neither_time_zone_nor_ansi_mode(spark, awkward_dir, c
         "double_count_impact",
     ],
 )
-def test_flows_are_scanned_once_and_bodies_parsed_once_inside_the_jvm(spark, tiny_dir, name):
+def test_flows_are_scanned_once_and_sound_bodies_parsed_once_inside_the_jvm(spark, tiny_dir, name):
     plan = final_plan(JOBS[name](spark, tiny_dir))
     assert len(re.findall(r"FileScan parquet \[[^\]]*gas_day", plan)) == 1
-    assert plan.count("from_json(") == 1
+    n_of_damaged_bodies = len(re.findall(r"damaged\), typed#\d+\.damaged,", plan))
+    assert (plan.count("from_json("), n_of_damaged_bodies) == (2, 1)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 

@@ -14,6 +14,7 @@ PROBLEMS = {
         MARK + GOOD,
         f" \n{GOOD}\r\n",
         body({}),
+        GOOD.replace('"lat"', '"note": 1, "note": 2, "lat"'),
         body({0: 7}, lat=-1e2, start=201401, end=""),
         body({}, data=[[201401, {"not": "a number"}]]),
         json.dumps({"x": [{}], "series": [entry({0: 7}), 5, None, {"data": [1, [2]]}]}),
