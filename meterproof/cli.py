@@ -88,20 +88,20 @@ def _parser() -> argparse.ArgumentParser:
     writes.add_argument("--master", help="such as local[8]; leave it out under spark-submit")
     writes.add_argument("--show", type=int, default=20, help="number of result rows to print")
 
-    judges, day = argparse.ArgumentParser(add_help=False), date.fromisoformat
-    judges.add_argument("--start", type=day, default=STANDARD.window.start, help="first gas day")
-    judges.add_argument("--end", type=day, default=STANDARD.window.end, help="last gas day")
-    judges.add_argument("--threshold", type=float, default=STANDARD.threshold)
-    judges.add_argument("--run-date", type=day, default=date.today(), help="default: today")
-    judges.add_argument("--analysts", nargs="+", default=STANDARD.analysts, metavar="NAME")
-    judges.add_argument("--seed", type=int, default=STANDARD.seed)
-    judges.add_argument("--collapse", choices=COLLAPSES, default=STANDARD.collapse)
+    scores, day = argparse.ArgumentParser(add_help=False), date.fromisoformat
+    scores.add_argument("--start", type=day, default=STANDARD.window.start, help="first gas day")
+    scores.add_argument("--end", type=day, default=STANDARD.window.end, help="last gas day")
+    scores.add_argument("--threshold", type=float, default=STANDARD.threshold)
+    scores.add_argument("--run-date", type=day, default=date.today(), help="default: today")
+    scores.add_argument("--analysts", nargs="+", default=STANDARD.analysts, metavar="NAME")
+    scores.add_argument("--seed", type=int, default=STANDARD.seed)
+    scores.add_argument("--collapse", choices=COLLAPSES, default=STANDARD.collapse)
 
     parser = argparse.ArgumentParser("meterproof", description="Audit a meter to plant mapping.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the jobs")
 
-    audit = commands.add_parser("audit", parents=[reads, writes, judges], help="run the audit")
+    audit = commands.add_parser("audit", parents=[reads, writes, scores], help="run the audit")
     audit.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     audit.add_argument("--live", action="store_true", help="score from raw scheduled flows")
     audit.set_defaults(action=_audit)
@@ -111,11 +111,11 @@ def _parser() -> argparse.ArgumentParser:
         adopt.add_argument(f"--{name}", required=True, metavar="FILE")
     adopt.set_defaults(action=_adopt)
 
-    run = commands.add_parser("run", parents=[reads, writes, judges], help="run and store one job")
+    run = commands.add_parser("run", parents=[reads, writes, scores], help="run and store one job")
     run.add_argument("job", choices=catalog.jobs(), metavar="JOB", help="see the list command")
     run.set_defaults(action=_run)
 
-    extract = commands.add_parser("extract", parents=[writes, judges], help="copy a JDBC table")
+    extract = commands.add_parser("extract", parents=[writes, scores], help="copy a JDBC table")
     extract.add_argument("table", choices=SCHEMAS, metavar="TABLE", help="the input table to fill")
     url_help = f"JDBC URL; the login is ${USER_VARIABLE} and ${PASSWORD_VARIABLE}"
     extract.add_argument("--url", required=True, help=url_help)

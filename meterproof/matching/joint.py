@@ -24,11 +24,10 @@ from meterproof.sources.scratch import materialize
 
 
 def remap(counties: Counties, threshold: float, size: TileSize = TileSize(2048, 4096)) -> DataFrame:
-    """``state, county, location_id, plant_code, is_new, agreement_before, agreement``.
+    """Each meter of a county that has plants, with the ``plant_code`` proposed for it, if any.
 
-    There is a row for each meter in a county with a plant; ``plant_code`` is null for one that is
-    left free. ``is_new`` marks a link that the mapping lacks. The agreements are the plant's, with
-    its mapped meters and with the proposed ones.
+    ``mapped_to`` is its present plant; of several, the one that agrees best. ``agreement_before``
+    and ``agreement`` are the proposed plant's, with its mapped meters and with the proposed ones.
     """
     counties, n_months = counties.stored(), counties.window.n_months
     plants = materialize(_plants(counties))
@@ -39,13 +38,11 @@ def remap(counties: Counties, threshold: float, size: TileSize = TileSize(2048,
         holders = _with_holdings(plants, unsettled)
         targets = _with_worth(unsettled, holders, n_months)
         moves = materialize(search.run(holders, targets))
+        meters = _after(meters, moves.where("profit IS NULL"))
         offers = moves.where("profit IS NOT NULL")
-        is_last = offers.isEmpty()
-        accepted = moves.where("profit IS NULL").union(_compatible(offers))
-        meters = _after(meters, accepted)
-        if is_last:
+        if offers.isEmpty():
             return _proposal(meters, plants, n_months)
-        meters = materialize(meters)
+        meters = materialize(_after(meters, _compatible(offers)))
         busy = meters.join(offers.selectExpr("location_id AS id"), "id", "left_semi")
         unsettled = meters.join(busy.select("area").distinct(), "area", "left_semi")
 
@@ -72,10 +69,11 @@ def _places(locations: DataFrame) -> DataFrame:
 def _plants(counties: Counties) -> DataFrame:
     """The plants with a year of reports, each in the county where most of its meters are."""
     homes = (
-        counties.links.join(_places(counties.locations), "location_id", "left")
+        counties.links.join(_places(counties.locations), "location_id")
+        .groupBy("plant_code", "area")
+        .count()
         .groupBy("plant_code")
-        .agg(F.mode("area", True).alias("area"), F.collect_list("location_id").alias("own"))
-        .dropna()
+        .agg(F.max_by("area", F.struct("count", "area")).alias("area"))
     )
     mapped = add_series(counties.links.join(counties.meters, "location_id"), "plant_code")
     return (
@@ -83,12 +81,12 @@ def _plants(counties: Counties) -> DataFrame:
         .join(homes, "plant_code")
         .join(mapped, "plant_code", "left")
         .withColumn("agreement_before", _agreement_column(counties.window.n_months))
-        .selectExpr("area", "plant_code AS id", "reported", "own", "agreement_before")
+        .selectExpr("area", "plant_code AS id", "reported", "agreement_before")
     )
 
 
 def _meters(counties: Counties, plants: DataFrame, threshold: float) -> DataFrame:
-    """``area, id, series, holder`` at the start.
+    """``area, id, series, mapped_to, holder`` at the start.
 
     Plants that agree keep their meters and doubtful ones start afresh. A meter that only plants
     without reports are mapped to stays out of it, since nothing speaks against their claim.
@@ -107,6 +105,7 @@ def _meters(counties: Counties, plants: DataFrame, threshold: float) -> DataFram
             f"if({is_kept}, claim.area, coalesce(area, claim.area)) AS area",
             "location_id AS id",
             "series",
+            "claim.plant_code AS mapped_to",
             f"if({is_kept}, claim.plant_code, NULL) AS holder",
         )
         .join(plants.select("area").distinct(), "area", "left_semi")
@@ -120,8 +119,8 @@ def _with_holdings(plants: DataFrame, meters: DataFrame) -> DataFrame:
 
 def _with_worth(meters: DataFrame, holders: DataFrame, n_months: int) -> DataFrame:
     """Add what each meter is ``worth`` to the plant that holds it."""
-    state = holders.selectExpr("id AS holder", "reported", "own", "total", "n_meters")
-    link = F.when(F.array_contains("own", F.col("id")), CHANGE_COST).otherwise(-CHANGE_COST)
+    state = holders.selectExpr("id AS holder", "reported", "total", "n_meters")
+    link = F.when(F.expr("holder = mapped_to"), CHANGE_COST).otherwise(-CHANGE_COST)
     worth = _agreement_column(n_months) - _agreement_column(n_months, "series") + link
     return meters.join(state, "holder", "left").select(
         *meters.columns, F.when(F.col("holder").isNull(), 0.0).otherwise(worth).alias("worth")
@@ -151,13 +150,13 @@ def _after(meters: DataFrame, moves: DataFrame) -> DataFrame:
 
 def _proposal(meters: DataFrame, plants: DataFrame, n_months: int) -> DataFrame:
     outcome = _with_holdings(plants, meters).withColumn("agreement", _agreement_column(n_months))
-    outcome = outcome.selectExpr("id AS holder", "own", "agreement_before", "agreement")
+    outcome = outcome.selectExpr("id AS holder", "agreement_before", "agreement")
     return meters.join(outcome, "holder", "left").selectExpr(
         "get_json_object(area, '$[0]') AS state",
         "get_json_object(area, '$[1]') AS county",
         "id AS location_id",
         "holder AS plant_code",
-        "NOT array_contains(own, id) AS is_new",
+        "mapped_to",
         "agreement_before",
         "agreement",
     )

@@ -23,10 +23,10 @@ class Market:
         self.reported = plants["reported"]
         self.total, self.count = np.nan_to_num(plants["total"]), np.nan_to_num(plants["n_meters"])
         self.meters = Meters(meters["id"], meters["series"])
-        self.is_mapped = [np.isin(meters["id"], own) for own in plants["own"]]
         self.worth = meters["worth"].copy()
         rows = {code: row for row, code in enumerate(plants["id"].tolist())}
         self.holder = np.array([rows.get(code, NOBODY) for code in meters["holder"]])
+        self.mapped_to = np.array([rows.get(code, NOBODY) for code in meters["mapped_to"]])
         self.gains = [self._gains(plant) for plant in rows.values()]
 
     def _gains(self, plant: int) -> np.ndarray:
@@ -34,7 +34,7 @@ class Market:
         step = np.where(self.holder == plant, -1, 1)
         state = self.reported[plant], self.total[plant], self.count[plant]
         after = np.maximum(self.meters.fits_after_step(*state, step), 0) ** 2
-        link = np.where(self.is_mapped[plant], CHANGE_COST, -CHANGE_COST)
+        link = np.where(self.mapped_to == plant, CHANGE_COST, -CHANGE_COST)
         return after - agreement(*state) + step * link
 
     def best_trade(self, plant: int) -> tuple[int, float]:

@@ -10,9 +10,10 @@ from meterproof.matching.counties import Counties
 from meterproof.matching.shortlists import Choice, choose_targets
 from meterproof.matching.tiles import TileSize
 from meterproof.matching.vectors import Meters, add_series, set_fit
+from meterproof.operators.scoring import location_sets
 
 MIN_GAIN = 0.02
-OUTCOME_SCHEMA = "location_ids:array<bigint>, n_moves:int, start_fit:double, final_fit:double"
+OUTCOME_SCHEMA = "moves:array<bigint>, own_moved:array<bigint>, start_fit:double, final_fit:double"
 
 
 def repair(counties: Counties, size: TileSize = TileSize(128, 8192)) -> DataFrame:
@@ -26,25 +27,30 @@ def repair(counties: Counties, size: TileSize = TileSize(128, 8192)) -> DataFram
         "area IS NULL AS is_stray",
         "nvl(area, string(plant_code)) AS area",
     )
-    reach = homes.groupBy("plant_code").agg(
-        F.collect_list("location_id").alias("own"), F.collect_set("area").alias("areas")
-    )
+    footholds = homes.groupBy("plant_code", "area").agg(F.collect_list("location_id").alias("own"))
     mapped = add_series(counties.links.join(counties.meters, "location_id"), "plant_code")
-    plants = counties.doubtful.join(mapped, "plant_code").join(reach, "plant_code")
-    seekers = plants.selectExpr(
-        "explode(areas) AS area", "plant_code AS id", "reported", "own", "total", "n_meters"
-    )
+    plants = counties.doubtful.join(mapped, "plant_code").join(footholds, "plant_code")
+    seekers = plants.selectExpr("area", "plant_code AS id", "reported", "own", "total", "n_meters")
     strays = counties.meters.join(homes.where("is_stray"), "location_id")
     targets = counties.meters_by_area().select("area", "id", "series")
     targets = targets.union(strays.select("area", "location_id", "series"))
     n_months = counties.window.n_months
     climbed = choose_targets(seekers, targets, climb, OUTCOME_SCHEMA, n_months, size)
-    return climbed.select(
-        F.col("id").alias("plant_code"),
-        join_ids(F.col("location_ids")).alias("loc_id"),
-        "n_moves",
-        "start_fit",
-        "final_fit",
+    return _with_final_sets(climbed.withColumnRenamed("id", "plant_code"), counties.links)
+
+
+def _with_final_sets(climbed: DataFrame, links: DataFrame) -> DataFrame:
+    """Every move flips a meter, so it ends as a member if its link and moves are odd in number."""
+    members = (
+        climbed.select("plant_code", F.explode("moves").alias("location_id"))
+        .unionByName(links)
+        .groupBy("plant_code", "location_id")
+        .agg(F.expr("bit_xor(1) = 1 AS is_member"))
+        .where("is_member")
+    )
+    loc_id = F.coalesce(join_ids(F.col("location_ids")), F.lit("")).alias("loc_id")
+    return climbed.join(location_sets(members), "plant_code", "left").select(
+        "plant_code", loc_id, F.size("moves").alias("n_moves"), "start_fit", "final_fit"
     )
 
 
@@ -53,7 +59,9 @@ def climb(plant: dict, meters: Meters, is_offered: np.ndarray) -> Choice:
 
     The merit ranks climbs move by move, as the climb over all meters would choose between them.
     """
-    step, members = np.where(np.isin(meters.ids, plant["own"]), -1, 1), set(plant["own"].tolist())
+    own_elsewhere = plant["outcome"]["own_moved"] if plant["outcome"] else []
+    is_own = np.isin(meters.ids, [*plant["own"], *own_elsewhere])
+    step = np.where(is_own, -1, 1)
     total, count = np.nan_to_num(plant["total"]), np.nan_to_num(plant["n_meters"])
     start_fit = fit = float(set_fit(plant["reported"], total, count))
     merit, moves = [], []
@@ -63,16 +71,15 @@ def climb(plant: dict, meters: Meters, is_offered: np.ndarray) -> Choice:
         best = int(grades.argmax())
         if fits[best] - fit <= MIN_GAIN:
             break
-        fit, location = float(fits[best]), int(meters.ids[best])
+        fit = float(fits[best])
         total += step[best] * meters.values[best]
         count += step[best] * meters.present[best]
         step[best] *= -1
-        members ^= {location}
-        merit += [int(grades[best]), -location]
+        merit += [int(grades[best]), -int(meters.ids[best])]
         moves.append(best)
     outcome = {
-        "location_ids": sorted(members),
-        "n_moves": len(moves),
+        "moves": meters.ids[moves],
+        "own_moved": meters.ids[moves][is_own[moves]],
         "start_fit": start_fit,
         "final_fit": fit,
     }

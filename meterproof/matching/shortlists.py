@@ -18,8 +18,6 @@ from meterproof.matching.tiles import Tile, TileSearch, TileSize, store_sides
 from meterproof.matching.vectors import Meters
 from meterproof.sources.scratch import materialize
 
-STATE = {"merit": "array<bigint>", "listed_ids": "array<bigint>", "listed_values": "array<double>"}
-
 
 class Choice(NamedTuple):
     """A seeker's best use of some targets.
@@ -49,27 +47,33 @@ def choose_targets(
     """Each seeker's ``id`` with the outcome of its best choice among the targets of all its areas.
 
     ``choose(seeker, meters, is_offered)`` solves the problem for those meters that are offered.
+    Beside its own columns, the seeker has the ``outcome`` of its best choice so far, or None.
     """
-    state = ", ".join(f"{name} {kind}" for name, kind in STATE.items())
-    schema = f"id bigint, earlier array<bigint>, {state}, outcome struct<{outcome_schema}>"
+    state = {
+        "merit": "array<bigint>",
+        "listed_ids": "array<bigint>",
+        "listed_values": "array<double>",
+        "outcome": f"struct<{outcome_schema}>",
+    }
+    schema = "id bigint, earlier array<bigint>, " + ", ".join(map(" ".join, state.items()))
     search = TileSearch(partial(_choose_in_tile, choose), schema, n_months, size)
-    blank = {name: F.lit(None).cast(kind) for name, kind in STATE.items()}
+    blank = {name: F.lit(None).cast(kind) for name, kind in state.items()}
     sides, settled = store_sides(seekers.withColumns(blank), targets), []
     while True:
         best = materialize(
             search.run_stored(sides)
             .groupBy("id")
             .agg(
-                F.max_by(F.struct(*STATE, "outcome"), "merit").alias("best"),
+                F.max_by(F.struct(*state), "merit").alias("best"),
                 F.expr("count(*) = 1 OR nvl(max(merit) <= max(earlier), false) AS is_settled"),
             )
             .select("id", "is_settled", "best.*")
         )
         settled.append(best.where("is_settled").select("id", "outcome.*"))
-        unsettled = best.where("NOT is_settled").select("id", *STATE)
+        unsettled = best.where("NOT is_settled").select("id", *state)
         if unsettled.isEmpty():
             return reduce(DataFrame.union, settled)
-        asking = sides.where("is_seeker").drop(*STATE).join(unsettled, "id")
+        asking = sides.where("is_seeker").drop(*state).join(unsettled, "id")
         areas = asking.select("area").distinct()
         sides = store_sides(asking, sides.where("NOT is_seeker").join(areas, "area", "left_semi"))
 

@@ -92,7 +92,7 @@ def per_metered_plant(
     return grouped.where("is_metered").drop("is_metered")
 
 
-def judge(volumes: DataFrame, reported: DataFrame, threshold: float) -> DataFrame:
+def plant_verdicts(volumes: DataFrame, reported: DataFrame, threshold: float) -> DataFrame:
     """``plant_code, n_months, r2, verdict, reason`` for every plant in ``volumes``."""
     return per_metered_plant(side_by_side(volumes, reported), *outcome(threshold))
 
@@ -110,7 +110,7 @@ def _with_location_ids(snapshot: DataFrame, reported: DataFrame, *aggregates: Co
 
 
 def score_plants(snapshot: DataFrame, reported: DataFrame, threshold: float) -> DataFrame:
-    """:func:`judge` with each plant's location list and a flag for short overlaps."""
+    """:func:`plant_verdicts` with each plant's location list and a flag for short overlaps."""
     loc_id = join_ids(F.col("location_ids")).alias("loc_id")
     return _with_location_ids(snapshot, reported, *outcome(threshold)).select(
         "plant_code", loc_id, "n_months", low_overlap(), "r2", "verdict", "reason"

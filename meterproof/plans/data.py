@@ -164,14 +164,14 @@ class AuditData(InputTables):
     @cached_property
     def verdicts(self) -> DataFrame:
         """``plant_code, n_months, r2, verdict, reason`` for every plant with flows."""
-        return scoring.judge(self.volumes, self.reported, self.settings.threshold)
+        return scoring.plant_verdicts(self.volumes, self.reported, self.settings.threshold)
 
     @cached_property
     def live_verdicts(self) -> DataFrame:
         """The verdicts of all mapped plants, with or without flows, on scheduled volume alone."""
         scheduled = self.attributed.withColumn("measured", flows.signed("scheduled"))
         volumes = scoring.with_idle_plants(scheduled, self.pairs)
-        return scoring.judge(volumes, self.reported, self.settings.threshold)
+        return scoring.plant_verdicts(volumes, self.reported, self.settings.threshold)
 
     @cached_property
     def scores(self) -> DataFrame:

@@ -132,7 +132,7 @@ def rejected_link_impact(
 def revision_impact(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Every plant's verdict on its first reports and on the revised ones."""
     data = AuditData(spark, data_dir, settings)
-    revised = scoring.judge(data.volumes, data.revised, settings.threshold)
+    revised = scoring.plant_verdicts(data.volumes, data.revised, settings.threshold)
     return variants.before_and_after(data.verdicts, revised)
 
 
@@ -142,6 +142,6 @@ def archive_comparison(
     """Verdicts on the archived snapshot and on today's flows: never right, or gone wrong since."""
     data = AuditData(spark, data_dir, settings)
     archive = snapshot_file.accepted(snapshot_file.parse_snapshot_lines(data.snapshot_lines()))
-    reported = materialize(data.reported_ever)
-    eras = (scoring.judge(era, reported, settings.threshold) for era in (archive, data.volumes))
+    reported, threshold = materialize(data.reported_ever), settings.threshold
+    eras = (scoring.plant_verdicts(era, reported, threshold) for era in (archive, data.volumes))
     return variants.before_and_after(*eras)

@@ -58,6 +58,7 @@ def merge_reported_revisions(
         revisions = series.points(series.revisions(parsed))
         if not table.exists():
             table.replace(revisions.where("in_first"))
-        table.merge(revisions.where("NOT in_first"), series.latest_revisions)
+            revisions = revisions.where("NOT in_first")
+        table.merge(revisions, series.latest_revisions)
     change = merges.change_since("reported", "first_reported", "in_first").alias("change")
     return table.read().select("plant_code", "month", "reported", "fetch_id", change)

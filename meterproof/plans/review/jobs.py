@@ -1,11 +1,14 @@
 """Jobs on verdict logs and review work."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterproof.operators import ledger, mapping, worklist
 from meterproof.plans.auditing import stages
 from meterproof.plans.data import AuditData
 from meterproof.settings import STANDARD, Settings
+from meterproof.sources.logs import read_log_files
 from meterproof.sources.reports import WORKLIST
 from meterproof.sources.stored import BY_PLANT, Partitioning, StoredTable
 from meterproof.sources.workspace import Workspace
@@ -24,10 +27,21 @@ REVIEWED_MAPPING_SCHEMA = (
 
 
 def consolidate_ledger(
-    spark: SparkSession, data_dir: str, settings: Settings = STANDARD, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = STANDARD,
+    *,
+    log_files: Mapping[str, str] | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Merge the three verdict logs into the results CSV, labelling each score good, bad or N/A."""
-    lines = AuditData(spark, data_dir).table("ledger_lines")
+    """Merge the three verdict logs into the results CSV, labelling each score good, bad or N/A.
+
+    The lines of text come from ``log_files``, a path per log name, or else from ``ledger_lines``.
+    """
+    if log_files:
+        lines = read_log_files(spark, log_files)
+    else:
+        lines = AuditData(spark, data_dir).table("ledger_lines")
     return stages.consolidate(lines, settings.threshold, Workspace(spark, out_dir))
 
 

@@ -29,7 +29,7 @@ class DateWindow:
 
 @dataclass(frozen=True)
 class Settings:
-    """What to audit and how to judge it.
+    """What to audit and how to score it.
 
     Attributes:
         window: The gas days that count.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterproof.plans.data import AuditData
+from meterproof.sources.folders import Folder
 from meterproof.sources.stored import Batch, Partitioning, StoredTable
 from meterproof.sources.tables import SCHEMAS
 from meterproof.sources.workspace import Workspace
@@ -71,10 +72,13 @@ class LiveTable(ABC):
 
     def follow(self, *feeds: DataFrame) -> DataStreamWriter:
         """A writer that feeds this table, resuming where it stopped. Set a trigger and start it."""
+        folder = Folder(self.data.spark, f"{self.workspace.path}/{self.name}")
+        if folder.names() and not folder.exists("progress"):
+            raise RuntimeError(f"{folder.path} has lost its progress, so batches would be skipped")
         return (
             self.stack(*feeds)
             .writeStream.foreachBatch(lambda rows, number: self.take(rows, Batch("stream", number)))
-            .option("checkpointLocation", f"{self.workspace.path}/{self.name}/progress")
+            .option("checkpointLocation", f"{folder.path}/progress")
         )
 
     def catch_up(self, *feeds: DataFrame) -> DataFrame:

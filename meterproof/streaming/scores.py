@@ -45,7 +45,7 @@ class LiveVerdicts(LiveTable):
             buckets = BY_PLANT.touched_by(changes)
             self.totals.merge(changes, merges.adding("plant_code", "month"), batch, buckets)
             touched = changes.select("plant_code").distinct()
-            fresh = scoring.judge(
+            fresh = scoring.plant_verdicts(
                 self.totals.read(buckets).join(touched, "plant_code", "left_semi"),
                 self._reported.join(touched, "plant_code", "left_semi"),
                 self.data.settings.threshold,

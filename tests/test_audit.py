@@ -152,9 +152,12 @@ def test_a_refresh_survives_a_stop_and_a_repeat(spark, awkward_dir, out_dir):
         assert_defined(refreshed, "refresh_snapshot", awkward_dir)
 
 
-def test_cutoffs_must_rise(spark, empty_dir):
-    with pytest.raises(ValueError, match="must rise"):
-        metering.refresh_snapshot(spark, empty_dir, cutoffs=[datetime(2018, 1, 1)] * 2)
+def test_a_regular_refresh_takes_what_was_posted_since_the_last(spark, awkward_dir, tmp_path):
+    early = [flow for flow in awkward.tables()["flows"] if flow[4] < datetime(2018, 1, 1)]
+    early_dir = write_tables(tmp_path / "tables", **(awkward.tables() | {"flows": early}))
+    for data_dir in (early_dir, awkward_dir):
+        table = metering.refresh_snapshot(spark, data_dir, cutoffs=[None], out_dir=str(tmp_path))
+    assert_defined(table, "refresh_snapshot", awkward_dir)
 
 
 @pytest.mark.parametrize(
@@ -175,6 +178,23 @@ def test_loading_twice_doubles_neither_rows_nor_rejects(
     assert Workspace(spark, out_dir).table(set_aside, schema).read().dropna().count() == n_set_aside
 
 
+def test_log_files_are_consolidated_into_the_published_form(spark, tmp_path, out_dir):
+    lines = {
+        "confirmed": log_line("12;11", 1001, "0.9000"),
+        "issue": log_line(13, 1002, "0.0000"),
+        "undefined": log_line(14, 1003, "undefined"),
+    }
+    for name, line in lines.items():
+        (tmp_path / name).write_text(f"{line}\n\n")
+    files = {name: str(tmp_path / name) for name in lines}
+    review.consolidate_ledger(spark, str(tmp_path), log_files=files, out_dir=out_dir)
+    assert sorted(file_lines(Workspace(spark, out_dir).results)[1]) == [
+        "2019-01-31,1001,12;11,0.9000,good",
+        "2019-01-31,1002,13,0.0000,bad",
+        "2019-01-31,1003,14,undefined,N/A",
+    ]
+
+
 def test_the_worklist_can_be_made_from_an_existing_results_file(spark, awkward_dir, out_dir):
     lines = [(1, "issue", log_line("8;1", 77, "0.2")), (2, "issue", log_line(1, 78, ""))]
     stages.consolidate(frame(spark, lines, "ledger_lines"), 0.5, Workspace(spark, out_dir))

@@ -110,7 +110,9 @@ def test_a_joint_remap_gains_and_leaves_no_profitable_move(data, size):
     rows = joint.remap(data.counties, 0.5, size).collect()
     assert len({row.location_id for row in rows}) == len(rows)
     reported, meters = brute_force.reported(data.data_dir), brute_force.metered(data.data_dir)
-    mapped = {tuple(link.values()) for link in defined_rows("mapping_links", data.data_dir)}
+    links = {tuple(link.values()) for link in defined_rows("mapping_links", data.data_dir)}
+    mapped = {(row.location_id, row.mapped_to) for row in rows if row.location_id in dict(links)}
+    assert mapped <= links
     held = brute_force.grouped([row for row in rows if row.plant_code is not None], "plant_code")
     members = {code: {row.location_id for row in own} for code, own in held.items()}
 

@@ -84,6 +84,13 @@ def test_a_late_row_changes_its_own_month_and_can_overturn_a_verdict(live):
     assert (n_months, verdict) == (3, "issue")
 
 
+def test_tables_without_their_saved_progress_are_not_fed_again(live):
+    snapshot, deliver = live(LiveSnapshot)
+    assert deliver([flow(month(0), 5)]) == [(month(0), 10, 1001, 5, 1)]
+    with pytest.raises(RuntimeError, match="lost its progress"):
+        snapshot.backfill()
+
+
 def test_a_late_delivery_joins_two_spells(live):
     _, deliver = live(BurnSpells)
     days = [date(2014, 1, 30) + timedelta(n) for n in range(4)]
