@@ -30,8 +30,8 @@ ACCESS_KEY_VARIABLE = "METERPROOF_ACCESS_KEY"
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, job in catalog.jobs().items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        jobs = catalog.jobs().items()
+        print("\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs))
     else:
         args.action(build_session(args.master), args).show(args.show)
 

@@ -28,6 +28,12 @@ class AuditData(InputTables):
         """The same data with some input tables exchanged."""
         return AuditData(self.spark, self.data_dir, self.settings, **(self.given | tables))
 
+    def for_batch(self, nominations: DataFrame) -> "AuditData":
+        """The same data with other flows. The way from roles to plants is planned only once."""
+        batch = self.replacing(flows=nominations)
+        batch.meter_plants = self.meter_plants
+        return batch
+
     def snapshot_lines(self, csv_path: str | None = None) -> DataFrame:
         """The lines of a delivered snapshot: from text files, which have no ids, or the table."""
         if csv_path is None:

@@ -5,15 +5,23 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meterproof.sources.folders import Folder
+from meterproof.sources.stored import no_rows
+
+
+def _read_text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    if Folder(spark, path).exists():
+        return spark.read.text(path, lineSep=line_end)
+    return no_rows(spark, StructType().add("value", "string"))
 
 
 def read_log_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """``log_name, log_line`` from a file or folder per log name. A missing log counts as empty."""
     logs = []
     for name, path in paths.items():
-        lines = spark.read.text([path] if Folder(spark, path).exists() else [])
+        lines = _read_text(spark, path)
         logs.append(lines.select(F.lit(name).alias("log_name"), F.col("value").alias("log_line")))
     return reduce(DataFrame.unionByName, logs)
 
@@ -32,7 +40,7 @@ class VerdictLogs:
 
     def read(self) -> DataFrame:
         """``log_name, log_line`` for every line stored so far, blank ones included."""
-        lines = self.spark.read.text([self.path] if self._folder.exists() else [], lineSep="\n")
+        lines = _read_text(self.spark, self.path, line_end="\n")
         name = "log_name" if "log_name" in lines.columns else "NULL"
         return lines.selectExpr(f"string({name}) AS log_name", "value AS log_line")
 

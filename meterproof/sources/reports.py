@@ -22,6 +22,7 @@ class Layout:
 
     header: str
     columns: dict[str, str]
+    is_sorted: bool = False
     has_line_breaks: bool = False
 
     @property
@@ -45,6 +46,7 @@ WORKLIST_HEADER = (
 SNAPSHOT = Layout(
     SNAPSHOT_HEADER,
     {"month": "date", "location_id": "bigint", "plant_code": "bigint", "measured": "bigint"},
+    is_sorted=True,
 )
 RESULTS = Layout(
     RESULTS_HEADER,
@@ -95,7 +97,12 @@ class Report:
         return self.read()
 
     def replace(self, rows: DataFrame) -> None:
-        self.table.replace(self.layout.titled(rows))
+        self.table.replace(self._for_files(rows))
 
     def append(self, rows: DataFrame) -> None:
-        self.table.append(self.layout.titled(rows))
+        self.table.append(self._for_files(rows))
+
+    def _for_files(self, rows: DataFrame) -> DataFrame:
+        """Rows gathered into files of even size, so that a small report is a single file."""
+        titled = self.layout.titled(rows)
+        return titled if self.layout.is_sorted else titled.hint("rebalance")

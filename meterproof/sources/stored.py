@@ -159,9 +159,9 @@ class StoredTable:
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
-        reader = self.spark.read.format(self._format).schema(self.schema).options(**self._options)
         if not paths:
-            return reader.load([]).limit(0)
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.format(self._format).schema(self.schema).options(**self._options)
         return reader.option("basePath", self.path).load(paths).select(*self.schema.names)
 
     def _commit(
@@ -193,6 +193,11 @@ class StoredTable:
         return [f"{name}/{part}" for part in parts]
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+
+
 def _has_taken(commit: Commit, batch: Batch | None) -> bool:
     return batch is not None and batch.number <= commit.progress.get(batch.feed, -1)
 

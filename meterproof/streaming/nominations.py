@@ -58,7 +58,7 @@ class LiveSnapshot(LiveTable):
         self.snapshot = self._table("snapshot", schema, Partitioning("month"))
 
     def take(self, rows: DataFrame, batch: Batch) -> None:
-        changes = flows.snapshot(self.data.replacing(flows=rows).attributed)
+        changes = flows.snapshot(self.data.for_batch(rows).attributed)
         self.snapshot.merge(changes, merges.adding(*flows.SNAPSHOT_KEY), batch)
 
     def read(self) -> DataFrame:
@@ -94,7 +94,7 @@ class BurnSpells(LiveTable):
         self.spells = self._table("spells", schema, BY_PLANT)
 
     def take(self, rows: DataFrame, batch: Batch) -> None:
-        spells = daily.delivery_spells(self.data.replacing(flows=rows).signed_flows)
+        spells = daily.delivery_spells(self.data.for_batch(rows).signed_flows)
         self.spells.merge(spells, daily.join_spells, batch)
 
     def read(self) -> DataFrame:

@@ -16,7 +16,7 @@ from meterproof.streaming.feeds import LiveTable
 
 
 def _plant_months(data: AuditData, flows: DataFrame) -> DataFrame:
-    return scoring.collapse_locations(data.replacing(flows=flows).volumes)
+    return scoring.collapse_locations(data.for_batch(flows).volumes)
 
 
 class LiveVerdicts(LiveTable):

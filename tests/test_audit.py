@@ -24,11 +24,10 @@ from tests.stops import stop_at_commit
 
 
 def file_lines(report):
-    """The header and the data lines of a report's files, taken in name order."""
-    files = sorted(file for path in report.table.live_paths() for file in Path(path).glob("*.csv"))
-    contents = [file.read_text(encoding="utf-8").splitlines() for file in files]
-    (header,) = {lines[0] for lines in contents}
-    return header, [line for lines in contents for line in lines[1:]]
+    """The header and the data lines of a small report, which must be a single file."""
+    (file,) = (file for path in report.table.live_paths() for file in Path(path).glob("*.csv"))
+    header, *lines = file.read_text(encoding="utf-8").splitlines()
+    return header, lines
 
 
 def outputs(workspace):
