@@ -76,7 +76,8 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     access_key = os.environ.get(ACCESS_KEY_VARIABLE, "")
     service = ReportingService(args.address, access_key, args.connections)
-    return fetch_series(spark, args.data, service, out_dir=args.out).groupBy("failure").count()
+    report = fetch_series(spark, args.data, service, resume=args.resume, out_dir=args.out)
+    return report.groupBy("failure").count()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -127,5 +128,6 @@ def _parser() -> argparse.ArgumentParser:
     address_help = f"URL with {{series_id}} and {{access_key}}; the key is ${ACCESS_KEY_VARIABLE}"
     fetch.add_argument("--address", required=True, help=address_help)
     fetch.add_argument("--connections", type=int)
+    fetch.add_argument("--resume", action="store_true", help="keep the documents stored already")
     fetch.set_defaults(action=_fetch)
     return parser

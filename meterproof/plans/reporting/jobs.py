@@ -17,11 +17,16 @@ BY_YEAR = Partitioning("year", "year(month)")
 
 
 def fetch_series(
-    spark: SparkSession, data_dir: str, service: ReportingService, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    service: ReportingService,
+    *,
+    resume: bool = False,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Request the document of every mapped plant, store the answers, and say how each went."""
     path = f"{Workspace(spark, out_dir).path}/series_payloads"
-    return fetch_report(fetch_answers(AuditData(spark, data_dir).pairs, service, path))
+    return fetch_report(fetch_answers(AuditData(spark, data_dir).pairs, service, path, resume))
 
 
 def load_reported_series(

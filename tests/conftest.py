@@ -18,7 +18,8 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", conf)
+    # Two attempts per task, so that a test can have tasks die and be run again.
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

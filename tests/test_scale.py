@@ -3,11 +3,14 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from meterproof import catalog
+from meterproof.operators.mapping import pair_order
 from meterproof.operators.skew import Lookup, number_rows, salted_join
 from meterproof.plans.data import AuditData
+from meterproof.sources.workspace import Workspace
 from tests.builders import rows_of
 from tests.compare import assert_defined
 
@@ -38,6 +41,28 @@ def test_a_salted_join_is_exact_and_spreads_hot_and_null_keys(spark, how):
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+def dying_once(rows):
+    """The same rows, from tasks that die on their first attempt after handing some on."""
+
+    def relay(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("staged loss of a task")
+
+    return rows.mapInArrow(relay, rows.schema)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_tasks_that_die_midway_neither_lose_nor_double_a_row(spark, awkward_dir, out_dir):
+    data = AuditData(spark, awkward_dir)
+    salted = data.replacing(flows=dying_once(data.table("flows"))).signed_flows
+    stored = Workspace(spark, out_dir).publish("signed_flows", dying_once(salted))
+    assert_defined(stored, "signed_flows", awkward_dir)
+    numbered = number_rows(dying_once(data.pairs), pair_order())
+    assert_defined(numbered, "location_plant_pairs", awkward_dir)
+
+
 def test_a_lookup_is_broadcast_only_while_its_table_is_small(spark, sample_dir, configure):
     assert "SortMergeJoin" not in final_plan(AuditData(spark, sample_dir).snapshot)
     configure("spark.sql.autoBroadcastJoinThreshold", "1000")
