@@ -1,4 +1,8 @@
-"""The stages of an audit. Each reads what the one before it stored, and can be run again safely."""
+"""The stages of an audit.
+
+Each reads what the one before it stored, and running it again changes nothing. The live mode is
+the exception: it has no resume, so every run of it logs all mapping rows anew.
+"""
 
 from collections.abc import Iterable
 
