@@ -1,64 +1,13 @@
 """Plants that are tied together by shared meters, and their score as one site."""
 
-from collections.abc import Iterator
-from itertools import count, islice
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.functions.stats import classify, r_squared, steady_sum
+from meterproof.operators.graphs import components, follow
+from meterproof.operators.skew import spread_join
 from meterproof.sources.scratch import materialize
 
-BATCHES_PER_CHUNK = 20
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """``vertex, leader`` for the ends ``a`` and ``b`` of all edges; connected vertices share one.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, In-database connected component
-    analysis, 2020): vertices draw lots and merge into the lowest one in sight, so even a long
-    chain takes only logarithmically many passes. A vertex's sight is widened to all that it is
-    connected with inside one chunk of edges, which settles most small components at once.
-    """
-    edges = materialize(edges.where("a <> b"))
-    labels = edges.selectExpr("a AS vertex", "a AS leader").limit(0)
-    for turn in count():
-        if edges.isEmpty():
-            return labels
-        drawn = edges.selectExpr("a", "b", f"xxhash64(a, {turn})", f"xxhash64(b, {turn})")
-        leaders = materialize(
-            drawn.mapInArrow(_leaders_in_chunks, "vertex bigint, leader bigint")
-            .groupBy("vertex")
-            .agg(F.expr(f"min_by(leader, xxhash64(leader, {turn})) AS leader"))
-        )
-        labels = leaders if turn == 0 else materialize(_follow(labels, "leader", leaders))
-        contracted = _follow(_follow(edges, "a", leaders), "b", leaders).where("a <> b")
-        undirected = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges = materialize(undirected.distinct())
-
-
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace each vertex in a column by its leader, if it has one."""
-    steps = leaders.selectExpr(f"vertex AS {column}", "leader AS next")
-    joined = rows.join(steps, column, "left")
-    return joined.withColumn(column, F.coalesce("next", column)).drop("next")
-
-
-def _leaders_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each vertex in a chunk of edges, the lowest lot that those edges connect it with."""
-    while chunk := list(islice(batches, BATCHES_PER_CHUNK)):
-        a, b, lot_a, lot_b = (column.to_numpy() for column in pa.Table.from_batches(chunk).columns)
-        vertices, seen_at, ends = np.unique([a, b], return_index=True, return_inverse=True)
-        by_lot = np.concatenate([lot_a, lot_b])[seen_at].argsort()
-        ends, parent = by_lot.argsort()[ends.reshape(2, -1)], np.arange(len(vertices))
-        while np.any((roots := parent[ends])[0] != roots[1]):
-            np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-            while np.any(parent != parent[parent]):
-                parent = parent[parent]
-        yield pa.record_batch({"vertex": vertices[by_lot], "leader": vertices[by_lot[parent]]})
-
 
 def cluster_links(links: DataFrame) -> DataFrame:
     """Add to each distinct link a ``site`` that all the links of one cluster share.
@@ -66,9 +15,11 @@ def cluster_links(links: DataFrame) -> DataFrame:
     The plants of a location are tied to its smallest code, not to each other, so a hub that feeds
     many plants adds as many edges and not their square.
     """
+    links = materialize(links)
     hubs = links.groupBy("location_id").agg(F.min("plant_code").alias("b"))
-    leaders = components(links.join(hubs, "location_id").selectExpr("plant_code AS a", "b"))
-    return _follow(links.withColumn("site", F.col("plant_code")), "site", leaders)
+    ties = spread_join(links, hubs, "location_id").selectExpr("plant_code AS a", "b")
+    sited = links.withColumn("site", F.col("plant_code"))
+    return materialize(follow(sited, "site", components(ties)))
 
 
 def _site_sizes(clustered: DataFrame) -> DataFrame:
@@ -82,7 +33,7 @@ def _site_sizes(clustered: DataFrame) -> DataFrame:
 def plant_clusters(clustered: DataFrame) -> DataFrame:
     """``plant_code, cluster_id, n_plants, n_locations``; the smallest code names a cluster."""
     members = clustered.select("site", "plant_code").distinct()
-    return members.join(_site_sizes(clustered), "site").drop("site")
+    return spread_join(members, _site_sizes(clustered), "site").drop("site")
 
 
 def cluster_scores(
@@ -93,7 +44,8 @@ def cluster_scores(
     A month counts only if every plant of the cluster has reported a value for it.
     """
     key = ["cluster_id", "n_plants"]
-    shared = materialize(clustered.join(_site_sizes(clustered).where("n_plants > 1"), "site"))
+    sizes = _site_sizes(clustered).where("n_plants > 1")
+    shared = materialize(spread_join(clustered, sizes, "site"))
     metered = volumes.join(shared.select(*key, "location_id").distinct(), "location_id")
     members = shared.select(*key, "plant_code").distinct()
     burned = members.join(reported.hint("merge"), "plant_code", "left")

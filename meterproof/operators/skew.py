@@ -83,23 +83,43 @@ class Lookup:
         return joined, first_key
 
 
-def salted_join(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner or left join in which no task gets much more than its share of the facts.
+def spread_join(
+    facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join facts, among which a key may be hot, to a table that has few rows for each key.
+
+    The table is broadcast if the size of the files behind it allows; otherwise the join is salted.
+    """
+    if fits_broadcast(table):
+        return facts.join(F.broadcast(table), _listed(keys), how)
+    return salted_join(facts, table, keys, how)
+
+
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which no task gets much more than its share of facts.
 
     A key is hot if it has more rows than an even share, so there are fewer hot keys than tasks.
-    Their facts, and those without a key, are dealt over all tasks; their table rows go to each.
-    The salt depends on a row's values and input split, and so is the same when a task is retried.
+    Their facts are dealt over all tasks, and their table rows go to each. The salt depends on a
+    row's values and input split, and so is the same when a task is retried. Finding the hot keys
+    takes a pass over the facts, which should therefore be stored or cheap to make.
     """
+    keys = _listed(keys)
     width = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = facts.groupBy(key).count().rollup(key).agg(F.sum("count").alias("n_rows"))
-    largest = counts.orderBy(F.desc("n_rows")).take(width + 1)
-    n_facts = max((n_rows for _, n_rows in largest), default=0)
-    is_hot = F.col(key).isin([value for value, n_rows in largest if n_rows * width > n_facts])
+    key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in keys))
+    counts = facts.groupBy(key.alias("key")).count().rollup("key").agg(F.sum("count").alias("n"))
+    largest = counts.orderBy(F.desc("n"), "key").take(width + 1)
+    is_hot = key.isin([value for value, n_rows in largest[1:] if n_rows * width > largest[0].n])
     dealt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(width))
-    salted = facts.withColumn("_salt", F.when(F.col(key).isNull() | is_hot, dealt).otherwise(0))
+    salted = facts.withColumn("_salt", F.when(is_hot, dealt).otherwise(0))
     salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0)))
     copies = table.withColumn("_salt", salts).hint("merge")
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _listed(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -11,6 +11,7 @@ from meterproof.session import is_local
 from meterproof.sources.folders import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -57,5 +58,17 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _round_trip(rows: DataFrame, folder: OwnFolder) -> DataFrame:
-    rows.write.mode("append").parquet(folder.path)
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files as it ends: once stored, its rows never need them."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
