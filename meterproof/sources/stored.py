@@ -101,6 +101,13 @@ class StoredTable:
                 return Commit(**json.loads(self._folder.read_note(note)))
         return Commit()
 
+    def last_batch(self, feed: str) -> int:
+        """The number of the last batch taken from a feed, or -1."""
+        return self.last_commit().progress.get(feed, -1)
+
+    def has_taken(self, batch: Batch) -> bool:
+        return _has_taken(self.last_commit(), batch)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows, or those of some partitions, as they stand now. Later changes don't show."""
         return self._scan(self.last_commit().within(partitions))
