@@ -3,14 +3,33 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterproof.llm import exact_dedup, packing, simhash, toxicity
+from meterproof.llm import (
+    embedding_dedup,
+    exact_dedup,
+    line_dedup,
+    packing,
+    sentence_pieces,
+    simhash,
+    toxicity,
+    url_filters,
+)
 from meterproof.llm.byte_bpe import load_vocabulary, vocabulary_path
 from meterproof.llm.corpus import read_corpus
 from meterproof.llm.lexicon_fit import fit_lexicon
+from meterproof.operators.skew import spread_join
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 FOLDS = 5
 
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
+
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents that are equal but for white space, and pick the one of each that stays."""
@@ -22,6 +41,31 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(read_corpus(spark, data_dir, "documents")).drop("text_tag")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group embeddings that are linked by cosines of 0.95 or more, whatever their labels."""
+    return embedding_dedup.embedding_duplicates(read_corpus(spark, data_dir, "embeddings"))
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the lines whose words are nearly those of an earlier line."""
+    return line_dedup.remove_similar_lines(read_corpus(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by rule, or else by how bad the pages of its path template are.
+
+    A page takes the labels of the document whose id is the last number in its path. It is bad if
+    that document is toxic or of low quality.
+    """
+    last_number = F.regexp_extract(url_filters.url_path(F.col("url")), r"(?<!\d)(\d++)\D*+$", 1)
+    pages = read_corpus(spark, data_dir, "pages")
+    pages = pages.select("page_id", "url", last_number.try_cast("bigint").alias("doc_id"))
+    labels = read_corpus(spark, data_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(F.expr("bool_or(toxic = 1 OR quality = 0) AS is_bad"))
+    pages = spread_join(pages, labels, "doc_id", "left")
+    return url_filters.filter_urls(pages, url_filters.rule_table(spark, URL_RULES), F.col("is_bad"))
+
+
 def is_held_out() -> Column:
     """The fifth of the documents whose labels no model sees, so that it can be measured on them."""
     return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
@@ -40,6 +84,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with a SentencePiece model, and check that it decodes to its text."""
+    model_path = vocabulary_path(PIECE_MODEL, tokenizer_dir)
+    return sentence_pieces.encode(read_corpus(spark, data_dir, "documents"), model_path)
+
+
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents into sequences of up to 2048 tokens; each piece has its ids and a checksum."""
     vocabulary = load_vocabulary(vocabulary_path(PACKING_VOCABULARY, tokenizer_dir))
