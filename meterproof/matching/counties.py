@@ -1,6 +1,7 @@
 """The plants and meters of each county, with their series, as the searches take them."""
 
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,12 +55,12 @@ class Counties:
     locations: DataFrame
     window: DateWindow
 
-    def stored(self) -> "Counties":
-        """The same with ``reports`` and ``meters`` computed, by one job, for repeated use."""
-        rows = materialize(self.reports.unionByName(self.meters, allowMissingColumns=True))
-        reports = rows.where("plant_code IS NOT NULL").select(*self.reports.columns)
-        meters = rows.where("location_id IS NOT NULL").select(*self.meters.columns)
-        return replace(self, reports=reports, meters=meters)
+    def stored(self, *names: str) -> "Counties":
+        """The same with the named tables computed, all by one job, for repeated use."""
+        parts = (getattr(self, name).select(F.struct("*").alias(name)) for name in names)
+        rows = materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
+        tables = {name: rows.where(f"{name} IS NOT NULL").select(f"{name}.*") for name in names}
+        return replace(self, **tables)
 
     @property
     def doubtful(self) -> DataFrame:

@@ -5,9 +5,10 @@ with the sum of its meters. The search raises the county's total agreement less
 each link added to or cut from the present mapping, and ends where no single meter can be taken,
 handed over or let go with profit.
 
-A county that fits one tile is solved in its task. In a larger one, the tiles make offers; Spark
-accepts the best offers that share no plant or meter, and asks again. Such offers cannot disturb
-each other, so the total rises with every pass.
+In each pass every plant offers its most profitable move, and the offers that are the best for their
+meter and both their plants are accepted. These cannot disturb each other, so the total rises. A
+county that fits one tile goes through all its passes in one task, and a larger one through a Spark
+job for each. The moves are the same either way.
 """
 
 import numpy as np
@@ -20,16 +21,20 @@ from meterproof.matching.counties import Counties
 from meterproof.matching.market import CHANGE_COST, MOVE_SCHEMA, agreement, find_moves
 from meterproof.matching.tiles import TileSearch, TileSize
 from meterproof.matching.vectors import add_series, to_matrix
+from meterproof.operators.skew import spread_join
 from meterproof.sources.scratch import materialize
 
 
 def remap(counties: Counties, threshold: float, size: TileSize = TileSize(2048, 4096)) -> DataFrame:
-    """Each meter of a county that has plants, with the ``plant_code`` proposed for it, if any.
+    """Every metered location, once for each plant that it is ``mapped_to``, with an ``action``.
 
-    ``mapped_to`` is its present plant; of several, the one that agrees best. ``agreement_before``
-    and ``agreement`` are the proposed plant's, with its mapped meters and with the proposed ones.
+    ``plant_code`` is the plant proposed for the meter, if any. A link is to ``keep``, ``cut`` or
+    ``move``, and a meter without one to ``add`` or ``leave``. Links of plants without a year of
+    reports or a county are ``unjudged``. Of a meter's several links, the search credits only that
+    of the plant that agrees best, which ``is_main``. ``agreement_before`` and ``agreement`` are the
+    proposed plant's, with its mapped meters and with the proposed ones.
     """
-    counties, n_months = counties.stored(), counties.window.n_months
+    counties, n_months = counties.stored("reports", "meters"), counties.window.n_months
     plants = materialize(_plants(counties))
     meters = materialize(_meters(counties, plants, threshold))
     search = TileSearch(find_moves, MOVE_SCHEMA, n_months, size)
@@ -41,10 +46,11 @@ def remap(counties: Counties, threshold: float, size: TileSize = TileSize(2048,
         meters = _after(meters, moves.where("profit IS NULL"))
         offers = moves.where("profit IS NOT NULL")
         if offers.isEmpty():
-            return _proposal(meters, plants, n_months)
+            return _actions(counties, plants, _proposal(meters, plants, n_months))
         meters = materialize(_after(meters, _compatible(offers)))
         busy = meters.join(offers.selectExpr("location_id AS id"), "id", "left_semi")
-        unsettled = meters.join(busy.select("area").distinct(), "area", "left_semi")
+        areas = materialize(busy.select("area").distinct())
+        unsettled = spread_join(meters, areas, "area", "left_semi")
 
 
 def _agreement_column(n_months: int, less: str | None = None) -> Column:
@@ -91,13 +97,14 @@ def _meters(counties: Counties, plants: DataFrame, threshold: float) -> DataFram
     Plants that agree keep their meters and doubtful ones start afresh. A meter that only plants
     without reports are mapped to stays out of it, since nothing speaks against their claim.
     """
+    standings = plants.selectExpr("id AS plant_code", "area", "agreement_before")
     claims = (
-        counties.links.join(plants.withColumnRenamed("id", "plant_code"), "plant_code", "left")
+        spread_join(counties.links, standings, "plant_code", "left")
         .groupBy("location_id")
         .agg(F.expr("max(struct(agreement_before, plant_code, area)) AS claim"))
     )
     is_kept = f"claim.agreement_before >= {threshold}D"
-    return (
+    placed = materialize(
         counties.meters.join(_places(counties.locations), "location_id", "left")
         .join(claims, "location_id", "left")
         .where("claim IS NULL OR claim.area IS NOT NULL")
@@ -108,8 +115,8 @@ def _meters(counties: Counties, plants: DataFrame, threshold: float) -> DataFram
             "claim.plant_code AS mapped_to",
             f"if({is_kept}, claim.plant_code, NULL) AS holder",
         )
-        .join(plants.select("area").distinct(), "area", "left_semi")
     )
+    return spread_join(placed, plants.select("area").distinct(), "area", "left_semi")
 
 
 def _with_holdings(plants: DataFrame, meters: DataFrame) -> DataFrame:
@@ -122,16 +129,17 @@ def _with_worth(meters: DataFrame, holders: DataFrame, n_months: int) -> DataFra
     state = holders.selectExpr("id AS holder", "reported", "total", "n_meters")
     link = F.when(F.expr("holder = mapped_to"), CHANGE_COST).otherwise(-CHANGE_COST)
     worth = _agreement_column(n_months) - _agreement_column(n_months, "series") + link
-    return meters.join(state, "holder", "left").select(
-        *meters.columns, F.when(F.col("holder").isNull(), 0.0).otherwise(worth).alias("worth")
-    )
+    held = meters.join(state, "holder").select(*meters.columns, worth.alias("worth"))
+    return held.union(meters.where("holder IS NULL").withColumn("worth", F.lit(0.0)))
 
 
 def _compatible(offers: DataFrame) -> DataFrame:
-    """The offers that are the best one for their meter, their giver and their taker."""
-    parties = "stack(3, 'meter', location_id, 'plant', giver, 'plant', taker) AS (kind, party)"
+    """Of each plant's best offer over all its tiles, those that are the best for all parties."""
+    parties = "stack(3, 'meter', offer.location_id, 'plant', offer.giver, 'plant', offer.taker)"
     return (
-        offers.selectExpr("struct(profit, location_id, giver, taker) AS offer", parties)
+        offers.groupBy(F.coalesce("taker", "giver"))
+        .agg(F.expr("max(struct(profit, location_id, giver, taker)) AS offer"))
+        .selectExpr("offer", f"{parties} AS (kind, party)")
         .where("party IS NOT NULL")
         .groupBy("kind", "party")
         .agg(F.max("offer").alias("offer"))
@@ -151,12 +159,37 @@ def _after(meters: DataFrame, moves: DataFrame) -> DataFrame:
 def _proposal(meters: DataFrame, plants: DataFrame, n_months: int) -> DataFrame:
     outcome = _with_holdings(plants, meters).withColumn("agreement", _agreement_column(n_months))
     outcome = outcome.selectExpr("id AS holder", "agreement_before", "agreement")
-    return meters.join(outcome, "holder", "left").selectExpr(
-        "get_json_object(area, '$[0]') AS state",
-        "get_json_object(area, '$[1]') AS county",
+    held = meters.join(outcome, "holder")
+    return held.unionByName(meters.where("holder IS NULL"), allowMissingColumns=True).selectExpr(
         "id AS location_id",
+        "area AS search_area",
         "holder AS plant_code",
+        "mapped_to AS main_link",
+        "agreement_before",
+        "agreement",
+    )
+
+
+def _actions(counties: Counties, plants: DataFrame, proposal: DataFrame) -> DataFrame:
+    judged = plants.selectExpr("id AS mapped_to", "true AS is_judged")
+    links = counties.links.withColumnRenamed("plant_code", "mapped_to")
+    action = """CASE WHEN mapped_to IS NULL THEN if(plant_code IS NULL, 'leave', 'add')
+                     WHEN is_judged IS NULL THEN 'unjudged'
+                     WHEN plant_code = mapped_to THEN 'keep'
+                     WHEN plant_code IS NULL OR mapped_to <> main_link THEN 'cut'
+                     ELSE 'move' END AS action"""
+    meters = counties.meters.drop("series").join(_places(counties.locations), "location_id", "left")
+    meters = materialize(meters.join(proposal, "location_id", "left"))
+    mapped = spread_join(spread_join(links, judged, "mapped_to", "left"), meters, "location_id")
+    unmapped = meters.join(links.select("location_id").distinct(), "location_id", "left_anti")
+    return mapped.unionByName(unmapped, allowMissingColumns=True).selectExpr(
+        "get_json_object(nvl(search_area, area), '$[0]') AS state",
+        "get_json_object(nvl(search_area, area), '$[1]') AS county",
+        "location_id",
+        "plant_code",
         "mapped_to",
+        action,
+        "search_area IS NOT NULL AND mapped_to <=> main_link AS is_main",
         "agreement_before",
         "agreement",
     )

@@ -1,7 +1,10 @@
 """The part of a joint remap that runs in a task: trading meters among the plants of one tile."""
 
+from typing import NamedTuple
+
 import numpy as np
 
+from meterproof.functions.stats import RANK_DECIMALS
 from meterproof.matching.tiles import Tile
 from meterproof.matching.vectors import Meters, set_fit
 
@@ -15,6 +18,22 @@ def agreement(reported: np.ndarray, total: np.ndarray, n_meters: np.ndarray) ->
     return np.maximum(set_fit(reported, total, n_meters), 0) ** 2
 
 
+class Offer(NamedTuple):
+    """A move of a meter from one plant to another, either of which may be ``NOBODY``.
+
+    Places in a tile rise with ids, so offers compare here just as they do in Spark.
+    """
+
+    profit: float
+    meter: int
+    giver: int
+    taker: int
+
+    def parties(self) -> set[tuple[str, int]]:
+        plants = {("plant", plant) for plant in (self.giver, self.taker) if plant != NOBODY}
+        return {("meter", self.meter), *plants}
+
+
 class Market:
     """The plants and meters of one tile, and what each trade between them would bring."""
 
@@ -37,14 +56,21 @@ class Market:
         link = np.where(self.mapped_to == plant, CHANGE_COST, -CHANGE_COST)
         return after - agreement(*state) + step * link
 
-    def best_trade(self, plant: int) -> tuple[int, float]:
-        """The meter whose move to or from the plant helps the county most, and by how much."""
-        profits = self.gains[plant] - np.where(self.holder == plant, 0, self.worth)
-        return int(profits.argmax()), float(profits.max())
+    def offers(self) -> list[Offer]:
+        """Each plant's most profitable move of a meter to or from itself, if it has one."""
+        offers = []
+        for plant, gains in enumerate(self.gains):
+            profits = (gains - np.where(self.holder == plant, 0, self.worth)).round(RANK_DECIMALS)
+            meter = len(profits) - 1 - int(profits[::-1].argmax())
+            if profits[meter] > MIN_PROFIT:
+                giver = int(self.holder[meter])
+                taker = NOBODY if giver == plant else plant
+                offers.append(Offer(float(profits[meter]), meter, giver, taker))
+        return offers
 
-    def trade(self, plant: int, meter: int) -> None:
-        giver = self.holder[meter]
-        self.holder[meter] = taker = NOBODY if giver == plant else plant
+    def trade(self, offer: Offer) -> None:
+        _, meter, giver, taker = offer
+        self.holder[meter] = taker
         self.worth[meter] = 0
         for party, step in [(giver, -1), (taker, 1)]:
             if party != NOBODY:
@@ -54,14 +80,13 @@ class Market:
                 self.worth = np.where(self.holder == party, -self.gains[party], self.worth)
 
     def trade_to_the_end(self) -> None:
-        """Give the plants turns until all of them in a row have nothing to gain."""
-        plant, n_content, n_plants = 0, 0, len(self.reported)
-        while n_content < n_plants:
-            meter, profit = self.best_trade(plant)
-            if profit > MIN_PROFIT:
-                self.trade(plant, meter)
-            n_content = 0 if profit > MIN_PROFIT else n_content + 1
-            plant = (plant + 1) % n_plants
+        """In pass after pass, accept the offers that are the best one for all their parties."""
+        while offers := self.offers():
+            outbid = set()
+            for offer in sorted(offers, reverse=True):
+                if outbid.isdisjoint(offer.parties()):
+                    self.trade(offer)
+                outbid |= offer.parties()
 
 
 def find_moves(tile: Tile) -> dict:
@@ -72,12 +97,7 @@ def find_moves(tile: Tile) -> dict:
         market.trade_to_the_end()
         moves = [(m, market.holder[m], None) for m in np.flatnonzero(market.holder != start)]
     else:
-        trades = ((plant, *market.best_trade(plant)) for plant in range(len(codes)))
-        moves = [
-            (meter, NOBODY if start[meter] == plant else plant, profit)
-            for plant, meter, profit in trades
-            if profit > MIN_PROFIT
-        ]
+        moves = [(offer.meter, offer.taker, offer.profit) for offer in market.offers()]
     moved = [meter for meter, _, _ in moves]
     return {
         "location_id": tile.targets["id"][moved],

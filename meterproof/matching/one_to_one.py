@@ -12,6 +12,7 @@ from meterproof.functions.stats import CONFIRMED, RANK_DECIMALS
 from meterproof.matching.candidates import best_candidates
 from meterproof.matching.counties import Counties
 from meterproof.matching.tiles import TileSize
+from meterproof.operators.skew import spread_join
 from meterproof.sources.scratch import materialize
 
 FIRST_DEPTH = 64
@@ -31,8 +32,9 @@ def rematch(
     the rest, so the result is exact unless some plant has run through a full list in vain. In that
     case the matching is done again with longer lists.
     """
-    confirmed = counties.plants.where(F.col("verdict") == CONFIRMED)
-    taken = counties.links.join(confirmed, "plant_code", "left_semi")
+    counties = counties.stored("plants", "meters")
+    confirmed = counties.plants.where(F.col("verdict") == CONFIRMED).select("plant_code")
+    taken = spread_join(counties.links, confirmed, "plant_code").select("location_id").distinct()
     available = replace(counties, meters=counties.meters.join(taken, "location_id", "left_anti"))
     blocks = _meter_blocks(counties.areas, meters_per_block)
     while True:
@@ -49,7 +51,7 @@ def _meter_blocks(areas: DataFrame, meters_per_block: int) -> DataFrame:
     """``location_id, block``: one block per county, or several for a large one."""
     sizes = areas.groupBy("area").agg(F.ceil(F.count("*") / meters_per_block).alias("n_blocks"))
     block = "xxhash64(area, pmod(xxhash64(location_id), n_blocks)) AS block"
-    return areas.join(sizes, "area").selectExpr("location_id", block)
+    return spread_join(areas, sizes, "area").selectExpr("location_id", block)
 
 
 def match_best_first(pairs: DataFrame) -> DataFrame:

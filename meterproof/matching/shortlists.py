@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from meterproof.matching.tiles import Tile, TileSearch, TileSize, store_sides
 from meterproof.matching.vectors import Meters
+from meterproof.operators.skew import spread_join
 from meterproof.sources.scratch import materialize
 
 
@@ -75,7 +76,8 @@ def choose_targets(
             return reduce(DataFrame.union, settled)
         asking = sides.where("is_seeker").drop(*state).join(unsettled, "id")
         areas = asking.select("area").distinct()
-        sides = store_sides(asking, sides.where("NOT is_seeker").join(areas, "area", "left_semi"))
+        offered = spread_join(sides.where("NOT is_seeker"), areas, "area", "left_semi")
+        sides = store_sides(asking, offered)
 
 
 def _choose_in_tile(choose: Chooser, tile: Tile) -> dict:

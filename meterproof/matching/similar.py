@@ -22,6 +22,7 @@ from meterproof.settings import DateWindow
 MIN_CORRELATION = 0.9
 RECALL = 0.98
 METERS_PER_BUCKET = 2048
+MIN_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -33,10 +34,8 @@ class Hashing:
 
     @classmethod
     def sized_for(cls, n_meters: int, per_bucket: int = METERS_PER_BUCKET) -> "Hashing":
-        """Buckets of about that size, and enough tables to give the weakest match ``RECALL``."""
-        if n_meters <= per_bucket:
-            return cls(0, 1)
-        n_bits = math.ceil(math.log2(n_meters / per_bucket))
+        """Buckets of that size at most, and enough tables to give the weakest match ``RECALL``."""
+        n_bits = max(MIN_BITS, (n_meters // per_bucket).bit_length())
         same_bucket = (1 - math.acos(MIN_CORRELATION) / math.pi) ** n_bits
         return cls(n_bits, math.ceil(math.log(1 - RECALL) / math.log(1 - same_bucket)))
 

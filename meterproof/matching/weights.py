@@ -8,7 +8,9 @@ from meterproof.functions.stats import MIN_MONTHS
 from meterproof.matching.shortlists import Choice, choose_targets
 from meterproof.matching.tiles import TileSize
 from meterproof.matching.vectors import Meters, collect_series
+from meterproof.operators.skew import spread_join
 from meterproof.settings import DateWindow
+from meterproof.sources.scratch import materialize
 
 OUTCOME_SCHEMA = "location_ids:array<bigint>, weights:array<double>, explained:double"
 TOLERANCE = 1e-12
@@ -22,7 +24,8 @@ def location_weights(
     A best fit needs no more meters than there are months. So a plant with more meters than one
     tile holds is solved exactly by passing those few from tile to tile.
     """
-    links = snapshot.select("plant_code", "location_id").distinct()
+    series = collect_series("measured", window).alias("series")
+    links = materialize(snapshot.groupBy("plant_code", "location_id").agg(series))
     several = links.groupBy("plant_code").count().where(F.col("count") > 1)
     plants = (
         scored.where(F.col("n_months") >= MIN_MONTHS)
@@ -31,14 +34,11 @@ def location_weights(
         .join(several, "plant_code", "left_semi")
         .selectExpr("plant_code AS area", "plant_code AS id", "reported")
     )
-    meters = (
-        snapshot.groupBy("plant_code", "location_id")
-        .agg(collect_series("measured", window).alias("series"))
-        .join(several, "plant_code", "left_semi")
-        .selectExpr("plant_code AS area", "location_id AS id", "series")
-    )
+    meters = spread_join(links, several, "plant_code", "left_semi")
+    meters = meters.selectExpr("plant_code AS area", "location_id AS id", "series")
     fitted = choose_targets(plants, meters, _weigh, OUTCOME_SCHEMA, window.n_months, size)
-    return links.join(fitted.withColumnRenamed("id", "plant_code"), "plant_code").selectExpr(
+    fitted = fitted.withColumnRenamed("id", "plant_code")
+    return spread_join(links.drop("series"), fitted, "plant_code").selectExpr(
         "plant_code",
         "location_id",
         "coalesce(map_from_arrays(location_ids, weights)[location_id], 0D) AS weight",

@@ -1,5 +1,6 @@
 """Joins and numberings that stay spread over the cluster when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from meterproof.sources.scratch import materialize
 
 HEAVY_TASK_BYTES = 16 * 1024 * 1024
+SALTS_PER_TASK = 16
 
 
 def stored_bytes(table: DataFrame) -> int:
@@ -61,6 +63,11 @@ class Lookup:
         stored = materialize(rows.where(condition))
         return Lookup.of(stored, key, bound=stored)
 
+    def matching(self, facts: DataFrame) -> DataFrame:
+        """The facts without those that an inner join would drop, if that can be told unshuffled."""
+        rows, key = self._as_one_table("inner")
+        return facts.join(F.broadcast(rows), key, "left_semi") if self.is_small else facts
+
     def join_totals(self, totals: DataFrame, how: str = "inner") -> DataFrame:
         """Inner or left join to facts that are aggregated by the key already."""
         if self.is_small:
@@ -101,20 +108,22 @@ def salted_join(
     """An inner, left, semi or anti join in which no task gets much more than its share of facts.
 
     A key is hot if it has more rows than an even share, so there are fewer hot keys than tasks.
-    Their facts are dealt over all tasks, and their table rows go to each. The salt depends on a
-    row's values and input split, and so is the same when a task is retried. Finding the hot keys
-    takes a pass over the facts, which should therefore be stored or cheap to make.
+    Their facts are dealt over salts in proportion, and their table rows go to each. The salt
+    depends on a row's values and input split, and so is the same when a task is retried. Finding
+    the hot keys takes a pass over the facts, which should therefore be stored or cheap to make.
     """
     keys = _listed(keys)
     width = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in keys))
     counts = facts.groupBy(key.alias("key")).count().rollup("key").agg(F.sum("count").alias("n"))
     largest = counts.orderBy(F.desc("n"), "key").take(width + 1)
-    is_hot = key.isin([value for value, n_rows in largest[1:] if n_rows * width > largest[0].n])
-    dealt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(width))
-    salted = facts.withColumn("_salt", F.when(is_hot, dealt).otherwise(0))
-    salts = F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0)))
-    copies = table.withColumn("_salt", salts).hint("merge")
+    hot = {value: n * width / largest[0].n for value, n in largest[1:] if n * width > largest[0].n}
+    entries = [f"{value}L, {math.ceil(SALTS_PER_TASK * n_tasks)}" for value, n_tasks in hot.items()]
+    salts_by_key = F.expr(f"map({', '.join(entries) or '0L, 1'})")
+    n_salts = F.when(key.isin(list(hot)), salts_by_key[key]).otherwise(1)
+    hashable = (name for name, kind in facts.dtypes if "map<" not in kind)
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*hashable, F.spark_partition_id()), n_salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).hint("merge")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

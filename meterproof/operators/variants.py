@@ -10,7 +10,8 @@ from meterproof.functions.dates import month_start
 from meterproof.functions.stats import classify, r_squared
 from meterproof.operators import scoring
 from meterproof.operators.flows import role_months, signed
-from meterproof.operators.skew import Lookup
+from meterproof.operators.skew import Lookup, salted_join
+from meterproof.sources.scratch import materialize
 
 THRESHOLD_PERCENTS = range(5, 100, 5)
 
@@ -82,7 +83,7 @@ def location_contribution(snapshot: DataFrame, aligned: DataFrame, threshold: fl
         .where("has_several")
     )
     months = scoring.scored_months(aligned).join(several, "plant_code", "left_semi")
-    parts = own.join(months.hint("merge"), "plant_code").selectExpr(
+    parts = salted_join(materialize(own), months, "plant_code").selectExpr(
         "plant_code",
         "location_id",
         "r2",

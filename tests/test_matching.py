@@ -107,7 +107,7 @@ def test_matching_across_blocks_with_many_ties(spark):
     ("folder", "size"), [("sample_dir", TileSize()), ("awkward_dir", TileSize(12, 24))]
 )
 def test_a_joint_remap_gains_and_leaves_no_profitable_move(data, size):
-    rows = joint.remap(data.counties, 0.5, size).collect()
+    rows = joint.remap(data.counties, 0.5, size).where("is_main").collect()
     assert len({row.location_id for row in rows}) == len(rows)
     reported, meters = brute_force.reported(data.data_dir), brute_force.metered(data.data_dir)
     links = {tuple(link.values()) for link in defined_rows("mapping_links", data.data_dir)}
@@ -135,6 +135,18 @@ def test_a_joint_remap_gains_and_leaves_no_profitable_move(data, size):
         assert release + max([0, *(gain(code, row.location_id) for code in rivals)]) < 1e-5
 
 
+def test_a_joint_remap_covers_every_meter_and_link_at_any_tile_size(spark, awkward_dir):
+    counties = AuditData(spark, awkward_dir).counties
+    whole, tiled = (joint.remap(counties, 0.5, size) for size in (TileSize(), TileSize(8, 20)))
+    assert rows_of(whole) == rows_of(tiled)
+    metered = {row["location_id"] for row in defined_rows("location_months", awkward_dir)}
+    links = {tuple(link.values()) for link in defined_rows("mapping_links", awkward_dir)}
+    expected = {link for link in links if link[0] in metered}
+    expected |= {(location, None) for location in metered - dict(links).keys()}
+    assert rows_of(whole.select("location_id", "mapped_to")) == sorted(expected)
+    assert {"keep", "cut", "move", "add", "leave"} <= {row.action for row in whole.collect()}
+
+
 def test_non_negative_fits_match_a_search_over_all_supports():
     rng = np.random.default_rng(5)
     for _ in range(60):
@@ -228,5 +240,5 @@ def test_the_search_everywhere_finds_nearly_all_close_matches(spark, data):
 
 
 def test_more_meters_get_finer_buckets_and_more_tables():
-    few, many = similar.Hashing.sized_for(4_000), similar.Hashing.sized_for(4_000_000)
-    assert few.n_bits + 10 == many.n_bits and few.n_tables < many.n_tables < 40
+    few, many = similar.Hashing.sized_for(0), similar.Hashing.sized_for(4_000_000)
+    assert (few.n_bits, many.n_bits) == (8, 11) and few.n_tables < many.n_tables < 40
