@@ -7,32 +7,36 @@ On a scale that is linear near 0 and logarithmic beyond, a day's volume is model
 * its own habit for the calendar month, and for the day of the week.
 
 Each effect is a mean of what the earlier ones leave, shrunk towards 0 where it rests on few days.
+The size of a usual miss is likewise shrunk towards that of the peers, so a new meter is judged
+mostly by them. A stretch is odd if it is too high, too low, or flat where one expects variation.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterproof.operators.flows import signed
+from meterproof.operators.daily import month_rows, signed_month_rows
 from meterproof.operators.skew import Lookup, number_rows
 from meterproof.sources.scratch import materialize
 
 SHRINKAGE_DAYS = 4
-MIN_HISTORY_DAYS = 28
+PEER_SPREAD_DAYS = 28
 UNUSUAL_Z = 2.0
-MIN_SCORE = 4.0
 # The least spread credited to a meter, so that a very steady one is not flagged for a ripple.
 MIN_SPREAD = 0.05
 # The ratio of standard deviation to mean absolute deviation in a normal distribution.
 NORMAL_SPREAD = 1.2533
+# Where peers say little, one posting in this many is taken to repeat the one before.
+POSTINGS_PER_REPEAT = 10
 
 
 def location_days(flows: DataFrame, meters: Lookup) -> DataFrame:
     """Signed daily ``volume`` per location, with a key for its ``peers``."""
+    by_role = meters.join_totals(month_rows(flows, "scheduled + nvl(no_notice, 0)"))
     return (
-        meters.join_rows(flows.where("scheduled IS NOT NULL"))
-        .where("sign <> 0")
-        .groupBy("location_id", "peers", "gas_day")
-        .agg(F.sum(signed("scheduled + nvl(no_notice, 0)")).alias("volume"))
+        signed_month_rows(by_role.where("sign <> 0"), "location_id", "peers")
+        .selectExpr("location_id", "peers", "month", "posexplode(totals) AS (day, volume)")
+        .where("volume IS NOT NULL")
+        .selectExpr("location_id", "peers", "month + day AS gas_day", "volume")
     )
 
 
@@ -47,19 +51,29 @@ def _habit(by: str) -> Column:
 
 
 def score_days(days: DataFrame) -> DataFrame:
-    """Add each day's ``expected`` volume and ``z``, its miss in units of the meter's usual miss."""
+    """Add each day's ``expected`` volume and ``z``, its miss in units of the meter's usual miss.
+
+    A posting that repeats the one before it also has a ``surprise``: minus the logarithm of how
+    often the peers did so that day, those at zero and the others being counted apart.
+    """
     meter = Window.partitionBy("location_id")
     unit = F.greatest(F.avg(F.abs("volume")).over(meter) / 10, F.lit(1.0))
-    levelled = materialize(
-        days.withColumns({"unit": unit, "n_days": F.count("*").over(meter)})
-        .where(F.col("n_days") >= MIN_HISTORY_DAYS)
-        .withColumn("level", F.avg(F.expr("asinh(volume / unit)")).over(meter))
-        .drop("n_days")
-    ).withColumn("rest", F.expr("asinh(volume / unit) - level"))
+    before = F.lag("volume").over(meter.orderBy("gas_day"))
+    steps = {"was_idle": before.eqNullSafe(0), "repeats": before.eqNullSafe(F.col("volume"))}
+    scaled = F.expr("asinh(volume / unit)")
+    days = days.withColumns({"unit": unit, **steps})
+    levelled = materialize(days.withColumn("rest", scaled - F.avg(scaled).over(meter)))
     crowd = levelled.groupBy("peers", "gas_day").agg(
-        F.expr("sum(rest) AS crowd_rest"), F.expr("count(*) AS n_crowd")
+        F.expr("sum(rest) AS crowd_rest"),
+        F.expr("sum(rest * rest) AS crowd_squares"),
+        F.expr("count(*) - 1 AS n_peers"),
+        F.expr("count_if(was_idle) AS n_idle"),
+        F.expr("count_if(repeats AND was_idle) AS n_still_idle"),
+        F.expr("count_if(repeats AND NOT was_idle) AS n_frozen"),
     )
-    spread = F.greatest(NORMAL_SPREAD * F.avg(F.abs("rest")).over(meter), F.lit(MIN_SPREAD))
+    n_alike = f"if(was_idle, n_idle - 1, n_peers - n_idle) + {POSTINGS_PER_REPEAT}"
+    n_repeating = "if(was_idle, n_still_idle, n_frozen)"
+    squares = "crowd_squares - rest * rest - pow(crowd_rest - rest, 2) / n_peers"
     return (
         levelled.join(crowd.hint("shuffle_hash"), ["peers", "gas_day"])
         .selectExpr(
@@ -69,7 +83,9 @@ def score_days(days: DataFrame) -> DataFrame:
             "unit",
             "month(gas_day) AS season",
             "weekday(gas_day) AS weekday",
-            f"rest - (crowd_rest - rest) / (n_crowd - 1 + {SHRINKAGE_DAYS}) AS rest",
+            f"if(repeats, ln(({n_alike}) / {n_repeating}), NULL) AS surprise",
+            f"if(n_peers > 1, sqrt(greatest({squares}, 0) / (n_peers - 1)), NULL) AS peer_spread",
+            f"rest - (crowd_rest - rest) / (n_peers + {SHRINKAGE_DAYS}) AS rest",
         )
         .repartition("location_id")
         .withColumn("rest", _habit("season"))
@@ -79,24 +95,40 @@ def score_days(days: DataFrame) -> DataFrame:
             "gas_day",
             "volume",
             F.expr("unit * sinh(asinh(volume / unit) - rest) AS expected"),
-            (F.col("rest") / spread).alias("z"),
+            (F.col("rest") / _usual_miss(meter)).alias("z"),
+            "surprise",
         )
     )
 
 
-def rank_stretches(scored: DataFrame) -> DataFrame:
-    """Runs of successive postings that are all unusually high, or all low; the oddest first.
+def _usual_miss(meter: Window) -> Column:
+    own, n_days = NORMAL_SPREAD * F.avg(F.abs("rest")).over(meter), F.count("*").over(meter)
+    peers = F.coalesce(F.avg("peer_spread").over(meter), own)
+    blend = (n_days * own + PEER_SPREAD_DAYS * peers) / (n_days + PEER_SPREAD_DAYS)
+    return F.greatest(blend, F.lit(MIN_SPREAD))
+
+
+def rank_stretches(scored: DataFrame, min_score: float = 0.0) -> DataFrame:
+    """Runs of successive postings that are all unusually high, all low or all equal; oddest first.
 
-    A run's ``score`` is the sum of its z values over the root of their number, so that one wild
-    day and a long mild drift are judged on one scale.
+    A high or low run's ``score`` is the sum of its z values over the root of their number, so that
+    one wild day and a long mild drift are judged on one scale. A flat run's is the z value that is
+    as surprising as all its repeats together.
     """
     in_order = Window.partitionBy("location_id").orderBy("gas_day")
-    alike = Window.partitionBy("location_id", "direction").orderBy("gas_day")
+    alike = Window.partitionBy("location_id", "side").orderBy("gas_day")
+    side = F.expr(f"CASE WHEN z >= {UNUSUAL_Z} THEN 'high' WHEN z <= -{UNUSUAL_Z} THEN 'low' END")
+    runs = {
+        "side_run": F.row_number().over(in_order) - F.row_number().over(alike).cast("bigint"),
+        "flat": F.when(F.coalesce("surprise", F.lead("surprise").over(in_order)) > 0, "flat"),
+        "flat_run": F.count_if(F.isnull("surprise")).over(in_order),
+    }
+    score = "if(direction = 'flat', sqrt(2 * sum(surprise)), abs(sum(z)) / sqrt(count(*)))"
     stretches = (
-        scored.withColumn("posting", F.row_number().over(in_order))
-        .where(F.abs("z") >= UNUSUAL_Z)
-        .withColumn("direction", F.expr("if(z > 0, 'high', 'low')"))
-        .withColumn("run", F.col("posting") - F.row_number().over(alike))
+        scored.withColumn("side", side)
+        .withColumns(runs)
+        .selectExpr("*", "stack(2, side, side_run, flat, flat_run) AS (direction, run)")
+        .where("direction IS NOT NULL")
         .groupBy("location_id", "direction", "run")
         .agg(
             F.expr("min(gas_day) AS first_day"),
@@ -104,10 +136,10 @@ def rank_stretches(scored: DataFrame) -> DataFrame:
             F.expr("count(*) AS n_days"),
             F.expr("sum(volume) AS volume"),
             F.expr("sum(expected) AS expected_volume"),
-            F.expr("round(abs(sum(z)) / sqrt(count(*)), 6) AS score"),
+            F.expr(f"round({score}, 6) AS score"),
         )
-        .where(F.col("score") >= MIN_SCORE)
+        .where(F.col("score") >= min_score)
         .drop("run")
     )
-    ranked = number_rows(stretches, [F.desc("score"), "location_id", "first_day"])
+    ranked = number_rows(stretches, [F.desc("score"), "location_id", "first_day", "direction"])
     return ranked.withColumnRenamed("pos", "place")

@@ -15,8 +15,8 @@ from meterproof.operators.skew import Lookup
 from meterproof.sources.scratch import materialize
 
 N_FOLDS = 3
-# Spark's forests tell at most this many classes apart. Rarer types than those are slips of the pen.
-MAX_TYPES = 100
+# Levels of a tree beyond those that it needs to give every type a leaf.
+SPARE_DEPTH = 3
 
 FEATURES = {
     "size": "log1p(sum(gross) / count(DISTINCT month))",
@@ -76,16 +76,20 @@ def predict_types(features: DataFrame, locations: DataFrame, seed: int) -> DataF
 
 def _predict(training: DataFrame, unseen: DataFrame, seed: int) -> DataFrame:
     commonest = training.groupBy("facility_id").count().orderBy(F.desc("count"), "facility_id")
-    types = [row.facility_id for row in commonest.take(MAX_TYPES)]
+    types = [row.facility_id for row in commonest.collect()]
     if not types:
         blanks = ["bigint(NULL) AS predicted_id", "double(NULL) AS confidence"]
         return unseen.selectExpr("location_id", "facility_id", *blanks)
     known = F.lit(types).cast("array<bigint>")
-    labelled = training.withColumn("label", F.array_position(known, F.col("facility_id")) - 1)
+    # A forest that is not told how many classes there are refuses more than a hundred.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": len(types)}}
+    label = (F.array_position(known, F.col("facility_id")) - 1).cast("double")
+    labelled = training.select("features", label.alias("label", metadata=classes))
+    depth = len(types).bit_length() + SPARE_DEPTH
     forest = RandomForestClassifier(
-        numTrees=24, maxDepth=6, minInstancesPerNode=2, bootstrap=False, seed=seed
+        numTrees=24, maxDepth=depth, minInstancesPerNode=2, bootstrap=False, seed=seed
     )
-    return forest.fit(labelled.where("label >= 0")).transform(unseen).select(
+    return forest.fit(labelled).transform(unseen).select(
         "location_id",
         "facility_id",
         F.get(known, F.col("prediction").cast("int")).alias("predicted_id"),

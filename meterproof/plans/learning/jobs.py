@@ -101,11 +101,12 @@ def facility_type_model(
     return predictions
 
 
-def meter_anomaly_scores(
-    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
-) -> DataFrame:
-    """Rank the stretches in which a meter departs from its own habits and from its peers."""
-    data = AuditData(spark, data_dir, settings)
+def meter_anomaly_scores(spark: SparkSession, data_dir: str, *, min_score: float = 0) -> DataFrame:
+    """Rank the stretches in which a meter departs from its own habits and from its peers.
+
+    All flows are read, and the whole ranking is returned unless ``min_score`` cuts it.
+    """
+    data = AuditData(spark, data_dir)
     peers = data.by_location(anomalies.peer_groups(data.table("locations")))
-    days = anomalies.location_days(data.window_flows, data.meters.then(peers))
-    return anomalies.rank_stretches(anomalies.score_days(days))
+    days = anomalies.location_days(data.table("flows"), data.meters.then(peers))
+    return anomalies.rank_stretches(anomalies.score_days(days), min_score)

@@ -192,6 +192,35 @@ def test_no_location_is_predicted_from_its_own_label(spark, awkward_dir):
     assert set(predicted.values()) == {(None, None), (10**10, 1.0)}
 
 
+def test_the_rarest_of_over_a_hundred_types_can_be_predicted(spark):
+    sites = spark.range(121 * 20 - 5).selectExpr("id AS location_id", "id DIV 20 AS facility_id")
+    digits = ["double(facility_id % 11)", "double(facility_id DIV 11)"]
+    values = (f"{digits[n % 2]} AS {name}" for n, name in enumerate(facilities.FEATURES))
+    rows = facilities.predict_types(sites.selectExpr("location_id", *values), sites, 7).collect()
+    right = {row.facility_id for row in rows if row.predicted_id == row.facility_id}
+    assert 120 in right and len(right) > 100
+
+
+def test_a_frozen_meter_and_a_new_one_are_found_outside_the_audit_window(spark, tmp_path):
+    rng, days = random.Random(5), [date(2018, 6, 1) + timedelta(n) for n in range(90)]
+    volumes = {(m, n): round(rng.gauss(1000, 80)) for m in range(1, 20) for n in range(90)}
+    volumes |= {(1, n): 1000 for n in range(30, 50)}
+    volumes |= {(0, n): 9000 if n == 85 else 900 + n for n in range(80, 90)}
+    data_dir = write_tables(
+        tmp_path,
+        flows=[(m, days[n], volume, 0, datetime(2019, 1, 1)) for (m, n), volume in volumes.items()],
+        location_roles=[(meter, meter, 1) for meter in range(20)],
+        flow_roles=[(1, "delivery", -1)],
+        locations=[(meter, 1, "", 2, None, "North") for meter in range(20)],
+    )
+    ranking = sorted(jobs.meter_anomaly_scores(spark, data_dir).collect())
+    assert {(r.location_id, r.direction, r.first_day, r.last_day) for r in ranking[:2]} == {
+        (1, "flat", days[30], days[49]),
+        (0, "high", days[85], days[85]),
+    }
+    assert ranking[-1].score < 2.5
+
+
 def test_an_outage_outranks_habits_and_weather_that_all_peers_share(spark, tmp_path):
     rng, days = random.Random(4), [date(2015, 1, 1) + timedelta(n) for n in range(730)]
     posted = datetime(2017, 1, 1)
