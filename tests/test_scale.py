@@ -1,17 +1,20 @@
 """What must hold for the jobs to work on large and skewed tables."""
 
 import re
+from datetime import datetime
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from meterproof import catalog
+from meterproof.models import anomalies
+from meterproof.operators import daily
 from meterproof.operators.mapping import pair_order
 from meterproof.operators.skew import Lookup, number_rows, salted_join
 from meterproof.plans.data import AuditData
 from meterproof.sources.workspace import Workspace
-from tests.builders import rows_of
+from tests.builders import body, month, rows_of, write_tables
 from tests.compare import assert_defined
 
 JOBS = catalog.jobs()
@@ -41,6 +44,56 @@ def test_a_salted_join_is_exact_and_spreads_hot_and_null_keys(spark, how):
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+@pytest.fixture(scope="module")
+def lopsided_dir(tmp_path_factory):
+    """Tables in which one plant has half the links, and one meter the other half."""
+    ids, posted = range(200), datetime(2016, 1, 1)
+    report = body({n: n * n for n in range(14)})
+    return write_tables(
+        tmp_path_factory.mktemp("lopsided"),
+        flows=[(i, month(n), n + i, 0, posted) for i in ids for n in range(14)],
+        location_roles=[(i, i, 1) for i in ids],
+        flow_roles=[(1, "delivery", -1)],
+        locations=[(i, 1, "", 1, "Ash", "North") for i in ids],
+        location_plants=[(i, 0) for i in ids] + [(0, i) for i in ids[1:]],
+        plants=[(i, 1000 + i) for i in ids],
+        series_payloads=[(1000 + i, posted, report, None) for i in ids],
+    )
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "pair_fanout",
+        "shared_location_allocation",
+        "mapping_clusters",
+        "location_contribution",
+        "location_weights",
+    ],
+)
+def test_a_hot_plant_or_meter_is_spread_without_adaptive_help(spark, lopsided_dir, configure, name):
+    configure("spark.sql.adaptive.skewJoin.enabled", "false")
+    rows = JOBS[name](spark, lopsided_dir)
+    last_join = re.search(r"SortMergeJoin \[.*?\]", final_plan(rows))[0]
+    assert "_salt" in last_join or "shard" in last_join
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.25 * sum(sizes)
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_day_level_jobs_reduce_flows_by_role_before_any_shuffle(spark, tiny_dir):
+    data = AuditData(spark, tiny_dir)
+    peers = data.by_location(anomalies.peer_groups(data.table("locations")))
+    for rows in (
+        JOBS["daily_burn_estimate"](spark, tiny_dir),
+        daily.delivery_spells(data.window_flows, data.meter_plants),
+        anomalies.location_days(data.table("flows"), data.meters.then(peers)),
+    ):
+        above_scan, _ = re.split(r"FileScan parquet \[[^\]]*gas_day", final_plan(rows))
+        assert "HashAggregate(keys=[location_role_id" in above_scan.rpartition("Exchange")[2]
+
+
 def dying_once(rows):
     """The same rows, from tasks that die on their first attempt after handing some on."""
 
@@ -94,6 +147,10 @@ def test_numbering_runs_through_ranges_and_masses_of_equal_rows(spark):
         "regional_rollup",
         "candidate_locations",
         "stream_flow_intake",
+        "cluster_scores",
+        "live_comparison_series",
+        "match_plant_names",
+        "shared_location_allocation",
     ],
 )
 def test_results_are_the_same_when_no_table_is_small(spark, awkward_dir, name):
