@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 JOB_MODULES = (
     "meterproof.plans.auditing.jobs",
+    "meterproof.plans.auditing.publishing",
     "meterproof.plans.metering.jobs",
     "meterproof.plans.reporting.jobs",
     "meterproof.plans.review.jobs",

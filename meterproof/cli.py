@@ -14,6 +14,7 @@ from meterproof.plans.auditing.jobs import audit_end_to_end
 from meterproof.plans.auditing.stages import STAGES
 from meterproof.plans.metering.jobs import extract_database_flows
 from meterproof.plans.reporting.jobs import fetch_series
+from meterproof.plans.review.jobs import review_worklist
 from meterproof.session import build_session
 from meterproof.settings import COLLAPSES, STANDARD, DateWindow, Settings
 from meterproof.sources.database import Database, copy_table
@@ -44,10 +45,22 @@ def _settings(args: argparse.Namespace) -> Settings:
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return audit_end_to_end(
-        spark, args.data, _settings(args), only=args.stages, live=args.live, out_dir=args.out
+        spark,
+        args.data,
+        _settings(args),
+        only=args.stages,
+        live=args.live,
+        charts=args.charts,
+        service=_service(args) if args.address else None,
+        out_dir=args.out,
     )
 
 
+def _hand_out(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    settings = _settings(args)
+    return review_worklist(spark, args.data, settings, csv_path=args.results, out_dir=args.out)
+
+
 def _adopt(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     logs = Workspace(spark, args.out).logs
     logs.start_from(read_log_files(spark, {name: getattr(args, name) for name in LOGGED_VERDICTS}))
@@ -73,10 +86,12 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return copy.groupBy().count()
 
 
+def _service(args: argparse.Namespace) -> ReportingService:
+    return ReportingService(args.address, os.environ.get(ACCESS_KEY_VARIABLE, ""), args.connections)
+
+
 def _fetch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    access_key = os.environ.get(ACCESS_KEY_VARIABLE, "")
-    service = ReportingService(args.address, access_key, args.connections)
-    report = fetch_series(spark, args.data, service, resume=args.resume, out_dir=args.out)
+    report = fetch_series(spark, args.data, _service(args), resume=args.resume, out_dir=args.out)
     return report.groupBy("failure").count()
 
 
@@ -105,8 +120,17 @@ def _parser() -> argparse.ArgumentParser:
     audit = commands.add_parser("audit", parents=[reads, writes, scores], help="run the audit")
     audit.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES)
     audit.add_argument("--live", action="store_true", help="score from raw scheduled flows")
+    audit.add_argument("--no-charts", dest="charts", action="store_false", help="with --live")
+    address_help = f"URL with {{series_id}} and {{access_key}}; the key is ${ACCESS_KEY_VARIABLE}"
+    audit.add_argument("--address", help=f"request the reports that are needed: {address_help}")
+    audit.add_argument("--connections", type=int)
     audit.set_defaults(action=_audit)
 
+    hand_out_help = "make the worklist from a delivered results CSV"
+    hand_out = commands.add_parser("hand-out", parents=[reads, writes, scores], help=hand_out_help)
+    hand_out.add_argument("results", metavar="FILE")
+    hand_out.set_defaults(action=_hand_out)
+
     adopt = commands.add_parser("adopt", parents=[writes], help="continue existing log files")
     for name in LOGGED_VERDICTS:
         adopt.add_argument(f"--{name}", required=True, metavar="FILE")
@@ -125,7 +149,6 @@ def _parser() -> argparse.ArgumentParser:
     extract.set_defaults(action=_extract)
 
     fetch = commands.add_parser("fetch", parents=[reads, writes], help="request plants' reports")
-    address_help = f"URL with {{series_id}} and {{access_key}}; the key is ${ACCESS_KEY_VARIABLE}"
     fetch.add_argument("--address", required=True, help=address_help)
     fetch.add_argument("--connections", type=int)
     fetch.add_argument("--resume", action="store_true", help="keep the documents stored already")

@@ -14,23 +14,34 @@ from pyspark.sql import functions as F
 from meterproof.operators import scoring
 from meterproof.operators.columns import with_computed_once
 from meterproof.operators.flows import role_months
+from meterproof.operators.skew import Lookup
 
 DAYS = range(31)
 NEXT_DAY_TOO = "days & shiftright(days, 1)"
 HISTORY_DAYS = 28
 
 
-def month_rows(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Per key and month, the value's daily ``totals``, and ``days`` with a bit for each it has."""
-    totals = ", ".join(f"sum({value}) FILTER (WHERE day = {day})" for day in DAYS)
+def month_rows(flows: DataFrame, value: str, *by: Column) -> DataFrame:
+    """Per role and month, the value's daily ``totals``, and ``days`` with a bit for each it has."""
+    totals = ", ".join(f"sum(value) FILTER (WHERE day = {day})" for day in DAYS)
     return (
-        rows.dropna(subset=[key, "gas_day", value])
-        .withColumn("day", F.dayofmonth("gas_day") - 1)
-        .groupBy(key, F.expr("gas_day - day AS month"))
+        flows.withColumns({"value": F.expr(value), "day": F.dayofmonth("gas_day") - 1})
+        .dropna(subset=["location_role_id", "gas_day", "value"])
+        .groupBy("location_role_id", F.expr("gas_day - day AS month"), *by)
         .agg(F.expr("bit_or(shiftleft(1, day)) AS days"), F.expr(f"array({totals}) AS totals"))
     )
 
 
+def signed_month_rows(months: DataFrame, *keys: str) -> DataFrame:
+    """Add up :func:`month_rows` under other keys, each with the ``sign`` of its role."""
+    totals = ", ".join(f"sum(-sign * totals[{day}])" for day in DAYS)
+    return (
+        months.dropna(subset=["sign", *keys])
+        .groupBy(*keys, "month")
+        .agg(F.expr("bit_or(days) AS days"), F.expr(f"array({totals}) AS totals"))
+    )
+
+
 def runs_in_month(months: DataFrame, carries_on: str = NEXT_DAY_TOO) -> DataFrame:
     """One row per run of days within a month, with ``start`` (from 0), ``length`` and both dates.
 
@@ -97,7 +108,7 @@ def stuck_runs(flows: DataFrame, min_days: int = 14) -> DataFrame:
     """
     same_next_day = " | ".join(f"if(totals[{n}] = totals[{n + 1}], {2**n}, 0)" for n in DAYS[:-1])
     pieces = (
-        runs_in_month(month_rows(flows, "location_role_id", "scheduled"), same_next_day)
+        runs_in_month(month_rows(flows, "scheduled"), same_next_day)
         .where(f"length >= {min_days} OR start = 0 OR last_day = last_day(month)")
         .withColumn("daily_total", F.expr("totals[start]"))
     )
@@ -116,7 +127,7 @@ def spikes(flows: DataFrame, factor: float = 5.0, min_history: int = 14) -> Data
     minimum, so it is worked out only for the days that are that far above the minimum.
     """
     n_days = F.bit_count("days")
-    months = month_rows(flows, "location_role_id", "scheduled").withColumn("n_days", n_days)
+    months = month_rows(flows, "scheduled").withColumn("n_days", n_days)
     in_order = Window.partitionBy("location_role_id").orderBy("month")
     lead_in = f"""CASE WHEN add_months(earlier.month, 1) = month
                        THEN slice(earlier.totals, day(month - {HISTORY_DAYS}), {HISTORY_DAYS})
@@ -146,25 +157,34 @@ def spikes(flows: DataFrame, factor: float = 5.0, min_history: int = 14) -> Data
     )
 
 
-def delivery_spells(signed_flows: DataFrame) -> DataFrame:
-    """Each plant's runs of days with a delivery, and their ``volume``, cut at month ends."""
-    deliveries = signed_flows.where("scheduled_volume > 0")
+def delivery_spells(flows: DataFrame, meter_plants: Lookup) -> DataFrame:
+    """Each plant's runs of days with a delivery, and their ``volume``, cut at month ends.
+
+    Whether a row is a delivery depends on its role's sign, so each role's positive and negative
+    rows are summed apart until that is known.
+    """
+    months = month_rows(flows, "scheduled", F.signum("scheduled").alias("direction"))
+    deliveries = meter_plants.join_totals(months).where("-sign * direction > 0")
     volume = "aggregate(slice(totals, start + 1, length), 0L, (sum, day) -> sum + day)"
-    runs = runs_in_month(month_rows(deliveries, "plant_code", "scheduled_volume"))
+    runs = runs_in_month(signed_month_rows(deliveries, "plant_code"))
     return runs.selectExpr("plant_code", "first_day", "last_day", f"{volume} AS volume")
 
 
-def join_spells(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Two sets of :func:`delivery_spells` as one set of whole spells."""
-    return fuse(stored.unionByName(new), ["plant_code"], F.expr("sum(volume) AS volume"))
+def join_spells(spells: DataFrame) -> DataFrame:
+    """Any number of sets of :func:`delivery_spells` as one set of whole spells."""
+    return fuse(spells, ["plant_code"], F.expr("sum(volume) AS volume"))
 
 
-def burn_estimate(signed_flows: DataFrame, reported: DataFrame, threshold: float) -> DataFrame:
+def burn_estimate(
+    flows: DataFrame, meter_plants: Lookup, reported: DataFrame, threshold: float
+) -> DataFrame:
     """Spread each confirmed plant's reported months over its days of positive net volume."""
+
     def added(term: str) -> Column:
         return F.expr(" + ".join(term.format(f"totals[{day}]") for day in DAYS))
 
-    months = month_rows(signed_flows, "plant_code", "total_volume").withColumns(
+    by_role = meter_plants.join_totals(month_rows(flows, "scheduled + no_notice"))
+    months = signed_month_rows(by_role, "plant_code").withColumns(
         {"measured": added("nvl({}, 0)"), "delivered": added("greatest({}, 0)")}
     )
     aligned = months.join(reported.hint("merge"), ["plant_code", "month"])

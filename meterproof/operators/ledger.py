@@ -56,6 +56,16 @@ def skip_logged(rows: DataFrame, lines: DataFrame) -> DataFrame:
     return rows.join(logged_plants(lines), "plant_code", "left_anti")
 
 
+def skip_written(rows: DataFrame, own_lines: DataFrame) -> DataFrame:
+    """The rows of plants that have none of these lines, which this library itself has written.
+
+    Unlike :func:`skip_logged` this knows codes that a valid line cannot hold, such as negative
+    ones.
+    """
+    codes = split_fields(own_lines).selectExpr("try_cast(plant_text AS bigint) AS plant_code")
+    return rows.join(codes, "plant_code", "left_anti")
+
+
 def results(lines: DataFrame, threshold: float) -> DataFrame:
     """One result per valid line, with the status of its score as written."""
     status = label_status(parse_number(F.col("r2_text")), threshold).alias("status")

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from meterproof.functions.stats import PENDING, classify, r_squared, steady_sum
 from meterproof.functions.text import format_score, join_ids
 from meterproof.operators.columns import with_computed_once
+from meterproof.operators.skew import spread_join
 
 LOW_OVERLAP_MONTHS = 5
 LOCATION_IDS = "sort_array(collect_list(location_id)) AS location_ids"
 
-# The title and the caption of a plant's comparison chart.
+# The titles of a plant's comparison chart and of a link's in the live audit, and their caption.
 CHART_TITLE = "Location ID: [%s] Plant code: %d"
+LIVE_CHART_TITLE = "Location ID: %d Plant code: %d"
 CHART_CAPTION = "$R^2$ = %s"
 
 
@@ -92,9 +94,11 @@ def per_metered_plant(
     return grouped.where("is_metered").drop("is_metered")
 
 
-def plant_verdicts(volumes: DataFrame, reported: DataFrame, threshold: float) -> DataFrame:
+def plant_verdicts(
+    volumes: DataFrame, reported: DataFrame, threshold: float, *extras: Column
+) -> DataFrame:
     """``plant_code, n_months, r2, verdict, reason`` for every plant in ``volumes``."""
-    return per_metered_plant(side_by_side(volumes, reported), *outcome(threshold))
+    return per_metered_plant(side_by_side(volumes, reported), *outcome(threshold), *extras)
 
 
 def _with_location_ids(snapshot: DataFrame, reported: DataFrame, *aggregates: Column) -> DataFrame:
@@ -129,7 +133,7 @@ def with_idle_plants(volumes: DataFrame, plants: DataFrame) -> DataFrame:
 
 def fan_out(pairs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Give every mapping row the verdict of its whole plant."""
-    return pairs.join(verdicts, "plant_code").select("location_id", *verdicts.columns)
+    return spread_join(pairs, verdicts, "plant_code").select("location_id", *verdicts.columns)
 
 
 def scored_months(aligned: DataFrame) -> DataFrame:
@@ -159,18 +163,32 @@ def plant_scores(aligned: DataFrame) -> DataFrame:
     return aligned.groupBy("plant_code").agg(F.expr("count(*) AS n_months"), r2.alias("r2"))
 
 
-def comparison_series(snapshot: DataFrame, reported: DataFrame, threshold: float) -> DataFrame:
-    """The rows of a chart per scored plant: both series, under one title and caption."""
-    points = F.expr(
+def chart_points() -> Column:
+    """Aggregate: the ``points`` of a plant's chart, which are the months behind its score."""
+    return F.expr(
         """collect_list(struct(month, reported, double(measured) AS measured))
            FILTER (WHERE reported IS NOT NULL AND measured IS NOT NULL) AS points"""
     )
+
+
+def comparison_series(snapshot: DataFrame, reported: DataFrame, threshold: float) -> DataFrame:
+    """The rows of a chart per scored plant: both series, under one title and caption."""
     title = F.format_string(CHART_TITLE, join_ids(F.col("location_ids"), ", "), "plant_code")
+    plants = _with_location_ids(snapshot, reported, chart_points(), *outcome(threshold))
+    return _chart_rows(plants, title, "plant_code")
+
+
+def live_comparison_series(links: DataFrame, plants: DataFrame) -> DataFrame:
+    """The rows of a chart per link of a scored plant, from its ``r2`` and :func:`chart_points`."""
+    title = F.format_string(LIVE_CHART_TITLE, "location_id", "plant_code")
+    return _chart_rows(fan_out(links, plants), title, "location_id", "plant_code")
+
+
+def _chart_rows(charts: DataFrame, title: Column, *key: str) -> DataFrame:
     caption = F.format_string(CHART_CAPTION, format_score(F.col("r2")))
     both = "stack(2, 'reported', reported, 'measured', measured) AS (series_name, volume)"
-    plants = _with_location_ids(snapshot, reported, points, *outcome(threshold))
     return (
-        with_computed_once(plants.where("r2 IS NOT NULL"), title=title, caption=caption)
-        .selectExpr("plant_code", "title", "caption", "inline(points)")
-        .selectExpr("plant_code", "month", both, "title", "caption")
+        with_computed_once(charts.where("r2 IS NOT NULL"), title=title, caption=caption)
+        .selectExpr(*key, "title", "caption", "inline(points)")
+        .selectExpr(*key, "month", both, "title", "caption")
     )

@@ -1,6 +1,7 @@
 """From the reporting service's JSON answers to monthly reported consumption."""
 
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +18,12 @@ REVISION_SCHEMA = (
     "first_reported double, in_first boolean"
 )
 
-# Spark's JSON reader stops after the first value and overlooks what follows. As the only item of
-# a list in an envelope, a body parses only if it is complete and nothing trails it.
-ENVELOPE = '{"bodies":[%s],"closed":true}'
-ENVELOPE_SCHEMA = "bodies array<struct<series:array<{}>>>, closed boolean, damaged string"
+# Spark's JSON reader stops after the first value and overlooks what follows. So a body is read as
+# the middle item of a list, between two seals that it cannot know. It parses with both of them
+# only if it is one complete value: a body that closes the list, or opens another, loses a seal.
+SEAL = uuid4().hex
+ENVELOPE = '{"bodies":[{"seal":"SEAL"},%s,{"seal":"SEAL"}]}'.replace("SEAL", SEAL)
+ENVELOPE_SCHEMA = "bodies array<struct<seal:string, series:array<{}>>>, damaged string"
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -29,21 +32,22 @@ STRICT_JSON = {
 
 
 def _series_list(envelope: str) -> Column:
-    is_sound = f"{envelope}.closed AND {envelope}.damaged IS NULL AND size({envelope}.bodies) = 1"
-    return F.expr(f"CASE WHEN {is_sound} THEN {envelope}.bodies[0].series END")
+    items = f"{envelope}.bodies"
+    is_sealed = f"get({items}, 0).seal = '{SEAL}' AND get({items}, 2).seal = '{SEAL}'"
+    return F.expr(f"if({is_sealed} AND {envelope}.damaged IS NULL, get({items}, 1).series, NULL)")
 
 
-def decode_entries(payloads: DataFrame) -> DataFrame:
-    """Add ``has_entry`` and ``entry``: the first series of each body, as ``ENTRY_SCHEMA``.
+def decode_entries(payloads: DataFrame, schema: str = ENTRY_SCHEMA) -> DataFrame:
+    """Add ``has_entry`` and ``entry``: the first series of each body, in the given schema.
 
     The few bodies that don't fit that schema throughout are read again with their entries as
     variants. Then an odd later entry does no harm, and a field of the wrong shape is null.
     """
     text = F.format_string(ENVELOPE, strip_byte_order_mark(F.col("body")))
-    typed = F.from_json(text, ENVELOPE_SCHEMA.format(ENTRY_SCHEMA), STRICT_JSON)
+    typed = F.from_json(text, ENVELOPE_SCHEMA.format(schema), STRICT_JSON)
     loose = F.from_json("typed.damaged", ENVELOPE_SCHEMA.format("variant"), STRICT_JSON)
     entries, variants = _series_list("typed"), _series_list("loose")
-    salvaged = F.try_variant_get(F.get(variants, 0), "$", ENTRY_SCHEMA)
+    salvaged = F.try_variant_get(F.get(variants, 0), "$", schema)
     return with_computed_once(
         with_computed_once(spread(payloads), typed=typed).withColumn("loose", loose),
         has_entry=F.coalesce(F.array_size(entries), F.array_size(variants), F.lit(0)) > 0,
@@ -74,6 +78,13 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     return judged.withColumn("entry", F.expr("if(problem IS NULL, entry, NULL)")).drop("has_entry")
 
 
+def plant_names(payloads: DataFrame) -> DataFrame:
+    """``plant_code, name`` for the answers whose first series has a text as its name."""
+    entries = decode_entries(payloads.where("fetch_error IS NULL"), "struct<name:variant>")
+    named = entries.where("schema_of_variant(entry.name) = 'STRING'")
+    return named.selectExpr("plant_code", "string(entry.name) AS name")
+
+
 def unusable(parsed: DataFrame) -> DataFrame:
     """The answers that cannot be used, whole and with their ``problem``."""
     return parsed.where("problem IS NOT NULL").drop("entry")

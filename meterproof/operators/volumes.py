@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterproof.functions.stats import CONFIRMED
-from meterproof.operators.skew import Lookup
+from meterproof.operators.skew import Lookup, spread_join
+from meterproof.sources.scratch import materialize
+
+PLANTS_PER_SHARD = 16
 
 
 def busiest_plant(flows: DataFrame, meter_plants: Lookup) -> int | None:
@@ -86,24 +89,32 @@ def unmapped_deliveries(
     )
 
 
-def shared_links(links: DataFrame) -> DataFrame:
-    """The links of locations that feed several plants, with that number as ``n_plants``."""
-    shared = links.groupBy("location_id").agg(F.expr("count(*) AS n_plants")).where("n_plants > 1")
-    return links.join(shared, "location_id")
-
-
-def allocate_shared(location_months: DataFrame, shared: Lookup, reported: DataFrame) -> DataFrame:
+def allocate_shared(location_months: DataFrame, links: DataFrame, reported: DataFrame) -> DataFrame:
     """Split each shared location's month among its plants in step with what they reported.
 
-    Total weights come from an aggregate, not a window, since a hub may feed very many plants.
+    A hub may feed very many plants. So a location's plants are dealt into shards, and each shard
+    gets its own copy of the location's volumes and of its total weights.
     """
+    sizes = links.groupBy("location_id").agg(F.expr("count(*) AS n_plants")).where("n_plants > 1")
+    sizes, n_shards = materialize(sizes), f"ceil(n_plants / {PLANTS_PER_SHARD})"
+    each_shard = F.expr(f"explode(sequence(0L, {n_shards} - 1))")
+    own_shard = F.expr(f"pmod(xxhash64(plant_code), {n_shards})")
+    shared = spread_join(links, sizes, "location_id").withColumn("shard", own_shard)
     weighted = (
-        shared.join_totals(location_months.where("measured IS NOT NULL"))
+        Lookup.of(sizes, "location_id", bound=sizes)
+        .join_totals(location_months.where("measured IS NOT NULL"))
+        .withColumn("shard", each_shard)
+        .join(shared.drop("n_plants").hint("merge"), ["location_id", "shard"])
         .join(reported.hint("merge"), ["plant_code", "month"], "left")
         .withColumn("weight", F.expr("greatest(reported, 0D)"))
     )
-    totals = weighted.groupBy("location_id", "month").agg(F.expr("sum(weight) AS total_weight"))
-    return weighted.join(totals, ["location_id", "month"]).selectExpr(
+    totals = (
+        weighted.groupBy("location_id", "month", "n_plants")
+        .agg(F.expr("sum(weight) AS total_weight"))
+        .withColumn("shard", each_shard)
+        .drop("n_plants")
+    )
+    return weighted.join(totals, ["location_id", "month", "shard"]).selectExpr(
         "location_id",
         "month",
         "plant_code",

@@ -4,7 +4,7 @@ WITH results AS (
     UNION ALL
     SELECT loc_id, plant_code, coalesce(printf('%.4f', r2), 'undefined')
     FROM reconcile_plants
-    WHERE verdict <> 'pending'
+    WHERE verdict <> 'pending' AND regexp_full_match(plant_code::VARCHAR, '\d{1,18}')
 )
 SELECT coalesce(analyst, 'NA') AS analyst, coalesce(pipe_id, 'NA') AS pipe_id,
        coalesce(location_name, 'NA') AS location_name, loc_id,

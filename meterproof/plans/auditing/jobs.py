@@ -10,6 +10,7 @@ from meterproof.plans.data import AuditData
 from meterproof.plans.review.jobs import current_verdict_table
 from meterproof.settings import STANDARD, Settings
 from meterproof.sources.scratch import materialize
+from meterproof.sources.service import ReportingService
 from meterproof.sources.workspace import Workspace
 
 
@@ -20,15 +21,19 @@ def audit_end_to_end(
     *,
     only: Iterable[str] = stages.STAGES,
     live: bool = False,
+    charts: bool = True,
+    service: ReportingService | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Run the whole audit, or ``only`` some of its stages, and return the stored worklist.
 
     It writes the snapshot, the three logs, the results and the worklist. Run again on the same
-    folder, whether after a stop or after success, it ends with the same four outputs.
+    folder, whether after a stop or after success, it ends with the same four outputs. Given a
+    ``service``, it requests the reports of the plants still to audit. The ``live`` audit also
+    stores the data of its ``charts``.
     """
     workspace = Workspace(spark, out_dir)
-    stages.run(AuditData(spark, data_dir, settings), workspace, only, live)
+    stages.run(AuditData(spark, data_dir, settings), workspace, only, live, service, charts)
     return workspace.worklist.read()
 
 
@@ -40,17 +45,50 @@ def reconcile_plants(
     The snapshot in ``out_dir`` is used as it is; it is built only if there is none.
     """
     data, workspace = AuditData(spark, data_dir, settings), Workspace(spark, out_dir)
+    _prepare(data, workspace)
+    return stages.reconcile(data, workspace).drop("n_months", "low_overlap")
+
+
+def reconcile_from_service(
+    spark: SparkSession,
+    data_dir: str,
+    service: ReportingService,
+    settings: Settings = STANDARD,
+    *,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Like :func:`reconcile_plants`, but request the reports of just those plants from a service.
+
+    A plant whose request fails is logged as undefined, and a pending one is requested again next
+    time.
+    """
+    data, workspace = AuditData(spark, data_dir, settings), Workspace(spark, out_dir)
+    _prepare(data, workspace)
+    stages.fetch(stages.plants_to_audit(workspace), service, workspace)
+    return stages.reconcile_fetched(data, workspace).drop("n_months", "low_overlap")
+
+
+def _prepare(data: AuditData, workspace: Workspace) -> None:
     if not workspace.snapshot.exists():
         stages.publish_snapshot(data, workspace)
     stages.open_logs(data, workspace)
-    return stages.reconcile(data, workspace).drop("n_months", "low_overlap")
 
 
 def reconcile_pairs(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, *, out_dir: str | None = None
 ) -> DataFrame:
     """The live audit: no snapshot or resume, scheduled volume only, a verdict per mapping row."""
-    return stages.reconcile_live(AuditData(spark, data_dir, settings), Workspace(spark, out_dir))
+    data, workspace = AuditData(spark, data_dir, settings), Workspace(spark, out_dir)
+    return stages.reconcile_live(data, workspace, charts=False)
+
+
+def live_comparison_series(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD, *, out_dir: str | None = None
+) -> DataFrame:
+    """Run the live audit with its charts on, and return the data behind each link's chart."""
+    workspace = Workspace(spark, out_dir)
+    stages.reconcile_live(AuditData(spark, data_dir, settings), workspace)
+    return stages.live_charts(workspace).read()
 
 
 def reconcile_snapshot_file(
@@ -95,15 +133,19 @@ def comparison_series(
     return scoring.comparison_series(data.volumes, data.reported, settings.threshold)
 
 
-def audit_backlog(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+def audit_backlog(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD, *, out_dir: str | None = None
+) -> DataFrame:
     """Which plants the next audit will score, which it will skip, and which it hides."""
-    data = AuditData(spark, data_dir, settings)
+    data = AuditData(spark, data_dir, settings).with_logs(out_dir)
     return ledger.backlog(data.metered_links, data.table("ledger_lines"))
 
 
-def run_counts(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+def run_counts(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD, *, out_dir: str | None = None
+) -> DataFrame:
     """One row that sums up what a run of the audit sees, skips and judges."""
-    data = AuditData(spark, data_dir, settings)
+    data = AuditData(spark, data_dir, settings).with_logs(out_dir)
     return ledger.run_counts(data.pairs, data.verdicts, data.table("ledger_lines"))
 
 
@@ -114,7 +156,7 @@ def retry_unscored(
 
     New verdicts other than pending are upserted into the stored table of current verdicts.
     """
-    data = AuditData(spark, data_dir, settings)
+    data = AuditData(spark, data_dir, settings).with_logs(out_dir)
     fresh = scoring.score_plants(data.volumes, data.revised, settings.threshold)
     unscored = ledger.unscored(data.verdicts, data.current_verdicts)
     retried = materialize(unscored.join(fresh, "plant_code"))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from meterproof.operators import flows, ledger, scoring, variants, worklist
 from meterproof.plans.data import AuditData
 from meterproof.sources.scratch import materialize
+from meterproof.sources.service import ANSWER_SCHEMA, ReportingService, fetch_answers
+from meterproof.sources.stored import StoredTable
 from meterproof.sources.workspace import Workspace
 
 METERING_TABLES = [
@@ -23,37 +25,54 @@ METERING_TABLES = [
 ]
 STAGE_INPUTS = {
     "snapshot": METERING_TABLES,
+    "fetch": [],
     "reconcile": ["series_payloads"],
     "consolidate": [],
     "worklist": ["locations", "pipe_attributes"],
 }
 STAGES = tuple(STAGE_INPUTS)
 INVALID_LINES_SCHEMA = "line_id bigint, log_name string, log_line string"
+LIVE_CHARTS_SCHEMA = (
+    "location_id bigint, plant_code bigint, month date, series_name string, volume double, "
+    "title string, caption string"
+)
 
 
 def run(
-    data: AuditData, workspace: Workspace, stages: Iterable[str] = STAGES, live: bool = False
+    data: AuditData,
+    workspace: Workspace,
+    stages: Iterable[str] = STAGES,
+    live: bool = False,
+    service: ReportingService | None = None,
+    charts: bool = True,
 ) -> None:
     """Check the inputs of the chosen stages, then run those stages in their fixed order.
 
-    With ``live``, the reconcile stage is :func:`reconcile_live`, and no snapshot is built.
+    With ``live``, the reconcile stage is :func:`reconcile_live`, and no snapshot is built. With a
+    ``service``, reports come from the fetch stage; without, that stage does nothing.
     """
     chosen = set(stages)
     if unknown := chosen - set(STAGES):
         raise ValueError(f"no stage is called {sorted(unknown)}; choose from {STAGES}")
     inputs = {name for stage in chosen for name in STAGE_INPUTS[stage]}
-    if live and "reconcile" in chosen:
+    if live and chosen & {"fetch", "reconcile"}:
         inputs.update(METERING_TABLES)
+    if service:
+        inputs.discard("series_payloads")
     if data.has_table("ledger_lines"):
         inputs.add("ledger_lines")
     data.check(sorted(inputs))
 
     if "snapshot" in chosen and not live:
         publish_snapshot(data, workspace)
-    if chosen & {"reconcile", "consolidate"}:
+    if chosen & {"fetch", "reconcile", "consolidate"}:
         open_logs(data, workspace)
-    if "reconcile" in chosen:
-        (reconcile_live if live else reconcile)(data, workspace)
+    if "fetch" in chosen and service:
+        fetch(data.pairs if live else plants_to_audit(workspace), service, workspace)
+    if "reconcile" in chosen and live:
+        reconcile_live(with_answers(data, workspace) if service else data, workspace, charts)
+    elif "reconcile" in chosen:
+        (reconcile_fetched if service else reconcile)(data, workspace)
     if "consolidate" in chosen:
         consolidate(workspace.logs.read(), data.settings.threshold, workspace)
     if "worklist" in chosen:
@@ -71,6 +90,29 @@ def open_logs(data: AuditData, workspace: Workspace) -> None:
         workspace.logs.start_from(data.table("ledger_lines"))
 
 
+def plants_to_audit(workspace: Workspace) -> DataFrame:
+    """The plant codes of the stored snapshot that the stored logs don't name yet."""
+    plants = workspace.snapshot.read_required().select("plant_code").distinct()
+    unlogged = ledger.skip_logged(plants, workspace.logs.read())
+    return ledger.skip_written(unlogged, workspace.logs.appended())
+
+
+def fetch(plants: DataFrame, service: ReportingService, workspace: Workspace) -> None:
+    """Request the documents of some plants, and store the answers in place of the last ones."""
+    fetch_answers(plants, service, _answers(workspace).path)
+
+
+def with_answers(data: AuditData, workspace: Workspace) -> AuditData:
+    """The same data, with the answers of the fetch stage as its reports."""
+    if not (answers := _answers(workspace)).exists():
+        raise FileNotFoundError(f"nothing has been fetched into {workspace.path} yet")
+    return data.replacing(series_payloads=answers.read())
+
+
+def _answers(workspace: Workspace) -> StoredTable:
+    return workspace.table("answers", ANSWER_SCHEMA)
+
+
 def _score_unlogged(snapshot: DataFrame, data: AuditData, workspace: Workspace) -> DataFrame:
     """Scores, with their ``log_line``, for the plants that the stored logs don't name yet."""
     lines, settings = workspace.logs.read(), data.settings
@@ -100,14 +142,34 @@ def reconcile(data: AuditData, workspace: Workspace) -> DataFrame:
     return reconcile_snapshot(workspace.snapshot.read_required(), data, workspace)
 
 
-def reconcile_live(data: AuditData, workspace: Workspace) -> DataFrame:
-    """Score every mapped plant from raw scheduled flows, and log one line per mapping row."""
-    rows = scoring.fan_out(data.pairs, data.live_verdicts)
+def reconcile_fetched(data: AuditData, workspace: Workspace) -> DataFrame:
+    """:func:`reconcile` for the plants that were requested, with whether each was ``fetched``."""
+    data = with_answers(data, workspace)
+    asked = data.table("series_payloads").selectExpr("plant_code", "fetch_error IS NULL AS fetched")
+    snapshot = workspace.snapshot.read_required().join(asked, "plant_code", "left_semi")
+    return asked.join(reconcile_snapshot(snapshot, data, workspace), "plant_code")
+
+
+def reconcile_live(data: AuditData, workspace: Workspace, charts: bool = True) -> DataFrame:
+    """Score every mapped plant from raw scheduled flows, and log one line per mapping row.
+
+    With ``charts``, the series behind the scores are stored as :func:`live_charts`.
+    """
+    if charts:
+        plants = materialize(data.live_verdicts(scoring.chart_points()))
+        live_charts(workspace).replace(scoring.live_comparison_series(data.links, plants))
+    else:
+        plants = data.live_verdicts()
+    rows = scoring.fan_out(data.pairs, plants.drop("points"))
     verdicts = materialize(ledger.with_log_line(rows, data.settings.run_date, "location_id"))
     workspace.logs.append(ledger.lines_to_log(verdicts))
     return verdicts
 
 
+def live_charts(workspace: Workspace) -> StoredTable:
+    return workspace.table("live_charts", LIVE_CHARTS_SCHEMA)
+
+
 def consolidate(lines: DataFrame, threshold: float, workspace: Workspace) -> DataFrame:
     """Replace the results CSV with the valid log lines, and set the others aside."""
     results = ledger.results(lines, threshold)
@@ -120,6 +182,8 @@ def extend_worklist(results: DataFrame, data: AuditData, workspace: Workspace) -
     """Append the results that the stored worklist lacks, all at once, and return their rows."""
     new_results = worklist.skip_assigned(results, workspace.worklist.read())
     rows = worklist.worklist(new_results, data.owners)
-    if not (workspace.worklist.exists() and rows.isEmpty()):
+    if not workspace.worklist.exists():
+        workspace.worklist.replace(rows)
+    elif not (rows := materialize(rows)).isEmpty():
         workspace.worklist.append(rows)
     return rows

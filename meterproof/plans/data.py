@@ -2,13 +2,14 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from meterproof.matching.counties import Counties, meter_series, plant_series, report_series
 from meterproof.operators import flows, ledger, mapping, scoring, series, worklist
 from meterproof.operators.skew import Lookup
 from meterproof.settings import STANDARD, Settings
 from meterproof.sources.tables import InputTables
+from meterproof.sources.workspace import Workspace
 
 
 class AuditData(InputTables):
@@ -28,6 +29,13 @@ class AuditData(InputTables):
         """The same data with some input tables exchanged."""
         return AuditData(self.spark, self.data_dir, self.settings, **(self.given | tables))
 
+    def with_logs(self, out_dir: str | None) -> "AuditData":
+        """The same data, with ``ledger_lines`` continued by the logs in a folder if it has any."""
+        if not out_dir or not (logs := Workspace(self.spark, out_dir).logs).exists():
+            return self
+        earlier = self.table("ledger_lines") if self.has_table("ledger_lines") else None
+        return self.replacing(ledger_lines=logs.numbered(earlier))
+
     def for_batch(self, nominations: DataFrame) -> "AuditData":
         """The same data with other flows. The way from roles to plants is planned only once."""
         batch = self.replacing(flows=nominations)
@@ -172,12 +180,11 @@ class AuditData(InputTables):
         """``plant_code, n_months, r2, verdict, reason`` for every plant with flows."""
         return scoring.plant_verdicts(self.volumes, self.reported, self.settings.threshold)
 
-    @cached_property
-    def live_verdicts(self) -> DataFrame:
+    def live_verdicts(self, *extras: Column) -> DataFrame:
         """The verdicts of all mapped plants, with or without flows, on scheduled volume alone."""
         scheduled = self.attributed.withColumn("measured", flows.signed("scheduled"))
         volumes = scoring.with_idle_plants(scheduled, self.pairs)
-        return scoring.plant_verdicts(volumes, self.reported, self.settings.threshold)
+        return scoring.plant_verdicts(volumes, self.reported, self.settings.threshold, *extras)
 
     @cached_property
     def scores(self) -> DataFrame:

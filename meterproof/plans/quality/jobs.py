@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterproof.operators import daily, mapping, quality, scoring, variants
+from meterproof.operators import daily, flows, mapping, quality, scoring, variants
 from meterproof.plans.data import AuditData
 from meterproof.settings import STANDARD, Settings
 from meterproof.sources.tables import read_table
@@ -89,8 +89,8 @@ def posting_completeness(
     return quality.posting_completeness(read_table(spark, data_dir, "flows"), waits)
 
 
-def pipe_balance(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+def pipe_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts against deliveries by pipe and month; a jump points to a lost or reversed meter."""
-    data = AuditData(spark, data_dir, settings)
+    data = AuditData(spark, data_dir)
     pipes = data.by_location(data.table("locations").select("location_id", "pipe_id"))
-    return quality.pipe_balance(data.role_months, data.meters.then(pipes))
+    return quality.pipe_balance(flows.role_months(data.table("flows")), data.meters.then(pipes))

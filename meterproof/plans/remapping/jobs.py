@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterproof.functions.stats import ISSUE
-from meterproof.matching import candidates, clusters, joint, neighbours, one_to_one, repair, similar
+from meterproof.matching import (
+    candidates,
+    clusters,
+    joint,
+    names,
+    neighbours,
+    one_to_one,
+    repair,
+    similar,
+)
 from meterproof.matching.counties import meter_series, report_series
 from meterproof.operators import mapping, series
 from meterproof.operators.skew import number_rows
@@ -91,3 +100,15 @@ def similar_series_search(
     meters = meter_series(data.location_months, settings.window)
     reports = report_series(data.reported, settings.window)
     return similar.best_matches(reports, meters, settings.window, hashing, settings.seed)
+
+
+def match_plant_names(
+    spark: SparkSession, data_dir: str, *, min_similarity: float = names.MIN_SIMILARITY
+) -> DataFrame:
+    """Link plants to meters anywhere by their names: evidence that owes nothing to volumes."""
+    data = AuditData(spark, data_dir)
+    plants = series.plant_names(data.table("series_payloads")).toDF("id", "name")
+    locations = data.table("locations").selectExpr("location_id AS id", "location_name AS name")
+    matches = names.match_names(plants, locations, min_similarity)
+    mapped = data.links.withColumn("mapped", F.lit(True))
+    return matches.join(mapped, ["plant_code", "location_id"], "left").fillna(False)

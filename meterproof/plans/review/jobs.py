@@ -1,4 +1,7 @@
-"""Jobs on verdict logs and review work."""
+"""Jobs on verdict logs and review work.
+
+They read the lines of earlier audits, followed by whatever audits have logged in ``out_dir``.
+"""
 
 from collections.abc import Mapping
 
@@ -9,7 +12,7 @@ from meterproof.plans.auditing import stages
 from meterproof.plans.data import AuditData
 from meterproof.settings import STANDARD, Settings
 from meterproof.sources.logs import read_log_files
-from meterproof.sources.reports import WORKLIST
+from meterproof.sources.reports import WORKLIST, read_delivered_results
 from meterproof.sources.stored import BY_PLANT, Partitioning, StoredTable
 from meterproof.sources.workspace import Workspace
 
@@ -36,12 +39,12 @@ def consolidate_ledger(
 ) -> DataFrame:
     """Merge the three verdict logs into the results CSV, labelling each score good, bad or N/A.
 
-    The lines of text come from ``log_files``, a path per log name, or else from ``ledger_lines``.
+    Given ``log_files``, a path per log name, it reads those instead.
     """
     if log_files:
         lines = read_log_files(spark, log_files)
     else:
-        lines = AuditData(spark, data_dir).table("ledger_lines")
+        lines = AuditData(spark, data_dir).with_logs(out_dir).table("ledger_lines")
     return stages.consolidate(lines, settings.threshold, Workspace(spark, out_dir))
 
 
@@ -51,27 +54,36 @@ def review_worklist(
     settings: Settings = STANDARD,
     *,
     consolidate: bool = True,
+    csv_path: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Give every row of the results CSV an analyst and its location's details, and publish them.
 
-    Without ``consolidate``, the results file in ``out_dir`` is used as it stands. That file has no
-    ``line_id``, so then the returned rows have none either.
+    Without ``consolidate``, the results file in ``out_dir`` is used as it stands. With ``csv_path``
+    a delivered one is, and its unreadable records are stored as ``rejected_results``. Neither file
+    has a ``line_id``, so then that column is null.
     """
     data, workspace = AuditData(spark, data_dir, settings), Workspace(spark, out_dir)
-    if consolidate:
+    from_logs = consolidate and not csv_path
+    if from_logs:
+        data = data.with_logs(out_dir)
         stages.consolidate(data.table("ledger_lines"), settings.threshold, workspace)
-    workspace.worklist.replace(worklist.worklist(workspace.results.read_required(), data.owners))
-    if not consolidate:
-        return workspace.worklist.read()
-    return data.worklist.select("line_id", *WORKLIST.columns)
+    if csv_path:
+        results, rejected = read_delivered_results(spark, csv_path)
+        workspace.publish("rejected_results", rejected)
+    else:
+        results = workspace.results.read_required()
+    workspace.worklist.replace(worklist.worklist(results, data.owners))
+    if from_logs:
+        return data.worklist.select("line_id", *WORKLIST.columns)
+    return workspace.worklist.read().selectExpr("bigint(NULL) AS line_id", "*")
 
 
 def resume_worklist(
     spark: SparkSession, data_dir: str, settings: Settings = STANDARD, *, out_dir: str | None = None
 ) -> DataFrame:
     """Append and return the results that neither ``review_checks`` nor the stored worklist has."""
-    data = AuditData(spark, data_dir, settings)
+    data = AuditData(spark, data_dir, settings).with_logs(out_dir)
     results = data.results
     if data.has_table("review_checks"):
         results = worklist.skip_assigned(results, data.table("review_checks"))
@@ -81,7 +93,7 @@ def resume_worklist(
 
 def import_ledger(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Move the text logs into a typed table divided by verdict, and quarantine damaged lines."""
-    lines = AuditData(spark, data_dir).table("ledger_lines")
+    lines = AuditData(spark, data_dir).with_logs(out_dir).table("ledger_lines")
     typed = ledger.typed_lines(lines)
     workspace = Workspace(spark, out_dir)
     table = workspace.table("ledger", LEDGER_SCHEMA, Partitioning("verdict"))
@@ -100,19 +112,21 @@ def current_verdicts(
 ) -> DataFrame:
     """Compact the logs into a table of each plant's latest verdict, marking conflicts."""
     table = current_verdict_table(Workspace(spark, out_dir))
-    table.replace(AuditData(spark, data_dir).current_verdicts)
+    table.replace(AuditData(spark, data_dir).with_logs(out_dir).current_verdicts)
     return table.read()
 
 
-def verdict_drift(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
+def verdict_drift(
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD, *, out_dir: str | None = None
+) -> DataFrame:
     """Which logged verdicts today's data still supports, and which plants are new or gone."""
-    data = AuditData(spark, data_dir, settings)
+    data = AuditData(spark, data_dir, settings).with_logs(out_dir)
     return ledger.verdict_drift(data.current_verdicts, data.verdicts)
 
 
-def mapping_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def mapping_drift(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """The locations added to or removed from each plant since its verdict was logged."""
-    data = AuditData(spark, data_dir)
+    data = AuditData(spark, data_dir).with_logs(out_dir)
     return mapping.link_changes(data.pairs, data.current_verdicts)
 
 
@@ -122,17 +136,22 @@ def location_owners(spark: SparkSession, data_dir: str, settings: Settings = STA
 
 
 def analyst_workload(
-    spark: SparkSession, data_dir: str, settings: Settings = STANDARD
+    spark: SparkSession, data_dir: str, settings: Settings = STANDARD, *, out_dir: str | None = None
 ) -> DataFrame:
     """Review work by analyst and pipe, with subtotals, so that it can be shared out."""
-    return worklist.workload(AuditData(spark, data_dir, settings).worklist)
+    return worklist.workload(AuditData(spark, data_dir, settings).with_logs(out_dir).worklist)
 
 
 def spot_check_sample(
-    spark: SparkSession, data_dir: str, settings: Settings = STANDARD, *, one_in: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = STANDARD,
+    *,
+    one_in: int = 10,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """A fair share of each analyst's good, bad and unscored results, for a second review."""
-    rows = AuditData(spark, data_dir, settings).worklist
+    rows = AuditData(spark, data_dir, settings).with_logs(out_dir).worklist
     rows = rows.select("line_id", "plant_code", "analyst", "status")
     return worklist.stratified_sample(rows, ["analyst", "status"], "line_id", one_in, settings.seed)
 

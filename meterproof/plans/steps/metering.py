@@ -42,8 +42,8 @@ def flow_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mapping in location order."""
-    return AuditData(spark, data_dir).pairs.orderBy(*mapping.pair_order())
+    """The mapping in location order, with each row's position."""
+    return number_rows(AuditData(spark, data_dir).pairs, mapping.pair_order()).orderBy("pos")
 
 
 def monthly_by_location(
@@ -79,7 +79,9 @@ def plant_filter(
     data = AuditData(spark, data_dir, settings)
     if plant_code is None:
         plant_code = volumes.busiest_plant(data.window_flows, data.meter_plants)
-    return data.snapshot.where(F.col("plant_code") == F.lit(plant_code))
+    own = data.meter_plants.narrowed(F.col("plant_code") == F.lit(plant_code))
+    totals = flows.role_months(own.matching(data.window_flows))
+    return flows.snapshot(own.join_totals(totals)).drop("n_rows")
 
 
 def parse_iso_date(spark: SparkSession, data_dir: str) -> DataFrame:

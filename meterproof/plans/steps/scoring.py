@@ -99,4 +99,4 @@ def stamp_run_date(spark: SparkSession, data_dir: str, settings: Settings = STAN
 def pair_fanout(spark: SparkSession, data_dir: str, settings: Settings = STANDARD) -> DataFrame:
     """Every mapping row with the live result of its whole plant, without logging it."""
     data = AuditData(spark, data_dir, settings)
-    return scoring.fan_out(data.pairs, data.live_verdicts)
+    return scoring.fan_out(data.pairs, data.live_verdicts())

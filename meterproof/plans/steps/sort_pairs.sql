@@ -1,2 +1,2 @@
 -- uses: location_plant_pairs
-SELECT location_id, plant_code FROM location_plant_pairs ORDER BY pos
+SELECT * FROM location_plant_pairs ORDER BY pos

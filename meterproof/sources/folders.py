@@ -43,6 +43,12 @@ class Folder:
         if not self._fs.rename(draft, self._at(name)):
             raise OSError(f"could not write {self.path}/{name}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder inside this one a name that is free. Nothing is overwritten."""
+        self._fs.mkdirs(self._at(new_name).getParent())
+        if self.exists(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"could not move {name} to {self.path}/{new_name}")
+
     def claim(self, name: str) -> "OwnFolder":
         """Make a new folder inside this one. Fails if the name is taken."""
         if self.exists(name) or not self._fs.mkdirs(self._at(name)):

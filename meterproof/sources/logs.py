@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterproof.operators.skew import number_rows
 from meterproof.sources.folders import Folder
 from meterproof.sources.stored import no_rows
 
 
 def _read_text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    if Folder(spark, path).exists():
-        return spark.read.text(path, lineSep=line_end)
-    return no_rows(spark, StructType().add("value", "string"))
+    """``value, file_path`` for each line of the files at or under a path."""
+    if not Folder(spark, path).exists():
+        return no_rows(spark, StructType.fromDDL("value string, file_path string"))
+    lines = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
+    return lines.select("value", "_metadata.file_path")
 
 
 def read_log_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -29,8 +32,8 @@ def read_log_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 class VerdictLogs:
     """Text files under ``log_name=confirmed``, ``log_name=issue`` and ``log_name=undefined``.
 
-    An append adds files and never opens an earlier one. Spark shows a file only once it is
-    complete, so a run that stops leaves some whole lines or none, and never half a line.
+    An append adds files under ``append=N`` and never opens an earlier one. Spark shows a file only
+    once it is complete, so a run that stops leaves some whole lines or none, and never half a line.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -38,16 +41,37 @@ class VerdictLogs:
         self.path = path
         self._folder = Folder(spark, path)
 
+    def exists(self) -> bool:
+        return self._folder.exists()
+
     def read(self) -> DataFrame:
         """``log_name, log_line`` for every line stored so far, blank ones included."""
-        lines = _read_text(self.spark, self.path, line_end="\n")
-        name = "log_name" if "log_name" in lines.columns else "NULL"
-        return lines.selectExpr(f"string({name}) AS log_name", "value AS log_line")
+        return self._scan().drop("append")
+
+    def appended(self) -> DataFrame:
+        """Like :meth:`read`, without the lines that the logs were opened with."""
+        return self._scan().where("append > 0").drop("append")
+
+    def numbered(self, earlier: DataFrame | None = None) -> DataFrame:
+        """``line_id, log_name, log_line``, with ids that rise from append to append.
+
+        Lines of earlier audits keep the ids that they came with, and the others follow on from
+        those. No append changes an id.
+        """
+        stored = self._scan()
+        if earlier is None:
+            earlier = stored.selectExpr("0L AS line_id", "log_name", "log_line").limit(0)
+        (last_id,) = earlier.agg(F.max("line_id")).first()
+        later = stored.exceptAll(earlier.select("log_name", "log_line", F.lit(0)))
+        later = number_rows(later, ["append", "log_name", "log_line"])
+        line_id = F.col("pos") + (last_id or 0)
+        return earlier.unionByName(later.select(line_id.alias("line_id"), "log_name", "log_line"))
 
     def append(self, lines: DataFrame) -> None:
         """Add each ``log_line`` to the log called ``log_name``."""
-        writer = lines.select("log_name", "log_line").write.partitionBy("log_name")
-        writer.mode("append").text(self.path)
+        logs = (log for log in self._folder.names() if log.startswith("log_name="))
+        parts = (part.partition("append=")[2] for log in logs for part in self._folder.names(log))
+        self._write(lines, max(map(int, filter(None, parts)), default=0) + 1)
 
     def start_from(self, earlier: DataFrame) -> None:
         """Open the logs with the lines of earlier audits, once.
@@ -57,5 +81,18 @@ class VerdictLogs:
         if self._folder.exists("_STARTED"):
             return
         lines = earlier.select("log_name", "log_line")
-        self.append(lines.exceptAll(self.read()) if self._folder.exists() else lines)
+        self._write(lines.exceptAll(self.read()) if self.exists() else lines, 0)
         self._folder.write_note("_STARTED", "")
+
+    def _write(self, lines: DataFrame, number: int) -> None:
+        rows = lines.select("log_name", F.lit(number).alias("append"), "log_line")
+        rows.write.partitionBy("log_name", "append").mode("append").text(self.path)
+
+    def _scan(self) -> DataFrame:
+        place = r"/log_name=([^/]+)(?:/append=(\d+))?/[^/]+$"
+        name, number = (F.regexp_extract("file_path", place, group) for group in (1, 2))
+        return _read_text(self.spark, self.path, line_end="\n").select(
+            name.alias("log_name"),
+            F.col("value").alias("log_line"),
+            F.zeroifnull(number.try_cast("int")).alias("append"),
+        )

@@ -1,30 +1,58 @@
-"""Reading nominations in increments by the time at which they were posted."""
+"""Reading nominations in increments: by the files that have landed, and by time of posting."""
 
-from datetime import datetime, timedelta
+from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.sources.stored import Batch, StoredTable
+from meterproof.sources.tables import InputTables
 
-FEED = "posted_at"
-TICK = timedelta(microseconds=1)
+FEED = "files"
+LISTING_SCHEMA = (
+    "file_path string, file_size bigint, file_modification_time timestamp, cutoff string, "
+    "batch bigint"
+)
+_FILE = ["file_path", "file_size", "file_modification_time"]
+
+
+@dataclass(frozen=True)
+class Increment:
+    """Flows to add to a table or, if ``is_recount``, all the flows that it should now hold."""
+
+    flows: DataFrame
+    batch: Batch
+    is_recount: bool
 
 
 def next_increment(
-    flows: DataFrame, table: StoredTable, cutoff: datetime | None
-) -> tuple[DataFrame, Batch] | None:
-    """The flows posted before the cutoff that a table has yet to take; None if it is that far.
+    tables: InputTables, table: StoredTable, listings: StoredTable, cutoff: datetime | None
+) -> Increment | None:
+    """The flows posted before the cutoff that a table has yet to take; None if there are none.
 
-    The batch's number is the cutoff itself, counted in ticks, so the table's own record of its
-    batches says where the next increment begins. Without a cutoff, it ends after the last posting.
+    A time of posting says nothing about when a row lands. So each batch is described in
+    ``listings`` by the files that it saw and its cutoff, and the table's own record of its last
+    batch says which of those listings holds. If a file has changed or gone since, all is recounted.
     """
-    since = datetime.min + table.last_commit().progress.get(FEED, 0) * TICK
-    fresh = flows.where(f"posted_at >= TIMESTAMP_NTZ '{since}'")
-    if cutoff is None:
-        (last_posting,) = fresh.agg(F.max("posted_at")).first()
-        cutoff = last_posting + TICK if last_posting else since
-    if cutoff <= since:
-        return None
-    batch = Batch(FEED, (cutoff - datetime.min) // TICK)
-    return fresh.where(f"posted_at < TIMESTAMP_NTZ '{cutoff}'"), batch
+    flows, taken = tables.table("flows"), table.last_batch(FEED)
+    before = listings.read().where(F.col("batch") == taken)
+    (since,) = before.agg(F.max("cutoff")).first()
+    until = max(str(cutoff or datetime.max), since or "")
+
+    files = tables.spark.read.format("binaryFile").load(flows.inputFiles()).select("_metadata.*")
+    marks = {"cutoff": F.lit(until), "batch": F.lit(taken + 1)}
+    listing = files.select(_FILE).withColumns(marks)
+    is_recount = not before.join(listing, _FILE, "left_anti").isEmpty()
+    if since and not is_recount:
+        landed = [row.file_path for row in listing.join(before, _FILE, "left_anti").collect()]
+        if not landed and until == since:
+            return None
+        is_new = F.col("_metadata.file_path").isin(landed)
+        flows = flows.where(is_new if until == since else is_new | ~_posted_before(since))
+    listings.replace(before.unionByName(listing))
+    return Increment(flows.where(_posted_before(until)), Batch(FEED, taken + 1), is_recount)
+
+
+def _posted_before(cutoff: str) -> Column:
+    return F.expr(f"posted_at < TIMESTAMP_NTZ '{cutoff}'")

@@ -1,10 +1,19 @@
 """The three CSV files of an audit: snapshot, results and worklist."""
 
+import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from meterproof.sources.stored import StoredTable
+from meterproof.functions.text import parse_id
+from meterproof.sources.folders import Folder
+from meterproof.sources.scratch import materialize
+from meterproof.sources.stored import no_rows
 
 CSV_OPTIONS = {
     "header": "true",
@@ -76,33 +85,83 @@ WORKLIST = Layout(
 
 
 class Report:
-    """A stored CSV table. Quotes, line breaks and outer spaces in its values survive."""
+    """A folder of plain CSV files, which holds exactly the current rows from run to run.
+
+    New rows are written beside it and moved into place when they are complete. The report that they
+    replace is kept, under ``earlier/<name>/<number>``. Quotes, line breaks and outer spaces in
+    values survive.
+    """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
-        options = CSV_OPTIONS | {"multiLine": str(layout.has_line_breaks)}
+        self.spark = spark
+        self.path = path
         self.layout = layout
-        self.table = StoredTable(spark, path, layout.file_schema, None, "csv", options)
+        self._options = CSV_OPTIONS | {"multiLine": str(layout.has_line_breaks)}
+        parent, self._name = posixpath.split(path)
+        self._parent = Folder(spark, parent)
+        self._archive = f"earlier/{self._name}"
 
     def exists(self) -> bool:
-        return self.table.exists()
+        """Whether it was ever written. If a run stopped between its two moves, that is undone."""
+        if not self._parent.exists(self._name) and (number := self._last_archived()):
+            self._parent.move(f"{self._archive}/{number}", self._name)
+        return self._parent.exists(self._name)
 
     def read(self) -> DataFrame:
         """The stored rows. No text column of a report is null, so an empty field is empty text."""
-        return self.table.read().toDF(*self.layout.columns).fillna("")
+        schema = StructType.fromDDL(self.layout.file_schema)
+        reader = self.spark.read.schema(schema).options(**self._options)
+        rows = reader.csv(self.path) if self.exists() else no_rows(self.spark, schema)
+        return rows.toDF(*self.layout.columns).fillna("")
 
     def read_required(self) -> DataFrame:
         """Like :meth:`read`, but a report that was never written is an error."""
         if not self.exists():
-            raise FileNotFoundError(f"{self.table.path} has not been written yet")
+            raise FileNotFoundError(f"{self.path} has not been written yet")
         return self.read()
 
     def replace(self, rows: DataFrame) -> None:
-        self.table.replace(self._for_files(rows))
+        with self._draft(rows if self.layout.is_sorted else rows.hint("rebalance")) as draft:
+            if self.exists():
+                self._parent.move(self._name, f"{self._archive}/{self._last_archived() + 1}")
+            self._parent.move(draft, self._name)
 
     def append(self, rows: DataFrame) -> None:
-        self.table.append(self._for_files(rows))
-
-    def _for_files(self, rows: DataFrame) -> DataFrame:
-        """Rows gathered into files of even size, so that a small report is a single file."""
-        titled = self.layout.titled(rows)
-        return titled if self.layout.is_sorted else titled.hint("rebalance")
+        """Add files. A plant's rows share one, so a run that stops adds all of them or none."""
+        if not self.exists():
+            return self.replace(rows)
+        with self._draft(rows.repartition("plant_code")) as draft:
+            for file in self._parent.names(draft):
+                if file.endswith(".csv"):
+                    self._parent.move(f"{draft}/{file}", f"{self._name}/{file}")
+
+    @contextmanager
+    def _draft(self, rows: DataFrame) -> Iterator[str]:
+        """The rows as CSV in a new folder, which lasts as long as the ``with`` block."""
+        name = f"_draft-{uuid4().hex}"
+        folder = self._parent.claim(name)
+        try:
+            self.layout.titled(rows).write.options(**self._options).csv(f"{folder.path}/rows")
+            yield f"{name}/rows"
+        finally:
+            folder.remove()
+
+    def _last_archived(self) -> int:
+        return max(map(int, filter(str.isdigit, self._parent.names(self._archive))), default=0)
+
+
+def read_delivered_results(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The readable records of a results CSV from elsewhere, and the ``record`` text of the others.
+
+    A record is readable if it has five fields and a plant code. Headers may stand anywhere.
+    """
+    fields = list(RESULTS.columns)
+    options = CSV_OPTIONS | {"header": "false", "mode": "PERMISSIVE", "multiLine": "true"}
+    del options["lineSep"]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in [*fields, "record"]))
+    records = materialize(reader.options(**options).csv(path, columnNameOfCorruptRecord="record"))
+    records, plant_code = records.fillna("", fields), parse_id(F.col("plant_code"))
+    is_readable = F.isnull("record") & plant_code.isNotNull()
+    results = records.where(is_readable).select(plant_code.alias("plant_code"), "loc_id", "r2_text")
+    text = F.coalesce("record", F.concat_ws(",", *fields)).alias("record")
+    return results, records.where(~is_readable & (text != RESULTS_HEADER)).select(text)

@@ -90,11 +90,14 @@ class StoredTable:
         self._format = file_format
         self._options = dict(options or {})
         self._folder = Folder(spark, path)
+        self._own_commit: Commit | None = None
 
     def exists(self) -> bool:
         return self.last_commit().version > 0
 
     def last_commit(self) -> Commit:
+        if self._wrote_last():
+            return self._own_commit
         for version in reversed(self._versions()):
             note = f"{VERSION_PREFIX}{version}/{COMMIT_NOTE}"
             if self._folder.exists(note):
@@ -116,9 +119,9 @@ class StoredTable:
         """The folders that hold the table's rows now, for readers outside this library."""
         return [f"{self.path}/{folder}" for folder in self.last_commit().folders]
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._commit(self.last_commit(), rows, kept=[], progress={})
+    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Make these rows the whole table, which then knows of no batch but the given one."""
+        self._commit(self.last_commit(), rows, [], _progress_after(Commit(), batch))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, unless they come in a batch that the table has taken already."""
@@ -148,10 +151,16 @@ class StoredTable:
             merged = combine(self._scan(stale), changes)
             self._commit(base, merged, kept, _progress_after(base, batch))
 
-    def compact(self) -> None:
-        """Rewrite a table that many appends have scattered. It still knows the batches it took."""
+    def compact(
+        self, reduce: Callable[[DataFrame], DataFrame] | None = None, newest: int = 0
+    ) -> None:
+        """Gather the folders that appends have left, or only the ``newest`` few, into one version.
+
+        Their rows may be reduced on the way. The table still knows the batches that it took.
+        """
         base = self.last_commit()
-        self._commit(base, self._scan(base.folders), kept=[], progress=base.progress)
+        rows, kept = self._scan(base.folders[-newest:]), base.folders[:-newest]
+        self._commit(base, reduce(rows) if reduce else rows, kept, base.progress)
 
     def superseded(self) -> list[str]:
         """The paths of earlier versions that hold no live rows, for a retention job to act on."""
@@ -160,6 +169,11 @@ class StoredTable:
         earlier = (f"{VERSION_PREFIX}{v}" for v in self._versions() if v < commit.version)
         return [f"{self.path}/{name}" for name in earlier if name not in live]
 
+    def _wrote_last(self) -> bool:
+        """Whether no version follows this writer's own. If so, they need not be listed."""
+        own = self._own_commit
+        return own is not None and not self._folder.exists(f"{VERSION_PREFIX}{own.version + 1}")
+
     def _versions(self) -> list[int]:
         names = (name for name in self._folder.names() if name.startswith(VERSION_PREFIX))
         return sorted(int(name.removeprefix(VERSION_PREFIX)) for name in names)
@@ -174,18 +188,20 @@ class StoredTable:
     def _commit(
         self, base: Commit, rows: DataFrame, kept: list[str], progress: dict[str, int]
     ) -> None:
-        version = max(self._versions(), default=0) + 1
+        versions = [self._own_commit.version] if self._wrote_last() else self._versions()
+        version = max(versions, default=0) + 1
         name = f"{VERSION_PREFIX}{version}"
-        draft = self._folder.claim(name)
+        is_current, draft = self.last_commit() == base, self._folder.claim(name)
         try:
             written = self._write(rows, name)
-            if self.last_commit() != base:
+            if not is_current or self._folder.exists(f"{VERSION_PREFIX}{version + 1}"):
                 raise RuntimeError(f"another writer changed {self.path} in the meantime")
         except Exception:
             draft.remove()
             raise
         commit = Commit(version, kept + written, progress)
         self._folder.write_note(f"{name}/{COMMIT_NOTE}", json.dumps(asdict(commit)))
+        self._own_commit = commit
 
     def _write(self, rows: DataFrame, name: str) -> list[str]:
         """Write rows into the new, empty version folder; return the folders that hold them."""

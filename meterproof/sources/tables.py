@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from meterproof.sources.folders import Folder
@@ -54,7 +54,7 @@ class InputTables:
     """The tables of a folder, any of which can be replaced by a DataFrame from elsewhere.
 
     A table is ``<name>.parquet``, one file or a folder of them, or else the stored table ``<name>``
-    that an extraction or a fetch has written there.
+    that an extraction, a fetch or a stream has written there.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, **given: DataFrame):
@@ -66,17 +66,17 @@ class InputTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            self._tables[name] = self._scan(name, self.spark.read.schema(SCHEMAS[name]))
         return self._tables[name]
 
     def has_table(self, name: str) -> bool:
-        return name in self.given or bool(self._find(name))
+        return name in self.given or self._find(name) is not None
 
-    def path(self, name: str) -> str:
-        """The file or folder that holds a table's rows."""
-        if path := self._find(name):
-            return path
-        raise FileNotFoundError(f"{self.data_dir} holds no table {name}")
+    def paths(self, name: str) -> list[str]:
+        """The file or the folders that hold a table's rows."""
+        if (paths := self._find(name)) is None:
+            raise FileNotFoundError(f"{self.data_dir} holds no table {name}")
+        return paths
 
     def check(self, names: Iterable[str]) -> None:
         """Raise with every difference between the named tables and their declared schemas.
@@ -87,19 +87,19 @@ class InputTables:
         if faults := [fault for name in names for fault in self._faults(name)]:
             raise SchemaMismatch("; ".join(faults))
 
-    def _find(self, name: str) -> str | None:
+    def _find(self, name: str) -> list[str] | None:
         if self._folder.exists(f"{name}.parquet"):
-            return table_path(self.data_dir, name)
+            return [table_path(self.data_dir, name)]
         stored = StoredTable(self.spark, f"{self.data_dir}/{name}", SCHEMAS[name])
-        if not stored.exists():
-            return None
-        (path,) = stored.live_paths()
-        return path
+        return stored.live_paths() if stored.exists() else None
+
+    def _scan(self, name: str, reader: DataFrameReader) -> DataFrame:
+        return reader.parquet(*self.paths(name))
 
     def _faults(self, name: str) -> list[str]:
         if not self.has_table(name):
             return [f"{name}: table is missing"]
-        rows = self.given[name] if name in self.given else self.spark.read.parquet(self.path(name))
+        rows = self.given[name] if name in self.given else self._scan(name, self.spark.read)
         found = dict(rows.dtypes)
         declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
         return [

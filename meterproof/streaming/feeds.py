@@ -2,6 +2,8 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from meterproof.sources.tables import SCHEMAS
 from meterproof.sources.workspace import Workspace
 
 PIECES_PER_BATCH = 4
+FOLDERS_PER_COMPACTION = 8
 
 
 def read_feed(
@@ -30,18 +33,41 @@ def backfill_feed(data: AuditData, name: str, workspace: Workspace, n_batches: i
     """An input table as a stream that works through its present rows in about ``n_batches``.
 
     A folder is followed where it lies. A stream cannot take part of a file, so a table that is one
-    single file is first copied into pieces, once.
+    single file is first copied into pieces, once. So is one that lies in several folders.
     """
-    path, table = data.path(name), data.table(name)
-    is_single_file = [basename(file) for file in table.inputFiles()] == [basename(path)]
-    if is_single_file:
+    paths, table = data.paths(name), data.table(name)
+    if len(paths) != 1 or list(map(basename, table.inputFiles())) == [basename(paths[0])]:
         options = {"maxRecordsPerFile": str(table.count() // (n_batches * PIECES_PER_BATCH) + 1)}
         copy_path = f"{workspace.path}/feeds/{name}"
         pieces = StoredTable(data.spark, copy_path, SCHEMAS[name], options=options)
         if not pieces.exists():
             pieces.replace(table)
-        (path,), table = pieces.live_paths(), pieces.read()
-    return read_feed(data.spark, path, name, math.ceil(len(table.inputFiles()) / n_batches))
+        paths, table = pieces.live_paths(), pieces.read()
+    return read_feed(data.spark, paths[0], name, math.ceil(len(table.inputFiles()) / n_batches))
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """A keyed table that is stored as appended changes, which ``resolve`` turns into its rows.
+
+    A batch writes its own changes only. Every eighth batch gathers the last eight folders, every
+    64th eight such gatherings, and so on. So a row is rewritten a few times in its whole life.
+    """
+
+    table: StoredTable
+    resolve: Callable[[DataFrame], DataFrame]
+
+    def apply(self, changes: DataFrame, batch: Batch) -> None:
+        if self.table.has_taken(batch):
+            return
+        self.table.append(changes, batch)
+        n_batches = batch.number + 1
+        while n_batches % FOLDERS_PER_COMPACTION == 0:
+            self.table.compact(self.resolve, FOLDERS_PER_COMPACTION)
+            n_batches //= FOLDERS_PER_COMPACTION
+
+    def read(self) -> DataFrame:
+        return self.resolve(self.table.read())
 
 
 class LiveTable(ABC):

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from meterproof.operators import daily, flows, merges, quality
 from meterproof.plans.data import AuditData
-from meterproof.sources.stored import BY_PLANT, Batch, Partitioning
+from meterproof.sources.stored import Batch, Partitioning
 from meterproof.sources.tables import SCHEMAS
 from meterproof.sources.workspace import Workspace
-from meterproof.streaming.feeds import LiveTable
+from meterproof.streaming.feeds import ChangeLog, LiveTable
 
 
 class FlowIntake(LiveTable):
@@ -91,11 +91,11 @@ class BurnSpells(LiveTable):
     def __init__(self, data: AuditData, workspace: Workspace):
         super().__init__(data, workspace)
         schema = "plant_code bigint, first_day date, last_day date, volume bigint"
-        self.spells = self._table("spells", schema, BY_PLANT)
+        self.spells = ChangeLog(self._table("spells", schema), daily.join_spells)
 
     def take(self, rows: DataFrame, batch: Batch) -> None:
-        spells = daily.delivery_spells(self.data.for_batch(rows).signed_flows)
-        self.spells.merge(spells, daily.join_spells, batch)
+        nominations = flows.within(rows, self.data.settings.window)
+        self.spells.apply(daily.delivery_spells(nominations, self.data.meter_plants), batch)
 
     def read(self) -> DataFrame:
         n_days = daily.span_length()

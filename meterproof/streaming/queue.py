@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame
 
 from meterproof.operators import ledger, merges, worklist
 from meterproof.plans.data import AuditData
-from meterproof.sources.stored import BY_PLANT, Batch
+from meterproof.sources.stored import Batch
 from meterproof.sources.tables import SCHEMAS
 from meterproof.sources.workspace import Workspace
-from meterproof.streaming.feeds import LiveTable
+from meterproof.streaming.feeds import ChangeLog, LiveTable
 
 
 class ReviewQueue(LiveTable):
     """The plants whose current log line is not good, each with its analyst.
 
-    Every plant's current line is stored apart from the queue, good ones too. That is how an older
-    line that arrives late is kept from bringing a plant back.
+    A later line updates a plant's row, and a good one deletes it. The good line stays stored as the
+    mark of that, so that an older line that arrives late cannot bring the plant back.
     """
 
     name = "review_queue"
@@ -22,29 +22,18 @@ class ReviewQueue(LiveTable):
 
     def __init__(self, data: AuditData, workspace: Workspace):
         super().__init__(data, workspace)
-        line = "plant_code bigint, line_id bigint, r2_text string, status string"
-        self.current = self._table("current", f"{line}, date_attr date, loc_id string", BY_PLANT)
-        self.queue = self._table("queue", f"{line}, analyst string", BY_PLANT)
+        schema = (
+            "plant_code bigint, line_id bigint, r2_text string, status string, analyst string, "
+            "date_attr date"
+        )
+        current = merges.latest("plant_code", "date_attr", "line_id")
+        self.queue = ChangeLog(self._table("queue", schema), current)
         self.set_aside = self._table("invalid_lines", SCHEMAS["ledger_lines"])
 
     def take(self, rows: DataFrame, batch: Batch) -> None:
         self.set_aside.append(ledger.invalid_lines(rows), batch)
-        results = ledger.results(rows, self.data.settings.threshold)
-        buckets = BY_PLANT.touched_by(results)
-        self.current.merge(results, _latest_lines, batch, buckets)
-        touched = results.select("plant_code").distinct()
-        lines = self.current.read(buckets).join(touched, "plant_code", "left_semi")
-        self.queue.merge(worklist.worklist(lines, self.data.owners), _without_good, batch, buckets)
+        results = self.queue.resolve(ledger.results(rows, self.data.settings.threshold))
+        self.queue.apply(worklist.worklist(results, self.data.owners), batch)
 
     def read(self) -> DataFrame:
-        return self.queue.read()
-
-
-def _latest_lines(stored: DataFrame, results: DataFrame) -> DataFrame:
-    latest = ledger.latest_line("loc_id", "r2_text", "status").alias("line")
-    by_plant = stored.unionByName(results).groupBy("plant_code")
-    return by_plant.agg(latest).select("plant_code", "line.*")
-
-
-def _without_good(stored: DataFrame, lines: DataFrame) -> DataFrame:
-    return merges.replacing("plant_code")(stored, lines).where("status <> 'good'")
+        return self.queue.read().where("status <> 'good'").drop("date_attr")

@@ -9,10 +9,10 @@ from meterproof.functions.dates import in_window_months
 from meterproof.operators import merges, scoring, series
 from meterproof.plans.data import AuditData
 from meterproof.sources.scratch import materialize, staged
-from meterproof.sources.stored import BY_PLANT, Batch, Partitioning
+from meterproof.sources.stored import Batch, Partitioning
 from meterproof.sources.tables import SCHEMAS
 from meterproof.sources.workspace import Workspace
-from meterproof.streaming.feeds import LiveTable
+from meterproof.streaming.feeds import ChangeLog, LiveTable
 
 
 def _plant_months(data: AuditData, flows: DataFrame) -> DataFrame:
@@ -22,8 +22,8 @@ def _plant_months(data: AuditData, flows: DataFrame) -> DataFrame:
 class LiveVerdicts(LiveTable):
     """Every plant's score and verdict for the nominations received so far.
 
-    A batch is added to stored monthly totals, and the plants that it touches are scored again
-    from those. Each table notes the batch itself, so a stop between the two does no harm.
+    A batch is added to the stored totals of its own months, and the plants that it touches are
+    scored again. Each table notes the batch itself, so a stop between the two does no harm.
     """
 
     name = "live_verdicts"
@@ -31,9 +31,10 @@ class LiveVerdicts(LiveTable):
     def __init__(self, data: AuditData, workspace: Workspace):
         super().__init__(data, workspace)
         totals_schema = "plant_code bigint, month date, measured bigint"
-        self.totals = self._table("totals", totals_schema, BY_PLANT)
+        self.totals = self._table("totals", totals_schema, Partitioning("month"))
         schema = "plant_code bigint, n_months bigint, r2 double, verdict string, reason string"
-        self.verdicts = self._table("verdicts", schema, BY_PLANT)
+        changes = self._table("verdicts", f"{schema}, batch bigint")
+        self.verdicts = ChangeLog(changes, merges.latest("plant_code", "batch"))
 
     @cached_property
     def _reported(self) -> DataFrame:
@@ -42,18 +43,18 @@ class LiveVerdicts(LiveTable):
 
     def take(self, rows: DataFrame, batch: Batch) -> None:
         with staged(_plant_months(self.data, rows)) as changes:
-            buckets = BY_PLANT.touched_by(changes)
-            self.totals.merge(changes, merges.adding("plant_code", "month"), batch, buckets)
+            months = self.totals.partitioning.touched_by(changes)
+            self.totals.merge(changes, merges.adding("plant_code", "month"), batch, months)
             touched = changes.select("plant_code").distinct()
             fresh = scoring.plant_verdicts(
-                self.totals.read(buckets).join(touched, "plant_code", "left_semi"),
+                self.totals.read().join(touched, "plant_code", "left_semi"),
                 self._reported.join(touched, "plant_code", "left_semi"),
                 self.data.settings.threshold,
             )
-            self.verdicts.merge(fresh, merges.replacing("plant_code"), batch, buckets)
+            self.verdicts.apply(fresh.withColumn("batch", F.lit(batch.number)), batch)
 
     def read(self) -> DataFrame:
-        return self.verdicts.read()
+        return self.verdicts.read().drop("batch")
 
 
 class LiveAlignment(LiveTable):

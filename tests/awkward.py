@@ -94,6 +94,7 @@ def _flows(rng, burns):
 def _answers(rng, burns):
     inland, date_line = [(30.5, -90.25), (30.6, -90.2)], [(0.0, 179.99), (0.01, -179.99)]
     spots = [*inland, *date_line, (89.99, 5), (89.99, -170)]
+    names = ["ZÜRICH 2", "Lines, two lines", "Meter", None, 7, {"padded": 1}, "Zurich", "hi cr"]
     bodies = {}
     for plant in [*range(N_PLANTS), 60]:
         second = burns[100 + plant] if plant % 3 == 0 and plant < N_PLANTS else {}
@@ -109,7 +110,7 @@ def _answers(rng, burns):
             34: {n: value if n < 25 else burns[2][n] * 50 for n, value in values.items()},
         }.get(plant, values)
         lat, lon = (91, 0) if plant == 22 else spots[plant % len(spots)]
-        bodies[plant] = body(values, lat=lat, lon=str(lon))
+        bodies[plant] = body(values, lat=lat, lon=str(lon), name=names[plant % len(names)])
     bodies[1] = "\N{ZERO WIDTH NO-BREAK SPACE}" + bodies[1].replace(", ", ",\r\n")
     bodies[2] = bodies[2][:-2] + ', 5, {"data": [1]}]}'
     bodies[18] = bodies[18][:-1]

@@ -15,14 +15,23 @@ class Stop(Exception):
 @contextmanager
 def stop_at_commit(place):
     """Expect the block to stop when files under a path with ``place`` are about to take effect."""
-    write_note = Folder.write_note
+    write_note, move = Folder.write_note, Folder.move
 
-    def write_or_stop(folder, name, text):
-        if f"/{place}/" in f"{folder.path}/{name}":
+    def stop_at(folder, name):
+        if f"/{place}/" in f"{folder.path}/{name}/":
             raise Stop("staged stop")
+
+    def write_or_stop(folder, name, text):
+        stop_at(folder, name)
         write_note(folder, name, text)
 
+    def move_or_stop(folder, name, new_name):
+        if not new_name.startswith("earlier/"):
+            stop_at(folder, new_name)
+        move(folder, name, new_name)
+
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "write_note", write_or_stop)
+        patch.setattr(Folder, "move", move_or_stop)
         with pytest.raises((Stop, StreamingQueryException), match="staged stop"):
             yield

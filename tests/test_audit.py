@@ -18,14 +18,14 @@ from meterproof.settings import DateWindow, Settings
 from meterproof.sources.tables import SchemaMismatch, read_table
 from meterproof.sources.workspace import Workspace
 from tests import awkward
-from tests.builders import frame, log_line, rows_of, write_tables
+from tests.builders import arrow_table, frame, log_line, rows_of, write_tables
 from tests.compare import assert_defined, defined_rows
 from tests.stops import stop_at_commit
 
 
 def file_lines(report):
     """The header and the data lines of a small report, which must be a single file."""
-    (file,) = (file for path in report.table.live_paths() for file in Path(path).glob("*.csv"))
+    (file,) = Path(report.path).rglob("*.csv")
     header, *lines = file.read_text(encoding="utf-8").splitlines()
     return header, lines
 
@@ -61,7 +61,7 @@ def test_a_stop_between_stages_and_a_rerun_change_nothing(spark, awkward_dir, ou
     for _ in range(2):
         auditing.audit_end_to_end(spark, awkward_dir, out_dir=out_dir)
         assert outputs(workspace) == expected
-    assert len(workspace.worklist.table.live_paths()) == 1
+    assert len(list(Path(workspace.worklist.path).rglob("*.csv"))) == 1
 
 
 def test_a_restart_scores_only_the_plants_not_yet_stored(spark, awkward_dir, out_dir, finished):
@@ -159,6 +159,24 @@ def test_a_regular_refresh_takes_what_was_posted_since_the_last(spark, awkward_d
     assert_defined(table, "refresh_snapshot", awkward_dir)
 
 
+def test_a_file_that_lands_after_a_refresh_counts_once_whenever_it_was_posted(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "tables", **(awkward.tables() | {"flows": []}))
+    landing = Path(data_dir, "flows.parquet")
+    landing.unlink()
+    landing.mkdir()
+
+    def refreshed_after(name, volume, year):
+        rows = [(250, date(2014, 3, 9), volume, 0, datetime(year, 1, 1))]
+        pq.write_table(arrow_table(rows, "flows"), landing / f"{name}.parquet")
+        table = metering.refresh_snapshot(spark, data_dir, out_dir=str(tmp_path))
+        return rows_of(table.select("measured", "first_measured"))
+
+    assert refreshed_after("a", 5, 2016) == [(5, 5)]
+    assert refreshed_after("b b", 7, 2016) == [(12, 5)]
+    assert refreshed_after("c", 100, 2015) == [(112, 5)]
+    assert refreshed_after("a", 1, 2016) == [(108, 5)]
+
+
 @pytest.mark.parametrize(
     ("job", "set_aside", "schema", "n_set_aside"),
     [
@@ -200,9 +218,48 @@ def test_the_worklist_can_be_made_from_an_existing_results_file(spark, awkward_d
     settings = Settings(analysts=("analyst_4",))
     rows = review.review_worklist(spark, awkward_dir, settings, consolidate=False, out_dir=out_dir)
     assert rows_of(rows) == [
-        ("NA", "NA", "NA", "1", "NA", "NA", "NA", 78, ""),
-        ("analyst_4", "2", "Meter 8", "8;1", "3", "Ash", "North", 77, "0.2"),
+        (None, "NA", "NA", "NA", "1", "NA", "NA", "NA", 78, ""),
+        (None, "analyst_4", "2", "Meter 8", "8;1", "3", "Ash", "North", 77, "0.2"),
+    ]
+
+
+def test_a_delivered_results_file_is_handed_out(spark, awkward_dir, tmp_path, out_dir):
+    header, delivered = "date_attr,plant_code,loc_id,R2,status", tmp_path / "results.csv"
+    # Records made up for the test: two readable ones, and three that are not.
+    readable = ['someday,77,"8;1,x",0.5000,', "2019-01-31,78,,,N/A"]
+    unreadable = ["2019-01-31,79,1,0.1", "2019-01-31,79,1,0.1,bad,x", "2019-01-31,79.0,1,0.1,bad"]
+    delivered.write_text("\r\n".join([header, *readable, header, *unreadable]))
+    folders = ["--data", awkward_dir, "--out", out_dir]
+    for _ in range(2):
+        main(["hand-out", str(delivered), *folders, "--analysts", "analyst_4"])
+    workspace = Workspace(spark, out_dir)
+    assert rows_of(workspace.worklist.read()) == [
+        ("NA", "NA", "NA", "", "NA", "NA", "NA", 78, ""),
+        ("analyst_4", "2", "Meter 8", "8;1,x", "3", "Ash", "North", 77, "0.5000"),
     ]
+    rejected = workspace.table("rejected_results", "record string").read()
+    assert rows_of(rejected) == [(record,) for record in unreadable]
+
+
+def test_separate_jobs_on_one_folder_publish_what_one_audit_does(
+    spark, awkward_dir, out_dir, finished
+):
+    review.review_worklist(spark, awkward_dir, out_dir=out_dir)
+    for job in (auditing.reconcile_plants, review.consolidate_ledger, review.review_worklist):
+        job(spark, awkward_dir, out_dir=out_dir)
+    workspace = Workspace(spark, out_dir)
+    assert outputs(workspace) == outputs(finished)
+    assert sorted(file_lines(workspace.results)[1]) == sorted(file_lines(finished.results)[1])
+
+
+def test_review_jobs_see_the_verdicts_that_an_audit_has_logged(spark, awkward_dir, finished):
+    new = {r["plant_code"]: r["verdict"] for r in defined_rows("reconcile_plants", awkward_dir)}
+    current = review.current_verdicts(spark, awkward_dir, out_dir=finished.path)
+    is_new = current.plant_code.isin(list(new))
+    assert_defined(current.where(~is_new), "current_verdicts", awkward_dir)
+    backlog = auditing.audit_backlog(spark, awkward_dir, out_dir=finished.path)
+    to_do = {row.plant_code: "pending" for row in backlog.where("progress = 'todo'").collect()}
+    assert dict(rows_of(current.where(is_new).select("plant_code", "verdict"))) | to_do == new
 
 
 def test_a_resumed_worklist_gets_each_result_once(spark, awkward_dir, out_dir):

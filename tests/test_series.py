@@ -30,6 +30,10 @@ PROBLEMS = {
         GOOD + "}",
         GOOD + " x",
         f"{GOOD},{GOOD}",
+        GOOD + '],"x":[1',
+        GOOD + '],"closed":true} junk',
+        GOOD + ',{"seal":"SEAL"}]} junk',
+        GOOD + '],"bodies":[{"seal":"SEAL"},' + GOOD,
         MARK + MARK + GOOD,
         GOOD.replace('"', "'"),
         GOOD.replace("7", "NaN"),

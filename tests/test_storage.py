@@ -10,7 +10,9 @@ from meterproof.operators import merges
 from meterproof.sources import reports, scratch
 from meterproof.sources.logs import VerdictLogs, read_log_files
 from meterproof.sources.stored import Batch, Partitioning, StoredTable
+from meterproof.sources.tables import SCHEMAS, read_table
 from tests.builders import frame, month, rows_of
+from tests.stops import stop_at_commit
 
 SCHEMA = "month date, n bigint"
 ADD = merges.adding("month")
@@ -108,6 +110,40 @@ def test_any_name_survives_the_worklist_file(spark, out_dir):
     assert rows_of(report.read()) == sorted(rows)
 
 
+def test_a_report_outlasts_a_failed_run_and_a_stop_between_its_moves(spark, out_dir):
+    def results(code):
+        row = spark.sql(f"SELECT date(NULL), {code}, '1', '', 'N/A'")
+        return row.toDF(*reports.RESULTS.columns)
+
+    report = reports.Report(spark, f"{out_dir}/results", reports.RESULTS)
+    report.replace(results("1L"))
+    with pytest.raises(SparkRuntimeException, match="staged failure"):
+        report.replace(results("bigint(raise_error('staged failure'))"))
+    with stop_at_commit("results"):
+        report.replace(results("2L"))
+    assert rows_of(report.read().select("plant_code")) == [(1,)]
+    report.replace(results("3L"))
+    assert rows_of(spark.read.csv(report.path, header=True).select("plant_code")) == [("3",)]
+    assert sorted(path.name for path in Path(out_dir).iterdir()) == ["earlier", "results"]
+
+
+def test_a_table_of_several_appends_serves_as_input(spark, out_dir):
+    by_id = Partitioning.by_hash("plant_id")
+    plants = StoredTable(spark, f"{out_dir}/plants", SCHEMAS["plants"], by_id)
+    for number in range(2):
+        plants.append(frame(spark, [(number, 7)], "plants"))
+    assert rows_of(read_table(spark, out_dir, "plants")) == [(0, 7), (1, 7)]
+
+
+def test_line_ids_rise_with_each_append_and_never_change(spark, out_dir):
+    logs, earlier = VerdictLogs(spark, out_dir), [(5, "issue", "z"), (9, "issue", "y")]
+    logs.start_from(frame(spark, earlier, "ledger_lines"))
+    expected = [*earlier, (10, "undefined", "z"), (11, "issue", "y"), (12, "confirmed", "a")]
+    for n_lines in (3, 4, 5):
+        logs.append(frame(spark, [expected[n_lines - 1]], "ledger_lines"))
+        assert rows_of(logs.numbered(frame(spark, earlier, "ledger_lines"))) == expected[:n_lines]
+
+
 def test_a_required_report_must_exist(spark, out_dir):
     with pytest.raises(FileNotFoundError):
         reports.Report(spark, out_dir, reports.RESULTS).read_required()

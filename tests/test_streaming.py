@@ -6,9 +6,11 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
+from meterproof.operators import merges
 from meterproof.plans.data import AuditData
 from meterproof.sources.stored import Batch
 from meterproof.sources.workspace import Workspace
+from meterproof.streaming.feeds import ChangeLog
 from meterproof.streaming.jobs import stream_late_postings
 from meterproof.streaming.nominations import BurnSpells, FlowIntake, LatePostings, LiveSnapshot
 from meterproof.streaming.queue import ReviewQueue
@@ -84,6 +86,28 @@ def test_a_late_row_changes_its_own_month_and_can_overturn_a_verdict(live):
     assert (n_months, verdict) == (3, "issue")
 
 
+def test_a_batch_of_one_day_leaves_other_months_and_earlier_verdicts_alone(live):
+    verdicts, deliver = live(LiveVerdicts)
+    deliver([flow(month(n), n + 1) for n in range(3)])
+    tables = (verdicts.totals, verdicts.verdicts.table)
+    before = {path for table in tables for path in table.live_paths()}
+    deliver([flow(month(1), 50)])
+    (rewritten,) = before - {path for table in tables for path in table.live_paths()}
+    assert rewritten.endswith("month=2014-02-01")
+
+
+def test_a_hundred_batches_leave_few_folders_and_never_list_the_versions(spark, out_dir):
+    table = Workspace(spark, out_dir).table("changes", "key bigint, batch int")
+    log, n_folders = ChangeLog(table, merges.latest("key", "batch")), []
+    for number in range(100):
+        change = spark.sql(f"SELECT {number % 30}L AS key, {number} AS batch")
+        log.apply(change, Batch("test", number))
+        table._versions = None
+        n_folders.append(len(table.live_paths()))
+    assert max(n_folders) <= 14
+    assert rows_of(log.read()) == sorted((number % 30, number) for number in range(70, 100))
+
+
 def test_tables_without_their_saved_progress_are_not_fed_again(live):
     snapshot, deliver = live(LiveSnapshot)
     assert deliver([flow(month(0), 5)]) == [(month(0), 10, 1001, 5, 1)]
