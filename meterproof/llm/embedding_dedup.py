@@ -9,11 +9,11 @@ never the pairs.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.llm.batches import list_array
@@ -52,8 +52,8 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> Da
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Nor do vectors of different lengths link. Repeated rows link with each other and get the same
-    result. A null ``vec_id`` names a component only if that has no other. Other columns are ignored,
-    and an empty table gives an empty result.
+    result. A null ``vec_id`` names a component only if that has no other. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     vectors = embeddings.select(F.col("vec_id").cast("bigint"), usable_embedding())
     copies = vectors.where("embedding IS NOT NULL").groupBy("embedding")
@@ -79,7 +79,7 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> Da
     )
 
 
-def usable_embedding():
+def usable_embedding() -> Column:
     """The ``embedding`` column where it has a direction, else null."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     has_length = F.exists("embedding", lambda x: x != 0)
@@ -118,7 +118,8 @@ def measured_recall(
             for rows in row_blocks(len(vectors), len(queries)):
                 linked = vectors[rows] @ queries.T >= threshold
                 has_link = linked.any(axis=1)
-                own, linked = index.nearest_cells(vectors[rows][has_link], n_visits), linked[has_link]
+                linked = linked[has_link]
+                own = index.nearest_cells(vectors[rows][has_link], n_visits)
                 met = _visited(own, visits[:, 0]) | _visited(visits, own[:, 0]).T
                 yield pa.record_batch({"links": [linked.sum()], "found": [(linked & met).sum()]})
 
@@ -153,18 +154,17 @@ def _link(points: DataFrame, n_points: int, search: Search) -> DataFrame:
         return list_array(cells.ravel(), [n_visits] * len(cells))
 
     routed = materialize(points.withColumn("cells", nearest_cells("embedding")))
-    own = ["point", "weight", "embedding", "cells[0] AS home"]
-    residents = routed.selectExpr(*own, "cells", f"cells[0] div {width} AS bucket", "true AS resides")
+    own = ["point", "weight", "embedding", "cells[0] AS home", "cells"]
+    residents = routed.selectExpr(*own, f"cells[0] div {width} AS bucket", "true AS resides")
     buckets = f"explode(array_distinct(transform(cells, c -> c div {width}))) AS bucket"
-    visitors = routed.selectExpr(*own, "cells", buckets, "false AS resides")
+    visitors = routed.selectExpr(*own, buckets, "false AS resides")
     visitors = visitors.withColumn("cells", F.expr(f"filter(cells, c -> c div {width} = bucket)"))
     stays = residents.union(visitors)
     stays = with_shards(stays, crowded_buckets(stays, capacity), "point")
     tile = F.expr("if(resides, shard * n_shards + other, other * n_shards + shard)")
     tiles = stays.withColumn("other", each_shard()).withColumn("tile", tile)
-    verify = partial(_verify_tile, threshold=search.threshold)
     return tiles.groupBy("bucket", "tile").applyInArrow(
-        lambda tile: verify(tile), "point bigint, n_links bigint, root bigint"
+        lambda tile: _verify_tile(tile, search.threshold), "point long, n_links long, root long"
     )
 
 

@@ -70,14 +70,14 @@ def audit(forest: Forest) -> DataFrame:
     """``replica, file, status, offset, length, record_id, url``: what is wrong where.
 
     Roots are compared first, and only the children of nodes on which the replicas disagree are
-    looked at. At an offset, the readable record that most replicas hold counts as right, or on a tie
-    that of the replica named first. A replica that differs has it ``altered``, ``unreadable`` or
-    ``missing``, and the row names the right record. Where no record is right, because more replicas
-    have none, what a replica holds is ``unexpected``. Bytes lost or added in the middle of a file
-    displace all later records, so those are reported too.
-
-    A copy of a file without findings has one ``intact`` row. Damage that is the same in all replicas
-    cannot be seen, and an empty archive gives an empty result.
+    looked at. At an offset, the readable record that most replicas hold counts as right, or on a
+    tie that of the replica named first. A replica that differs has it ``altered``, ``unreadable``
+    or ``missing``, and the row names the right record. Where no record is right, because more
+    replicas have none, what a replica holds is ``unexpected``. Bytes lost or added in the middle of
+    a file displace all later records, so those are reported too.
+
+    A copy of a file without findings has one ``intact`` row. Damage that is the same in all
+    replicas cannot be seen, and an empty archive gives an empty result.
     """
     n_replicas = len(forest.replicas)
     nodes = forest.levels[-1]

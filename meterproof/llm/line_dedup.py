@@ -44,10 +44,8 @@ def remove_similar_lines(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(1_000_000)
-    given_id = F.col("doc_id").cast("bigint")
-    texts = docs.select(
-        given_id.alias("given_id"), F.coalesce(given_id, F.lit(LAST_ID)).alias("doc_id"), whole_text()
-    )
+    given_id = F.col("doc_id").cast("bigint").alias("given_id")
+    texts = docs.select(given_id, F.nvl(given_id, F.lit(LAST_ID)).alias("doc_id"), whole_text())
     with staged(_distinct_lines(texts, share)) as lines:
         matched = _Join.over(texts, lines, share, postings_per_task).later_matches()
         kept = lines.join(matched, _LINE, "left_anti")
@@ -68,7 +66,8 @@ def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
 def _rarity(texts: DataFrame) -> np.ndarray:
     """For each slot of tokens, a class that rises with the number of lines in which it occurs.
 
-    The table has a fixed size. Any order of words keeps the join exact; rare ones first make it fast.
+    The table has a fixed size. Any order of words keeps the join exact; rare ones first make it
+    fast.
     """
 
     def add_up(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,12 +134,12 @@ class _Join:
     def _verified(self, candidates: DataFrame) -> DataFrame:
         """The later lines of the pairs whose words are similar enough."""
         pairs = candidates.where("other_id IS NOT NULL")
-        ends = pairs.selectExpr("stack(2, doc_id, line_no, other_id, other_no) AS (doc_id, line_no)")
+        ends = pairs.select("doc_id", "line_no").union(pairs.select("other_id", "other_no"))
         needed = materialize(ends.groupBy("doc_id").agg(F.collect_set("line_no").alias("needed")))
         fetched = (
             spread_join(self.texts, needed, "doc_id")
             .select("doc_id", "needed", _split_lines())
-            .selectExpr("doc_id", "transform(needed, n -> (n, get(lines, n))) AS found", "size(lines)")
+            .selectExpr("doc_id", "transform(needed, n -> (n, get(lines, n))) AS found")
             .selectExpr("doc_id", "inline(found) AS (line_no, line)")
         )
         mark = _mark(F.col("line"), F.col("line_no")).alias("mark")

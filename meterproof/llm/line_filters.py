@@ -3,9 +3,9 @@
 With all words ordered by rarity, two similar lines share a word among the first few of each (prefix
 filter), early enough in both for the rest to make up the overlap (positional filter), and have
 similar sizes (length filter): Xiao, Wang, Lin and Yu, Efficient similarity joins for near duplicate
-detection, 2008. Each line also carries a bitmap in which every word flips one bit. The bits in which
-two bitmaps differ are at most the words in which the lines do, which spares most pairs the trip to
-their texts: Sandes, Teodoro and Melo, Bitmap filter, 2020.
+detection, 2008. Each line also carries a bitmap in which every word flips one bit. The bits in
+which two bitmaps differ are at most the words in which the lines do, which spares most pairs the
+trip to their texts: Sandes, Teodoro and Melo, Bitmap filter, 2020.
 
 A token is a word's 31-bit hash. Words that share a token only add candidates.
 """
@@ -124,8 +124,8 @@ def screen(blocks: pa.Table, threshold: Fraction, exhaustive: bool) -> pa.Table:
     keys = postings["token"].astype(np.int64) << 32 | postings["size"]
     order = keys.argsort()
     table = {name: postings[name][order] for name in postings.dtype.names}
-    later, earlier = _matches(table, keys[order], np.flatnonzero(asks[order]), threshold, exhaustive)
-    columns = [table[name][rows] for rows in (later, earlier) for name in ("doc_id", "line_no")]
+    pairs = _matches(table, keys[order], np.flatnonzero(asks[order]), threshold, exhaustive)
+    columns = [table[name][rows] for rows in pairs for name in ("doc_id", "line_no")]
     found = pa.table(columns, names=["doc_id", "line_no", "other_id", "other_no"])
     if not exhaustive and blocks["n_shards"][0].as_py() > 1:
         unsure = pa.table({name: table[name] for name in ("doc_id", "line_no")})

@@ -37,7 +37,7 @@ class MultiIndex:
         """
         gaps = [_distances(*pair) for pair in zip(_halves(vectors), (self.first, self.second))]
         rows, columns = (gap.argsort(axis=1, stable=True)[:, :n_visits] for gap in gaps)
-        row_gaps, column_gaps = (np.take_along_axis(*pair, 1) for pair in zip(gaps, (rows, columns)))
+        row_gaps, column_gaps = map(np.take_along_axis, gaps, (rows, columns), (1, 1))
         column_gaps = np.pad(column_gaps, [(0, 0), (0, 1)], constant_values=np.inf)
         frontier, taken = row_gaps + column_gaps[:, :1], np.zeros_like(rows)
         each, cells = np.arange(len(vectors)), np.empty((len(vectors), n_visits), np.int32)

@@ -32,7 +32,7 @@ _MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id, ids, round_trips`` for every row of ``docs``: the ids that the model gives its text.
+    """``doc_id, ids, round_trips`` for every row of ``docs``, with the model's ids of its text.
 
     ``round_trips`` says whether decoding them gives the text back. It does not where the model
     normalises or lacks a character, or where the text holds the word mark U+2581 itself.

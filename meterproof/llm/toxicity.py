@@ -93,8 +93,8 @@ def toxicity(lexicon: Lexicon) -> Column:
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id, score, predicted`` for every row of ``docs``, from its whole text alone.
 
-    ``predicted`` is 1 from the threshold on. Rows with a null or repeated ``doc_id`` are scored like
-    any others. Other columns are ignored, and an empty table gives an empty result.
+    ``predicted`` is 1 from the threshold on. Rows with a null or repeated ``doc_id`` are scored
+    like any others. Other columns are ignored, and an empty table gives an empty result.
     """
     scored = docs.select("doc_id", toxicity(lexicon).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -52,8 +52,8 @@ def filter_urls(
     ``pages`` that is null where a page has no label. Without labels, only rules block.
 
     A null URL, or one without ``://``, has an empty host and path. Rows with a null or repeated
-    ``page_id`` are judged like any others, and each counts as a page. Other columns are ignored, and
-    an empty table gives an empty result.
+    ``page_id`` are judged like any others, and each counts as a page. Other columns are ignored,
+    and an empty table gives an empty result.
     """
     url, label = F.col("url"), F.lit(None) if is_bad is None else is_bad
     parsed = pages.select("page_id", url_host(url), url_path(url), label.alias("is_bad"))

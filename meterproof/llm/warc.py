@@ -81,7 +81,7 @@ def read_warc(spark: SparkSession, folder: str, blocks: bool = True) -> DataFram
     cover every byte. ``record_id, record_type, url, block`` are null where a row is not
     ``readable``. Without ``blocks``, contents are left out.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
     n_files, n_bytes = files.agg(F.count("*"), F.sum("length")).first()
     n_tasks = max(spark.sparkContext.defaultParallelism, (n_bytes or 0) // TASK_BYTES)
     names = files.selectExpr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file")

@@ -6,7 +6,14 @@ import pytest
 from meterproof.llm import jobs
 from meterproof.llm.embedding_dedup import Search, embedding_duplicates, fit_index, measured_recall
 from meterproof.llm.multi_index import MultiIndex
-from tests.llm.corpora import in_order, rows_of, smallest_reachable, stored_rows, table, with_clashes
+from tests.llm.corpora import (
+    in_order,
+    rows_of,
+    smallest_reachable,
+    stored_rows,
+    table,
+    with_clashes,
+)
 
 
 def embeddings(spark, rows):

@@ -34,7 +34,8 @@ def test_disguised_spellings_match(text):
 
 def test_terms_match_whole_words_phrases_and_marked_stems():
     assert terms_in("idiotic slobber 5108 forget lost") == []
-    assert terms_in("$1ob,slob. Get\n lost numbskulls") == ["slob", "slob", "get lost", "numbskull*"]
+    assert terms_in("$1ob,slob. Get\n lost") == ["slob", "slob", "get lost"]
+    assert terms_in("numbskulls") == ["numbskull*"]
 
 
 def test_an_exception_excuses_only_the_hit_inside_it():
@@ -65,7 +66,8 @@ def test_terms_and_exceptions_are_learned_but_not_the_words_of_copied_texts(spar
 
 def test_held_out_documents_are_judged_well(spark, large_dir):
     scores = jobs.toxicity_scores(spark, large_dir).where("held_out")
-    judged = rows_of(scores.join(read_corpus(spark, large_dir, "labels"), "doc_id"), "toxic", "predicted")
+    labels = read_corpus(spark, large_dir, "labels")
+    judged = rows_of(scores.join(labels, "doc_id"), "toxic", "predicted")
     caught, missed, wronged = (judged.count(pair) for pair in [(1, 1), (1, 0), (0, 1)])
     assert caught >= 0.8 * (caught + missed) and caught >= 0.9 * (caught + wronged)
 

@@ -69,7 +69,7 @@ def test_templates_generalise_merge_and_reject(spark, configure, threshold):
     names = [a + b for a in "ghijkl" for b in "mnopq"]
     sections = {"news": False, "docs": False, "ads": True, "promo": True}
     pages = [(f"a.org/{part}/{n}", is_bad) for part, is_bad in sections.items() for n in range(30)]
-    pages += [(f"b.org/{name}/{part}", part == "spam") for name in names for part in ("bio", "spam")]
+    pages += [(f"b.org/{name}/{end}", end == "spam") for name in names for end in ("bio", "spam")]
     pages += [("c.org/ads/1", True), ("a.org/ads/77", None)]
     unseen = ["a.org/ads/99", "a.org/news/99", "b.org/new/spam", "b.org/new/bio", "c.org/ads/2"]
     rows = [(-1, f"http://{url}", is_bad) for url, is_bad in pages]
