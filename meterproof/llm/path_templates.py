@@ -2,7 +2,8 @@
 
 Segments that look like numbers or identifiers, and those that few pages share, become wildcards.
 Sibling branches whose labels do not tell them apart are merged, together with all below them. A
-template's purity is its share of bad pages, smoothed towards that of its parent.
+template's purity is its share of bad pages, smoothed towards that of its parent's other pages. So
+no label counts twice, however deep its template lies.
 """
 
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ class TreeSettings:
     A segment is variable unless ``min_pages`` share it. A branch is like its parent if its share of
     bad pages is within ``z_limit`` standard errors of the parent's. The others are merged within
     each of ``n_bands`` ranges of that share, which are equally wide on the arcsine scale.
-    Smoothing adds ``prior_weight`` pages of the parent's purity, and a template is rejected from
+    Smoothing adds ``prior_weight`` pages of the prior purity, and a template is rejected from
     ``reject_from``. The last of ``max_depth`` levels takes all the rest of a path as one segment.
     """
 
@@ -55,12 +56,13 @@ def learn_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) -
     ).first()
     overall = F.lit(((n_bad or 0) + 1) / ((n_labelled or 0) + 2))
 
-    hosts = _summed(shapes, "host").select("host", *_rates(overall, settings))
+    hosts = _summed(shapes, "host").select("host", _evidence(overall))
     roots = {"node": F.xxhash64("host"), "template": F.lit("")}
     shapes = spread_join(shapes, materialize(hosts), "host").withColumns(roots)
     for level in range(depth or 0):
         shapes = _descend(shapes.withColumn("segment", F.get("segments", level)), settings)
-    return shapes.selectExpr("host", "shape", "if(template = '', '/', template) template", "purity")
+    template = F.expr("if(template = '', '/', template) AS template")
+    return shapes.select("host", "shape", template, _purity(settings).alias("purity"))
 
 
 def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -73,20 +75,20 @@ def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     shapes = spread_join(shapes, popular, ["node", "segment"], "left")
     shapes = shapes.withColumn("branch", branch).drop("literal", "segment")
 
-    branches = _summed(shapes.where("branch IS NOT NULL"), "node", "rate", "purity", "branch")
+    branches = _summed(shapes.where("branch IS NOT NULL"), "node", "evidence", "branch")
     branches = materialize(branches.withColumn("kind", _kind(settings)))
     names = [F.count("*").alias("n_branches"), F.min("branch").alias("first")]
-    merged = branches.groupBy("node", "purity", "kind").agg(*_sums(), *names)
+    merged = branches.groupBy("node", "evidence", "kind").agg(*_sums(), *names)
     name = F.expr(
         "CASE WHEN n_branches = 1 THEN first WHEN kind < 0 OR first = '*' THEN '*' "
         "ELSE concat('{', first, ',...}') END AS name"
     )
-    rate, purity = _rates(F.col("purity"), settings)
-    child = F.struct(F.xxhash64("node", "kind").alias("node"), rate, purity, name).alias("child")
+    evidence = _evidence(prior=_purity(settings, F.col("n_bad"), F.col("n_labelled")))
+    child = F.struct(F.xxhash64("node", "kind").alias("node"), evidence, name).alias("child")
     children = spread_join(branches, merged.select("node", "kind", child), ["node", "kind"])
     children = materialize(children.select("node", "branch", "child"))
 
-    moved = {name: F.coalesce(f"child.{name}", name) for name in ("node", "rate", "purity")}
+    moved = {name: F.coalesce(f"child.{name}", name) for name in ("node", "evidence")}
     moved["template"] = F.concat_ws("/", "template", "child.name")
     joined = spread_join(shapes, children, ["node", "branch"], "left")
     return joined.withColumns(moved).drop("branch", "child")
@@ -94,18 +96,23 @@ def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
 
 def _kind(settings: TreeSettings) -> Column:
     """-1 for a branch that is like its parent, else the band that its share of bad pages is in."""
-    error = "sqrt(n_labelled * rate * (1 - rate))"
-    is_alike = F.expr(f"abs(n_bad - n_labelled * rate) <= {settings.z_limit} * {error}")
+    rate = "(evidence.n_bad / greatest(evidence.n_labelled, 1))"
+    error = f"sqrt(n_labelled * {rate} * (1 - {rate}))"
+    is_alike = F.expr(f"abs(n_bad - n_labelled * {rate}) <= {settings.z_limit} * {error}")
     angle = F.expr("asin(sqrt(n_bad / n_labelled)) / asin(1)")
     band = F.least(F.floor(angle * settings.n_bands), F.lit(settings.n_bands - 1))
     return F.when(is_alike, -1).otherwise(band)
 
 
-def _rates(parent_purity: Column, settings: TreeSettings) -> tuple[Column, Column]:
-    """A node's plain share of bad pages, and that share smoothed towards its parent's purity."""
-    weight = settings.prior_weight
-    purity = (F.col("n_bad") + weight * parent_purity) / (F.col("n_labelled") + weight)
-    return F.expr("n_bad / greatest(n_labelled, 1) AS rate"), purity.alias("purity")
+def _evidence(prior: Column) -> Column:
+    """What is known of a node: its labels, and the purity that one would expect without them."""
+    return F.struct("n_bad", "n_labelled", prior.alias("prior")).alias("evidence")
+
+
+def _purity(settings: TreeSettings, less_bad: Column | int = 0, less: Column | int = 0) -> Column:
+    """A node's smoothed share of bad pages, leaving out ``less`` of its labels."""
+    n_bad = F.col("evidence.n_bad") - less_bad + settings.prior_weight * F.col("evidence.prior")
+    return n_bad / (F.col("evidence.n_labelled") - less + settings.prior_weight)
 
 
 def _summed(shapes: DataFrame, *keys: str) -> DataFrame:
