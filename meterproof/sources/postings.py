@@ -40,7 +40,8 @@ def next_increment(
     (since,) = before.agg(F.max("cutoff")).first()
     until = max(str(cutoff or datetime.max), since or "")
 
-    files = tables.spark.read.format("binaryFile").load(flows.inputFiles()).select("_metadata.*")
+    lister = tables.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = lister.load(tables.paths("flows")).select("_metadata.*")
     marks = {"cutoff": F.lit(until), "batch": F.lit(taken + 1)}
     listing = files.select(_FILE).withColumns(marks)
     is_recount = not before.join(listing, _FILE, "left_anti").isEmpty()

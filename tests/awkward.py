@@ -94,7 +94,7 @@ def _flows(rng, burns):
 def _answers(rng, burns):
     inland, date_line = [(30.5, -90.25), (30.6, -90.2)], [(0.0, 179.99), (0.01, -179.99)]
     spots = [*inland, *date_line, (89.99, 5), (89.99, -170)]
-    names = ["ZÜRICH 2", "Lines, two lines", "Meter", None, 7, {"padded": 1}, "Zurich", "hi cr"]
+    names = ["ZÜRICH 2", "Lines two-lines", "Meter", None, 7, {"padded": 1}, "Zurich", "hi cr"]
     bodies = {}
     for plant in [*range(N_PLANTS), 60]:
         second = burns[100 + plant] if plant % 3 == 0 and plant < N_PLANTS else {}
