@@ -66,3 +66,10 @@ def list_array(values: np.ndarray | pa.Array, lengths: Iterable[int]) -> pa.List
     """Consecutive values as lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values)
+
+
+def binary_array(data: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+    """Consecutive bytes as values that end at the given offsets."""
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ends), buffers)

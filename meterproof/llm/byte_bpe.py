@@ -3,19 +3,23 @@
 import base64
 import json
 import os
+import re
 from pathlib import Path
 
-import regex
 import tiktoken
 
-# The pattern at which byte-level BPE splits a text before it merges bytes.
-SPLIT_PATTERN = (
-    r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
-)
+# The pattern at which byte-level BPE splits a text, less the look-ahead that parts a run of white
+# space from its last character. Without it the pattern needs no backtracking and is twice as fast.
+SPLIT_PATTERN = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+
+# The characters that have Unicode's White_Space property.
+WHITE_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 # The bytes that a JSON vocabulary writes as themselves. The others are numbered from U+0100.
 VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+_SPACE_RUN = re.compile(f"{WHITE_SPACE}{WHITE_SPACE}{WHITE_SPACE}*")
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
@@ -28,8 +32,8 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 def load_vocabulary(path: str) -> tiktoken.Encoding:
     """The tokenizer in a ``.tiktoken`` rank file or a ``tokenizers`` JSON file, named by its stem.
 
-    A JSON file gives the ids that the ``tokenizers`` library gives without added special tokens,
-    about five times as fast.
+    Apply it through :func:`token_ids`. A JSON file then gives the ids that the ``tokenizers``
+    library gives without added special tokens, several times as fast.
     """
     file = Path(path)
     if file.suffix == ".json":
@@ -43,13 +47,14 @@ def load_vocabulary(path: str) -> tiktoken.Encoding:
 
 
 def token_ids(vocabulary: tiktoken.Encoding, text: str) -> list[int]:
-    """The ids of a whole text."""
-    try:
-        return vocabulary.encode(text, allowed_special="all")
-    except ValueError:
-        # The built-in splitter runs out of stack on a vast run of white space inside a text.
-        pieces = regex.findall(SPLIT_PATTERN, text)
-        return [token for piece in pieces for token in vocabulary.encode_ordinary(piece)]
+    """The ids of a whole text. It is first cut where ``SPLIT_PATTERN`` lacks its look-ahead."""
+    ids, start, special = [], 0, tuple(vocabulary.special_tokens_set)
+    for end in map(re.Match.end, _SPACE_RUN.finditer(text)):
+        if end < len(text) and not text.startswith(special, end):
+            ids += vocabulary.encode(text[start : end - 1], allowed_special="all")
+            start = end - 1
+    rest = vocabulary.encode(text[start:], allowed_special="all")
+    return ids + rest if ids else rest
 
 
 def _json_ranks(config: dict) -> tuple[dict[bytes, int], dict[str, int]]:

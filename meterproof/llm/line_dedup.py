@@ -23,6 +23,7 @@ from meterproof.sources.scratch import materialize, staged
 
 THRESHOLD = 0.8
 POSTINGS_PER_TASK = 500_000
+FILTER_ROWS = 1 << 20
 LAST_ID = 2**63 - 1
 
 _LINE = ["doc_id", "mark"]
@@ -135,16 +136,9 @@ class _Join:
         """The later lines of the pairs whose words are similar enough."""
         pairs = candidates.where("other_id IS NOT NULL")
         ends = pairs.select("doc_id", "line_no").union(pairs.select("other_id", "other_no"))
-        needed = materialize(ends.groupBy("doc_id").agg(F.collect_set("line_no").alias("needed")))
-        fetched = (
-            spread_join(self.texts, needed, "doc_id")
-            .select("doc_id", "needed", _split_lines())
-            .selectExpr("doc_id", "transform(needed, n -> (n, get(lines, n))) AS found")
-            .selectExpr("doc_id", "inline(found) AS (line_no, line)")
-        )
         mark = _mark(F.col("line"), F.col("line_no")).alias("mark")
         words = F.array_distinct(F.regexp_extract_all("line", F.lit(r"\S+"), 0)).alias("words")
-        with staged(fetched.where("line IS NOT NULL").distinct()) as fetched:
+        with staged(_lines_at(self.texts, ends)) as fetched:
             later = pairs.join(fetched, ["doc_id", "line_no"])
             others = fetched.toDF("other_id", "other_no", "line")
             others = others.select("other_id", "other_no", words.alias("other_words"))
@@ -156,8 +150,18 @@ class _Join:
             return materialize(similar.select("doc_id", mark).distinct())
 
 
-def _split_lines() -> Column:
-    return F.split("text", "\n").alias("lines")
+def _lines_at(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """``doc_id, line_no, line`` for the given places, and some others, without shuffling the texts.
+
+    The places set bits in a table of at most ``FILTER_ROWS`` rows, which is broadcast.
+    """
+    code = F.xxhash64("doc_id", "line_no")
+    row, bit = F.pmod(F.shiftright(code, 6), F.lit(FILTER_ROWS)), F.pmod(code, F.lit(64))
+    spot = {"row": row, "bit": bit.cast("int")}
+    table = places.withColumns(spot).groupBy("row").agg(F.expr("bit_or(shiftleft(1L, bit)) bits"))
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    passing = lines.withColumns(spot).join(F.broadcast(table), "row").where("getbit(bits, bit) = 1")
+    return passing.select(lines.columns).distinct()
 
 
 def _mark(line: Column, line_no: Column) -> Column:
@@ -166,12 +170,12 @@ def _mark(line: Column, line_no: Column) -> Column:
 
 def _rebuild(texts: DataFrame) -> DataFrame:
     """Each text without those of its lines that have words and are not among the ``kept`` marks."""
-    worded = F.transform("lines", lambda line, n: F.when(line.rlike(r"\S"), _mark(line, n)))
-    removed = F.array_except(F.array_compact(worded), F.coalesce("kept", F.array()))
-    gone = F.transform(removed, lambda mark: F.shiftright(mark, 32).cast("int"))
+    removed = F.array_except(F.transform("lines", _mark), F.coalesce("kept", F.array()))
+    numbers = F.transform(removed, lambda mark: F.shiftright(mark, 32).cast("int"))
+    gone = F.filter(numbers, lambda n: F.get("lines", n).rlike(r"\S"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     return (
-        texts.select("given_id", "kept", _split_lines())
+        texts.select("given_id", "kept", F.split("text", "\n").alias("lines"))
         .select("given_id", "lines", gone.alias("gone"))
         .select(
             F.col("given_id").alias("doc_id"),

@@ -1,4 +1,4 @@
-"""The filters of an exact Jaccard join on lines. None of them can lose a matching pair.
+"""The filters of an exact Jaccard join on lines. They lose no matching pair.
 
 With all words ordered by rarity, two similar lines share a word among the first few of each (prefix
 filter), early enough in both for the rest to make up the overlap (positional filter), and have
@@ -7,7 +7,8 @@ detection, 2008. Each line also carries a bitmap in which every word flips one b
 which two bitmaps differ are at most the words in which the lines do, which spares most pairs the
 trip to their texts: Sandes, Teodoro and Melo, Bitmap filter, 2020.
 
-A token is a word's 31-bit hash. Words that share a token only add candidates.
+The words of a line are told apart by 64-bit hashes. A token is 31 bits of that, and words that
+share a token only add candidates.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,8 +20,10 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from meterproof.llm.batches import chunks, list_array, places, range_pairs
+from meterproof.llm.batches import binary_array, chunks, list_array, places, range_pairs
+from meterproof.llm.words import word_hashes
 
+TEXT_BYTES = 512 * 1024
 SLOTS = 1 << 20
 SLOTS_PER_ROW = 1 << 12
 TOKEN_MASK = (1 << 31) - 1
@@ -28,9 +31,7 @@ TOKEN_MASK = (1 << 31) - 1
 # The most words of a line in each band of sizes but the last. Band n has bitmaps of 64 << n bits.
 BAND_LIMITS = (72, 180, 420, 940)
 
-PROFILE = (
-    "line_hash binary, doc_id bigint, mark bigint, size int, prefix array<int>, bitmap binary"
-)
+PROFILE = "line_hash binary, doc_id bigint, mark bigint, size int, prefix array<int>, bitmap binary"
 BLOCK = "bucket int, band int, postings binary"
 CANDIDATE = "doc_id bigint, line_no int, other_id bigint, other_no int"
 
@@ -38,9 +39,9 @@ CANDIDATE = "doc_id bigint, line_no int, other_id bigint, other_no int"
 def count_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a task's lines each slot of tokens occurs, as rows of a fixed-size table."""
     counts = np.zeros(SLOTS, np.int64)
-    for chunk in chunks(batches):
-        tokens, _ = _tokens(chain.from_iterable(_lines(chunk)))
-        counts += np.bincount(tokens % SLOTS, minlength=SLOTS)
+    for chunk in chunks(batches, "text", TEXT_BYTES):
+        _, hashes = word_hashes(chunk["text"].cast(pa.binary()).to_pylist())
+        np.add.at(counts, hashes & SLOTS - 1, 1)
     rows = [row.tobytes() for row in counts.reshape(-1, SLOTS_PER_ROW)]
     yield pa.record_batch({"row": np.arange(len(rows)), "counts": rows})
 
@@ -52,13 +53,14 @@ def profile_lines(
 
     A line's mark is its number in its document, times 2 ** 32, plus its CRC-32.
     """
-    for chunk in chunks(batches):
-        by_doc = _lines(chunk)
+    for chunk in chunks(batches, "text", TEXT_BYTES):
+        by_doc = [text.split(b"\n") for text in chunk["text"].cast(pa.binary()).to_pylist()]
         lines, n_lines = list(chain.from_iterable(by_doc)), np.array([len(own) for own in by_doc])
-        tokens, sizes = _tokens(lines)
-        line_of = np.repeat(np.arange(len(lines)), sizes)
+        line_of, tokens = _distinct_words(lines)
+        sizes = np.bincount(line_of, minlength=len(lines))
 
-        ordered = np.sort(line_of << 39 | rarity[tokens % SLOTS].astype(np.int64) << 31 | tokens)
+        classes = rarity[tokens & SLOTS - 1].astype(np.int64)
+        ordered = np.sort(line_of << 39 | classes << 31 | tokens)
         n_first = np.minimum(sizes - _times(sizes, threshold) + 1, sizes)
         first = ordered[np.repeat(sizes.cumsum() - sizes, n_first) + places(n_first)] & TOKEN_MASK
 
@@ -73,7 +75,7 @@ def profile_lines(
             "mark": places(n_lines) << 32 | np.fromiter(map(crc32, lines), np.int64),
             "size": sizes.astype(np.int32),
             "prefix": list_array(first.astype(np.int32), n_first),
-            "bitmap": _binary_array(bitmaps, ends // 8),
+            "bitmap": binary_array(bitmaps, ends // 8),
         }
         yield pa.record_batch(columns).filter(sizes > 0)
 
@@ -106,7 +108,7 @@ def pack_postings(
             postings["line_no"] = chunk["mark"].to_numpy()[lines] >> 32
             postings["size"], postings["bitmap"] = sizes[lines], folded.reshape(len(own), -1)[lines]
             buckets, counts = np.unique(postings["token"] // bucket_width, return_counts=True)
-            blocks = _binary_array(postings.view(np.uint8), counts.cumsum() * postings.itemsize)
+            blocks = binary_array(postings.view(np.uint8), counts.cumsum() * postings.itemsize)
             bands = np.full(len(buckets), band, np.int32)
             yield pa.record_batch({"bucket": buckets, "band": bands, "postings": blocks})
 
@@ -168,15 +170,14 @@ def _matches(
     return np.concatenate(found, axis=1)
 
 
-def _lines(chunk: pa.RecordBatch) -> list[list[bytes]]:
-    return [text.split(b"\n") for text in chunk["text"].cast(pa.binary()).to_pylist()]
-
-
-def _tokens(lines: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of each line's distinct words, end to end, and how many each line has."""
-    hashes = [b"".join(map(xxhash.xxh32_digest, set(line.split()))) for line in lines]
-    sizes = np.fromiter(map(len, hashes), np.int64) // 4
-    return np.frombuffer(b"".join(hashes), "<i4") & TOKEN_MASK, sizes
+def _distinct_words(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The line and the token of each distinct word of each line, in no order."""
+    line_of, hashes = word_hashes(lines)
+    salted = hashes + line_of
+    order = salted.argsort()
+    salted = salted[order]
+    order = order[np.diff(salted, prepend=~salted[:1]) != 0]
+    return line_of[order], hashes[order] & TOKEN_MASK
 
 
 def _times(counts: np.ndarray, share: Fraction) -> np.ndarray:
@@ -187,9 +188,3 @@ def _times(counts: np.ndarray, share: Fraction) -> np.ndarray:
 def _posting_type(band: int) -> np.dtype:
     fields = [(name, "<i4") for name in ("token", "size", "position", "line_no")]
     return np.dtype([*fields, ("doc_id", "<i8"), ("bitmap", "<u8", (1 << band,))])
-
-
-def _binary_array(data: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
-    offsets = np.concatenate([[0], ends]).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
-    return pa.BinaryArray.from_buffers(pa.binary(), len(ends), buffers)

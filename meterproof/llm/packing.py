@@ -6,6 +6,7 @@ first. Tiers are packed from the longest down, and the gaps in their windows are
 shorter tiers. Last, the sequences of each tier are grouped into steps of even attention cost.
 """
 
+from array import array
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -13,7 +14,6 @@ from dataclasses import dataclass
 from itertools import batched, count
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
@@ -25,6 +25,7 @@ from meterproof.llm.byte_bpe import token_ids
 from meterproof.llm.corpus import id_and_text, text_tag
 
 POOL_BYTES = 4 * 1024 * 1024
+PIECES_PER_BATCH = 128
 
 _PIECES = pa.schema(
     {
@@ -150,20 +151,19 @@ def _pack_pools(
     layout: Layout,
     pool_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
+    end = array("I", [layout.end_id])
     for pool, rows in runs(batches, "pool"):
         sequence_ids, step_ids = count(pool << 32), count(pool << 32)
         for chunk in chunks(rows, "text", 2 * pool_bytes):
-            ids = [
-                np.array([*token_ids(vocabulary, text), layout.end_id], "<u4")
-                for text in chunk["text"].to_pylist()
-            ]
+            ids = [array("I", token_ids(vocabulary, text.as_py())) + end for text in chunk["text"]]
             pieces = _lay_out(chunk["doc_id"].to_pylist(), ids, layout, sequence_ids, step_ids)
-            yield pa.record_batch(list(map(list, zip(*pieces))), schema=_PIECES)
+            for some in batched(pieces, PIECES_PER_BATCH):
+                yield pa.record_batch(list(map(list, zip(*some))), schema=_PIECES)
 
 
 def _lay_out(
     doc_ids: list[int | None],
-    ids: list[np.ndarray],
+    ids: list[array],
     layout: Layout,
     sequence_ids: Iterator[int],
     step_ids: Iterator[int],

@@ -1,7 +1,7 @@
 """Viterbi segmentation of many words at once, sharing the work on their common prefixes.
 
-Sorted words are a depth-first walk of their trie. The forward pass keeps one best path per depth on
-a stack, so a word costs only the characters that it does not share with the one before.
+Sorted words are a depth-first walk of their trie. The forward pass keeps one score per depth on a
+stack, so a word costs only the characters that it does not share with the one before.
 
 A unigram model scores a path by the sum of its pieces' scores. The scores of a BPE model are merge
 ranks, whose sum means nothing. There, a path is the model's segmentation if and only if every two
@@ -10,66 +10,99 @@ transition score, zero or minus infinity, and exactly one path reaches each node
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+import sys
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 1_000_000
 
-Path = tuple[str, ...]
+# A piece that ends at a node: how many nodes back it starts, its text, its spelling, and which
+# pieces it is known to fit after.
+Ending = tuple[int, str, bytes, dict[str, bool]]
+
+# A trie node: the end of its prefix that may still grow into a piece, the ending of its best path,
+# and what later choices need of that path: its last piece (BPE) or its score (unigram).
+Node = tuple[str, Ending | None, str | float]
 
 
 class Lattice:
     """The ways to cut words into a model's pieces. A character that is no piece stands alone."""
 
-    def __init__(self, scores: Mapping[str, float], merges: bool, unknown_score: float):
+    def __init__(
+        self,
+        scores: Mapping[str, float],
+        merges: bool,
+        unknown_score: float,
+        spell: Callable[[str], bytes],
+    ):
         self._scores = scores
         self._merges = merges
         self._unknown_score = unknown_score
+        self._spell = spell
         self._beginnings = {piece[:n] for piece in scores for n in range(1, len(piece) + 1)}
-        self._steps: dict[str, tuple[str, list[tuple[str, int]]]] = {}
-        self._neighbours: dict[tuple[str, str], bool] = {}
-
-    def segment(self, words: Iterable[str]) -> Iterator[tuple[str, Path]]:
-        """Each of the distinct words, in sorted order, with its best path."""
-        # A node: its prefix, the end of it that may still grow into a piece, its path and score.
-        stack = [("", "", (), 0.0)]
-        choose = self._only_path if self._merges else self._best_path
-        for word in sorted(words):
-            while not word.startswith(stack[-1][0]):
-                stack.pop()
-            prefix, open_end, path, _ = stack[-1]
-            for character in word[len(prefix) :]:
-                prefix += character
+        self._forget()
+
+    def segment(self, words: Iterable[str]) -> Iterator[bytes]:
+        """The best path of each word, spelled piece by piece. Sorted words share the most work."""
+        stack: list[Node] = [("", None, "" if self._merges else 0.0)]
+        choose, previous = self._only_ending if self._merges else self._best_ending, ""
+        for word in words:
+            shared = 0
+            for own, other in zip(word, previous):
+                if own != other:
+                    break
+                shared += 1
+            del stack[shared + 1 :]
+            open_end, previous = stack[-1][0], word
+            for character in word[shared:]:
                 open_end += character
                 open_end, endings = self._steps.get(open_end) or self._step(open_end)
-                path, score = choose(stack, endings)
-                stack.append((prefix, open_end, path, score))
-            yield word, path
+                stack.append(choose(stack, open_end, endings))
+            depth, path = len(word), []
+            while depth:
+                ending = stack[depth][1]
+                path.append(ending[2])
+                depth += ending[0]
+            yield b"".join(path[::-1])
+
+    def _forget(self) -> None:
+        self._steps: dict[str, tuple[str, list[Ending]]] = {}
+        self._fits_after: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._n_learned = 0
+
+    def _count_learned(self) -> None:
+        self._n_learned += 1
+        if self._n_learned > MEMO_ENTRIES:
+            self._forget()
 
-    def _step(self, text: str) -> tuple[str, list[tuple[str, int]]]:
+    def _step(self, text: str) -> tuple[str, list[Ending]]:
         """The longest end of a text that begins a piece, and the pieces that end it."""
+        self._count_learned()
         ends = [text[start:] for start in range(len(text))]
-        open_end = next((end for end in ends if end in self._beginnings), "")
-        endings = [(end, -len(end)) for end in ends if end in self._scores or len(end) == 1]
-        return _remember(self._steps, text, (open_end, endings))
-
-    def _best_path(self, stack: list, endings: list[tuple[str, int]]) -> tuple[Path, float]:
-        best, best_score = (), -math.inf
-        for piece, back in endings:
-            _, _, path, score = stack[back]
-            score += self._scores.get(piece, self._unknown_score)
+        pieces = [sys.intern(end) for end in ends if end in self._scores or len(end) == 1]
+        endings = [(-len(end), end, self._spell(end), self._fits_after[end]) for end in pieces]
+        self._steps[text] = next((end for end in ends if end in self._beginnings), ""), endings
+        return self._steps[text]
+
+    def _best_ending(self, stack: list[Node], open_end: str, endings: list[Ending]) -> Node:
+        best, best_score = None, -math.inf
+        for ending in endings:
+            score = stack[ending[0]][2] + self._scores.get(ending[1], self._unknown_score)
             if score > best_score:
-                best, best_score = (*path, piece), score
-        return best, best_score
-
-    def _only_path(self, stack: list, endings: list[tuple[str, int]]) -> tuple[Path, float]:
-        for piece, back in endings:
-            path = stack[back][2]
-            pair = (path[-1] if path else "", piece)
-            fits = self._neighbours.get(pair)
-            if fits or fits is None and _remember(self._neighbours, pair, self._survives(*pair)):
+                best, best_score = ending, score
+        return open_end, best, best_score
+
+    def _only_ending(self, stack: list[Node], open_end: str, endings: list[Ending]) -> Node:
+        for ending in endings:
+            back, piece, _, fits_after = ending
+            last = stack[back][2]
+            if (fits := fits_after.get(last)) is None:
+                self._count_learned()
+                fits = fits_after[last] = self._survives(last, piece)
+            if fits:
                 break
-        return path + (piece,), 0.0
+        return open_end, ending, piece
 
     def _survives(self, left: str, right: str) -> bool:
         """Whether merging the letters of two pieces by rank gives those pieces again."""
@@ -81,10 +114,3 @@ class Lattice:
             at = ranks.index(top)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts == ([left, right] if left else [right])
-
-
-def _remember(memo: dict, key, value):
-    if len(memo) >= MEMO_ENTRIES:
-        memo.clear()
-    memo[key] = value
-    return value

@@ -5,10 +5,7 @@ their trie, and puts each document together from the ids of its words. Nothing i
 ``sentencepiece`` library only reads the model file and normalises the text.
 """
 
-import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count, groupby
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from meterproof.llm.batches import chunks, list_array
+from meterproof.llm.batches import binary_array, chunks, list_array
 from meterproof.llm.corpus import id_and_text
 from meterproof.llm.piece_lattice import Lattice
 
@@ -28,8 +25,6 @@ TRIE_BYTES = 16 * 1024 * 1024
 OUTPUT_BYTES = 1024 * 1024
 UNKNOWN_PENALTY = 10
 
-_MARKED_WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id, ids, round_trips`` for every row of ``docs``, with the model's ids of its text.
@@ -40,10 +35,10 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     A null or empty text has no ids. Rows with a null or repeated ``doc_id`` are encoded like any
     others. Other columns are ignored, and an empty table gives an empty result.
     """
-    proto = _share_model(docs, model_path)
+    shared = _share_model(docs, model_path)
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(proto.value)
+        model = _worker_model(shared)
         for chunk in chunks(batches, "text", TRIE_BYTES):
             word_ids, documents = model.encode_words(text.as_py() for text in chunk["text"])
             for part in chunks([chunk.append_column("words", documents)], "text", OUTPUT_BYTES):
@@ -61,11 +56,11 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     A null list is empty. Control ids give nothing; null ids and those outside the vocabulary read
     as the unknown piece. Bytes that are not UTF-8 become U+FFFD.
     """
-    proto = _share_model(encoded, model_path)
+    shared = _share_model(encoded, model_path)
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(PieceModel(proto.value).decode, batches)
+        return map(_worker_model(shared).decode, batches)
 
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
     return encoded.select("doc_id", text(ids).alias("text"))
@@ -91,21 +86,18 @@ class PieceModel:
         self._surfaces = pa.array(surfaces, pa.binary())
         self._added_prefix = b" " if file.normalize("a").startswith(MARK) else b""
         merges = all(score.is_integer() for score in scores.values())
-        self._lattice = Lattice(scores, merges, min(scores.values()) - UNKNOWN_PENALTY)
+        unknown_score = min(scores.values()) - UNKNOWN_PENALTY
+        self._lattice = Lattice(scores, merges, unknown_score, self._spell)
 
     def encode_words(self, texts: Iterable[str]) -> tuple[pa.BinaryArray, pa.ListArray]:
         """The packed ids of each distinct word, and for each text the numbers of its words."""
-        numbers = defaultdict(count().__next__)
-        marked = map(_MARKED_WORD.findall, map(self._file.normalize, texts))
-        documents = [np.fromiter(map(numbers.__getitem__, words), np.int32) for words in marked]
-        word_ids = [b""] * len(numbers)
-        for word, pieces in self._lattice.segment(numbers):
-            try:
-                word_ids[numbers[word]] = b"".join(map(self._spelling.__getitem__, pieces))
-            except KeyError:
-                word_ids[numbers[word]] = b"".join(self._with_fallback(pieces))
-        lengths = [len(words) for words in documents]
-        return pa.array(word_ids, pa.binary()), list_array(np.concatenate(documents), lengths)
+        words, n_words = _marked_words([self._file.normalize(text).encode() for text in texts])
+        order = pc.sort_indices(words.dictionary).to_numpy()
+        paths = self._lattice.segment(words.dictionary.take(order).cast(pa.string()).to_pylist())
+        if not self._byte_ids:
+            paths = map(self._merge_unknown, paths)
+        numbers = order.argsort().astype(np.int32)[words.indices.to_numpy()]
+        return pa.array(list(paths), pa.binary()), list_array(numbers, n_words)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         flat = ids.flatten().fill_null(-1).to_numpy()
@@ -114,19 +106,38 @@ class PieceModel:
         texts = (text.removeprefix(self._added_prefix).decode(errors="replace") for text in joined)
         return pa.array(texts, pa.string())
 
-    def _with_fallback(self, pieces: Iterable[str]) -> Iterator[bytes]:
-        """Unknown characters become their bytes, or else one unknown id for each run of them."""
-        for is_known, run in groupby(pieces, self._spelling.__contains__):
-            if is_known:
-                yield from map(self._spelling.get, run)
-            elif self._byte_ids:
-                yield from map(self._byte_ids.get, "".join(run).encode())
-            else:
-                yield _pack_id(self._file.unk_id())
+    def _spell(self, piece: str) -> bytes:
+        """A piece's packed id. An unknown character has those of its bytes, if there are any."""
+        if piece in self._spelling or not self._byte_ids:
+            return self._spelling.get(piece, _pack_id(self._file.unk_id()))
+        return b"".join(map(self._byte_ids.get, piece.encode()))
+
+    def _merge_unknown(self, path: bytes) -> bytes:
+        ids = np.frombuffer(path, "<i4")
+        return ids[(ids != self._file.unk_id()) | (np.diff(ids, prepend=-1) != 0)].tobytes()
+
+
+def _marked_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All the words of some texts, cut before each run of marks, and how many each has."""
+    data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    first, second, third = MARK.encode()
+    marks = np.flatnonzero(data == first)
+    marks = marks[(data[marks + 1] == second) & (data[marks + 2] == third)]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[marks], is_cut[marks + 3], is_cut[bounds] = True, False, True
+    cuts = np.flatnonzero(is_cut)
+    return binary_array(data, cuts[1:]).dictionary_encode(), np.diff(cuts.searchsorted(bounds))
 
 
 def _share_model(rows: DataFrame, model_path: str) -> Broadcast:
-    return rows.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
+    return rows.sparkSession.sparkContext.broadcast({"proto": Path(model_path).read_bytes()})
+
+
+def _worker_model(shared: Broadcast) -> PieceModel:
+    """The model, kept with a worker's copy of the broadcast so that its memos outlast a task."""
+    if "model" not in shared.value:
+        shared.value["model"] = PieceModel(shared.value["proto"])
+    return shared.value["model"]
 
 
 def _pack_id(number: int) -> bytes:

@@ -12,6 +12,8 @@ from meterproof.llm.byte_bpe import load_vocabulary, token_ids, vocabulary_path
 from meterproof.llm.packing import Layout, Piece
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose, rows_of, stored_rows
 
+TRICKY_PARTS = [*"ab1 \n\t'sé東🙂.\xa0\x85\u2003\x1c", "\n\n", " \xa0", "'ll", "<|endoftext|>"]
+
 
 @pytest.fixture(scope="module")
 def plain_ids():
@@ -28,8 +30,8 @@ def fills(pieces, key: str, position: str) -> dict:
     return ends
 
 
-@settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"ab1 \n\t'sé東🙂  \x1c.", "<|endoftext|>", "'ll"])))
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.sampled_from(TRICKY_PARTS)))
 def test_ids_are_those_of_the_tokenizers_library(vocabulary, plain_ids, parts):
     assert token_ids(vocabulary, "".join(parts)) == plain_ids("".join(parts))
 
@@ -74,7 +76,7 @@ def test_all_windows_but_one_are_full_and_hold_every_token_once(lengths):
     windows = [(tier, window) for tier, own in tiers.items() for window in own]
     gaps = [tier - sum(piece.length for piece in window) for tier, window in windows]
     assert min(gaps, default=0) >= 0 and np.count_nonzero(gaps) <= 1
-    tokens = [(p.doc, p.start + n) for _, window in windows for p in window for n in range(p.length)]
+    tokens = [(p.doc, p.start + n) for _, own in windows for p in own for n in range(p.length)]
     assert sorted(tokens) == [(doc, n) for doc, length in enumerate(lengths) for n in range(length)]
 
 

@@ -1,5 +1,5 @@
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
@@ -26,6 +26,10 @@ def model(library):
     return sentence_pieces.PieceModel(library.serialized_model_proto())
 
 
+def spaced(piece: str) -> bytes:
+    return f"{piece} ".encode()
+
+
 def all_cuts(word: str, pieces):
     if not word:
         yield ()
@@ -39,23 +43,24 @@ def test_unigram_paths_are_the_best_of_all_cuts(scores, words):
     def total(path):
         return sum(scores.get(piece, -20) for piece in path)
 
-    found = dict(Lattice(scores, merges=False, unknown_score=-20).segment(words))
-    assert found.keys() == words
-    for word, path in found.items():
+    paths = Lattice(scores, False, -20, spaced).segment(sorted(words))
+    for word, spelled in zip(sorted(words), paths, strict=True):
+        path = spelled.decode().split()
         assert "".join(path) == word
         assert total(path) == pytest.approx(max(map(total, all_cuts(word, scores))))
 
 
 def test_a_shared_prefix_is_scored_once():
-    lattice, visits = Lattice({"a": -1.5, "ab": -2.5}, False, -20), []
-    best_path = lattice._best_path
-    lattice._best_path = lambda *node: visits.append(node) or best_path(*node)
-    list(lattice.segment(["ababa", "abab", "ababb", "b"]))
+    lattice, visits = Lattice({"a": -1.5, "ab": -2.5}, False, -20, spaced), []
+    best_ending = lattice._best_ending
+    lattice._best_ending = lambda *node: visits.append(node) or best_ending(*node)
+    list(lattice.segment(["abab", "ababa", "ababb", "b"]))
     assert len(visits) == len({"a", "ab", "aba", "abab", "ababa", "ababb", "b"})
 
 
 @settings(deadline=None, max_examples=500)
 @given(st.text("ethsa .\n\t-=é▁梦🙂\x00", max_size=50) | st.text(" a", max_size=60) | st.text())
+@example("thes" * 100_000)
 def test_ids_are_those_of_the_sentencepiece_library(model, library, text):
     word_ids, (words,) = model.encode_words([text])
     packed = b"".join(word_ids.take(words.values).to_pylist())
