@@ -62,6 +62,11 @@ def range_pairs(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndar
         yield np.repeat(rows, counts), np.repeat(starts[rows], counts) + places(counts)
 
 
+def from_rows(rows: Iterable[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """One or more rows, each with its values in the order of the schema."""
+    return pa.record_batch(list(map(list, zip(*rows))), schema=schema)
+
+
 def list_array(values: np.ndarray | pa.Array, lengths: Iterable[int]) -> pa.ListArray:
     """Consecutive values as lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)

@@ -1,7 +1,7 @@
 """WARC files (ISO 28500), plain or with a gzip member per record, written and read by tasks.
 
 Files are streamed through PyArrow's file systems, so a folder is a local or mounted path, or an
-``hdfs:``, ``s3:`` or ``gs:`` address. A task holds one record at a time.
+``hdfs:``, ``s3:`` or ``gs:`` address. A task holds a few megabytes of records at a time.
 """
 
 import base64
@@ -12,25 +12,26 @@ import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import batched, count
+from itertools import count
 from typing import BinaryIO, NamedTuple
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from meterproof.llm.batches import ROW_BYTES, from_rows
 from meterproof.sources.folders import Folder
 
 FILE_BYTES = 1024**3
+SPLIT_BYTES = 2 * FILE_BYTES
 READ_BYTES = 16 * 1024
 BUFFER_BYTES = 4 * 1024 * 1024
 MAX_HEADER_BYTES = 1024 * 1024
 TASK_BYTES = 128 * 1024 * 1024
-RECORDS_PER_BATCH = 256
 
 GZIP_START, WARC_START, BLANK_LINE = b"\x1f\x8b\x08", b"WARC/1.", b"\r\n\r\n"
 
@@ -58,6 +59,15 @@ class Record(NamedTuple):
     block: bytes
 
 
+class Stretch(NamedTuple):
+    """A run of a file's bytes, and the record that they hold unless they are damaged."""
+
+    offset: int
+    length: int
+    sha256: bytes
+    record: Record | None
+
+
 def write_warc(
     pages: DataFrame, folder: str, captured: datetime, file_bytes: int = FILE_BYTES
 ) -> int:
@@ -74,19 +84,31 @@ def write_warc(
     return rows.mapInArrow(write, "n_records bigint").groupBy().sum().first()[0] or 0
 
 
-def read_warc(spark: SparkSession, folder: str, blocks: bool = True) -> DataFrame:
+def read_warc(
+    spark: SparkSession, folder: str, blocks: bool = True, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
     """A row for each record in a folder's WARC files, and for each damaged stretch between them.
 
     ``file, offset, length`` place the stored bytes, ``sha256`` is their hash, and together the rows
     cover every byte. ``record_id, record_type, url, block`` are null where a row is not
     ``readable``. Without ``blocks``, contents are left out.
+
+    A file of over ``split_bytes`` is shared among tasks, at the cost of a pass to find its cuts.
     """
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
-    n_files, n_bytes = files.agg(F.count("*"), F.sum("length")).first()
-    n_tasks = max(spark.sparkContext.defaultParallelism, (n_bytes or 0) // TASK_BYTES)
-    names = files.selectExpr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file")
-    read = partial(_read_files, folder=folder, blocks=blocks)
-    dealt = names.repartition(max(min(n_files, n_tasks), 1))
+    splits = files.where("length > 0").selectExpr(
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file",
+        "length",
+        f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start",
+    )
+    splits = splits.withColumn("stop", F.least(F.col("start") + split_bytes, "length"))
+    n_splits, n_cuts, n_bytes = splits.selectExpr(
+        "count(*)", "count_if(start > 0)", "zeroifnull(sum(stop - start))"
+    ).first()
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // TASK_BYTES)
+    parts = _between_records(splits, folder, min(n_cuts, n_tasks)) if n_cuts else splits
+    dealt = parts.select("file", "start", "stop").repartition(max(min(n_splits, n_tasks), 1))
+    read = partial(_read_parts, folder=folder, blocks=blocks)
     records = dealt.mapInArrow(read, from_arrow_schema(_RECORDS))
     return records if blocks else records.drop("block")
 
@@ -107,13 +129,15 @@ def format_record(page_id: int | None, url: str, html: str, date: str) -> bytes:
     return BLANK_LINE.join(["\r\n".join(header).encode(), block, b""])
 
 
-def stretches(file: BinaryIO, zipped: bool) -> Iterator[tuple[int, int, bytes, Record | None]]:
-    """The offset, length, hash and record of each stretch of a file.
+def stretches(
+    file: BinaryIO, zipped: bool, offset: int = 0, stop: int | None = None
+) -> Iterator[Stretch]:
+    """The stretches of a file from ``offset`` on, or those of them that begin before ``stop``.
 
     Damage is a stretch without a record, which reaches to the next place where one may start.
     """
-    size, offset = file.seek(0, io.SEEK_END), 0
-    while offset < size:
+    size = file.seek(0, io.SEEK_END)
+    while offset < (size if stop is None else min(stop, size)):
         file.seek(offset)
         record = _unzip_record(file) if zipped else _parse_record(file, size)
         end = file.tell() if record else _find(file, GZIP_START if zipped else WARC_START, offset)
@@ -121,7 +145,7 @@ def stretches(file: BinaryIO, zipped: bool) -> Iterator[tuple[int, int, bytes, R
         digest = hashlib.sha256()
         for start in range(offset, end, BUFFER_BYTES):
             digest.update(file.read(min(BUFFER_BYTES, end - start)))
-        yield offset, end - offset, digest.digest(), record
+        yield Stretch(offset, end - offset, digest.digest(), record)
         offset = end
 
 
@@ -149,21 +173,50 @@ def _write_files(
         yield pa.record_batch({"n_records": [n_records]})
 
 
-def _read_files(
+def _between_records(splits: DataFrame, folder: str, n_tasks: int) -> DataFrame:
+    """The splits with each cut moved on to the end of the stretch that it falls in.
+
+    A walk that begins inside a record finds its step at the next one. Where a split lies wholly
+    inside a record, an earlier walk has reached further, and that counts.
+    """
+    inner = splits.where("stop < length").select("file", "start", "stop").repartition(n_tasks)
+    walked = inner.mapInArrow(partial(_walk_splits, folder=folder), inner.schema)
+    in_order = Window.partitionBy("file").orderBy("start")
+    return (
+        walked.union(splits.where("stop = length").select(inner.columns))
+        .withColumn("stop", F.max("stop").over(in_order))
+        .withColumn("start", F.lag("stop", default=0).over(in_order))
+    )
+
+
+def _walk_splits(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        walks = (_stretches_in(folder, **split) for split in batch.to_pylist())
+        ends = [max(stretch.offset + stretch.length for stretch in walk) for walk in walks]
+        yield batch.drop_columns("stop").append_column("stop", pa.array(ends, pa.int64()))
+
+
+def _read_parts(
     batches: Iterable[pa.RecordBatch], folder: str, blocks: bool
 ) -> Iterator[pa.RecordBatch]:
+    rows, n_bytes = [], 0
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        for *place, record in _stretches_in(folder, **part):
+            fields, block = record or ({}, None)
+            about = map(fields.get, ("warc-record-id", "warc-type", "warc-target-uri"))
+            rows.append((part["file"], *place, bool(record), *about, block if blocks else None))
+            n_bytes += ROW_BYTES + len(block or b"")
+            if n_bytes >= BUFFER_BYTES:
+                yield from_rows(rows, _RECORDS)
+                rows, n_bytes = [], 0
+    if rows:
+        yield from_rows(rows, _RECORDS)
+
+
+def _stretches_in(folder: str, file: str, start: int, stop: int) -> Iterator[Stretch]:
     store, path = open_folder(folder)
-
-    def rows(name: str) -> Iterator[tuple]:
-        with io.BufferedReader(store.open_input_file(f"{path}/{name}"), BUFFER_BYTES) as file:
-            for *place, record in stretches(file, zipped=name.endswith(".gz")):
-                fields, block = record or ({}, None)
-                about = map(fields.get, ("warc-record-id", "warc-type", "warc-target-uri"))
-                yield name, *place, bool(record), *about, block if blocks else None
-
-    for name in (name for batch in batches for name in batch["file"].to_pylist()):
-        for some in batched(rows(name), RECORDS_PER_BATCH):
-            yield pa.record_batch(list(map(list, zip(*some))), schema=_RECORDS)
+    with io.BufferedReader(store.open_input_file(f"{path}/{file}"), BUFFER_BYTES) as opened:
+        yield from stretches(opened, file.endswith(".gz"), start, stop)
 
 
 def _unzip_record(file: BinaryIO) -> Record | None:

@@ -56,6 +56,20 @@ def test_stretches_cover_every_byte_of_a_damaged_file(zipped, damaged_at, cut_at
     assert sum(map(bool, records)) >= 3
 
 
+@pytest.mark.parametrize("split_bytes", [700, 9000])
+def test_a_file_that_tasks_share_gives_the_same_rows(spark, tmp_path, split_bytes):
+    nest = warc.format_record(0, "nest", b"".join(RECORDS[:20]).decode(), "2020-01-31T00:00:00Z")
+    files = {
+        "plain.warc": [*RECORDS[:9], nest, flipped(RECORDS[9], 0), *RECORDS[10:], b"WARC/1."],
+        "zipped.warc.gz": [*MEMBERS[:30], flipped(MEMBERS[30], 99), bytes(20_000), *MEMBERS[31:]],
+        "empty.warc": [],
+    }
+    folder = replicas(tmp_path, a=files)["a"]
+    whole = rows_of(warc.read_warc(spark, folder))
+    assert sum(row[2] for row in whole) == sum(len(b"".join(own)) for own in files.values())
+    assert rows_of(warc.read_warc(spark, folder, split_bytes=split_bytes)) == whole
+
+
 def test_damage_is_located_and_blamed_on_the_minority(spark, tmp_path):
     sound = {"plain 1+.warc": RECORDS, "zipped.warc.gz": MEMBERS, "small.warc": RECORDS[:1]}
     altered = [*RECORDS[:7], flipped(RECORDS[7], -10), *RECORDS[8:]]
