@@ -8,10 +8,10 @@ shorter tiers. Last, the sequences of each tier are grouped into steps of even a
 
 from array import array
 from bisect import bisect_left, bisect_right, insort
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, count
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterproof.llm.batches import ROW_BYTES, chunks, runs
+from meterproof.llm.batches import ROW_BYTES, chunks, from_rows, runs
 from meterproof.llm.byte_bpe import token_ids
 from meterproof.llm.corpus import id_and_text, text_tag
 
@@ -73,6 +73,35 @@ class Piece(NamedTuple):
         return self._replace(length=length), rest
 
 
+class TierQueues:
+    """The pieces that have no window yet, each with the shortest tier that holds it."""
+
+    def __init__(self, tiers: Sequence[int]):
+        self._tiers = tiers
+        self.queues: dict[int, list[Piece]] = {tier: [] for tier in tiers}
+
+    def route(self, piece: Piece) -> None:
+        insort(self.queues[self._tiers[bisect_left(self._tiers, piece.length)]], piece)
+
+    def fill(self, gap: int) -> Iterator[Piece]:
+        """The pieces for one window: those of its own tier first, and then of shorter ones."""
+        while gap and any(self.queues.values()):
+            piece = self._longest_within(gap) or self._cut_shortest(gap)
+            gap -= piece.length
+            yield piece
+
+    def _longest_within(self, gap: int) -> Piece | None:
+        for queue in reversed(self.queues.values()):
+            if queue and queue[0].length <= gap:
+                return queue.pop(bisect_right(queue, gap, key=attrgetter("length")) - 1)
+        return None
+
+    def _cut_shortest(self, gap: int) -> Piece:
+        piece, rest = next(filter(None, self.queues.values())).pop(0).cut(gap)
+        self.route(rest)
+        return piece
+
+
 def pack(
     docs: DataFrame,
     vocabulary: tiktoken.Encoding,
@@ -106,32 +135,18 @@ def pack(
 
 def pack_tiers(lengths: Sequence[int], tiers: Sequence[int]) -> dict[int, list[list[Piece]]]:
     """The windows of each tier, for documents of these lengths. At most one is not full."""
-    windows, waiting, longest = defaultdict(list), [], tiers[-1]
+    waiting, windows, longest = TierQueues(tiers), {tier: [] for tier in tiers[::-1]}, tiers[-1]
     for doc, length in enumerate(lengths):
         whole, rest = divmod(length, longest)
         windows[longest] += [[Piece(longest, doc, n * longest)] for n in range(whole)]
         if rest:
-            waiting.append(Piece(rest, doc, length - rest))
-    waiting.sort()
-    while waiting:
-        opener = waiting.pop()
-        tier = tiers[bisect_left(tiers, opener.length)]
-        windows[tier].append([opener, *_fill(tier - opener.length, waiting)])
+            waiting.route(Piece(rest, doc, length - rest))
+    for tier, packed in windows.items():
+        while waiting.queues[tier]:
+            packed.append(list(waiting.fill(tier)))
     return windows
 
 
-def _fill(gap: int, waiting: list[Piece]) -> Iterator[Piece]:
-    """Take the longest waiting pieces that fit a gap; if none does, cut the shortest to fit."""
-    while gap and waiting:
-        if fitting := bisect_right(waiting, gap, key=lambda piece: piece.length):
-            piece = waiting.pop(fitting - 1)
-        else:
-            piece, rest = waiting.pop(0).cut(gap)
-            insort(waiting, rest)
-        gap -= piece.length
-        yield piece
-
-
 def balance_steps(
     windows: list[list[Piece]], per_device: int, devices: int
 ) -> Iterator[list[tuple[int, list[Piece]]]]:
@@ -158,7 +173,7 @@ def _pack_pools(
             ids = [array("I", token_ids(vocabulary, text.as_py())) + end for text in chunk["text"]]
             pieces = _lay_out(chunk["doc_id"].to_pylist(), ids, layout, sequence_ids, step_ids)
             for some in batched(pieces, PIECES_PER_BATCH):
-                yield pa.record_batch(list(map(list, zip(*some))), schema=_PIECES)
+                yield from_rows(some, _PIECES)
 
 
 def _lay_out(
