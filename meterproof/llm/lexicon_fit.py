@@ -7,7 +7,8 @@ company with toxic ones, as in many copies of one toxic text, gets no weight.
 
 from collections import Counter
 from collections.abc import Collection, Iterable, Iterator
-from functools import partial
+from functools import cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from meterproof.sources.scratch import materialize, staged
 
 MAX_LABELLED = 50_000
 MAX_TERMS = 20_000
-STEM_LENGTHS = (5, 7)
+STEM_LENGTHS = range(4, 9)
 MIN_DOCUMENTS = 3
 MIN_LIFT = 8
 MIN_G_STATISTIC = 10.83
@@ -109,9 +110,12 @@ def _document_counts(examples: DataFrame, phrases_in) -> DataFrame:
 
 
 def _words_and_stems(texts: list[str]) -> Iterator[set[str]]:
+    @cache
+    def forms(word: str) -> tuple[str, ...]:
+        return word, *(f"{word[:n]}*" for n in STEM_LENGTHS if n <= len(word))
+
     for folded in map(TextFolder(), texts):
-        words = set(folded.split())
-        yield words | {f"{w[:n]}*" for n in STEM_LENGTHS for w in words if len(w) >= n}
+        yield set(chain.from_iterable(map(forms, set(folded.split()))))
 
 
 def _neighbourhoods(texts: list[str], lexicon: Lexicon) -> Iterator[set[str]]:
