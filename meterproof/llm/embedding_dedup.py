@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,11 +45,20 @@ class Search:
     seed: int = 0
 
 
+class Fit(NamedTuple):
+    """An index, how many cells each point visits, and the recall that was measured with them."""
+
+    index: MultiIndex
+    n_visits: int
+    recall: float
+
+
 def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
-    """``vec_id, n_links, component_id, kept`` for every row ``vec_id, embedding``.
+    """``vec_id, n_links, component_id, kept, recall`` for every row ``vec_id, embedding``.
 
     ``n_links`` counts the other rows found with a cosine at or above the threshold. A component is
-    named by its smallest ``vec_id``, which is the vector kept.
+    named by its smallest ``vec_id``, which is the vector kept. ``recall`` is that of the vector's
+    index against brute force, and null for a vector that is in none.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Nor do vectors of different lengths link. Repeated rows link with each other and get the same
@@ -61,9 +71,13 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> Da
     points = materialize(points.withColumn("point", F.monotonically_increasing_id()))
 
     lengths = points.groupBy(F.size("embedding")).count().collect()
-    links = [_link(points.where(F.size("embedding") == n), count, search) for n, count in lengths]
-    none = points.selectExpr("point", "weight AS n_links", "point AS root").limit(0)
-    links = materialize(reduce(DataFrame.union, links, none))
+    links, recalls = [points.selectExpr("point", "weight AS n_links", "point AS root").limit(0)], []
+    for length, n_points in lengths:
+        alike = points.where(F.size("embedding") == length)
+        fit = fit_index(alike, n_points, search)
+        links.append(_link(alike, n_points, fit, search))
+        recalls.append(f"{length}, {fit.recall}D")
+    links = materialize(reduce(DataFrame.union, links))
 
     leaders = components(links.selectExpr("point AS a", "root AS b").distinct())
     degrees = links.groupBy("point").agg(F.sum("n_links").alias("n_links"))
@@ -76,6 +90,7 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> Da
         "coalesce(weight - 1, 0) + coalesce(n_links, 0) AS n_links",
         "coalesce(name, vec_id) AS component_id",
         "vec_id <=> coalesce(name, vec_id) AS kept",
+        f"map({', '.join(recalls) or '0, 1D'})[array_size(embedding)] AS recall",
     )
 
 
@@ -86,8 +101,8 @@ def usable_embedding() -> Column:
     return F.when(finite & has_length, F.col("embedding")).alias("embedding")
 
 
-def fit_index(points: DataFrame, n_points: int, search: Search) -> tuple[MultiIndex, int]:
-    """An index for distinct usable vectors of one length, and how many cells each must visit."""
+def fit_index(points: DataFrame, n_points: int, search: Search) -> Fit:
+    """An index for distinct usable vectors of one length, with the fewest visits that suffice."""
     lot = F.pmod(F.xxhash64("embedding", F.lit(search.seed)), F.lit(n_points))
     drawn = points.where(lot < 2 * search.sample_size + 64).orderBy(lot, "embedding")
     sample = unit_rows(drawn.select("embedding").limit(search.sample_size).toArrow())
@@ -102,9 +117,9 @@ def fit_index(points: DataFrame, n_points: int, search: Search) -> tuple[MultiIn
     )
     n_visits = 1
     for recall_at in tests:
-        while n_visits < index.n_cells and recall_at(n_visits) < search.target_recall:
+        while (recall := recall_at(n_visits)) < search.target_recall and n_visits < index.n_cells:
             n_visits = min(math.ceil(1.25 * n_visits), index.n_cells)
-    return index, n_visits
+    return Fit(index, n_visits, recall)
 
 
 def measured_recall(
@@ -136,13 +151,13 @@ def unit_rows(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _link(points: DataFrame, n_points: int, search: Search) -> DataFrame:
+def _link(points: DataFrame, n_points: int, fit: Fit, search: Search) -> DataFrame:
     """``point, n_links, root``: parts of each point's count of links, and points it connects with.
 
     A bucket is a run of cells. If it is crowded, every shard of its visitors meets every shard of
     its residents in a task of their own.
     """
-    index, n_visits = fit_index(points, n_points, search)
+    index, n_visits, _ = fit
     capacity = max(search.values_per_task // (2 * index.first.shape[1] + n_visits), 1)
     width = -(-index.n_cells // bucket_count(points, n_points * n_visits, capacity))
     shared = points.sparkSession.sparkContext.broadcast((index.first, index.second))

@@ -27,6 +27,10 @@ def clustered(n_centres: int, n_each: int, noise: float) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def verdicts(found) -> list[tuple]:
+    return rows_of(found, "vec_id", "n_links", "component_id", "kept")
+
+
 def brute_force(vectors: np.ndarray) -> list[tuple]:
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
@@ -46,17 +50,19 @@ def test_cells_are_visited_in_order_of_distance():
 def test_the_job_matches_brute_force(spark, sample_dir):
     rows = sorted(stored_rows(sample_dir, "embeddings", "vec_id", "embedding"))
     vectors = np.array([vector for _, vector in rows])
-    assert rows_of(jobs.embedding_duplicates(spark, sample_dir)) == brute_force(vectors)
+    assert verdicts(jobs.embedding_duplicates(spark, sample_dir)) == brute_force(vectors)
 
 
 def test_links_near_the_threshold_are_recalled_and_none_below_it_is_made(spark):
     vectors = clustered(1500, 4, 0.22)
     rows = embeddings(spark, enumerate(vectors.tolist()))
-    found, true = np.array(rows_of(embedding_duplicates(rows))), np.array(brute_force(vectors))
+    result = embedding_duplicates(rows)
+    found, true = np.array(verdicts(result)), np.array(brute_force(vectors))
     assert (found[:, 1] <= true[:, 1]).all() and (true[found[:, 2], 2] == true[:, 2]).all()
     assert found[:, 1].sum() >= 0.97 * true[:, 1].sum()
+    assert result.first().recall == pytest.approx(found[:, 1].sum() / true[:, 1].sum(), abs=0.015)
 
-    index, n_visits = fit_index(rows, len(vectors), Search())
+    index, n_visits, _ = fit_index(rows, len(vectors), Search())
     assert n_visits < index.n_cells / 5
     assert measured_recall(rows, index, n_visits, vectors[::50], 0.95) >= 0.9
     assert measured_recall(rows, index, 1, vectors[::50], 0.95) < 0.9
@@ -68,7 +74,7 @@ def test_a_mass_of_copies_is_counted_exactly_however_it_is_tiled(spark, values_p
     vectors = np.concatenate([clustered(150, 3, 0.03), crowd, crowd[:40], 2 * crowd[:5]])
     search = Search(target_recall=1.0, values_per_task=values_per_task)
     found = embedding_duplicates(embeddings(spark, enumerate(vectors.tolist())), search)
-    assert rows_of(found) == brute_force(vectors)
+    assert verdicts(found) == brute_force(vectors)
 
 
 def test_odd_rows(spark, no_broadcasts):
@@ -77,7 +83,8 @@ def test_odd_rows(spark, no_broadcasts):
     apart = [(30, [1.0, 0.0, 0.0]), (31, [-1.0, 0.0]), (None, [5.0])]
     found = embedding_duplicates(embeddings(spark, [*enumerate(unusable), *usable, *apart]))
     alone = [(n, 0, n, True) for n in [*range(12), 30, 31, None]]
-    assert rows_of(found) == in_order(alone + [(n, 3, 20, n == 20) for n, _ in usable])
+    assert verdicts(found) == in_order(alone + [(n, 3, 20, n == 20) for n, _ in usable])
+    assert found.where("recall IS NULL").count() == len(unusable)
 
 
 def test_an_empty_table(spark):
