@@ -27,15 +27,16 @@ def repair(counties: Counties, size: TileSize = TileSize(128, 8192)) -> DataFram
         "area IS NULL AS is_stray",
         "nvl(area, string(plant_code)) AS area",
     )
-    footholds = homes.groupBy("plant_code", "area").agg(F.collect_list("location_id").alias("own"))
+    footholds = homes.select("plant_code", "area").distinct()
     mapped = add_series(counties.links.join(counties.meters, "location_id"), "plant_code")
     plants = counties.doubtful.join(mapped, "plant_code").join(footholds, "plant_code")
-    seekers = plants.selectExpr("area", "plant_code AS id", "reported", "own", "total", "n_meters")
+    seekers = plants.selectExpr("area", "plant_code AS id", "reported", "total", "n_meters")
     strays = counties.meters.join(homes.where("is_stray"), "location_id")
     targets = counties.meters_by_area().select("area", "id", "series")
     targets = targets.union(strays.select("area", "location_id", "series"))
+    own = homes.selectExpr("area", "plant_code AS id", "location_id AS target_id")
     n_months = counties.window.n_months
-    climbed = choose_targets(seekers, targets, climb, OUTCOME_SCHEMA, n_months, size)
+    climbed = choose_targets(seekers, targets, climb, OUTCOME_SCHEMA, n_months, size, own)
     return _with_final_sets(climbed.withColumnRenamed("id", "plant_code"), counties.links)
 
 
@@ -60,7 +61,7 @@ def climb(plant: dict, meters: Meters, is_offered: np.ndarray) -> Choice:
     The merit ranks climbs move by move, as the climb over all meters would choose between them.
     """
     own_elsewhere = plant["outcome"]["own_moved"] if plant["outcome"] else []
-    is_own = np.isin(meters.ids, [*plant["own"], *own_elsewhere])
+    is_own = np.isin(meters.ids, [*plant["tied"], *own_elsewhere])
     step = np.where(is_own, -1, 1)
     total, count = np.nan_to_num(plant["total"]), np.nan_to_num(plant["n_meters"])
     start_fit = fit = float(set_fit(plant["reported"], total, count))

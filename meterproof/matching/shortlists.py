@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterproof.matching.tiles import Tile, TileSearch, TileSize, store_sides
+from meterproof.matching.tiles import SEEKER, Tile, TileSearch, TileSize, store_sides
 from meterproof.matching.vectors import Meters
 from meterproof.operators.skew import spread_join
 from meterproof.sources.scratch import materialize
@@ -44,11 +44,13 @@ def choose_targets(
     outcome_schema: str,
     n_months: int,
     size: TileSize,
+    ties: DataFrame | None = None,
 ) -> DataFrame:
     """Each seeker's ``id`` with the outcome of its best choice among the targets of all its areas.
 
     ``choose(seeker, meters, is_offered)`` solves the problem for those meters that are offered.
-    Beside its own columns, the seeker has the ``outcome`` of its best choice so far, or None.
+    Beside its own columns, the seeker has the ``outcome`` of its best choice so far, or None, and
+    as ``tied`` the ids of those targets in the tile that ``ties`` mark for it.
     """
     state = {
         "merit": "array<bigint>",
@@ -59,7 +61,7 @@ def choose_targets(
     schema = "id bigint, earlier array<bigint>, " + ", ".join(map(" ".join, state.items()))
     search = TileSearch(partial(_choose_in_tile, choose), schema, n_months, size)
     blank = {name: F.lit(None).cast(kind) for name, kind in state.items()}
-    sides, settled = store_sides(seekers.withColumns(blank), targets), []
+    sides, settled = store_sides(seekers.withColumns(blank), targets, ties), []
     while True:
         best = materialize(
             search.run_stored(sides)
@@ -74,14 +76,17 @@ def choose_targets(
         unsettled = best.where("NOT is_settled").select("id", *state)
         if unsettled.isEmpty():
             return reduce(DataFrame.union, settled)
-        asking = sides.where("is_seeker").drop(*state).join(unsettled, "id")
+        asking = sides.where(F.col("side") == SEEKER).drop(*state).join(unsettled, "id")
         areas = asking.select("area").distinct()
-        offered = spread_join(sides.where("NOT is_seeker"), areas, "area", "left_semi")
-        sides = store_sides(asking, offered)
+        offered = spread_join(sides.where(F.col("side") != SEEKER), areas, "area", "left_semi")
+        sides = materialize(asking.unionByName(offered))
 
 
 def _choose_in_tile(choose: Chooser, tile: Tile) -> dict:
     seekers = [dict(zip(tile.seekers, values)) for values in zip(*tile.seekers.values())]
+    for seeker in seekers:
+        own = np.flatnonzero(tile.ties["id"] == seeker["id"])
+        seeker["tied"] = [tile.ties["target_id"][n] for n in own]
     listing = [seeker for seeker in seekers if seeker["listed_ids"] is not None]
     local_ids, local = tile.targets["id"], tile.targets["series"]
     ids = np.concatenate([local_ids, *(seeker["listed_ids"] for seeker in listing)])

@@ -7,6 +7,7 @@ So the search is exhaustive, yet pairs are never shuffled and no task grows with
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,8 @@ from meterproof.sources.scratch import materialize
 # Most areas are tiny. They travel to Python in bundles, since each trip has a fixed cost.
 BUNDLES_PER_TASK = 8
 
+SEEKER, TARGET, TIE = SIDES = range(3)
+
 
 @dataclass(frozen=True)
 class TileSize:
@@ -33,10 +36,14 @@ class TileSize:
 
 
 class Tile(NamedTuple):
-    """Both sides as arrays by column name, in order of ``id``. A series column is a matrix."""
+    """Both sides as arrays by column name, in order of ``id``. A series column is a matrix.
+
+    ``ties`` has the seeker's ``id`` and the ``target_id`` of each marked pair that meets here.
+    """
 
     seekers: dict[str, np.ndarray]
     targets: dict[str, np.ndarray]
+    ties: dict[str, np.ndarray]
     is_whole_area: bool
 
 
@@ -72,11 +79,14 @@ class TileSearch:
         return bundled.groupBy("bundle").applyInArrow(search_bundle, result_type)
 
 
-def store_sides(seekers: DataFrame, targets: DataFrame) -> DataFrame:
-    """Both sides in one table, written by one job so that work they have in common is shared."""
-    left = seekers.withColumn("is_seeker", F.lit(True))
-    right = targets.withColumn("is_seeker", F.lit(False))
-    return materialize(left.unionByName(right, allowMissingColumns=True))
+def store_sides(seekers: DataFrame, targets: DataFrame, ties: DataFrame | None = None) -> DataFrame:
+    """All sides in one table, written by one job so that work they have in common is shared.
+
+    ``ties`` (``area, id, target_id``) mark pairs. Each goes only to the tile where its two meet.
+    """
+    given = zip(SIDES, (seekers, targets, ties))
+    parts = (rows.withColumn("side", F.lit(side)) for side, rows in given if rows is not None)
+    return materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
 
 
 def _deal(sides: DataFrame, size: TileSize) -> DataFrame:
@@ -84,28 +94,32 @@ def _deal(sides: DataFrame, size: TileSize) -> DataFrame:
     grids = (
         sides.groupBy("area")
         .agg(
-            F.expr(f"ceil(count_if(is_seeker) / {size.seekers}) AS height"),
-            F.expr(f"ceil(count_if(NOT is_seeker) / {size.targets}) AS width"),
+            F.expr(f"ceil(count_if(side = {SEEKER}) / {size.seekers}) AS height"),
+            F.expr(f"ceil(count_if(side = {TARGET}) / {size.targets}) AS width"),
         )
         .where("height > 0 AND width > 0")
     )
     if not fits_broadcast(sides):
         grids = materialize(grids)
-    tile = "if(is_seeker, own_block * width + other_block, other_block * width + own_block)"
+    others = "sequence(0L, if(is_target, height, width) - 1)"
+    if "target_id" in sides.columns:
+        others = f"if(side = {TIE}, array(pmod(xxhash64(target_id), width)), {others})"
+    tile = "if(is_target, other_block * width + own_block, own_block * width + other_block)"
     return (
         Lookup.of(grids, "area", bound=grids)
         .join_rows(sides)
+        .withColumn("is_target", F.col("side") == TARGET)
         .selectExpr(
             "*",
-            "pmod(xxhash64(id), if(is_seeker, height, width)) AS own_block",
-            "explode(sequence(0L, if(is_seeker, width, height) - 1)) AS other_block",
+            "pmod(xxhash64(id), if(is_target, width, height)) AS own_block",
+            f"explode({others}) AS other_block",
         )
         .selectExpr(*sides.columns, f"{tile} AS tile", "height * width = 1 AS is_whole_area")
     )
 
 
 def _unpack(bundle: pa.Table, series: set[str], n_months: int) -> Iterator[Tile]:
-    """The tiles of a bundle that have rows on both sides."""
+    """The tiles of a bundle that have both seekers and targets."""
 
     def to_array(name: str) -> np.ndarray:
         column = bundle[name]
@@ -117,10 +131,10 @@ def _unpack(bundle: pa.Table, series: set[str], n_months: int) -> Iterator[Tile]
 
     bundle = bundle.sort_by([(name, "ascending") for name in ("area", "tile", "id")])
     columns = {name: to_array(name) for name in bundle.column_names}
-    area, tile, is_seeker = columns["area"], columns["tile"], columns["is_seeker"]
+    area, tile, side_of = columns["area"], columns["tile"], columns["side"]
     borders = np.flatnonzero((area[1:] != area[:-1]) | (tile[1:] != tile[:-1])) + 1
     for rows in np.split(np.arange(bundle.num_rows), borders):
-        places = rows[is_seeker[rows]], rows[~is_seeker[rows]]
-        if all(map(len, places)):
+        places = [rows[side_of[rows] == side] for side in SIDES]
+        if len(places[SEEKER]) and len(places[TARGET]):
             sides = ({name: values[own] for name, values in columns.items()} for own in places)
             yield Tile(*sides, bool(columns["is_whole_area"][rows[0]]))

@@ -17,7 +17,7 @@ from meterproof.matching import (
     vectors,
     weights,
 )
-from meterproof.matching.tiles import TileSearch, TileSize
+from meterproof.matching.tiles import TileSearch, TileSize, store_sides
 from meterproof.plans.data import AuditData
 from meterproof.plans.remapping import jobs
 from meterproof.settings import STANDARD
@@ -66,6 +66,20 @@ def test_tiles_cover_each_pair_of_an_area_once_and_stay_small(spark):
     assert max(row[2] for row in found) < 400
 
 
+def test_the_ties_of_a_hot_seeker_go_only_to_the_tiles_of_their_targets(spark):
+    def describe(tile):
+        tied = tile.ties["target_id"].astype(int)
+        assert np.isin(tied, tile.targets["id"]).all()
+        assert np.isin(tile.ties["id"], tile.seekers["id"]).all()
+        return {"id": tile.ties["id"], "target_id": tied}
+
+    seekers, targets = (spark.range(n).selectExpr("'hot' AS area", "id") for n in (30, 200))
+    ties = targets.selectExpr("area", "if(id < 30, id, 0) AS id", "id AS target_id")
+    search = TileSearch(describe, "id bigint, target_id bigint", 0, TileSize(10, 20))
+    found = search.run_stored(store_sides(seekers, targets, ties))
+    assert rows_of(found) == rows_of(ties.drop("area"))
+
+
 def test_small_tiles_find_the_same_candidates_and_swaps(spark, sample_dir):
     counties = AuditData(spark, sample_dir).counties
     found = candidates.best_candidates(counties, 3, size=SMALL_TILES)
