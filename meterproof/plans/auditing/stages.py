@@ -8,8 +8,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from meterproof.operators import flows, ledger, scoring, variants, worklist
+from meterproof.operators import flows, ledger, scoring, series, variants, worklist
 from meterproof.plans.data import AuditData
+from meterproof.settings import DateWindow
 from meterproof.sources.scratch import materialize
 from meterproof.sources.service import ANSWER_SCHEMA, ReportingService, fetch_answers
 from meterproof.sources.stored import StoredTable
@@ -81,7 +82,12 @@ def run(
 
 def publish_snapshot(data: AuditData, workspace: Workspace) -> None:
     """Replace the snapshot CSV. Its files, taken in name order, are sorted throughout."""
-    workspace.snapshot.replace(data.snapshot.orderBy(*flows.snapshot_order()))
+    in_order = data.snapshot.orderBy(*flows.snapshot_order())
+    workspace.snapshot.replace(in_order, note=str(data.settings.window))
+
+
+def _snapshot_window(workspace: Workspace) -> DateWindow | None:
+    return DateWindow.parse(note) if (note := workspace.snapshot.note()) else None
 
 
 def open_logs(data: AuditData, workspace: Workspace) -> None:
@@ -113,25 +119,31 @@ def _answers(workspace: Workspace) -> StoredTable:
     return workspace.table("answers", ANSWER_SCHEMA)
 
 
-def _score_unlogged(snapshot: DataFrame, data: AuditData, workspace: Workspace) -> DataFrame:
+def _score_unlogged(
+    snapshot: DataFrame, data: AuditData, workspace: Workspace, span: DateWindow | None
+) -> DataFrame:
     """Scores, with their ``log_line``, for the plants that the stored logs don't name yet."""
     lines, settings = workspace.logs.read(), data.settings
     snapshot = ledger.skip_logged(snapshot, lines)
     payloads = ledger.skip_logged(data.table("series_payloads"), lines)
-    reported = data.replacing(series_payloads=payloads).reported_ever
+    reported = series.reported_series(series.parse_payloads(payloads), window=span)
     scores = scoring.score_plants(snapshot, reported, settings.threshold)
     if settings.collapse == "stride":
         scores = variants.rescored_by_stride(scores, snapshot, reported, settings.threshold)
     return ledger.with_log_line(scores, settings.run_date)
 
 
-def reconcile_snapshot(snapshot: DataFrame, data: AuditData, workspace: Workspace) -> DataFrame:
+def reconcile_snapshot(
+    snapshot: DataFrame, data: AuditData, workspace: Workspace, span: DateWindow | None = None
+) -> DataFrame:
     """Score and log the plants of a snapshot that are not logged yet, and return their verdicts.
 
+    If the snapshot's ``span`` is known, reported months outside it are left behind at once.
+
     A code that the log format cannot hold, such as a negative one, never counts as logged. Leaving
     out lines that are there already keeps even such a plant from being doubled by a restart.
     """
-    verdicts = materialize(_score_unlogged(snapshot, data, workspace))
+    verdicts = materialize(_score_unlogged(snapshot, data, workspace, span))
     lines = ledger.lines_to_log(verdicts)
     workspace.logs.append(lines.join(workspace.logs.read(), lines.columns, "left_anti"))
     return verdicts
@@ -139,7 +151,8 @@ def reconcile_snapshot(snapshot: DataFrame, data: AuditData, workspace: Workspac
 
 def reconcile(data: AuditData, workspace: Workspace) -> DataFrame:
     """:func:`reconcile_snapshot` on the stored snapshot."""
-    return reconcile_snapshot(workspace.snapshot.read_required(), data, workspace)
+    snapshot = workspace.snapshot.read_required()
+    return reconcile_snapshot(snapshot, data, workspace, _snapshot_window(workspace))
 
 
 def reconcile_fetched(data: AuditData, workspace: Workspace) -> DataFrame:
@@ -147,7 +160,8 @@ def reconcile_fetched(data: AuditData, workspace: Workspace) -> DataFrame:
     data = with_answers(data, workspace)
     asked = data.table("series_payloads").selectExpr("plant_code", "fetch_error IS NULL AS fetched")
     snapshot = workspace.snapshot.read_required().join(asked, "plant_code", "left_semi")
-    return asked.join(reconcile_snapshot(snapshot, data, workspace), "plant_code")
+    verdicts = reconcile_snapshot(snapshot, data, workspace, _snapshot_window(workspace))
+    return asked.join(verdicts, "plant_code")
 
 
 def reconcile_live(data: AuditData, workspace: Workspace, charts: bool = True) -> DataFrame:

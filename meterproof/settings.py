@@ -17,6 +17,13 @@ class DateWindow:
         if self.end < self.start:
             raise ValueError(f"the window ends on {self.end}, before it starts on {self.start}")
 
+    def __str__(self) -> str:
+        return f"{self.start}/{self.end}"
+
+    @classmethod
+    def parse(cls, interval: str) -> "DateWindow":
+        return cls(*map(date.fromisoformat, interval.split("/")))
+
     @property
     def first_month(self) -> date:
         return self.start.replace(day=1)

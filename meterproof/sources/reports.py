@@ -15,6 +15,7 @@ from meterproof.sources.folders import Folder
 from meterproof.sources.scratch import materialize
 from meterproof.sources.stored import no_rows
 
+NOTE = "_NOTE"
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -120,8 +121,15 @@ class Report:
             raise FileNotFoundError(f"{self.path} has not been written yet")
         return self.read()
 
-    def replace(self, rows: DataFrame) -> None:
+    def note(self) -> str | None:
+        """What was noted about the current rows when they were stored."""
+        name = f"{self._name}/{NOTE}"
+        return self._parent.read_note(name) if self._parent.exists(name) else None
+
+    def replace(self, rows: DataFrame, note: str | None = None) -> None:
         with self._draft(rows if self.layout.is_sorted else rows.hint("rebalance")) as draft:
+            if note:
+                self._parent.write_note(f"{draft}/{NOTE}", note)
             if self.exists():
                 self._parent.move(self._name, f"{self._archive}/{self._last_archived() + 1}")
             self._parent.move(draft, self._name)

@@ -132,6 +132,13 @@ def test_a_rebuilt_snapshot_follows_the_window_to_the_day(spark, awkward_dir, ou
     ]
 
 
+def test_a_stored_snapshot_is_scored_over_its_own_window(spark, awkward_dir, out_dir):
+    metering.build_snapshot(spark, awkward_dir, out_dir=out_dir)
+    narrower = Settings(window=DateWindow(date(2014, 3, 1), date(2014, 3, 31)))
+    verdicts = auditing.reconcile_plants(spark, awkward_dir, narrower, out_dir=out_dir)
+    assert_defined(verdicts, "reconcile_plants", awkward_dir)
+
+
 def test_a_delivered_file_is_audited_into_new_logs(spark, awkward_dir, tmp_path, out_dir):
     delivered = tmp_path / "delivered.csv"
     delivered.write_text("\n".join(line for _, line in awkward.tables()["snapshot_lines"]))
