@@ -1,8 +1,9 @@
-"""Cutting a job off at a chosen moment."""
+"""Cutting a job or its tasks off at a chosen moment."""
 
 from contextlib import contextmanager
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from meterproof.sources.folders import Folder
@@ -35,3 +36,15 @@ def stop_at_commit(place):
         patch.setattr(Folder, "move", move_or_stop)
         with pytest.raises((Stop, StreamingQueryException), match="staged stop"):
             yield
+
+
+def dying_once(rows):
+    """The same rows, from tasks that die on their first attempt after handing some on."""
+
+    def relay(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("staged loss of a task")
+
+    return rows.mapInArrow(relay, rows.schema)

@@ -4,7 +4,6 @@ import re
 from datetime import datetime
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from meterproof import catalog
@@ -16,6 +15,7 @@ from meterproof.plans.data import AuditData
 from meterproof.sources.workspace import Workspace
 from tests.builders import body, month, rows_of, write_tables
 from tests.compare import assert_defined
+from tests.stops import dying_once
 
 JOBS = catalog.jobs()
 
@@ -94,18 +94,6 @@ def test_day_level_jobs_reduce_flows_by_role_before_any_shuffle(spark, tiny_dir)
         assert "HashAggregate(keys=[location_role_id" in above_scan.rpartition("Exchange")[2]
 
 
-def dying_once(rows):
-    """The same rows, from tasks that die on their first attempt after handing some on."""
-
-    def relay(batches):
-        for batch in batches:
-            yield batch
-            if TaskContext.get().attemptNumber() == 0:
-                raise RuntimeError("staged loss of a task")
-
-    return rows.mapInArrow(relay, rows.schema)
-
-
 @pytest.mark.usefixtures("without_broadcasts")
 def test_tasks_that_die_midway_neither_lose_nor_double_a_row(spark, awkward_dir, out_dir):
     data = AuditData(spark, awkward_dir)
