@@ -10,6 +10,7 @@ from meterproof.llm import (
     packing,
     sentence_pieces,
     simhash,
+    token_counts,
     toxicity,
     url_filters,
 )
@@ -19,6 +20,7 @@ from meterproof.llm.lexicon_fit import fit_lexicon
 from meterproof.operators.skew import spread_join
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
+COUNTED_VOCABULARIES = (PACKING_VOCABULARY, "byte_bpe_multi_50k.tiktoken")
 PIECE_MODEL = "piece_bpe_32k.model"
 FOLDS = 5
 
@@ -84,6 +86,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def document_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Count every document's tokens under each tokenizer version, as a batch for a token ledger."""
+    paths = (vocabulary_path(name, tokenizer_dir) for name in COUNTED_VOCABULARIES)
+    docs = read_corpus(spark, data_dir, "documents")
+    return token_counts.count_tokens(docs, list(map(load_vocabulary, paths)))
+
+
 def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with a SentencePiece model, and check that it decodes to its text."""
     model_path = vocabulary_path(PIECE_MODEL, tokenizer_dir)

@@ -14,10 +14,11 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import count
 from typing import BinaryIO, NamedTuple
+from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -151,7 +152,9 @@ def stretches(
 
 def open_folder(folder: str) -> tuple[FileSystem, str]:
     """The file system of a folder that Spark knows by this name, and its path there."""
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+    if not re.match("[a-z0-9]+:", folder):
+        return LocalFileSystem(), folder
+    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe="/:@"))
 
 
 def _write_files(
