@@ -1,33 +1,52 @@
 """From raw documents to packed training sequences.
 
 Each stage works on all that the one before it kept, and hands it on as a Parquet table. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``, and any further ones, unchanged. A null text counts as
+empty, long texts are read whole, and an empty table passes through every stage.
+
+    spark-submit corpus_pipeline.py --data /tables --out /corpus
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterproof.llm import exact_dedup, jobs, simhash, toxicity
 from meterproof.llm.corpus import read_corpus
+from meterproof.session import build_session
 from meterproof.sources.workspace import Workspace
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon learned from the folder's labels rejects."""
+    """Drop the documents that a lexicon learned from the folder's labels rejects.
+
+    Each row is judged by its text alone, whatever its id. An empty text always stays.
+    """
     return toxicity.drop_toxic(docs, jobs.learned_lexicon(docs, sf_dir))
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of texts that are equal but for white space."""
+    """Keep one of each group of texts that are equal but for white space.
+
+    The longest stays, then the smallest ``doc_id``, null last. Of repeated rows one stays, and so
+    does one of all blank texts.
+    """
     return exact_dedup.drop_exact_duplicates(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each group of texts whose fingerprints are linked within three bits."""
+    """Keep one of each group of texts whose fingerprints are linked within three bits.
+
+    The smallest ``doc_id`` stays, null last, and one of repeated rows. Blank texts form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise what is left, and pack it into sequences of up to 2048 tokens."""
+    """Tokenise what is left, and pack it into sequences of up to 2048 tokens.
+
+    Every row is packed, whatever its id. An empty text is the end id alone.
+    """
     return jobs.training_pieces(docs)
 
 
@@ -46,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = workspace.publish(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of the documents and labels tables")
+    parser.add_argument("--out", required=True, help="folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.out)
+
+
+if __name__ == "__main__":
+    main()
