@@ -1,9 +1,9 @@
 """Removing lines that resemble an earlier line of the corpus, by an exact set-similarity join.
 
-Identical lines are folded first. The distinct ones are posted under their rarest words, and pairs
-that pass the filters of :mod:`meterproof.llm.line_filters` are verified on their words. One match
-is enough to remove a line, so a first round asks for a single candidate per posting. Only the lines
-that it leaves undecided are then held against all their candidates.
+Identical lines are folded first, by a 128-bit hash. The distinct ones are posted under their rarest
+words, and pairs that pass the filters of :mod:`meterproof.llm.line_filters` are verified on their
+words. One match is enough to remove a line, so a first pass asks for a single candidate per
+posting. Only the lines that it leaves undecided are then held against all their candidates.
 """
 
 from collections.abc import Iterator
@@ -65,7 +65,7 @@ def _distinct_lines(texts: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _rarity(texts: DataFrame) -> np.ndarray:
-    """For each slot of tokens, a class that rises with the number of lines in which it occurs.
+    """For each slot of tokens, a class that rises with its count over all the texts.
 
     The table has a fixed size. Any order of words keeps the join exact; rare ones first make it
     fast.

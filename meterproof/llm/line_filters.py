@@ -37,7 +37,7 @@ CANDIDATE = "doc_id bigint, line_no int, other_id bigint, other_no int"
 
 
 def count_slots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's lines each slot of tokens occurs, as rows of a fixed-size table."""
+    """How often each slot of tokens occurs in a task's texts, as rows of a fixed-size table."""
     counts = np.zeros(SLOTS, np.int64)
     for chunk in chunks(batches, "text", TEXT_BYTES):
         _, hashes = word_hashes(chunk["text"].cast(pa.binary()).to_pylist())

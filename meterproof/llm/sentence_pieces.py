@@ -67,7 +67,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
 
 
 class PieceModel:
-    """A unigram or BPE model whose pieces stay within words. BPE is told by its integer scores."""
+    """A unigram or BPE model whose pieces stay within words."""
 
     def __init__(self, proto: bytes):
         self._file = file = SentencePieceProcessor(model_proto=proto)
@@ -85,9 +85,8 @@ class PieceModel:
             raise ValueError("the model has pieces that span words")
         self._surfaces = pa.array(surfaces, pa.binary())
         self._added_prefix = b" " if file.normalize("a").startswith(MARK) else b""
-        merges = all(score.is_integer() for score in scores.values())
         unknown_score = min(scores.values()) - UNKNOWN_PENALTY
-        self._lattice = Lattice(scores, merges, unknown_score, self._spell)
+        self._lattice = Lattice(scores, _is_bpe(file), unknown_score, self._spell)
 
     def encode_words(self, texts: Iterable[str]) -> tuple[pa.BinaryArray, pa.ListArray]:
         """The packed ids of each distinct word, and for each text the numbers of its words."""
@@ -117,6 +116,14 @@ class PieceModel:
         return ids[(ids != self._file.unk_id()) | (np.diff(ids, prepend=-1) != 0)].tobytes()
 
 
+def _is_bpe(file: SentencePieceProcessor) -> bool:
+    """The library does not tell a model's type, but it ranks cuts only for a unigram model."""
+    try:
+        return not file.nbest_encode_as_ids("a", 1)
+    except RuntimeError:
+        return True
+
+
 def _marked_words(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All the words of some texts, cut before each run of marks, and how many each has."""
     data, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])

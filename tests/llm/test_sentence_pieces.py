@@ -1,3 +1,5 @@
+import struct
+
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -30,6 +32,24 @@ def spaced(piece: str) -> bytes:
     return f"{piece} ".encode()
 
 
+def own_ids(model: sentence_pieces.PieceModel, text: str) -> list[int]:
+    word_ids, (words,) = model.encode_words([text])
+    return memoryview(b"".join(word_ids.take(words.values).to_pylist())).cast("i").tolist()
+
+
+def unigram_model_file(scores: dict[str, float]) -> bytes:
+    """A made-up model as a protocol buffer. Its pieces have a text, a score and a type."""
+
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    pieces = [("<unk>", 0, 2), *((piece, score, 1) for piece, score in scores.items())]
+    return b"".join(
+        field(1, field(1, piece.encode()) + struct.pack("<BfBB", 2 << 3 | 5, score, 3 << 3, kind))
+        for piece, score, kind in pieces
+    )
+
+
 def all_cuts(word: str, pieces):
     if not word:
         yield ()
@@ -62,9 +82,16 @@ def test_a_shared_prefix_is_scored_once():
 @given(st.text("ethsa .\n\t-=é▁梦🙂\x00", max_size=50) | st.text(" a", max_size=60) | st.text())
 @example("thes" * 100_000)
 def test_ids_are_those_of_the_sentencepiece_library(model, library, text):
-    word_ids, (words,) = model.encode_words([text])
-    packed = b"".join(word_ids.take(words.values).to_pylist())
-    assert memoryview(packed).cast("i").tolist() == library.encode(text)
+    assert own_ids(model, text) == library.encode(text)
+
+
+@settings(deadline=None)
+@given(st.text("abcx ", max_size=40))
+def test_a_unigram_model_gives_the_ids_of_the_library_too(text):
+    pieces = ["▁", "a", "b", "c", "▁a", "ab", "bc", "▁ca", "abc", "cab"]
+    proto = unigram_model_file({piece: -((2 + 3 * n) ** 0.5) for n, piece in enumerate(pieces)})
+    expected = SentencePieceProcessor(model_proto=proto).encode(text)
+    assert own_ids(sentence_pieces.PieceModel(proto), text) == expected
 
 
 def test_the_job_matches_the_library_and_round_trips(spark, sample_dir, library):
