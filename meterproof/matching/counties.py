@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meterproof.functions.stats import ISSUE
 from meterproof.matching.vectors import collect_series
 from meterproof.operators import scoring
+from meterproof.operators.skew import spread_join
 from meterproof.settings import DateWindow
 from meterproof.sources.scratch import materialize
 
@@ -74,6 +75,10 @@ class Counties:
             "location_id", "facility_id", "to_json(array(state, county)) AS area"
         )
 
+    def links_with(self, by_location: DataFrame, how: str = "inner") -> DataFrame:
+        """The links, each beside its location's row of a table. A hub may have very many."""
+        return spread_join(self.links, by_location, "location_id", how)
+
     def meters_by_area(self) -> DataFrame:
         """``area, id, series, facility_id`` of the meters."""
         placed = self.meters.join(self.areas, "location_id")
@@ -82,7 +87,7 @@ class Counties:
     def plants_by_area(self, plants: DataFrame) -> DataFrame:
         """Plants as ``area, id``, once per area they have meters in, ``n_own`` of them."""
         footholds = (
-            self.links.join(self.areas, "location_id")
+            self.links_with(self.areas)
             .groupBy("plant_code", "area")
             .agg(F.count("*").alias("n_own"))
         )

@@ -8,7 +8,8 @@ handed over or let go with profit.
 In each pass every plant offers its most profitable move, and the offers that are the best for their
 meter and both their plants are accepted. These cannot disturb each other, so the total rises. A
 county that fits one tile goes through all its passes in one task, and a larger one through a Spark
-job for each. The moves are the same either way.
+job for each. The moves are the same either way. A plant trades once in a pass, so there are at
+least as many passes as the busiest plant has moves.
 """
 
 import numpy as np
@@ -75,13 +76,13 @@ def _places(locations: DataFrame) -> DataFrame:
 def _plants(counties: Counties) -> DataFrame:
     """The plants with a year of reports, each in the county where most of its meters are."""
     homes = (
-        counties.links.join(_places(counties.locations), "location_id")
+        counties.links_with(_places(counties.locations))
         .groupBy("plant_code", "area")
         .count()
         .groupBy("plant_code")
         .agg(F.max_by("area", F.struct("count", "area")).alias("area"))
     )
-    mapped = add_series(counties.links.join(counties.meters, "location_id"), "plant_code")
+    mapped = add_series(counties.links_with(counties.meters), "plant_code")
     return (
         counties.reports.where(F.size("reported") >= MIN_MONTHS)
         .join(homes, "plant_code")
@@ -129,7 +130,8 @@ def _with_worth(meters: DataFrame, holders: DataFrame, n_months: int) -> DataFra
     state = holders.selectExpr("id AS holder", "reported", "total", "n_meters")
     link = F.when(F.expr("holder = mapped_to"), CHANGE_COST).otherwise(-CHANGE_COST)
     worth = _agreement_column(n_months) - _agreement_column(n_months, "series") + link
-    held = meters.join(state, "holder").select(*meters.columns, worth.alias("worth"))
+    held = spread_join(meters.where("holder IS NOT NULL"), state, "holder")
+    held = held.select(*meters.columns, worth.alias("worth"))
     return held.union(meters.where("holder IS NULL").withColumn("worth", F.lit(0.0)))
 
 
@@ -159,7 +161,7 @@ def _after(meters: DataFrame, moves: DataFrame) -> DataFrame:
 def _proposal(meters: DataFrame, plants: DataFrame, n_months: int) -> DataFrame:
     outcome = _with_holdings(plants, meters).withColumn("agreement", _agreement_column(n_months))
     outcome = outcome.selectExpr("id AS holder", "agreement_before", "agreement")
-    held = meters.join(outcome, "holder")
+    held = spread_join(meters.where("holder IS NOT NULL"), outcome, "holder")
     return held.unionByName(meters.where("holder IS NULL"), allowMissingColumns=True).selectExpr(
         "id AS location_id",
         "area AS search_area",

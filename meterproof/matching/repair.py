@@ -11,6 +11,8 @@ from meterproof.matching.shortlists import Choice, choose_targets
 from meterproof.matching.tiles import TileSize
 from meterproof.matching.vectors import Meters, add_series, set_fit
 from meterproof.operators.scoring import location_sets
+from meterproof.operators.skew import spread_join
+from meterproof.sources.scratch import materialize
 
 MIN_GAIN = 0.02
 OUTCOME_SCHEMA = "moves:array<bigint>, own_moved:array<bigint>, start_fit:double, final_fit:double"
@@ -21,17 +23,18 @@ def repair(counties: Counties, size: TileSize = TileSize(128, 8192)) -> DataFram
 
     A plant's own meters without a county make up an area that is the plant's alone.
     """
-    homes = counties.links.join(counties.areas, "location_id", "left").selectExpr(
+    homes = counties.links_with(counties.areas, "left").selectExpr(
         "plant_code",
         "location_id",
         "area IS NULL AS is_stray",
         "nvl(area, string(plant_code)) AS area",
     )
+    homes = materialize(homes)
     footholds = homes.select("plant_code", "area").distinct()
-    mapped = add_series(counties.links.join(counties.meters, "location_id"), "plant_code")
-    plants = counties.doubtful.join(mapped, "plant_code").join(footholds, "plant_code")
+    mapped = add_series(counties.links_with(counties.meters), "plant_code")
+    plants = spread_join(footholds, counties.doubtful.join(mapped, "plant_code"), "plant_code")
     seekers = plants.selectExpr("area", "plant_code AS id", "reported", "total", "n_meters")
-    strays = counties.meters.join(homes.where("is_stray"), "location_id")
+    strays = spread_join(homes.where("is_stray"), counties.meters, "location_id")
     targets = counties.meters_by_area().select("area", "id", "series")
     targets = targets.union(strays.select("area", "location_id", "series"))
     own = homes.selectExpr("area", "plant_code AS id", "location_id AS target_id")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.functions.text import split_ids
+from meterproof.operators.skew import spread_join
 
 
 def meter_signs(
@@ -26,7 +27,7 @@ def meter_sites(location_roles: DataFrame, locations: DataFrame, *details: str)
 
 def plant_pairs(location_plants: DataFrame, plants: DataFrame) -> DataFrame:
     """``location_id, plant_code`` for each mapping row of a known plant; repeats and nulls stay."""
-    return location_plants.join(plants, "plant_id").select("location_id", "plant_code")
+    return spread_join(location_plants, plants, "plant_id").select("location_id", "plant_code")
 
 
 def pair_order() -> list[Column | str]:
