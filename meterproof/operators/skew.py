@@ -115,9 +115,9 @@ def salted_join(
     keys = _listed(keys)
     width = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in keys))
-    counts = facts.groupBy(key.alias("key")).count().rollup("key").agg(F.sum("count").alias("n"))
-    largest = counts.orderBy(F.desc("n"), "key").take(width + 1)
-    hot = {value: n * width / largest[0].n for value, n in largest[1:] if n * width > largest[0].n}
+    counts = facts.groupBy(key.alias("key")).count()
+    shares = F.col("count") * width / counts.agg(F.sum("count")).scalar()
+    hot = dict(counts.select("key", shares.alias("shares")).where("shares > 1").collect())
     entries = [f"{value}L, {math.ceil(SALTS_PER_TASK * n_tasks)}" for value, n_tasks in hot.items()]
     salts_by_key = F.expr(f"map({', '.join(entries) or '0L, 1'})")
     n_salts = F.when(key.isin(list(hot)), salts_by_key[key]).otherwise(1)

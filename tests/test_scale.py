@@ -44,6 +44,18 @@ def test_a_salted_join_is_exact_and_spreads_hot_and_null_keys(spark, how):
     assert max(sizes) < 0.25 * sum(sizes)
 
 
+def test_hot_keys_are_found_in_one_pass_over_the_facts(spark):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    salted_join(spark.range(500).mapInArrow(counted, "id bigint"), spark.range(9), "id")
+    assert n_read.value == 500
+
+
 @pytest.fixture(scope="module")
 def lopsided_dir(tmp_path_factory):
     """Tables in which one plant has half the links, and one meter the other half."""
