@@ -1,4 +1,4 @@
-"""The corpus tables, and the link between a document and the verdicts on it."""
+"""The corpus tables, samples of them, and the link between a document and the verdicts on it."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from meterproof.sources.tables import table_path
 
 WHITE_SPACE = " \t\n\v\f\r"
+SPARE_LOTS = 64
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,6 +29,15 @@ def text_tag() -> Column:
     return F.xxhash64(whole_text()).alias("text_tag")
 
 
+def bounded_sample(rows: DataFrame, n_rows: int, size: int, key: str, seed: int = 0) -> DataFrame:
+    """At most ``size`` of a table's ``n_rows`` rows, shuffled by a hash of their distinct keys.
+
+    All but about twice that many are ruled out where they lie, so the final sort stays small.
+    """
+    lot = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(max(n_rows, 1)))
+    return rows.where(lot < 2 * size + SPARE_LOTS).orderBy(lot, key).limit(size)
+
+
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose verdict ``doc_id, text_tag, kept`` says to keep them.
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.llm.batches import list_array
+from meterproof.llm.corpus import bounded_sample
 from meterproof.llm.multi_index import MultiIndex, row_blocks
 from meterproof.llm.shards import bucket_count, crowded_buckets, each_shard, with_shards
 from meterproof.operators.graphs import components, follow, unite
@@ -103,9 +104,9 @@ def usable_embedding() -> Column:
 
 def fit_index(points: DataFrame, n_points: int, search: Search) -> Fit:
     """An index for distinct usable vectors of one length, with the fewest visits that suffice."""
-    lot = F.pmod(F.xxhash64("embedding", F.lit(search.seed)), F.lit(n_points))
-    drawn = points.where(lot < 2 * search.sample_size + 64).orderBy(lot, "embedding")
-    sample = unit_rows(drawn.select("embedding").limit(search.sample_size).toArrow())
+    vectors = points.select("embedding")
+    drawn = bounded_sample(vectors, n_points, search.sample_size, "embedding", search.seed)
+    sample = unit_rows(drawn.toArrow())
     n_centroids = min(math.sqrt(n_points / search.points_per_cell), len(sample) / 4)
     index = MultiIndex.fit(sample, math.ceil(n_centroids))
 

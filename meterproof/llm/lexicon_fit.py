@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.llm.batches import chunks
-from meterproof.llm.corpus import id_and_text, text_tag
+from meterproof.llm.corpus import bounded_sample, id_and_text, text_tag
 from meterproof.llm.folding import TextFolder
 from meterproof.llm.toxicity import Lexicon, Matcher, length_scale
 from meterproof.sources.scratch import materialize, staged
@@ -47,8 +47,8 @@ def fit_lexicon(
     lexicon is empty, and finds nothing toxic.
     """
     known = labels.where("toxic IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
-    known = known.groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
-    drawn = materialize(known.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
+    with staged(known.groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))) as known:
+        drawn = materialize(bounded_sample(known, known.count(), max_labelled, "doc_id"))
     examples = id_and_text(docs).join(F.broadcast(drawn), "doc_id")
     examples = examples.groupBy("doc_id", "toxic").agg(F.max_by("text", text_tag()).alias("text"))
     sizes = dict(drawn.groupBy("toxic").count().collect())

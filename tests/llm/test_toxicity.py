@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterproof.llm import jobs, toxicity
-from meterproof.llm.corpus import read_corpus
+from meterproof.llm.corpus import bounded_sample, read_corpus
 from meterproof.llm.lexicon_fit import fit_lexicon
 from meterproof.llm.toxicity import Lexicon, Matcher
 from tests.llm.corpora import ODD_ROWS, documents, prose, rows_of, stored_rows, table
@@ -64,6 +64,11 @@ def test_terms_and_exceptions_are_learned_but_not_the_words_of_copied_texts(spar
     assert verdicts == [True, True, False, False, False]
 
 
+def test_the_sample_is_bounded_and_the_same_however_the_rows_are_split(spark):
+    few, many = (bounded_sample(spark.range(0, 5000, 1, n), 5000, 30, "id") for n in (1, 9))
+    assert few.count() == 30 and few.collect() == many.collect()
+
+
 def test_held_out_documents_are_judged_well(spark, large_dir):
     scores = jobs.toxicity_scores(spark, large_dir).where("held_out")
     labels = read_corpus(spark, large_dir, "labels")
