@@ -41,10 +41,15 @@ def bounded_sample(rows: DataFrame, n_rows: int, size: int, key: str, seed: int
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose verdict ``doc_id, text_tag, kept`` says to keep them.
 
-    Of rows with the same id and text, one stays.
+    Of rows with the same id and text, one stays. They are thinned out on the map side, and the join
+    then finds the rows where it needs them, so the texts are shuffled once.
     """
-    kept = verdicts.where("kept").select(F.struct("doc_id", "text_tag").alias("key"))
-    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), text_tag())
-    rows = docs.select(key.alias("key"), F.struct("*").alias("row")).join(kept, "key", "left_semi")
+    kept = verdicts.where("kept").select(_document_key(F.col("text_tag"))).distinct()
+    rows = docs.select(_document_key(text_tag()), F.struct("*").alias("row"))
     nth = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return rows.withColumn("nth", nth).where("nth = 1").select("row.*")
+    return rows.withColumn("nth", nth).where("nth = 1").join(kept, "key").select("row.*")
+
+
+def _document_key(tag: Column) -> Column:
+    """Of one type on both sides of a join: a cast between nullabilities would cost a shuffle."""
+    return F.struct("doc_id", tag).cast("struct<doc_id:bigint, text_tag:bigint>").alias("key")

@@ -52,6 +52,11 @@ def test_dropping_keeps_one_whole_row_of_each_group(odd_docs):
     assert rows_of(kept, "doc_id", "key") == [(n, "clash") for n in (-8, 3, 4, 5, 6, 7, 7, None)]
 
 
+def test_verdicts_are_applied_with_one_shuffle_of_each_side(odd_docs, no_broadcasts):
+    plan = exact_dedup.drop_exact_duplicates(odd_docs)._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("Exchange hashpartitioning") == 2
+
+
 def test_an_empty_table(no_docs):
     assert exact_dedup.drop_exact_duplicates(no_docs).isEmpty()
 
