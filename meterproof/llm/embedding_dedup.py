@@ -31,10 +31,10 @@ class Search:
     """What counts as a link, and how the index is fitted.
 
     The codebooks are learned from at most ``sample_size`` vectors, with about ``points_per_cell``
-    to a cell of the whole table. The number of visits must reach ``target_recall`` twice: for
-    neighbours made to lie exactly at the threshold, and for the true neighbours of ``n_queries``
-    sampled vectors, found by brute force among all rows. A task compares about
-    ``values_per_task`` vector components from either side.
+    to a cell of the whole table. Another ``n_queries``, but at most half of the table, are left out
+    of that fit. For them the number of visits must reach ``target_recall`` twice: with neighbours
+    made to lie exactly at the threshold, and with their true neighbours, found by brute force among
+    all rows. A task compares about ``values_per_task`` vector components from either side.
     """
 
     threshold: float = 0.95
@@ -59,7 +59,8 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> Da
 
     ``n_links`` counts the other rows found with a cosine at or above the threshold. A component is
     named by its smallest ``vec_id``, which is the vector kept. ``recall`` is that of the vector's
-    index against brute force, and null for a vector that is in none.
+    index against brute force, and null for a vector that is in none. Where brute force finds no
+    link for the sampled vectors, it is the recall of neighbours made to lie at the threshold.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Nor do vectors of different lengths link. Repeated rows link with each other and get the same
@@ -103,21 +104,32 @@ def usable_embedding() -> Column:
 
 
 def fit_index(points: DataFrame, n_points: int, search: Search) -> Fit:
-    """An index for distinct usable vectors of one length, with the fewest visits that suffice."""
+    """An index for distinct usable vectors of one length, with the fewest visits that suffice.
+
+    Recall is measured on vectors that the codebooks have not seen. Those that they were learned
+    from lie deep inside their cells, and need fewer visits than the rest of the table.
+    """
     vectors = points.select("embedding")
-    drawn = bounded_sample(vectors, n_points, search.sample_size, "embedding", search.seed)
-    sample = unit_rows(drawn.toArrow())
+    n_queries = min(search.n_queries, n_points // 2)
+    n_drawn = search.sample_size + n_queries
+    drawn = bounded_sample(vectors, n_points, n_drawn, "embedding", search.seed).toArrow()
+    sample, queries = np.split(unit_rows(drawn), [len(drawn) - n_queries])
     n_centroids = min(math.sqrt(n_points / search.points_per_cell), len(sample) / 4)
     index = MultiIndex.fit(sample, math.ceil(n_centroids))
+    if index.n_cells == 1:
+        return Fit(index, 1, 1.0)
 
-    queries = sample[-search.n_queries :]
     borderline = _at_cosine(queries, search.threshold, np.random.default_rng(search.seed))
-    tests = (
-        lambda n_visits: _paired_recall(index, n_visits, queries, borderline),
-        lambda n_visits: measured_recall(points, index, n_visits, queries, search.threshold),
-    )
+
+    def borderline_recall(n_visits: int) -> float:
+        return _paired_recall(index, n_visits, queries, borderline)
+
+    def true_recall(n_visits: int) -> float:
+        recall = measured_recall(points, index, n_visits, queries, search.threshold)
+        return borderline_recall(n_visits) if recall is None else recall
+
     n_visits = 1
-    for recall_at in tests:
+    for recall_at in (borderline_recall, true_recall):
         while (recall := recall_at(n_visits)) < search.target_recall and n_visits < index.n_cells:
             n_visits = min(math.ceil(1.25 * n_visits), index.n_cells)
     return Fit(index, n_visits, recall)
@@ -125,8 +137,8 @@ def fit_index(points: DataFrame, n_points: int, search: Search) -> Fit:
 
 def measured_recall(
     points: DataFrame, index: MultiIndex, n_visits: int, queries: np.ndarray, threshold: float
-) -> float:
-    """The share of links that the index finds for some of the points, against brute force."""
+) -> float | None:
+    """The share of some points' links that the index finds; None if brute force finds none."""
     visits = index.nearest_cells(queries, n_visits)
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +153,7 @@ def measured_recall(
 
     tallies = points.select("embedding").mapInArrow(tally, "links bigint, found bigint")
     links, found = (n - len(queries) for n in tallies.groupBy().sum().first())
-    return found / links if links > 0 else 1.0
+    return found / links if links > 0 else None
 
 
 def unit_rows(rows: pa.RecordBatch | pa.Table) -> np.ndarray:

@@ -68,6 +68,25 @@ def test_links_near_the_threshold_are_recalled_and_none_below_it_is_made(spark):
     assert measured_recall(rows, index, 1, vectors[::50], 0.95) < 0.9
 
 
+def test_recall_holds_for_the_rows_that_the_codebooks_have_not_seen(spark):
+    planes = np.linalg.qr(np.random.default_rng(0).standard_normal((3000, 64, 2))).Q
+    vectors = np.concatenate([planes @ [1, 0], planes @ [0.951, math.sqrt(1 - 0.951**2)]])
+    # 55 centroids for each half, so ten training rows to a centroid.
+    search = Search(sample_size=550, points_per_cell=2)
+    result = embedding_duplicates(embeddings(spark, enumerate(vectors.tolist())), search)
+    found, true = np.array(verdicts(result)), np.array(brute_force(vectors))
+    recall, reported = found[:, 1].sum() / true[:, 1].sum(), result.first().recall
+    assert (found[:, 1] <= true[:, 1]).all()
+    assert reported == pytest.approx(recall, abs=0.015)
+    assert recall >= 0.97
+
+
+def test_recall_is_not_called_perfect_for_want_of_links(spark):
+    vectors = np.random.default_rng(0).standard_normal((3000, 64))
+    result = embedding_duplicates(embeddings(spark, enumerate(vectors.tolist())))
+    assert 0.98 <= result.first().recall < 1
+
+
 @pytest.mark.parametrize("values_per_task", [1 << 21, 4000])
 def test_a_mass_of_copies_is_counted_exactly_however_it_is_tiled(spark, values_per_task):
     crowd = clustered(1, 300, 0.03)
