@@ -7,6 +7,7 @@ no label counts twice, however deep its template lies.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,8 @@ class TreeSettings:
     bad pages is within ``z_limit`` standard errors of the parent's. The others are merged within
     each of ``n_bands`` ranges of that share, which are equally wide on the arcsine scale.
     Smoothing adds ``prior_weight`` pages of the prior purity, and a template is rejected from
-    ``reject_from``. The last of ``max_depth`` levels takes all the rest of a path as one segment.
+    ``reject_from``. Paths are followed to their ends, unless a ``max_depth`` is given: the last of
+    that many levels then takes all the rest of a path as one segment.
     """
 
     min_pages: int = 5
@@ -34,7 +36,7 @@ class TreeSettings:
     n_bands: int = 5
     prior_weight: float = 5.0
     reject_from: float = 0.7
-    max_depth: int = 8
+    max_depth: int | None = None
 
 
 def path_shape(path: Column) -> Column:
@@ -48,34 +50,27 @@ def learn_templates(pages: DataFrame, settings: TreeSettings = TreeSettings()) -
     ``is_bad`` is null for pages without a label. Hosts are smoothed towards the whole table.
     """
     tallies = ["count(*) AS n_pages", "count(is_bad) AS n_labelled", "count_if(is_bad) AS n_bad"]
-    segments = F.split(F.expr("substr(shape, 2)"), "/", settings.max_depth)
+    segments = F.split(F.expr("substr(shape, 2)"), "/", settings.max_depth or -1)
     shapes = pages.groupBy("host", "shape").agg(*map(F.expr, tallies))
     shapes = materialize(shapes.withColumn("segments", F.array_remove(segments, "")))
-    n_bad, n_labelled, depth = shapes.selectExpr(
-        "sum(n_bad)", "sum(n_labelled)", "max(size(segments))"
-    ).first()
+    n_bad, n_labelled = shapes.selectExpr("sum(n_bad)", "sum(n_labelled)").first()
     overall = F.lit(((n_bad or 0) + 1) / ((n_labelled or 0) + 2))
 
     hosts = _summed(shapes, "host").select("host", _evidence(overall))
     roots = {"node": F.xxhash64("host"), "template": F.lit("")}
-    shapes = spread_join(shapes, materialize(hosts), "host").withColumns(roots)
-    for level in range(depth or 0):
-        shapes = _descend(shapes.withColumn("segment", F.get("segments", level)), settings)
+    steps = [materialize(spread_join(shapes, materialize(hosts), "host").withColumns(roots))]
+    goes_on = F.get("segments", 0).isNotNull()
+    while not (unfinished := steps[-1].where(goes_on)).isEmpty():
+        steps.append(materialize(_descend(unfinished, settings)))
+    shapes = reduce(DataFrame.unionByName, steps).where(~goes_on)
     template = F.expr("if(template = '', '/', template) AS template")
     return shapes.select("host", "shape", template, _purity(settings).alias("purity"))
 
 
 def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
-    """Move each shape from its ``node`` to the merged child that its ``segment`` leads to."""
-    shapes = materialize(shapes)
-    popular = _summed(shapes.where("segment IS NOT NULL"), "node", "segment")
-    popular = popular.where(F.col("n_pages") >= settings.min_pages)
-    popular = materialize(popular.selectExpr("node", "segment", "segment AS literal"))
-    branch = F.expr("if(segment IS NULL, NULL, coalesce(literal, '*'))")
-    shapes = spread_join(shapes, popular, ["node", "segment"], "left")
-    shapes = shapes.withColumn("branch", branch).drop("literal", "segment")
-
-    branches = _summed(shapes.where("branch IS NOT NULL"), "node", "evidence", "branch")
+    """Move each shape from its ``node`` to the merged child that its ``segments`` lead to."""
+    shapes = _take_branches(shapes, settings)
+    branches = _summed(shapes, "node", "evidence", "branch")
     branches = materialize(branches.withColumn("kind", _kind(settings)))
     names = [F.count("*").alias("n_branches"), F.min("branch").alias("first")]
     merged = branches.groupBy("node", "evidence", "kind").agg(*_sums(), *names)
@@ -94,6 +89,35 @@ def _descend(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
     return joined.withColumns(moved).drop("branch", "child")
 
 
+def _take_branches(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Cut each shape's next ``branch`` off its ``segments``.
+
+    A run of levels at which the shapes of a node neither part nor end is one branch. Taking them
+    singly would give the same template and purity, at the cost of a pass for each.
+    """
+    # An empty segment marks the end of a path, and an empty ``sole`` branch the end of a run.
+    placed = F.posexplode(F.array_append("segments", "")).alias("level", "segment")
+    counts = _summed(shapes.select("node", *_TALLIES, placed), "node", "level", "segment")
+    literal = f"if(segment = '' OR n_pages >= {settings.min_pages}, segment, '*') AS literal"
+    ahead = materialize(counts.selectExpr("node", "level", literal).distinct())
+
+    sole = F.expr("if(count(*) = 1, min(literal), '') AS sole")
+    in_order = F.expr("sort_array(collect_list(struct(level, sole))).sole AS soles")
+    runs = ahead.groupBy("node", "level").agg(sole).groupBy("node").agg(in_order)
+    runs = runs.withColumn("stride", F.expr("int(array_position(soles, '')) - 1"))
+    runs = runs.selectExpr("node", "stride", "array_join(slice(soles, 1, stride), '/') AS run")
+    shapes = spread_join(shapes, materialize(runs.where("stride > 1")), "node", "left")
+
+    popular = ahead.where("level = 0").selectExpr("node", "literal AS segment", "literal")
+    shapes = shapes.withColumn("segment", F.get("segments", 0))
+    shapes = spread_join(shapes, popular, ["node", "segment"], "left")
+    taken = {
+        "branch": F.expr("coalesce(run, literal, '*')"),
+        "segments": F.expr("slice(segments, coalesce(stride, 1) + 1, size(segments))"),
+    }
+    return shapes.withColumns(taken).drop("run", "stride", "literal", "segment")
+
+
 def _kind(settings: TreeSettings) -> Column:
     """-1 for a branch that is like its parent, else the band that its share of bad pages is in."""
     rate = "(evidence.n_bad / greatest(evidence.n_labelled, 1))"

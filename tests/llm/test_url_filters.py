@@ -86,6 +86,30 @@ def test_templates_generalise_merge_and_reject(spark, configure, threshold):
     assert [row.verdict for row in found if row.rule] == ["allow"]
 
 
+@pytest.mark.parametrize("depth", [7, 300])
+def test_a_bad_section_is_told_apart_however_deep_it_lies(spark, depth):
+    stem, names = "/x" * depth, [a + b for a in "ghijkl" for b in "mnopq"]
+    pages = [(-1, f"{name}/{end}", end == "spam") for name in names for end in ("bio", "spam")]
+    pages += [(0, "new/spam", None), (1, "new/bio", None), (2, "", None)]
+    found = judge(spark, [(n, f"http://a.org{stem}/{rest}", label) for n, rest, label in pages])
+    assert rows_of(found.where("page_id >= 0"), "page_id", "template", "verdict") == [
+        (0, f"{stem}/*/spam", "block"),
+        (1, f"{stem}/*/bio", "allow"),
+        (2, stem, "allow"),
+    ]
+
+
+def test_very_long_paths_are_followed_to_their_ends(spark):
+    length = 20_000
+    rows = [(0, "http://a.org" + "/x" * length, True)] * 5
+    rows += [(1, "http://b.org" + f"/{name}" * length, False) for name in "ghijk"]
+    rows += [(2, "http://c.org/x", False), (3, "http://c.org" + "/x" * length, True)]
+    found = rows_of(judge(spark, rows), "page_id", "template", "purity")
+    templates = ["/x" * length, "/*" * length, "/*", "/*" * length]
+    purities = [7.5 / 10, 2.5 / 10, 3.5 / 7, (1 + 5 * 2.5 / 6) / 6]
+    assert found == [(n, templates[n], pytest.approx(purities[n])) for n, _, _ in rows]
+
+
 def test_no_python_runs_on_the_executors(spark, monkeypatch):
     plans, write = [], type(spark.range(0)).write
 
