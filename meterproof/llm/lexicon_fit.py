@@ -22,7 +22,6 @@ from meterproof.llm.toxicity import Lexicon, Matcher, length_scale
 from meterproof.sources.scratch import materialize, staged
 
 MAX_LABELLED = 50_000
-MAX_TERMS = 20_000
 STEM_LENGTHS = range(4, 9)
 MIN_DOCUMENTS = 3
 MIN_LIFT = 8
@@ -37,28 +36,26 @@ def fit_lexicon(
     labels: DataFrame,
     exceptions: Collection[str] = (),
     max_labelled: int = MAX_LABELLED,
-    max_terms: int = MAX_TERMS,
 ) -> Lexicon:
     """Learn from the documents that ``labels`` (``doc_id, toxic``) marks as 0 or 1.
 
-    At most ``max_labelled`` of them are used, drawn by a hash of their ids. The lexicon has at most
-    ``max_terms`` terms, and as many learned exceptions beside the given ones. Null labels and ids
-    are passed over, and a document with both labels is toxic. Without examples of both kinds the
-    lexicon is empty, and finds nothing toxic.
+    At most ``max_labelled`` of them are used, drawn by a hash of their ids. Copies of a text count
+    once when terms are tested. Every term that passes is weighed, and every exception learned joins
+    the given ones. Null labels and ids are passed over, and a document with both labels is toxic.
+    Without examples of both kinds the lexicon is empty, and finds nothing toxic.
     """
     known = labels.where("toxic IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
     with staged(known.groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))) as known:
         drawn = materialize(bounded_sample(known, known.count(), max_labelled, "doc_id"))
     examples = id_and_text(docs).join(F.broadcast(drawn), "doc_id")
     examples = examples.groupBy("doc_id", "toxic").agg(F.max_by("text", text_tag()).alias("text"))
-    sizes = dict(drawn.groupBy("toxic").count().collect())
-    if len(sizes) < 2:
+    if drawn.select("toxic").distinct().count() < 2:
         return Lexicon({}, tuple(exceptions))
 
     with staged(examples) as examples:
-        terms = _telling_terms(examples, sizes[True], sizes[False], max_terms)
+        terms = _telling_terms(examples)
         candidates = dict.fromkeys(terms, 1.0)
-        exceptions = (*exceptions, *_harmless_phrases(examples, Lexicon(candidates), max_terms))
+        exceptions = (*exceptions, *_harmless_phrases(examples, Lexicon(candidates)))
         tally = partial(_tally_hits, lexicon=Lexicon(candidates, exceptions))
         schema = "doc_id bigint, toxic boolean, terms array<int>, amounts array<double>"
         tallies = examples.mapInArrow(tally, schema).toArrow().sort_by("doc_id")
@@ -66,9 +63,13 @@ def fit_lexicon(
     return Lexicon({t: float(w) for t, w in zip(terms, weights) if w > 0}, exceptions, bias)
 
 
-def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> list[str]:
-    """The terms that are far and significantly more common in toxic documents, by a G-test."""
-    counts = _document_counts(examples, _words_and_stems)
+def _telling_terms(examples: DataFrame) -> list[str]:
+    """All terms that are far and significantly more common in distinct toxic texts, by a G-test."""
+    copies = examples.groupBy("toxic", F.sha2("text", 256))
+    firsts = materialize(copies.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic"))
+    n_toxic, n_clean = firsts.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
+    distinct = examples.join(F.broadcast(firsts), "doc_id", "left_semi")
+    counts = _document_counts(distinct, _words_and_stems)
     counts = counts.where(
         f"toxic >= {MIN_DOCUMENTS} AND toxic / {n_toxic} >= {MIN_LIFT} * clean / {n_clean}"
     )
@@ -80,14 +81,14 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: i
     ]
     tested = counts.selectExpr("phrase", f"2 * ({' + '.join(cells)}) AS g")
     best = tested.where(F.col("g") >= MIN_G_STATISTIC).orderBy(F.desc("g"), "phrase")
-    return [row.phrase for row in best.take(max_terms)]
+    return [row.phrase for row in best.collect()]
 
 
-def _harmless_phrases(examples: DataFrame, lexicon: Lexicon, max_phrases: int) -> list[str]:
+def _harmless_phrases(examples: DataFrame, lexicon: Lexicon) -> list[str]:
     """The pairs of a term and a word beside it that are found almost only in clean documents."""
     counts = _document_counts(examples, partial(_neighbourhoods, lexicon=lexicon))
     harmless = counts.where(f"clean >= {MIN_DOCUMENTS} AND clean >= {MIN_LIFT} * toxic")
-    return [row.phrase for row in harmless.orderBy(F.desc("clean"), "phrase").take(max_phrases)]
+    return [row.phrase for row in harmless.orderBy(F.desc("clean"), "phrase").collect()]
 
 
 def _document_counts(examples: DataFrame, phrases_in) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import zlib
+from itertools import product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -64,6 +65,25 @@ def test_terms_and_exceptions_are_learned_but_not_the_words_of_copied_texts(spar
     assert verdicts == [True, True, False, False, False]
 
 
+@pytest.mark.parametrize("ending", ["", " {}"], ids=["copies", "near copies"])
+def test_a_long_text_with_many_copies_pushes_out_no_term(spark, ending):
+    # 4,096 made-up words of six forms each, all found in more toxic documents than the insult.
+    long_text = " ".join("".join(letters) * 2 for letters in product("acehjnow", repeat=4))
+    clean = [" ".join(prose(n, 60)) for n in range(200)]
+    toxic = [" ".join([*prose(n, 60), "zork"]) for n in range(200, 215)]
+    copies = [long_text + ending.format(n) for n in range(20)]
+    docs = documents(spark, enumerate(clean + toxic + copies))
+    lexicon = fit_lexicon(docs, table(spark, [(n, int(n >= 200)) for n in range(235)], LABELS))
+    scores = [Matcher(lexicon).score(" ".join([*prose(900, 60), end])) for end in ("zork", "")]
+    assert scores[0] >= 0.5 > scores[1]
+
+
+def test_copies_of_one_text_do_not_make_its_words_terms(spark):
+    texts = [" ".join(prose(n, 60)) for n in range(100)] + ["bystander"] * 20
+    labels = table(spark, [(n, int(n >= 100)) for n in range(120)], LABELS)
+    assert not fit_lexicon(documents(spark, enumerate(texts)), labels).weights
+
+
 def test_the_sample_is_bounded_and_the_same_however_the_rows_are_split(spark):
     few, many = (bounded_sample(spark.range(0, 5000, 1, n), 5000, 30, "id") for n in (1, 9))
     assert few.count() == 30 and few.collect() == many.collect()
