@@ -3,7 +3,8 @@
 The correlation of two series is the cosine of their angle once both are centred. So random
 hyperplanes (Charikar, Similarity estimation techniques from rounding algorithms, 2002) put
 well-correlated series in the same bucket, and only buckets are searched. They are searched in
-tiles, because seasonal series crowd into a few of them.
+tiles, because seasonal series crowd into a few of them. Every cut through a bucket ships its other
+side once more, so a tile is as large as a task can hold, and is multiplied a slice at a time.
 """
 
 import math
@@ -23,6 +24,7 @@ MIN_CORRELATION = 0.9
 RECALL = 0.98
 METERS_PER_BUCKET = 2048
 MIN_BITS = 8
+PAIRS_AT_ONCE = 2048 * 2048
 
 
 @dataclass(frozen=True)
@@ -40,16 +42,18 @@ class Hashing:
         return cls(n_bits, math.ceil(math.log(1 - RECALL) / math.log(1 - same_bucket)))
 
     def buckets(self, series: str, n_months: int, seed: int) -> Column:
-        """The array of a series' buckets, one per table."""
+        """The array of a series' buckets, one per table. A constant series has none."""
 
         @F.arrow_udf("array<bigint>")
         def place(column: pa.Array) -> pa.Array:
             shape = (self.n_tables, self.n_bits, n_months)
             planes = np.random.default_rng(seed % 2**64).standard_normal(shape)
-            sides = np.inner(_unit_rows(to_matrix(column, n_months)), planes) > 0
+            units = _unit_rows(to_matrix(column, n_months))
+            varies = units.any(axis=1)
+            sides = np.inner(units[varies], planes) > 0
             tables = np.arange(self.n_tables) << self.n_bits
             codes = tables + sides @ (1 << np.arange(self.n_bits))
-            ends = np.arange(0, codes.size + 1, self.n_tables, dtype=np.int32)
+            ends = np.append(0, varies.cumsum() * self.n_tables).astype(np.int32)
             return pa.ListArray.from_arrays(ends, codes.ravel())
 
         return place(series)
@@ -64,13 +68,39 @@ def _unit_rows(series: np.ndarray) -> np.ndarray:
     return np.divide(centred, length, out=np.zeros_like(centred), where=length > 0)
 
 
+def _plain_values(series: str, n_months: int) -> Column:
+    """A series as one number for each month, which takes a quarter of the room in a row."""
+
+    @F.arrow_udf("array<double>")
+    def flatten(column: pa.Array) -> pa.Array:
+        values = to_matrix(column, n_months).ravel()
+        ends = np.arange(0, values.size + 1, n_months, dtype=np.int32)
+        return pa.ListArray.from_arrays(ends, values)
+
+    return flatten(series)
+
+
+def _closest(seekers: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each seeker, the row of the target that it correlates best with, and that correlation."""
+    seekers, targets = _unit_rows(seekers), _unit_rows(targets)
+    best, r = np.empty(len(seekers), dtype=np.intp), np.empty(len(seekers))
+    step = max(PAIRS_AT_ONCE // len(targets), 1)
+    products = np.empty((min(step, len(seekers)), len(targets)))
+    for start in range(0, len(seekers), step):
+        rows = slice(start, start + step)
+        own = np.matmul(seekers[rows], targets.T, out=products[: len(r[rows])])
+        r[rows] = np.minimum(own.max(axis=1), 1)
+        best[rows] = (own >= r[rows, None]).argmax(axis=1)
+    return best, r
+
+
 def best_matches(
     reports: DataFrame,
     meters: DataFrame,
     window: DateWindow,
     hashing: Hashing,
     seed: int,
-    size: TileSize = TileSize(2048, 2048),
+    size: TileSize = TileSize(65_536, 65_536),
 ) -> DataFrame:
     """``plant_code, location_id, r`` for plants that report every month and have a close match.
 
@@ -79,23 +109,25 @@ def best_matches(
     n_months = window.n_months
 
     def search(tile: Tile) -> dict:
-        r = np.minimum(_unit_rows(tile.seekers["series"]) @ _unit_rows(tile.targets["series"]).T, 1)
-        matched = np.flatnonzero(r.max(axis=1) >= MIN_CORRELATION)
-        best = r[matched].argmax(axis=1)
+        best, r = _closest(np.stack(tile.seekers["values"]), np.stack(tile.targets["values"]))
+        matched = r >= MIN_CORRELATION
         return {
             "plant_code": tile.seekers["id"][matched],
-            "location_id": tile.targets["id"][best],
-            "r": r[matched, best],
+            "location_id": tile.targets["id"][best[matched]],
+            "r": r[matched],
         }
 
+    def in_buckets(rows: DataFrame, key: str) -> DataFrame:
+        areas, values = hashing.buckets("series", n_months, seed), _plain_values("series", n_months)
+        placed = rows.select(areas.alias("areas"), F.col(key).alias("id"), values.alias("values"))
+        copies = placed.selectExpr("explode_outer(areas) AS area", "id", "values")
+        return copies.where("area IS NOT NULL")
+
     complete = reports.withColumnRenamed("reported", "series").where(F.size("series") == n_months)
-    area = F.explode(hashing.buckets("series", n_months, seed)).alias("area")
-    seekers = complete.select(area, F.col("plant_code").alias("id"), "series")
-    targets = meters.select(area, F.col("location_id").alias("id"), "series")
     merit = f"struct(round(r, {RANK_DECIMALS}), -location_id)"
     return (
         TileSearch(search, "plant_code bigint, location_id bigint, r double", n_months, size)
-        .run(seekers, targets)
+        .run(in_buckets(complete, "plant_code"), in_buckets(meters, "location_id"))
         .groupBy("plant_code")
         .agg(F.expr(f"max_by(struct(location_id, r), {merit}) AS best"))
         .select("plant_code", "best.*")

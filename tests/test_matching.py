@@ -14,6 +14,7 @@ from meterproof.matching import (
     one_to_one,
     repair,
     similar,
+    tiles,
     vectors,
     weights,
 )
@@ -256,3 +257,30 @@ def test_the_search_everywhere_finds_nearly_all_close_matches(spark, data):
 def test_more_meters_get_finer_buckets_and_more_tables():
     few, many = similar.Hashing.sized_for(0), similar.Hashing.sized_for(4_000_000)
     assert (few.n_bits, many.n_bits) == (8, 11) and few.n_tables < many.n_tables < 40
+
+
+def test_a_crowded_bucket_is_shipped_once_and_dead_meters_not_at_all(spark, monkeypatch):
+    rng, n_months, n_series = np.random.default_rng(3), STANDARD.window.n_months, 2500
+    plants, meters = np.sin(np.arange(n_months)) + rng.normal(0, 0.1, (2, n_series, n_months))
+    deal, shipped = tiles._deal, []
+
+    def counted(sides, size):
+        shipped.append(deal(sides, size).count())
+        return deal(sides, size)
+
+    def table(matrix, key, name):
+        rows = [(n, list(enumerate(values))) for n, values in enumerate(matrix.tolist())]
+        return spark.createDataFrame(rows, f"{key} bigint, {name} {vectors.SERIES_TYPE}")
+
+    monkeypatch.setattr(tiles, "_deal", counted)
+    found = similar.best_matches(
+        table(plants, "plant_code", "reported"),
+        table(np.vstack([meters, np.zeros((10, n_months))]), "location_id", "series"),
+        STANDARD.window,
+        similar.Hashing(n_bits=0, n_tables=1),
+        seed=1,
+    )
+    r = np.corrcoef(plants, meters)[:n_series, n_series:]
+    expected = [(code, row.argmax(), pytest.approx(row.max())) for code, row in enumerate(r)]
+    assert rows_of(found) == expected
+    assert shipped == [2 * n_series]
