@@ -1,5 +1,7 @@
 """Jobs on the consumption that plants report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterproof.operators import merges, series
@@ -64,6 +66,7 @@ def merge_reported_revisions(
         if not table.exists():
             table.replace(revisions.where("in_first"))
             revisions = revisions.where("NOT in_first")
-        table.merge(revisions, series.latest_revisions)
+        n_tasks = series.revision_tasks(parsed)
+        table.merge(revisions, partial(series.latest_revisions, n_tasks=n_tasks))
     change = merges.change_since("reported", "first_reported", "in_first").alias("change")
     return table.read().select("plant_code", "month", "reported", "fetch_id", change)

@@ -291,6 +291,19 @@ def test_a_retry_changes_only_the_retried_plants(spark, awkward_dir, out_dir):
     assert sorted(table.read().collect()) == sorted(after)
 
 
+def test_a_retry_revises_and_rescores_only_the_retried_plants(spark, awkward_dir, monkeypatch):
+    score_plants, rescored = auditing.scoring.score_plants, set()
+
+    def watched(volumes, revised, threshold):
+        rescored.update(row.plant_code for side in (volumes, revised) for row in side.collect())
+        return score_plants(volumes, revised, threshold)
+
+    monkeypatch.setattr(auditing.scoring, "score_plants", watched)
+    retried = auditing.retry_unscored(spark, awkward_dir)
+    assert_defined(retried, "retry_unscored", awkward_dir)
+    assert rescored == {row.plant_code for row in retried.collect()}
+
+
 def test_stored_findings_outlast_the_checks_they_came_from(spark, awkward_dir, tmp_path, out_dir):
     unchecked = write_tables(tmp_path / "tables", **(awkward.tables() | {"review_checks": []}))
     for data_dir in (unchecked, awkward_dir, awkward_dir, unchecked):

@@ -1,10 +1,12 @@
 """Checking and flattening the service's answers. The damaged bodies are made up for the tests."""
 
 import json
+from collections import Counter
 from datetime import datetime
 
 from meterproof.operators import series
-from tests.builders import body, entry, frame, month, rows_of
+from meterproof.plans.data import AuditData
+from tests.builders import body, entry, frame, month, rows_of, write_tables
 
 GOOD = body({0: 7})
 MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -86,3 +88,16 @@ def test_an_empty_series_has_no_points_but_still_counts_as_an_answer(spark):
     reported = series.reported_series(parsed(spark, [body({}), "{"]))
     assert rows_of(reported) == [(0, None, None, None)]
     assert series.points(reported).isEmpty()
+
+
+def test_more_answers_are_revised_by_more_tasks_instead_of_larger_ones(spark, tmp_path):
+    n_plants, later = 30_000, body({0: 8})
+    data_dir = write_tables(
+        tmp_path,
+        series_payloads=[(code, datetime(2019, 1, 1), GOOD, None) for code in range(n_plants)],
+        series_refetches=[(n, n, datetime(2019, 2, 1), later, None) for n in range(0, n_plants, 2)],
+    )
+    revised = AuditData(spark, data_dir).revised
+    points = rows_of(revised.selectExpr("plant_code", "reported", "spark_partition_id()"))
+    assert [point[:2] for point in points] == [(code, 8 - code % 2) for code in range(n_plants)]
+    assert max(Counter(task for _, _, task in points).values()) <= 3000
