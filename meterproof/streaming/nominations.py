@@ -4,12 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterproof.operators import daily, flows, merges, quality
+from meterproof.operators.skew import Lookup
 from meterproof.plans.data import AuditData
+from meterproof.sources.scratch import staged
 from meterproof.sources.stored import Batch, Partitioning
 from meterproof.sources.tables import SCHEMAS
 from meterproof.sources.workspace import Workspace
 from meterproof.streaming.feeds import ChangeLog, LiveTable
 
+MONTH = "trunc(gas_day, 'month')"
+POSTING_HOUR = "date_trunc('hour', posted_at)"
+
+
+def _postings(rows: DataFrame) -> DataFrame:
+    """The span of posting times per ``hour`` and month, which is given by its first ``gas_day``."""
+    return rows.groupBy(F.expr(f"{MONTH} AS gas_day"), F.expr(f"{POSTING_HOUR} AS hour")).agg(
+        F.expr("min(posted_at) AS earliest"), F.expr("max(posted_at) AS latest")
+    )
+
 
 class FlowIntake(LiveTable):
     """The feed landed as a clean table: each distinct row once, and unplaceable rows set aside."""
@@ -18,30 +30,41 @@ class FlowIntake(LiveTable):
 
     def __init__(self, data: AuditData, workspace: Workspace):
         super().__init__(data, workspace)
-        by_month = Partitioning("month", "trunc(gas_day, 'month')")
+        by_month = Partitioning("month", MONTH, order=("posted_at", "location_role_id"))
         self.landed = self._table("landed", SCHEMAS["flows"], by_month)
         self.quarantine = self._table("quarantine", f"{SCHEMAS['flows']}, reason string")
 
     def take(self, rows: DataFrame, batch: Batch) -> None:
-        known = self.data.table("location_roles").selectExpr("location_role_id", "true AS is_known")
         reason = F.expr(
             """CASE WHEN gas_day IS NULL THEN 'no_day'
-                    WHEN is_known IS NULL THEN 'unknown_location_role' END"""
+                    WHEN location_role_id IS NULL OR is_unknown THEN 'unknown_location_role' END"""
         )
-        checked = self.data.by_role(known).join_rows(rows, "left").withColumn("reason", reason)
-        self.quarantine.append(checked.where("reason IS NOT NULL"), batch)
-        accepted = checked.where("reason IS NULL").select(*rows.columns)
-        self.landed.append(merges.unseen(self._possible_repeats(rows), accepted), batch)
+        with staged(self._unknown_roles(rows)) as unknown, staged(_postings(rows)) as postings:
+            lookup = Lookup.of(unknown, "location_role_id", bound=unknown)
+            checked = lookup.join_rows(rows, "left").withColumn("reason", reason)
+            self.quarantine.append(checked.where("reason IS NOT NULL"), batch)
+            accepted = checked.where("reason IS NULL").select(*rows.columns)
+            new = merges.unseen(self._possible_repeats(postings), accepted, "gas_day")
+            self.landed.append(new, batch, gather=False)
+
+    def _unknown_roles(self, rows: DataFrame) -> DataFrame:
+        """The batch's roles that are not on record: usually few, however many others are."""
+        known = self.data.table("location_roles").selectExpr("location_role_id", "true AS is_known")
+        posted = rows.select("location_role_id").distinct()
+        roles = self.data.by_role(known).join_totals(posted, "left")
+        return roles.where("is_known IS NULL").selectExpr("location_role_id", "true AS is_unknown")
 
-    def _possible_repeats(self, rows: DataFrame) -> DataFrame:
-        """The landed rows of the batch's months and posting times. Other files are skipped."""
+    def _possible_repeats(self, postings: DataFrame) -> DataFrame:
+        """The landed rows of a batch's months and hours of posting. Other files are skipped."""
         if not self.landed.exists():
             return self.landed.read()
-        bounds = (F.min("posted_at"), F.max("posted_at"))
-        span = rows.agg(*(bound.cast("string") for bound in bounds)).first()
+        span = postings.selectExpr("string(min(earliest))", "string(max(latest))").first()
         first, last = (F.lit(time).cast("timestamp_ntz") for time in span)
-        months = self.landed.partitioning.touched_by(rows)
-        return self.landed.read(months).where(F.col("posted_at").between(first, last))
+        months = self.landed.partitioning.touched_by(postings)
+        landed = self.landed.read(months).where(F.col("posted_at").between(first, last))
+        # There are no more hours than the calendar has, whatever the number of rows.
+        hours = F.broadcast(postings.select("hour").distinct())
+        return landed.join(hours, F.expr(f"{POSTING_HOUR} = hour"), "left_semi")
 
     def read(self) -> DataFrame:
         return self.landed.read()

@@ -17,6 +17,7 @@ from meterproof.streaming.queue import ReviewQueue
 from meterproof.streaming.scores import LiveAlignment, LiveVerdicts
 from tests.builders import arrow_table, body, frame, log_line, month, rows_of, write_tables
 from tests.compare import assert_defined
+from tests.shuffles import shuffled_rows
 from tests.stops import stop_at_commit
 
 POSTED = datetime(2016, 1, 4)
@@ -138,6 +139,33 @@ def test_intake_drops_repeats_across_batches_and_says_why_it_rejects(live):
     ]
 
 
+def test_intake_shuffles_a_row_once_and_only_landed_rows_of_the_same_hours(spark, live):
+    intake, _ = live(FlowIntake)
+    rows = [flow(month(0), n, posted=POSTED + timedelta(n // 100)) for n in range(2000)]
+    with shuffled_rows() as counts:
+        intake.take(frame(spark, rows, "flows"), Batch("test", 0))
+    assert 2000 <= sum(counts) < 2500
+    new = flow(month(0), -1)
+    with shuffled_rows() as counts:
+        intake.take(frame(spark, [rows[0], new, rows[-1]], "flows"), Batch("test", 1))
+    assert sum(counts) < 300
+    assert rows_of(intake.read()) == [new, *rows]
+
+
+def test_intake_checks_roles_too_many_to_broadcast_without_shuffling_rows(
+    spark, tmp_path, out_dir, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10000")
+    data = AuditData(spark, write_tables(tmp_path, location_roles=[(n, n, 1) for n in range(1500)]))
+    intake = FlowIntake(data, Workspace(spark, out_dir))
+    rows, stray = [flow(month(0), n) for n in range(4000)], flow(month(0), 1, role=-1)
+    with shuffled_rows() as counts:
+        intake.take(frame(spark, [*rows, stray], "flows"), Batch("test", 0))
+    assert not data.meters.is_small and sum(n >= len(rows) for n in counts) == 1
+    assert rows_of(intake.read()) == rows
+    assert rows_of(intake.quarantine.read()) == [(*stray, "unknown_location_role")]
+
+
 def test_either_side_may_wait_and_an_older_answer_never_wins(live):
     alignment, deliver = live(LiveAlignment)
     newer = (1, 1001, datetime(2019, 3, 1), body({5: None}), None)
