@@ -8,13 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meterproof.models import facilities
+from meterproof.models import anomalies, facilities
 from meterproof.plans.data import AuditData
 from meterproof.plans.learning import jobs
 from meterproof.sources.workspace import Workspace
 from tests import awkward, brute_force
 from tests.builders import body, rows_of, write_tables
 from tests.compare import defined_rows, run_sql
+from tests.shuffles import shuffled_rows
 
 FIRST_TEST_DAY = date(2019, 7, 1)
 
@@ -244,3 +245,25 @@ def test_an_outage_outranks_habits_and_weather_that_all_peers_share(spark, tmp_p
         (3, "high", days[600], days[600]),
     }
     assert all(row.score < second.score / 2 for row in others)
+
+
+def test_anomalies_are_ranked_without_shuffling_days_in_blocks_of_any_size(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rng, days = random.Random(6), [date(2015, 1, 1) + timedelta(n) for n in range(120)]
+    posted = [(meter, day) for meter in range(60) for day in days if rng.random() < 0.9]
+    data_dir = write_tables(
+        tmp_path,
+        flows=[(m, day, round(rng.gauss(100, 9)), 0, datetime(2016, 1, 1)) for m, day in posted],
+        location_roles=[(meter, meter, 1) for meter in range(60)],
+        flow_roles=[(1, "delivery", -1)],
+        locations=[(meter, 1, "", 2, None, "North" if meter else None) for meter in range(60)],
+    )
+    with shuffled_rows() as counts:
+        whole = rows_of(jobs.meter_anomaly_scores(spark, data_dir))
+    assert whole and max(counts) < len(posted) / 4
+    monkeypatch.setattr(anomalies, "DAYS_PER_BLOCK", 300)
+    in_blocks = rows_of(jobs.meter_anomaly_scores(spark, data_dir))
+    for row, expected in zip(in_blocks, whole, strict=True):
+        assert row[:-2] == expected[:-2] and row[-2:] == pytest.approx(expected[-2:])
