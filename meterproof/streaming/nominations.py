@@ -17,9 +17,21 @@ POSTING_HOUR = "date_trunc('hour', posted_at)"
 
 
 def _postings(rows: DataFrame) -> DataFrame:
-    """The span of posting times per ``hour`` and month, which is given by its first ``gas_day``."""
-    return rows.groupBy(F.expr(f"{MONTH} AS gas_day"), F.expr(f"{POSTING_HOUR} AS hour")).agg(
-        F.expr("min(posted_at) AS earliest"), F.expr("max(posted_at) AS latest")
+    """Who posted and when, from a single pass in which every row is counted twice.
+
+    There is a row for each role, with nothing else in it. The other rows have the number and the
+    span of the postings per ``hour`` and month, which is given by its first ``gas_day``.
+    """
+    twice = "stack(2, location_role_id, NULL, NULL, NULL, gas_day, posted_at)"
+    times = F.expr(f"{MONTH} AS gas_day"), F.expr(f"{POSTING_HOUR} AS hour")
+    return (
+        rows.selectExpr(f"{twice} AS (location_role_id, gas_day, posted_at)")
+        .groupBy("location_role_id", *times)
+        .agg(
+            F.expr("count(gas_day) AS n_rows"),
+            F.expr("min(posted_at) AS earliest"),
+            F.expr("max(posted_at) AS latest"),
+        )
     )
 
 
@@ -39,18 +51,24 @@ class FlowIntake(LiveTable):
             """CASE WHEN gas_day IS NULL THEN 'no_day'
                     WHEN location_role_id IS NULL OR is_unknown THEN 'unknown_location_role' END"""
         )
-        with staged(self._unknown_roles(rows)) as unknown, staged(_postings(rows)) as postings:
+        with staged(_postings(rows)) as postings, staged(self._unknown_roles(postings)) as unknown:
             lookup = Lookup.of(unknown, "location_role_id", bound=unknown)
             checked = lookup.join_rows(rows, "left").withColumn("reason", reason)
             self.quarantine.append(checked.where("reason IS NOT NULL"), batch)
             accepted = checked.where("reason IS NULL").select(*rows.columns)
-            new = merges.unseen(self._possible_repeats(postings), accepted, "gas_day")
-            self.landed.append(new, batch, gather=False)
+            self._land(accepted, postings.where("gas_day IS NOT NULL"), batch)
+
+    def _land(self, accepted: DataFrame, postings: DataFrame, batch: Batch) -> None:
+        """Append the rows that are new, searching the landed table only once."""
+        month = F.expr(MONTH)
+        sizes = postings.select(month.alias("part"), "n_rows")
+        with staged(self._possible_repeats(postings)) as earlier:
+            self.landed.append(merges.unseen(earlier, accepted, month, sizes), batch, gather=False)
 
-    def _unknown_roles(self, rows: DataFrame) -> DataFrame:
+    def _unknown_roles(self, postings: DataFrame) -> DataFrame:
         """The batch's roles that are not on record: usually few, however many others are."""
         known = self.data.table("location_roles").selectExpr("location_role_id", "true AS is_known")
-        posted = rows.select("location_role_id").distinct()
+        posted = postings.select("location_role_id").where("location_role_id IS NOT NULL")
         roles = self.data.by_role(known).join_totals(posted, "left")
         return roles.where("is_known IS NULL").selectExpr("location_role_id", "true AS is_unknown")
 

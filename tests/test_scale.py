@@ -10,7 +10,7 @@ from meterproof import catalog
 from meterproof.models import anomalies
 from meterproof.operators import daily
 from meterproof.operators.mapping import pair_order
-from meterproof.operators.skew import Lookup, number_rows, salted_join
+from meterproof.operators.skew import Lookup, deal_by_part, number_rows, salted_join
 from meterproof.plans.data import AuditData
 from meterproof.sources.workspace import Workspace
 from tests.builders import body, month, rows_of, write_tables
@@ -56,6 +56,25 @@ def test_hot_keys_are_found_in_one_pass_over_the_facts(spark):
     assert n_read.value == 500
 
 
+def test_parts_are_dealt_evenly_and_in_order_over_as_many_tasks_as_they_need(spark):
+    n_tasks = 5 * spark.sparkContext.defaultParallelism
+    rows = spark.range(1000 * n_tasks).selectExpr("id", "if(id % 2 = 0, 7, id % 40) AS part")
+    sizes = rows.selectExpr("part", "1 AS n_rows")
+    dealt = deal_by_part(rows, rows["part"], sizes, F.xxhash64("id"), per_task=1000)
+    tasks = dealt.groupBy(F.spark_partition_id()).agg(F.count("*"), F.min("part"), F.max("part"))
+    _, counts, firsts, lasts = zip(*rows_of(tasks))
+    assert len(counts) == n_tasks and max(counts) < 1200
+    assert all(last <= first for last, first in zip(lasts, firsts[1:]))
+
+
+def test_rows_of_a_null_or_uncounted_part_are_dealt_too(spark):
+    rows = spark.range(30).selectExpr("id", "nullif(id % 3, 0) AS part")
+    for counted in ("true", "part = 1", "false"):
+        sizes = rows.where(counted).selectExpr("part", "1 AS n_rows")
+        dealt = deal_by_part(rows, rows["part"], sizes, F.xxhash64("id"), per_task=4)
+        assert rows_of(dealt.drop("task")) == rows_of(rows)
+
+
 @pytest.fixture(scope="module")
 def lopsided_dir(tmp_path_factory):
     """Tables in which one plant has half the links, and one meter the other half."""

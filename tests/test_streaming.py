@@ -17,6 +17,7 @@ from meterproof.streaming.queue import ReviewQueue
 from meterproof.streaming.scores import LiveAlignment, LiveVerdicts
 from tests.builders import arrow_table, body, frame, log_line, month, rows_of, write_tables
 from tests.compare import assert_defined
+from tests.scans import counted
 from tests.shuffles import shuffled_rows
 from tests.stops import stop_at_commit
 
@@ -152,6 +153,30 @@ def test_intake_shuffles_a_row_once_and_only_landed_rows_of_the_same_hours(spark
     assert rows_of(intake.read()) == [new, *rows]
 
 
+def test_intake_reads_a_batch_three_times_and_the_landed_rows_once(spark, live, monkeypatch):
+    intake, deliver = live(FlowIntake)
+    rows = [flow(month(n % 2), n, posted=POSTED + timedelta(n // 10)) for n in range(100)]
+    deliver(rows[:70])
+    from_batch, from_table = (spark.sparkContext.accumulator(0) for _ in range(2))
+    read = intake.landed.read
+    monkeypatch.setattr(intake.landed, "read", lambda months: counted(read(months), from_table))
+    intake.take(counted(frame(spark, rows[60:], "flows"), from_batch), Batch("test", 1))
+    assert (from_batch.value, from_table.value) == (3 * 40, 70)
+    assert rows_of(read()) == sorted(rows)
+
+
+def test_intake_keeps_every_copy_of_a_reject_and_tells_nulls_apart(live):
+    intake, deliver = live(FlowIntake)
+    rejects = [(None, None, None, None, POSTED), flow(None, 1), flow(month(3), 1, role=None)]
+    assert deliver(2 * rejects[:2]) == []
+    rows = [(1, month(0), *volumes, POSTED) for volumes in [(5, None), (None, 5), (None, None)]]
+    assert deliver([*rows[:2], *rows[:2], rejects[2]]) == rows[:2]
+    assert deliver([*rows, rejects[2]]) == rows
+    assert rows_of(intake.quarantine.read().drop("reason")) == [
+        rejects[n] for n in (1, 1, 2, 2, 0, 0)
+    ]
+
+
 def test_intake_checks_roles_too_many_to_broadcast_without_shuffling_rows(
     spark, tmp_path, out_dir, configure
 ):
