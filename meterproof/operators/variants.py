double_count_impact: find repeats and sum months in the same task

Symptom: The job shuffled 4.60 times its input.
Evidence: On 0.11 GB it wrote and read 496 MB of shuffle. Hashing on all five columns (256 MB) scattered each role's month over all tasks, so the monthly sums hardly shrank before their own shuffle (128 MB).
Fix: Flows are dealt by month and role into tasks of at most about 500,000 rows, which both drop repeats and sum. A counting pass over two columns sizes the tasks and names the hub roles, whose rows are still spread by all columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 902 -> 865 s, shuffle 5.94 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.50 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 772 -> 489 MB; at 6 GB of input CPU 4298 -> 3866 s, shuffle 40.21 -> 22.32 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 9.00 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 1040 -> 1445 MB; with hot keys, at 1 GB of input CPU 919 -> 945 s, shuffle 5.44 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.45 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 772 -> 482 MB.

@@ -10,10 +10,13 @@ from meterproof.functions.dates import month_start
 from meterproof.functions.stats import classify, r_squared
 from meterproof.operators import scoring
 from meterproof.operators.flows import role_months, signed
-from meterproof.operators.skew import Lookup, salted_join
+from meterproof.operators.skew import Lookup, deal_by_part, salted_join
 from meterproof.sources.scratch import materialize
 
 THRESHOLD_PERCENTS = range(5, 100, 5)
+# A task holds its distinct flow rows in memory. No single role may add much to its share of them.
+FLOWS_PER_TASK = 500_000
+HUB_ROWS = FLOWS_PER_TASK // 5
 
 
 def stride_groups(snapshot: DataFrame, aligned: DataFrame, *carry: str) -> DataFrame:
@@ -134,23 +137,49 @@ def mode_disagreement(
     )
 
 
-def double_count_impact(
-    flows: DataFrame, counted_links: Lookup, reported: DataFrame, threshold: float
-) -> DataFrame:
-    """Volume and outcome as audited, and with repeated flow and mapping rows counted once.
+def _row_counts(flows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``n_rows`` of each role, and those of each month as a ``part``, from one narrow pass."""
+    role = "location_role_id"
+    keys = flows.select(role, month_start("gas_day").alias("part")).dropna(subset=role)
+    sets = keys.groupingSets([[role], ["part"]], role, "part")
+    counts = materialize(sets.agg(F.expr("count(*) AS n_rows")))
+    return counts.select(role, "n_rows").dropna(), counts.select("part", "n_rows").dropna()
 
-    ``counted_links`` leads from a role to each of its distinct plant codes, with the ``n_links``
-    mapping rows behind it. Repeats are carried as weights, so one pass gives both answers.
+
+def _totals_with_and_without_repeats(flows: DataFrame) -> DataFrame:
+    """Per role and month, the unsigned ``total`` of all rows and the ``clean`` one without repeats.
+
+    A role's month goes to one task, which both finds its repeats and sums it. Only a hub's month is
+    spread row by row. Its pieces are added up in the shuffle that a join by role needs anyway.
     """
-    totals = (
-        flows.groupBy(*flows.columns)
+    role, month = F.col("location_role_id"), month_start("gas_day")
+    roles, months = _row_counts(flows)
+    hubs = [hub for hub, _ in roles.where(F.col("n_rows") > HUB_ROWS).collect()]
+    lot = F.when(role.isin(hubs), F.xxhash64(*flows.columns)).otherwise(F.xxhash64(role))
+    return (
+        deal_by_part(flows, month, months, lot, FLOWS_PER_TASK)
+        .groupBy("task", *flows.columns)
         .agg(F.expr("count(*) AS n_copies"))
-        .groupBy("location_role_id", month_start("gas_day").alias("month"))
+        .groupBy("task", role, month.alias("month"))
         .agg(
             F.expr("sum((scheduled + no_notice) * n_copies) AS total"),
             F.expr("sum(scheduled + no_notice) AS clean"),
         )
+        .repartition(role)
+        .groupBy(role, "month")
+        .agg(F.expr("sum(total) AS total"), F.expr("sum(clean) AS clean"))
     )
+
+
+def double_count_impact(
+    flows: DataFrame, counted_links: Lookup, reported: DataFrame, threshold: float
+) -> DataFrame:
+    """Volume and outcome as audited, and with repeated flow and mapping rows counted once.
+
+    ``counted_links`` leads from a role to each of its distinct plant codes, with the ``n_links``
+    mapping rows behind it. Repeats are carried as weights, so one shuffle gives both answers.
+    """
+    totals = _totals_with_and_without_repeats(flows)
     volumes = counted_links.join_totals(totals).withColumns(
         {"measured": signed("total * n_links"), "clean": signed("clean")}
     )

@@ -1,20 +1,21 @@
 """What must hold for the jobs to work on large and skewed tables."""
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterproof import catalog
 from meterproof.models import anomalies
-from meterproof.operators import daily
+from meterproof.operators import daily, variants
 from meterproof.operators.mapping import pair_order
 from meterproof.operators.skew import Lookup, deal_by_part, number_rows, salted_join
 from meterproof.plans.data import AuditData
 from meterproof.sources.workspace import Workspace
 from tests.builders import body, month, rows_of, write_tables
 from tests.compare import assert_defined
+from tests.shuffles import shuffled_rows
 from tests.stops import dying_once
 
 JOBS = catalog.jobs()
@@ -135,6 +136,64 @@ def test_tasks_that_die_midway_neither_lose_nor_double_a_row(spark, awkward_dir,
     assert_defined(numbered, "location_plant_pairs", awkward_dir)
 
 
+def one_plant_dir(folder, flows):
+    """Tables in which roles 1 to 50 feed one plant, 50 and 51 one without a code, and 52 none."""
+    return write_tables(
+        folder,
+        flows=flows,
+        location_roles=[(i, i, 1) for i in range(1, 53)],
+        flow_roles=[(1, "delivery", -1)],
+        locations=[(i, 1, "", 1, "Ash", "North") for i in range(1, 53)],
+        location_plants=[*((i, 1) for i in range(1, 51)), (50, 2), (51, 2)],
+        plants=[(1, 1001), (2, None)],
+    )
+
+
+def nominations(role, n_rows):
+    days = (month(0) + timedelta(n % 50) for n in range(n_rows))
+    return [(role, day, 1, 0, datetime(2016, 1, 1) + timedelta(n)) for n, day in enumerate(days)]
+
+
+def test_repeated_flows_are_found_and_summed_in_one_shuffle(spark, tmp_path, out_dir):
+    roles = range(1, 51)
+    flows = [row for role in roles for row in nominations(role, 30) + nominations(role, 2)]
+    impact = JOBS["double_count_impact"](spark, one_plant_dir(tmp_path, flows))
+    with shuffled_rows() as counts:
+        impact.write.parquet(out_dir)
+    *others, largest = sorted(counts)
+    assert largest <= len(flows) and max(others) < 2 * len(roles)
+    assert rows_of(impact.select("volume", "clean_volume")) == [(1600, 1500)]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_hub_is_spread_over_tasks_and_its_repeats_still_meet(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    def deal_and_measure(*arguments):
+        dealt = deal_by_part(*arguments)
+        sizes.extend(n for _, n in dealt.groupBy(F.spark_partition_id()).count().collect())
+        return dealt
+
+    monkeypatch.setattr(variants, "deal_by_part", deal_and_measure)
+    monkeypatch.setattr(variants, "FLOWS_PER_TASK", 200)
+    monkeypatch.setattr(variants, "HUB_ROWS", 40)
+    data_dir = one_plant_dir(tmp_path, 2 * nominations(1, 1500) + 2 * nominations(2, 10))
+    impact = JOBS["double_count_impact"](spark, data_dir)
+    assert rows_of(impact.select("volume", "clean_volume")) == [(3020, 1510)]
+    assert max(sizes) < 300
+
+
+@pytest.mark.parametrize("hub_rows", [0, 1000])
+def test_repeats_with_nulls_count_once_for_hubs_and_others(spark, tmp_path, monkeypatch, hub_rows):
+    monkeypatch.setattr(variants, "HUB_ROWS", hub_rows)
+    whole = (1, month(0), 5, 2, datetime(2016, 1, 1))
+    holed = [(*whole[:n], None, *whole[n + 1 :]) for n in range(len(whole))]
+    data_dir = one_plant_dir(tmp_path, 3 * [whole, *holed])
+    impact = JOBS["double_count_impact"](spark, data_dir)
+    assert rows_of(impact.select("volume", "clean_volume")) == [(42, 14)]
+    assert_defined(impact, "double_count_impact", data_dir)
+
+
 def test_a_lookup_is_broadcast_only_while_its_table_is_small(spark, sample_dir, configure):
     assert "SortMergeJoin" not in final_plan(AuditData(spark, sample_dir).snapshot)
     configure("spark.sql.autoBroadcastJoinThreshold", "1000")
