double_count_impact: leave flows that feed no plant at the scan

Symptom: Flows of roles that lead to no plant were shuffled and searched for repeats, only to be dropped by the join afterwards.
Evidence: On 0.11 GB the search for repeats shuffled 15,043,406 rows (227 of 342 MB), of which 10,581,652 belong to a plant.
Fix: The busiest roles without a plant are anti-joined away before the shuffle. At most 250,000 ids are broadcast at any data size, and the later join still drops all others.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 902 -> 865 s, shuffle 5.94 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.50 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 772 -> 489 MB; at 6 GB of input CPU 4298 -> 3866 s, shuffle 40.21 -> 22.32 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 9.00 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 1040 -> 1445 MB; with hot keys, at 1 GB of input CPU 919 -> 945 s, shuffle 5.44 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.45 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 772 -> 482 MB.

@@ -17,6 +17,7 @@ THRESHOLD_PERCENTS = range(5, 100, 5)
 # A task holds its distinct flow rows in memory. No single role may add much to its share of them.
 FLOWS_PER_TASK = 500_000
 HUB_ROWS = FLOWS_PER_TASK // 5
+MAX_BROADCAST_ROLES = 250_000
 
 
 def stride_groups(snapshot: DataFrame, aligned: DataFrame, *carry: str) -> DataFrame:
@@ -146,7 +147,19 @@ def _row_counts(flows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counts.select(role, "n_rows").dropna(), counts.select("part", "n_rows").dropna()
 
 
-def _totals_with_and_without_repeats(flows: DataFrame) -> DataFrame:
+def _without_busy_unmapped_roles(flows: DataFrame, roles: DataFrame, links: Lookup) -> DataFrame:
+    """Leave the flows of roles that feed no plant at the scan, busiest ``roles`` first.
+
+    Only a fixed number of roles is broadcast. The join to ``links`` drops any others later.
+    """
+    key = "location_role_id"
+    mapped = links.join_totals(roles).where("plant_code IS NOT NULL")
+    unmapped = roles.join(mapped.hint("merge"), key, "left_anti")
+    busiest = unmapped.orderBy(F.desc("n_rows"), key).limit(MAX_BROADCAST_ROLES)
+    return flows.join(F.broadcast(materialize(busiest.select(key))), key, "left_anti")
+
+
+def _totals_with_and_without_repeats(flows: DataFrame, links: Lookup) -> DataFrame:
     """Per role and month, the unsigned ``total`` of all rows and the ``clean`` one without repeats.
 
     A role's month goes to one task, which both finds its repeats and sums it. Only a hub's month is
@@ -154,6 +167,7 @@ def _totals_with_and_without_repeats(flows: DataFrame) -> DataFrame:
     """
     role, month = F.col("location_role_id"), month_start("gas_day")
     roles, months = _row_counts(flows)
+    flows = _without_busy_unmapped_roles(flows, roles, links)
     hubs = [hub for hub, _ in roles.where(F.col("n_rows") > HUB_ROWS).collect()]
     lot = F.when(role.isin(hubs), F.xxhash64(*flows.columns)).otherwise(F.xxhash64(role))
     return (
@@ -179,7 +193,7 @@ def double_count_impact(
     ``counted_links`` leads from a role to each of its distinct plant codes, with the ``n_links``
     mapping rows behind it. Repeats are carried as weights, so one shuffle gives both answers.
     """
-    totals = _totals_with_and_without_repeats(flows)
+    totals = _totals_with_and_without_repeats(flows, counted_links)
     volumes = counted_links.join_totals(totals).withColumns(
         {"measured": signed("total * n_links"), "clean": signed("clean")}
     )

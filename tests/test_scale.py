@@ -165,6 +165,21 @@ def test_repeated_flows_are_found_and_summed_in_one_shuffle(spark, tmp_path, out
     assert rows_of(impact.select("volume", "clean_volume")) == [(1600, 1500)]
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize(("n_broadcast", "n_shuffled"), [(10, 200), (1, 700)])
+def test_flows_that_feed_no_plant_stay_out_of_the_search_for_repeats(
+    spark, tmp_path, out_dir, monkeypatch, n_broadcast, n_shuffled
+):
+    monkeypatch.setattr(variants, "MAX_BROADCAST_ROLES", n_broadcast)
+    sizes = {1: 100, 50: 100, 51: 200, 52: 400, 99: 300, None: 100}
+    flows = [row for role, n_rows in sizes.items() for row in nominations(role, n_rows)]
+    impact = JOBS["double_count_impact"](spark, one_plant_dir(tmp_path, flows))
+    with shuffled_rows() as counts:
+        impact.write.parquet(out_dir)
+    assert max(counts) == n_shuffled
+    assert rows_of(impact.select("plant_code", "volume", "clean_volume")) == [(1001, 200, 200)]
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_a_hub_is_spread_over_tasks_and_its_repeats_still_meet(spark, tmp_path, monkeypatch):
     sizes = []
